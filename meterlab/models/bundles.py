@@ -1,0 +1,127 @@
+"""Released models, published as rows of a table: encoders, scaler, a lasso and two tree ensembles.
+
+Encoding, scaling and the lasso are column expressions. The trees are walked with NumPy over Arrow
+batches: written as nested CASE expressions, even a few dozen trees exceed the size of a JVM method,
+and the plan would grow with the model.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from meterlab.domain import MODELS, SCORING_FEATURES
+from meterlab.functions.numeric import pick
+from meterlab.models.encoder import STATE_SCHEMA, apply_encoder
+from meterlab.models.linear import LinearModel
+from meterlab.operators.frames import small_table
+
+# The bundle column that holds each boosted model.
+_TREE_COLUMNS = {"boost_a": "trees_a", "boost_b": "trees_b"}
+
+
+class ReleasedModels:
+    """The models of a bundle table, which has one row per meter type."""
+
+    def __init__(self, bundles: DataFrame):
+        self._bundles = {bundle.meter: bundle for bundle in bundles.collect()}
+        state = [row for bundle in self._bundles.values() for row in _encoder_state(bundle)]
+        self._encoder_state = small_table(bundles.sparkSession, state, STATE_SCHEMA)
+
+    def version(self) -> Column:
+        """The version of the bundle for each row's meter; null if there is none."""
+        versions = {meter: bundle.model_version for meter, bundle in self._bundles.items()}
+        return pick(F.col("meter"), versions).cast("string")
+
+    def predict(self, rows: DataFrame, names: Sequence[str] = MODELS, shared_meter: int | None = None) -> DataFrame:
+        """Encode the features of ``rows`` and add a raw, logarithmic prediction per named model.
+
+        A prediction is null if a feature is null or the meter has no bundle. With ``shared_meter``,
+        that meter's models score every row, still through the encoders of the row's own meter.
+        """
+        meter = F.col("meter") if shared_meter is None else F.lit(shared_meter)
+        encoded = apply_encoder(rows, self._encoder_state, SCORING_FEATURES)
+        return encoded.withColumns(
+            {name: self._boosted(meter, name) if name in _TREE_COLUMNS else self._lasso(meter) for name in names}
+        )
+
+    def _lasso(self, meter: Column) -> Column:
+        models = {
+            code: LinearModel(bundle.lasso_intercept, {f.feature: f.lasso_weight for f in bundle.features})
+            for code, bundle in self._bundles.items()
+        }
+        return pick(meter, {code: model.prediction() for code, model in models.items()}).cast("double")
+
+    def _boosted(self, meter: Column, name: str) -> Column:
+        ensembles = {
+            code: TreeEnsemble.from_nodes(bundle[_TREE_COLUMNS[name]], SCORING_FEATURES)
+            for code, bundle in self._bundles.items()
+        }
+        return _sum_of_leaves(ensembles, meter, SCORING_FEATURES)
+
+
+class TreeEnsemble(NamedTuple):
+    """Trees as flat arrays with an entry per node. A leaf points to itself on both sides."""
+
+    roots: np.ndarray
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    leaf_values: np.ndarray
+    is_leaf: np.ndarray
+
+    @classmethod
+    def from_nodes(cls, nodes: Sequence[Row], features: Sequence[str]) -> TreeEnsemble:
+        place = {(node.tree, node.node): index for index, node in enumerate(nodes)}
+        is_leaf = [node.leaf_value is not None for node in nodes]
+        sides = [(n.node, n.node) if leaf else (n.le_node, n.gt_node) for n, leaf in zip(nodes, is_leaf)]
+        return cls(
+            roots=np.array([place[key] for key in sorted(place) if key[1] == 0], int),
+            features=np.array([0 if leaf else features.index(n.feature) for n, leaf in zip(nodes, is_leaf)], int),
+            thresholds=np.array([node.threshold or 0.0 for node in nodes]),
+            children=np.array([place[node.tree, child] for node, pair in zip(nodes, sides) for child in pair], int),
+            leaf_values=np.array([node.leaf_value or 0.0 for node in nodes]),
+            is_leaf=np.array(is_leaf, bool),
+        )
+
+    def predict(self, matrix: np.ndarray) -> np.ndarray:
+        """The sum of one leaf per tree for each row. All rows descend a level at a time."""
+        values, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
+        total = np.zeros(len(matrix))
+        for root in self.roots:
+            nodes = np.full(len(matrix), root)
+            while not self.is_leaf[nodes].all():
+                is_greater = values[row_starts + self.features[nodes]] > self.thresholds[nodes]
+                nodes = self.children[2 * nodes + is_greater]
+            total += self.leaf_values[nodes]
+        return total
+
+
+def _sum_of_leaves(ensembles: Mapping[int, TreeEnsemble], meter: Column, features: Sequence[str]) -> Column:
+    @F.arrow_udf("double")
+    def sum_of_leaves(meters: pa.Array, *columns: pa.Array) -> pa.Array:
+        codes = meters.to_numpy(zero_copy_only=False)
+        matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+        is_complete = ~np.isnan(matrix).any(axis=1)
+        sums = np.full(len(codes), np.nan)
+        for code, ensemble in ensembles.items():
+            rows = is_complete & (codes == code)
+            sums[rows] = ensemble.predict(matrix[rows])
+        return pa.array(sums, from_pandas=True)
+
+    return sum_of_leaves(meter, *features)
+
+
+def _encoder_state(bundle: Row) -> Iterator[tuple]:
+    yield bundle.meter, "default", "target", "", bundle.default_code
+    for feature, codes in (("primary_use", bundle.use_codes), ("country", bundle.country_codes)):
+        for label, code in codes:
+            yield bundle.meter, "code", feature, label, code
+    for feature in bundle.features:
+        yield bundle.meter, "mean", feature.feature, "", feature.mean
+        yield bundle.meter, "std", feature.feature, "", feature.std

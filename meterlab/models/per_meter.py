@@ -1,0 +1,91 @@
+"""Fitting, applying and evaluating several named models for each meter type."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from meterlab.functions.numeric import floor_at_zero
+from meterlab.models.linear import LinearModel, measure_per_meter
+from meterlab.models.trees import BoostedModel, BoostingSettings, fit_boosted, tree_input
+from meterlab.operators.frames import aggregate_each, union_all
+from meterlab.session import run_for_each, run_together
+
+LASSO = "lasso"
+
+# Fitted models by meter code, then by name.
+MeterModels = Mapping[int, Mapping[str, LinearModel | BoostedModel]]
+
+
+def count_splits(matrix: DataFrame) -> dict[int, dict[str, int]]:
+    """The number of ``train`` and ``validation`` rows of each meter type."""
+    splits = ("train", "validation")
+    counts = matrix.groupBy("meter").agg(*(F.count_if(F.col("split") == split).alias(split) for split in splits))
+    return {row.meter: {split: row[split] for split in splits} for row in sorted(counts.collect())}
+
+
+def fitting_rows(matrix: DataFrame, meter: int, features: Sequence[str]) -> DataFrame:
+    """What a fit may see of one meter type: everything but its test rows."""
+    visible = matrix.where((F.col("meter") == meter) & (F.col("split") != "test"))
+    return visible.select("row_id", "split", "target", *features)
+
+
+def fit_models(
+    matrix: DataFrame,
+    features: Sequence[str],
+    boosted: Mapping[str, BoostingSettings],
+    lasso_penalty: float | None = None,
+) -> MeterModels:
+    """Fit each ``boosted`` model, and a lasso if a penalty is given, on each meter's ``train`` rows.
+
+    Boosting stops early where a meter has ``validation`` rows. All fits run side by side.
+    """
+    spark = matrix.sparkSession
+    counts = {meter: count for meter, count in count_splits(matrix).items() if count["train"]}
+
+    def fit_meter(meter: int) -> dict[str, BoostedModel]:
+        stop_early = counts[meter]["validation"] > 0
+        with tree_input(fitting_rows(matrix, meter, features), sum(counts[meter].values())) as rows:
+            return run_for_each(spark, boosted, lambda name: fit_boosted(rows, features, boosted[name], stop_early))
+
+    def fit_lassos() -> dict[int, dict[str, LinearModel]]:
+        if lasso_penalty is None:
+            return {}
+        problems = measure_per_meter(matrix.where(F.col("split") == "train"), features)
+        return {meter: {LASSO: problem.lasso(lasso_penalty)} for meter, problem in problems.items()}
+
+    ensembles, lassos = run_together(spark, lambda: run_for_each(spark, counts, fit_meter), fit_lassos)
+    return {meter: lassos.get(meter, {}) | ensembles[meter] for meter in counts}
+
+
+def predict(matrix: DataFrame, models: MeterModels, names: Sequence[str]) -> DataFrame:
+    """The rows of the meters that have models, with a column of raw predictions for each name.
+
+    Each meter type is a scan of its own, so ``matrix`` should come from a table partitioned by meter.
+    """
+    parts = [matrix.limit(0).withColumns({name: F.lit(None).cast("double") for name in names})]
+    for meter, own_models in models.items():
+        rows = matrix.where(F.col("meter") == meter)
+        for name in names:
+            rows = own_models[name].predict(rows, name)
+        parts.append(rows)
+    return union_all(parts)
+
+
+def rmse(prediction: Column) -> Column:
+    """The root mean squared error against ``target``: on the log scale, the RMSLE of the readings."""
+    error = prediction - F.col("target")
+    return F.sqrt(F.avg(error * error))
+
+
+def errors_by_split(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``row_count`` and ``rmse`` per meter, model and split.
+
+    Negative boosted predictions are raised to 0 first. The linear baseline is measured as it is.
+    """
+    errors = {
+        name: {"row_count": F.count("*"), "rmse": rmse(F.col(name) if name == LASSO else floor_at_zero(F.col(name)))}
+        for name in names
+    }
+    scores = aggregate_each(predictions, "model", errors, by=["meter", "split"])
+    return scores.select("meter", "model", "split", "row_count", "rmse")

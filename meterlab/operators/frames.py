@@ -1,0 +1,47 @@
+"""Small helpers for building and reshaping DataFrames."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows, such as fitted coefficients, as a DataFrame that needs no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames with the same column names."""
+    return reduce(lambda left, right: left.unionByName(right), frames)
+
+
+def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of several DataFrames, with the name of each in a leading ``label`` column."""
+    return union_all(df.select(F.lit(name).alias(label), "*") for name, df in frames.items())
+
+
+def one_row_each(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
+    """A generator that turns one wide row into a row for each name in ``rows``.
+
+    Reports use it to compute the statistics of all columns in one aggregation and still return a
+    row per column.
+    """
+    structs = [
+        F.struct(F.lit(name).alias(label), *(value.alias(key) for key, value in fields.items()))
+        for name, fields in rows.items()
+    ]
+    return F.inline(F.array(*structs))
+
+
+def aggregate_each(
+    df: DataFrame, label: str, statistics: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Evaluate several named sets of aggregates in one pass: a row per group and name."""
+    return df.groupBy(*by).agg(one_row_each(label, statistics))

@@ -1,0 +1,133 @@
+"""Named tables in an output folder, on any file system that Spark can write to.
+
+Writing a table creates the next version folder, ``<name>/v00001``, ``<name>/v00002`` and so on.
+Readers take the latest version that has Spark's ``_SUCCESS`` marker. A rerun therefore replaces a
+table all at once, a failed run leaves the previous version in place, and a half-written folder is
+never read. Nothing is deleted: old versions are left to the retention policy of the storage.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from meterlab.operators.frames import small_table
+from meterlab.session import run_for_each
+
+_MARKER = "_SUCCESS"
+_VERSION = re.compile(r"v(\d+)")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlab-"))
+    return context.getCheckpointDir()
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into the shared folder and read it from there.
+
+    The copy survives the loss of any executor, cuts the lineage, and has a known size, from which
+    later joins can tell whether it is small enough to broadcast.
+    """
+    return TableStore(df.sparkSession).write("rows", df, partition_by)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
+    file_system, folder = _resolve(spark, path)
+    if not file_system.exists(folder):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
+
+
+class TableStore:
+    """The tables under ``root``, which defaults to a new folder inside the shared folder."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        self.spark = spark
+        self.root = str(root or f"{shared_folder(spark)}/meterlab/{uuid.uuid4().hex}").rstrip("/")
+
+    @contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """An unused folder to write into, which becomes current if the block ends normally."""
+        path = self._version_path(name, max(self._versions(name), default=0) + 1)
+        yield path
+        file_system, marker = _resolve(self.spark, f"{path}/{_MARKER}")
+        file_system.createNewFile(marker)
+
+    def has(self, name: str) -> bool:
+        """Whether ``name`` has been written completely."""
+        return self._current(name) is not None
+
+    def path(self, name: str) -> str:
+        """The folder of the current version of ``name``."""
+        path = self._current(name)
+        if path is None:
+            raise FileNotFoundError(f"{self.root} holds no complete version of {name!r}")
+        return path
+
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a Parquet table and return it as stored."""
+        with self.new_version(name) as path:
+            df.write.partitionBy(*partition_by).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """Replace several tables side by side and return them as stored, in order."""
+        return list(run_for_each(self.spark, tables, lambda name: self.write(name, tables[name])).values())
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored table. One that is partitioned and may be empty needs its ``schema``."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path(name))
+
+    def append(self, name: str, part: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add a named part to a growing table, unless it is there already. Retries are harmless."""
+        if not self.has(f"{name}/{part}"):
+            with self.new_version(f"{name}/{part}") as path:
+                df.write.partitionBy(*partition_by).parquet(path)
+
+    def parts(self, name: str) -> list[str]:
+        """The folders of the complete parts of a growing table, in order of their names."""
+        names = list_folder(self.spark, f"{self.root}/{name}")
+        return [path for part in names if (path := self._current(f"{name}/{part}"))]
+
+    def read_parts(self, name: str, schema: StructType | str) -> DataFrame:
+        """All complete parts of a growing table together."""
+        paths = self.parts(name)
+        if not paths:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _version_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v{version:05d}"
+
+    def _versions(self, name: str) -> list[int]:
+        entries = list_folder(self.spark, f"{self.root}/{name}")
+        return [int(match[1]) for entry in entries if (match := _VERSION.fullmatch(entry))]
+
+    def _current(self, name: str) -> str | None:
+        for version in sorted(self._versions(name), reverse=True):
+            path = self._version_path(name, version)
+            file_system, marker = _resolve(self.spark, f"{path}/{_MARKER}")
+            if file_system.exists(marker):
+                return path
+        return None
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
