@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from meterlab.domain import MODELS, SCORING_FEATURES
 from meterlab.functions.numeric import pick
-from meterlab.models.encoder import STATE_SCHEMA, apply_encoder
+from meterlab.models.encoder import STATE_SCHEMA, Encoder
 from meterlab.models.linear import LinearModel
 from meterlab.operators.frames import small_table
 
@@ -31,7 +31,7 @@ class ReleasedModels:
     def __init__(self, bundles: DataFrame):
         self._bundles = {bundle.meter: bundle for bundle in bundles.collect()}
         state = [row for bundle in self._bundles.values() for row in _encoder_state(bundle)]
-        self._encoder_state = small_table(bundles.sparkSession, state, STATE_SCHEMA)
+        self._encoder = Encoder(small_table(bundles.sparkSession, state, STATE_SCHEMA))
 
     def version(self) -> Column:
         """The version of the bundle for each row's meter; null if there is none."""
@@ -45,7 +45,7 @@ class ReleasedModels:
         that meter's models score every row, still through the encoders of the row's own meter.
         """
         meter = F.col("meter") if shared_meter is None else F.lit(shared_meter)
-        encoded = apply_encoder(rows, self._encoder_state, SCORING_FEATURES)
+        encoded = self._encoder.encode(rows, SCORING_FEATURES)
         return encoded.withColumns(
             {name: self._boosted(meter, name) if name in _TREE_COLUMNS else self._lasso(meter) for name in names}
         )

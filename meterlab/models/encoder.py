@@ -12,74 +12,102 @@ default    ``target``      empty      the mean target, for labels without a code
 =========  ==============  =========  ==========================================
 """
 
+from __future__ import annotations
+
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.functions.numeric import pick
 from meterlab.operators import encoding
-from meterlab.operators.frames import union_all
 from meterlab.operators.joins import lookup
-from meterlab.session import cached
 from meterlab.sources.store import TableStore, materialize
 
-LABEL_FEATURES = ("primary_use", "country")
-STATE_TABLE = "encoder_state"
 STATE_SCHEMA = "meter int, kind string, feature string, label string, value double"
 
+_STATE_TABLE = "encoder_state"
 _BY = ("meter",)
 
 
-def fit_label_encoders(rows: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Per meter type: the frequent uses, and the codes of the grouped uses and of the countries."""
-    totals = materialize(encoding.label_totals(rows, [*_BY, *LABEL_FEATURES], target))
-    frequent = encoding.fit_frequent_labels(totals, _BY, "primary_use")
-    grouped = encoding.group_rare_labels(totals, frequent, "primary_use", spread_by="country")
-    return frequent, encoding.fit_mean_codes(grouped, _BY, LABEL_FEATURES)
-
-
-def fit_encoder(rows: DataFrame, features: Sequence[str], store: TableStore) -> DataFrame:
-    """Fit on rows that have a ``target`` and all ``features``; save the state and return it as stored."""
-    _, fitted_codes = fit_label_encoders(rows, "target")
-    with cached(fitted_codes) as codes:
-        code, weight = F.col("code"), F.col("rows")
-        mean_target = (F.sum(code * weight) / F.sum(weight)).alias("default")
-        defaults = codes.groupBy(*_BY).agg(F.lit("target").alias("feature"), mean_target)
-        code_counts = codes.select(*_BY, "feature", code.alias("value"), weight.alias("weight"))
-        numeric = [name for name in features if name not in LABEL_FEATURES]
-        scaler = union_all([encoding.fit_scaler(rows, _BY, numeric), encoding.fit_scaler_on_counts(code_counts, _BY)])
-        state = union_all([_as_state(codes, "code"), _as_state(scaler, "mean", "std"), _as_state(defaults, "default")])
-        return store.write(STATE_TABLE, state.hint("rebalance"))
-
-
-def apply_encoder(rows: DataFrame, state: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace ``features`` by their encoded and scaled values; all are null for a meter without state.
-
-    A use without a code takes that of ``Rare``. Failing that, and for a country without a code, the
-    meter's mean target stands in.
-    """
-    kind, feature = F.col("kind"), F.col("feature")
-    default = F.max(_value_if(kind == "default"))
-    rare = F.max(_value_if((kind == "code") & (feature == "primary_use") & (F.col("label") == encoding.RARE_LABEL)))
-    fallbacks = state.groupBy(*_BY).agg(F.coalesce(rare, default).alias("_primary_use"), default.alias("_country"))
-    codes = state.where(kind == "code").withColumnRenamed("value", "code")
-    scaler = state.select(*_BY, "feature", *(_value_if(kind == moment).alias(moment) for moment in ("mean", "std")))
-
-    prepared = lookup(rows, fallbacks, _BY).withColumns(
-        {f"_{name}": F.when(F.isnotnull(name), F.col(f"_{name}")) for name in LABEL_FEATURES}
-    )
-    coded = encoding.apply_mean_codes(prepared, codes, _BY, LABEL_FEATURES).withColumns(
-        {name: F.coalesce(name, f"_{name}") for name in LABEL_FEATURES}
+def fit_label_codes(rows: DataFrame, target: str) -> DataFrame:
+    """The ``code`` rows of the state: the mean target of each country and of each use, rare ones together."""
+    totals = materialize(encoding.label_totals(rows, [*_BY, "primary_use", "country"], target))
+    pooled = encoding.pool_rare_labels(totals, _BY, "primary_use").unionByName(
+        totals.drop("primary_use"), allowMissingColumns=True
     )
-    return encoding.apply_scaler(coded, scaler, _BY, features).select(rows.columns)
+    codes = encoding.fit_mean_codes(pooled, _BY, ["primary_use", "country"])
+    return codes.select(*_BY, F.lit("code").alias("kind"), "feature", "label", F.col("code").alias("value"))
 
 
-def _value_if(condition: Column) -> Column:
-    return F.when(condition, F.col("value"))
+class Encoder:
+    """Applies a state table to feature rows.
 
+    A meter type has two moments per feature and, rare uses being grouped, at most 21 use codes. Those
+    become constants of the plan. Nothing bounds the number of countries, so their codes are looked up.
+    """
 
-def _as_state(fitted: DataFrame, *kinds: str) -> DataFrame:
-    labelled = fitted if "label" in fitted.columns else fitted.withColumn("label", F.lit(""))
-    return labelled.unpivot([*_BY, "feature", "label"], list(kinds), "kind", "value").select(
-        *_BY, "kind", "feature", "label", "value"
-    )
+    def __init__(self, state: DataFrame):
+        self.state = state
+        is_country_code = (F.col("kind") == "code") & (F.col("feature") == "country")
+        self._country_codes = state.where(is_country_code).selectExpr("meter", "label AS country", "value AS _code")
+        self._constants = defaultdict(lambda: defaultdict(dict))
+        for row in sorted(state.where(~is_country_code).collect()):
+            self._constants[row.kind][row.meter][row.label if row.kind == "code" else row.feature] = row.value
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], store: TableStore) -> Encoder:
+        """Fit on rows that have a ``target`` and all ``features``; save the state and use it as stored."""
+        codes = materialize(fit_label_codes(rows, "target"))
+        scaler = encoding.fit_scaler(cls(codes).encode_labels(rows), _BY, [*features, "target"])
+        moments = scaler.unpivot([*_BY, "feature"], ["mean", "std"], "kind", "value")
+        kind, is_target = F.col("kind"), F.col("feature") == "target"
+        constants = moments.where(~is_target | (kind == "mean")).withColumns(
+            {"kind": F.when(is_target, "default").otherwise(kind), "label": F.lit("")}
+        )
+        return cls(store.write(_STATE_TABLE, codes.unionByName(constants)))
+
+    @classmethod
+    def load(cls, store: TableStore) -> Encoder:
+        return cls(store.read(_STATE_TABLE, STATE_SCHEMA))
+
+    def save(self, store: TableStore) -> None:
+        store.write(_STATE_TABLE, self.state)
+
+    @property
+    def meters(self) -> list[int]:
+        """The meter codes that have a scaler."""
+        return list(self._constants["mean"])
+
+    def encode_labels(self, rows: DataFrame) -> DataFrame:
+        """Replace use and country by their codes. Null labels stay null.
+
+        A use without a code takes that of ``Rare``. Failing that, and for a country without a code,
+        the meter's mean target stands in.
+        """
+        use_codes = self._constants["code"]
+        own = _by_meter({meter: pick(F.col("primary_use"), codes) for meter, codes in use_codes.items()})
+        rare = _by_meter({meter: codes.get(encoding.RARE_LABEL) for meter, codes in use_codes.items()})
+        default = _by_meter({meter: means["target"] for meter, means in self._constants["default"].items()})
+        codes = {"primary_use": F.coalesce(own, rare, default), "country": F.coalesce("_code", default)}
+        coded = lookup(rows, self._country_codes, [*_BY, "country"]).withColumns(
+            {name: F.when(F.isnotnull(name), code) for name, code in codes.items()}
+        )
+        return coded.select(rows.columns)
+
+    def encode(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Replace ``features`` by their coded and scaled values; all are null for a meter without state."""
+        moments = {
+            f"_{kind}": _by_meter(
+                {meter: F.lit([values[name] for name in features]) for meter, values in self._constants[kind].items()},
+                "array<double>",
+            )
+            for kind in ("mean", "std")
+        }
+        scaled = {name: F.expr(f"(`{name}` - _mean[{index}]) / _std[{index}]") for index, name in enumerate(features)}
+        return self.encode_labels(rows).withColumns(moments).withColumns(scaled).drop(*moments)
+
+
+def _by_meter(values: dict[int, object], data_type: str = "double") -> Column:
+    return pick(F.col("meter"), values).cast(data_type)

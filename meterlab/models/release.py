@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlab.models import per_meter
-from meterlab.models.encoder import STATE_SCHEMA, STATE_TABLE, apply_encoder
+from meterlab.models.encoder import Encoder
 from meterlab.models.linear import LinearModel
 from meterlab.models.trees import BoostedModel
 from meterlab.operators.frames import small_table
@@ -24,16 +24,16 @@ _MANIFEST_SCHEMA = (
 
 @dataclass(frozen=True)
 class Release:
-    """A feature list, the encoder state fitted for it, and named models per meter type."""
+    """A feature list, the encoder fitted for it, and named models per meter type."""
 
     version: str
     features: Sequence[str]
-    encoder_state: DataFrame
+    encoder: Encoder
     models: per_meter.MeterModels
 
     def predict(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
         """Raw predictions for the unencoded rows that have all features and a model for their meter."""
-        encoded = apply_encoder(rows.dropna(subset=list(self.features)), self.encoder_state, self.features)
+        encoded = self.encoder.encode(rows.dropna(subset=list(self.features)), self.features)
         return per_meter.predict(encoded, self.models, names)
 
     def save(self, store: TableStore) -> str:
@@ -47,7 +47,7 @@ class Release:
             run_together(
                 spark,
                 partial(tables.write, "manifest", manifest),
-                partial(tables.write, STATE_TABLE, self.encoder_state),
+                partial(self.encoder.save, tables),
                 *(partial(model.save, spark, _model_path(folder, *key)) for key, model in models.items()),
             )
         return folder
@@ -63,7 +63,7 @@ class Release:
         models = {}
         for entry, model in loaded.items():
             models.setdefault(entry.meter, {})[entry.name] = model
-        return cls(version, features, tables.read(STATE_TABLE, STATE_SCHEMA), models)
+        return cls(version, features, Encoder.load(tables), models)
 
 
 def _model_path(folder: str, meter: int, name: str) -> str:

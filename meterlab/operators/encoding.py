@@ -29,19 +29,23 @@ def label_totals(df: DataFrame, keys: Sequence[str], target: str | Column) -> Da
 
 
 def label_shares(totals: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Per group and label: its ``rows``, its ``share`` of the labelled rows, and the ``label_count``."""
-    labels = totals.where(F.isnotnull(column)).groupBy(*by, column).agg(F.sum("rows").alias("rows"))
+    """The totals per group and label, with its ``share`` of the labelled rows and the ``label_count``."""
+    sums = (F.sum(name).alias(name) for name in ("rows", "target_sum") if name in totals.columns)
+    labels = totals.where(F.isnotnull(column)).groupBy(*by, column).agg(*sums)
     groups = labels.groupBy(*by).agg(F.sum("rows").alias("_all_rows"), F.count("*").alias("label_count"))
     with_groups = lookup(labels, groups, by, spread_by=column)
     return with_groups.withColumn("share", F.col("rows") / F.col("_all_rows")).drop("_all_rows")
 
 
-def fit_frequent_labels(
-    totals: DataFrame, by: Sequence[str], column: str, min_share: float = RARE_SHARE, few_labels: int = FEW_LABELS
-) -> DataFrame:
+def fit_frequent_labels(totals: DataFrame, by: Sequence[str], column: str, min_share: float = RARE_SHARE) -> DataFrame:
     """The labels of each group that are frequent enough to stand on their own."""
-    is_kept = (F.col("share") >= min_share) | (F.col("label_count") <= few_labels)
-    return label_shares(totals, by, column).where(is_kept).select(*by, column)
+    return label_shares(totals, by, column).where(_is_frequent(min_share)).select(*by, column)
+
+
+def pool_rare_labels(totals: DataFrame, by: Sequence[str], column: str, min_share: float = RARE_SHARE) -> DataFrame:
+    """The totals per group and label, with every label that is not frequent renamed to ``Rare``."""
+    label = F.when(_is_frequent(min_share), F.col(column)).otherwise(RARE_LABEL)
+    return label_shares(totals, by, column).withColumn(column, label).drop("share", "label_count")
 
 
 def group_rare_labels(df: DataFrame, frequent: DataFrame, column: str, spread_by: str = "row_id") -> DataFrame:
@@ -113,18 +117,16 @@ def apply_scaler(
 def fit_vocabulary(df: DataFrame, column: str) -> DataFrame:
     """The distinct labels in code point order, each with its ``label_index`` and the ``label_count``."""
     numbered = number_rows(df.select(column).dropna().distinct(), [], [column])
-    return materialize(
-        numbered.select(
-            column, F.col("position").cast("int").alias("label_index"), F.col("group_size").cast("int").alias("label_count")
-        )
-    )
+    index, count = (F.col(name).cast("int") for name in ("position", "group_size"))
+    return materialize(numbered.select(column, index.alias("label_index"), count.alias("label_count")))
 
 
 def one_hot(df: DataFrame, vocabulary: DataFrame, column: str, spread_by: str = "row_id") -> DataFrame:
     """Add each row's ``label_index`` and ``indicators``, a 0 or 1 for every label of the vocabulary."""
-    index, zero = F.col("label_index"), F.lit(0)
-    indicators = F.concat(F.array_repeat(zero, index), F.lit([1]), F.array_repeat(zero, F.col("label_count") - index - 1))
-    return lookup(df, vocabulary, column, spread_by=spread_by).select(*df.columns, index, indicators.alias("indicators"))
+    index = F.col("label_index")
+    before, after = (F.array_repeat(F.lit(0), count) for count in (index, F.col("label_count") - index - 1))
+    indicators = F.concat(before, F.lit([1]), after).alias("indicators")
+    return lookup(df, vocabulary, column, spread_by=spread_by).select(*df.columns, index, indicators)
 
 
 def crosstab(df: DataFrame, key: str, column: str) -> DataFrame:
@@ -138,3 +140,7 @@ def crosstab(df: DataFrame, key: str, column: str) -> DataFrame:
     cells = lookup(df.select(key).distinct().select(key, slots), vocabulary, "label_index", spread_by=key)
     counted = cells.join(df.groupBy(key, column).count(), [key, column], "left")
     return counted.select(key, column, F.coalesce("count", "_zero").alias("count"))
+
+
+def _is_frequent(min_share: float) -> Column:
+    return (F.col("share") >= min_share) | (F.col("label_count") <= FEW_LABELS)

@@ -111,8 +111,9 @@ def training_table(inputs: Inputs) -> DataFrame:
     converted = lookup(usable, sites.select("site_id", "reports_kbtu", "country"), "site_id").withColumn(
         "meter_reading", in_common_units(F.col("meter_reading"))
     )
-    dated = with_calendar(rules.within_fence(converted, fence), inputs.read("holiday_calendar"))
-    return _merged(dated, with_weather_features(weather), buildings).where(~rules.is_new_building(recorded_year()))
+    merged = _merged(rules.within_fence(converted, fence), with_weather_features(weather), buildings)
+    in_use = merged.where(~rules.is_new_building(recorded_year()))
+    return _training_columns(with_calendar(in_use, inputs.read("holiday_calendar")))
 
 
 def training_table_build(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -174,7 +175,10 @@ def _cleaned(normalized: DataFrame, buildings: DataFrame) -> DataFrame:
 
 def _merged(readings: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     """Buildings come last, so that their labels are not carried through the weather join."""
-    wide = lookup(with_weather(readings, weather), buildings.drop("site_id"), "building_id")
+    return lookup(with_weather(readings, weather), buildings.drop("site_id"), "building_id")
+
+
+def _training_columns(wide: DataFrame) -> DataFrame:
     return wide.withColumn("meter_type", meter_type()).select(*NAMED_READING_COLUMNS, *TRAINING_FEATURES)
 
 
@@ -206,7 +210,8 @@ def _write_featurized(inputs: Inputs, previous: TableStore, stage: TableStore) -
             "building": previous.read("building"),
         }
     )
-    stage.write("training", _merged(readings.where(is_known_meter()), weather, buildings), partition_by=["meter"])
+    merged = _merged(readings.where(is_known_meter()), weather, buildings)
+    stage.write("training", _training_columns(merged), partition_by=["meter"])
 
 
 STAGES = {"normalized": _write_normalized, "cleaned": _write_cleaned, "featurized": _write_featurized}

@@ -10,7 +10,7 @@ from meterlab import __version__
 from meterlab.domain import BLENDS, ELECTRICITY, FORECAST_FEATURES, MODELS, SCORING_FEATURES
 from meterlab.functions.meters import from_log_scale, in_site_units, to_log_scale
 from meterlab.models.bundles import ReleasedModels
-from meterlab.models.encoder import apply_encoder, fit_encoder
+from meterlab.models.encoder import Encoder
 from meterlab.models.per_meter import errors_by_split, fit_models
 from meterlab.models.release import Release
 from meterlab.models.trees import BOOSTING_PRESETS, BoostingSettings
@@ -196,7 +196,7 @@ def _train_on_history(inputs: Inputs, store: TableStore, boosted: Mapping[str, B
     complete = training_table(inputs).dropna(subset=list(FORECAST_FEATURES))
     target = to_log_scale(F.col("meter_reading")).alias("target")
     rows = materialize(complete.select("row_id", "meter", target, *FORECAST_FEATURES), ["meter"])
-    state = fit_encoder(rows, FORECAST_FEATURES, store)
-    matrix = apply_encoder(rows, state, FORECAST_FEATURES).withColumn("split", F.lit("train"))
+    encoder = Encoder.fit(rows, FORECAST_FEATURES, store)
+    matrix = encoder.encode(rows, FORECAST_FEATURES).withColumn("split", F.lit("train"))
     models = fit_models(matrix, FORECAST_FEATURES, boosted, FORECAST_PENALTY)
-    return Release(__version__, FORECAST_FEATURES, state, models)
+    return Release(__version__, FORECAST_FEATURES, encoder, models)

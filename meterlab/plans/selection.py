@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from meterlab.domain import ELECTRICITY
 from meterlab.models import selection
-from meterlab.models.encoder import LABEL_FEATURES, fit_label_encoders
+from meterlab.models.encoder import Encoder, fit_label_codes
 from meterlab.models.linear import Regression
 from meterlab.models.trees import tree_importances, tree_input
-from meterlab.operators import encoding
+from meterlab.operators.encoding import RARE_LABEL
 from meterlab.operators.frames import small_table
 from meterlab.operators.readings import holdout_set
 from meterlab.operators.screening import correlate_pairs, screen_duplicates, screen_variances
@@ -56,10 +56,11 @@ def screening_matrix(spark: SparkSession, source: Source, output_dir: str | None
     table = training_table(Inputs.of(spark, source))
     training = table.where((F.col("meter") == ELECTRICITY) & (holdout_set() == "train"))
     rows = materialize(training.select("row_id", "meter", TARGET, *CANDIDATES))
-    encoders = dict(zip(("frequent_uses", "mean_codes"), fit_label_encoders(rows, TARGET)))
-    frequent, codes = TableStore(spark, output_dir).write_all(encoders)
-    grouped = encoding.group_rare_labels(rows, frequent, "primary_use")
-    return encoding.apply_mean_codes(grouped, codes, ["meter"], LABEL_FEATURES).drop("meter")
+    store = TableStore(spark, output_dir)
+    codes = store.write("mean_codes", fit_label_codes(rows, TARGET))
+    is_frequent_use = (F.col("feature") == "primary_use") & (F.col("label") != RARE_LABEL)
+    store.write("frequent_uses", codes.where(is_frequent_use).select("meter", F.col("label").alias("primary_use")))
+    return Encoder(codes).encode_labels(rows).drop("meter")
 
 
 def constant_features(spark: SparkSession, source: Source) -> DataFrame:

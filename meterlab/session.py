@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job here compiles more than the default of 100 generated classes, and reuses many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, every cache and stream has a class loader of its own and compiles its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -37,6 +41,8 @@ def local_session(cores: int | None = None, settings: Mapping[str, str] | None =
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "64k",
             "spark.ui.showConsoleProgress": "false",
