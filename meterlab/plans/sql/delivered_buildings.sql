@@ -1,2 +1,6 @@
 -- The building register with NaN as null.
-SELECT * REPLACE (nullif(year_built, 'NaN') AS year_built, nullif(floor_count, 'NaN') AS floor_count) FROM buildings
+SELECT * REPLACE (
+    if(isnan(year_built), NULL, year_built) AS year_built,
+    if(isnan(floor_count), NULL, floor_count) AS floor_count
+)
+FROM buildings

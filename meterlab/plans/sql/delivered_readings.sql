@@ -1,2 +1,2 @@
 -- The readings with NaN as null.
-SELECT * REPLACE (nullif(meter_reading, 'NaN') AS meter_reading) FROM meter_readings
+SELECT * REPLACE (if(isnan(meter_reading), NULL, meter_reading) AS meter_reading) FROM meter_readings

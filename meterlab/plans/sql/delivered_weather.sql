@@ -1,2 +1,3 @@
 -- The weather history with NaN as null.
-SELECT site_id, ts, nullif(COLUMNS(* EXCLUDE (site_id, ts)), 'NaN') FROM weather_history
+SELECT site_id, ts, if(isnan(COLUMNS(* EXCLUDE (site_id, ts))), NULL, COLUMNS(* EXCLUDE (site_id, ts)))
+FROM weather_history

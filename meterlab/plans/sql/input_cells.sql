@@ -19,5 +19,9 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT table_name, column_name,
-    CASE WHEN column_name = 'primary_use' THEN cell WHEN cell = '-0.0' THEN '0.0' ELSE nullif(cell, 'NaN') END AS cell
+    CASE
+        WHEN column_name = 'primary_use' THEN cell
+        WHEN cell = '-0.0' THEN '0.0'
+        WHEN lower(cell) NOT IN ('nan', '-nan') THEN cell
+    END AS cell
 FROM cells

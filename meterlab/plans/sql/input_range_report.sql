@@ -15,11 +15,11 @@ checks AS (
     UNION ALL
     SELECT * FROM (
         SELECT table_name, site_id IN (SELECT site_id FROM sites) AS site_id,
-            nullif(air_temperature, 'NaN') BETWEEN -95 AND 95 AS air_temperature,
-            nullif(dew_temperature, 'NaN') BETWEEN -95 AND 95 AS dew_temperature,
-            nullif(sea_level_pressure, 'NaN') BETWEEN 800 AND 1100 AS sea_level_pressure,
-            nullif(wind_speed, 'NaN') >= 0 AS wind_speed,
-            nullif(wind_direction, 'NaN') BETWEEN 0 AND 360 AS wind_direction
+            if(isnan(air_temperature), NULL, air_temperature) BETWEEN -95 AND 95 AS air_temperature,
+            if(isnan(dew_temperature), NULL, dew_temperature) BETWEEN -95 AND 95 AS dew_temperature,
+            if(isnan(sea_level_pressure), NULL, sea_level_pressure) BETWEEN 800 AND 1100 AS sea_level_pressure,
+            if(isnan(wind_speed), NULL, wind_speed) >= 0 AS wind_speed,
+            if(isnan(wind_direction), NULL, wind_direction) BETWEEN 0 AND 360 AS wind_direction
         FROM weather
     ) UNPIVOT INCLUDE NULLS (holds FOR column_name IN (COLUMNS(* EXCLUDE table_name)))
 )

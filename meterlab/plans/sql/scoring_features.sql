@@ -1,5 +1,6 @@
 WITH forecast AS (
-    SELECT w.site_id, ts + to_hours(utc_offset_hours) AS ts, nullif(COLUMNS(w.* EXCLUDE (site_id, ts)), 'NaN')
+    SELECT w.site_id, ts + to_hours(utc_offset_hours) AS ts,
+        if(isnan(COLUMNS(w.* EXCLUDE (site_id, ts))), NULL, COLUMNS(w.* EXCLUDE (site_id, ts)))
     FROM weather_forecast w JOIN sites s ON s.site_id = w.site_id
 ),
 grid AS (
