@@ -19,9 +19,12 @@ from pyspark.sql import functions as F
 from meterlab.operators.frames import small_table
 from meterlab.operators.moments import Moments, measure_group_moments, measure_moments
 
-MAX_SWEEPS = 10_000
+MAX_STEPS = 10_000
 OPTIMALITY_TOLERANCE = 1e-10
 
+# Keeps a Newton step defined when two features are exact copies.
+_DAMPING = 1e-12
+
 _MODEL_SCHEMA = "intercept double, features array<string>, weights array<double>"
 
 
@@ -119,25 +122,28 @@ class CrossValidation:
 
 
 def _minimise(covariance: np.ndarray, with_target: np.ndarray, penalty: float) -> np.ndarray:
-    """Coordinate descent (Friedman, Hastie and Tibshirani), finished exactly once the signs settle."""
+    """Feature-sign search (Lee, Battle, Raina and Ng), which is exact even for nearly collinear features.
+
+    The weight that is furthest from optimal moves first. With all signs held, the objective is then
+    quadratic, so Newton steps reach its minimum; a weight that would change sign stops at 0 instead.
+    """
     weights = np.zeros(len(with_target))
-    tolerance = OPTIMALITY_TOLERANCE * np.abs(with_target).max(initial=0.0)
-
-    def is_optimal(candidate: np.ndarray) -> bool:
-        pull = with_target - covariance @ candidate
-        excess = np.where(candidate == 0, np.abs(pull) - penalty, np.abs(pull - penalty * np.sign(candidate)))
-        return bool((excess <= tolerance).all())
-
-    for _ in range(MAX_SWEEPS):
-        for j in np.flatnonzero(np.diag(covariance) > 0):
-            pull = with_target[j] - covariance[j] @ weights + covariance[j, j] * weights[j]
-            weights[j] = (pull - np.clip(pull, -penalty, penalty)) / covariance[j, j]
-        active = np.flatnonzero(weights)
-        exact = np.zeros_like(weights)
-        exact[active] = np.linalg.lstsq(
-            covariance[np.ix_(active, active)], with_target[active] - penalty * np.sign(weights[active])
-        )[0]
-        for candidate in (weights, exact):
-            if is_optimal(candidate):
-                return candidate
-    return weights
+    tolerance = OPTIMALITY_TOLERANCE * np.abs(with_target).max()
+    for _ in range(MAX_STEPS):
+        pull = with_target - covariance @ weights
+        excess = np.where(weights == 0, np.abs(pull) - penalty, np.abs(pull - penalty * np.sign(weights)))
+        worst = excess.argmax()
+        if excess[worst] <= tolerance:
+            return weights
+        own_pull = pull[worst] + covariance[worst, worst] * weights[worst]
+        weights[worst] = (own_pull - np.clip(own_pull, -penalty, penalty)) / covariance[worst, worst]
+        while (active := np.flatnonzero(weights)).size:
+            block, current = covariance[np.ix_(active, active)], weights[active]
+            slope = with_target[active] - block @ current - penalty * np.sign(current)
+            step = np.linalg.solve(block + _DAMPING * np.diag(np.diag(block)), slope)
+            overshoot = -step / current
+            weights[active] += step / max(overshoot.max(), 1.0)
+            if overshoot.max() < 1:
+                break
+            weights[active[overshoot.argmax()]] = 0.0
+    raise ArithmeticError(f"the lasso did not converge in {MAX_STEPS} steps")

@@ -16,6 +16,9 @@ LASSO = "lasso"
 # Fitted models by meter code, then by name.
 MeterModels = Mapping[int, Mapping[str, LinearModel | BoostedModel]]
 
+# The same settings for all meter types, or each meter code's own, as a search finds them.
+Tuning = BoostingSettings | Mapping[int, BoostingSettings]
+
 
 def count_splits(matrix: DataFrame) -> dict[int, dict[str, int]]:
     """The number of ``train`` and ``validation`` rows of each meter type."""
@@ -33,7 +36,7 @@ def fitting_rows(matrix: DataFrame, meter: int, features: Sequence[str]) -> Data
 def fit_models(
     matrix: DataFrame,
     features: Sequence[str],
-    boosted: Mapping[str, BoostingSettings],
+    boosted: Mapping[str, Tuning],
     lasso_penalty: float | None = None,
 ) -> MeterModels:
     """Fit each ``boosted`` model, and a lasso if a penalty is given, on each meter's ``train`` rows.
@@ -45,8 +48,9 @@ def fit_models(
 
     def fit_meter(meter: int) -> dict[str, BoostedModel]:
         stop_early = counts[meter]["validation"] > 0
+        own = {name: tuning[meter] if isinstance(tuning, Mapping) else tuning for name, tuning in boosted.items()}
         with tree_input(fitting_rows(matrix, meter, features), sum(counts[meter].values())) as rows:
-            return run_for_each(spark, boosted, lambda name: fit_boosted(rows, features, boosted[name], stop_early))
+            return run_for_each(spark, own, lambda name: fit_boosted(rows, features, own[name], stop_early))
 
     def fit_lassos() -> dict[int, dict[str, LinearModel]]:
         if lasso_penalty is None:

@@ -37,19 +37,20 @@ class BoostingSettings:
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     min_gain: float = 0.0
-    max_bins: int = 64
+    max_bins: int = 128
 
     def slowed(self, factor: int) -> BoostingSettings:
         """The same distance in smaller steps: ``factor`` times the trees, each counting that much less."""
         return replace(self, learning_rate=self.learning_rate / factor, round_limit=self.round_limit * factor)
 
 
-# Two unlike ensembles, so that their errors partly cancel in a blend: a few deep trees on all the
-# data, and more, shallower trees on random parts of it.
+# Two unlike ensembles, so that their errors partly cancel in a blend: deep trees on all the data,
+# and shallower ones on random parts of it. Each level of each tree is a pass over the data, and for a
+# given number of passes a few deep trees predict better than many shallow ones.
 BOOSTING_PRESETS = {
-    "boost_a": BoostingSettings(learning_rate=0.3, round_limit=8, max_depth=8),
+    "boost_a": BoostingSettings(learning_rate=0.4, round_limit=6, max_depth=10),
     "boost_b": BoostingSettings(
-        learning_rate=0.3, round_limit=12, max_depth=6, min_leaf_rows=10, row_fraction=0.8, feature_fraction=0.8
+        learning_rate=0.35, round_limit=8, max_depth=7, min_leaf_rows=10, row_fraction=0.8, feature_fraction=0.8
     ),
 }
 

@@ -14,7 +14,7 @@ from meterlab.operators.distributions import weighted_moments
 from meterlab.operators.frames import aggregate_each
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
-from meterlab.sources.store import materialize
+from meterlab.sources.scratch import materialize
 
 RARE_LABEL = "Rare"
 RARE_SHARE = 0.05

@@ -17,6 +17,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def settled(report: DataFrame) -> DataFrame:
+    """Compute a report now. Only for reports with a row per column, rule or model, never per record."""
+    return small_table(report.sparkSession, report.collect(), report.schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)

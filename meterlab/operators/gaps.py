@@ -11,7 +11,7 @@ from meterlab.functions.clock import EPOCH, seconds_since
 from meterlab.operators.distributions import group_medians, value_counts
 from meterlab.operators.joins import lookup
 from meterlab.operators.spline import spline_fill
-from meterlab.sources.store import materialize
+from meterlab.sources.scratch import materialize
 
 FILL_METHODS = ("carry", "linear", "cubic")
 

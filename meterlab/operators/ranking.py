@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.operators.frames import union_labelled
-from meterlab.sources.store import materialize
+from meterlab.sources.scratch import materialize
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:

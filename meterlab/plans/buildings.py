@@ -13,7 +13,7 @@ from meterlab.operators.ranking import number_rows
 from meterlab.operators.readings import new_building_ids, shows_consumption
 from meterlab.operators.screening import correlate_pairs
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import materialize
+from meterlab.sources.scratch import materialize
 
 __all__ = [
     "buildings_per_meter_type",

@@ -19,7 +19,7 @@ from meterlab.operators.frames import one_row_each, small_table
 from meterlab.operators.readings import convert_readings, shows_consumption
 from meterlab.session import cached, run_together
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import materialize
+from meterlab.sources.scratch import materialize
 
 __all__ = [
     "outlier_fences",

@@ -26,7 +26,8 @@ from meterlab.operators.joins import lookup
 from meterlab.operators.weather import DONOR, in_local_time, repair_local_weather, repair_weather
 from meterlab.session import run_for_each, run_together
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import TableStore, materialize
+from meterlab.sources.scratch import discarding_intermediates, materialize
+from meterlab.sources.store import TableStore
 
 __all__ = [
     "normalize_readings",
@@ -71,6 +72,7 @@ def clean_readings(spark: SparkSession, source: Source, output_dir: str | None =
     return store.write("clean_readings", _cleaned(_normalized(inputs, store), inputs.read("buildings")))
 
 
+@discarding_intermediates()
 def weather_repair(
     spark: SparkSession,
     source: Source,
@@ -87,6 +89,7 @@ def weather_repair(
     return TableStore(spark, output_dir).write("repaired_weather", repaired)
 
 
+@discarding_intermediates()
 def building_repair(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Flag missing construction years, and fill them from the medians of the site and of the use."""
     repaired = repair_buildings(Inputs.of(spark, source).read("buildings"))
@@ -116,12 +119,14 @@ def training_table(inputs: Inputs) -> DataFrame:
     return _training_columns(with_calendar(in_use, inputs.read("holiday_calendar")))
 
 
+@discarding_intermediates()
 def training_table_build(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Build the table that models learn from, stored as one dataset per meter type."""
     table = training_table(Inputs.of(spark, source))
     return TableStore(spark, output_dir).write("training", table, partition_by=["meter"])
 
 
+@discarding_intermediates()
 def run_stages(spark: SparkSession, source: Source, output_dir: str, until: str = "featurized") -> list[str]:
     """Run the stages up to ``until`` that ``output_dir`` lacks, and return the names of those that ran.
 

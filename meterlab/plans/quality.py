@@ -14,7 +14,7 @@ from meterlab.operators.ranking import head_and_tail
 from meterlab.operators.timeseries import hourly_signs, idle_runs, present_hours
 from meterlab.session import run_for_each
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import materialize
+from meterlab.sources.scratch import materialize
 
 __all__ = [
     "input_range_report",

@@ -11,9 +11,9 @@ from meterlab.domain import BLENDS, ELECTRICITY, FORECAST_FEATURES, MODELS, SCOR
 from meterlab.functions.meters import from_log_scale, in_site_units, to_log_scale
 from meterlab.models.bundles import ReleasedModels
 from meterlab.models.encoder import Encoder
-from meterlab.models.per_meter import errors_by_split, fit_models
+from meterlab.models.per_meter import Tuning, errors_by_split, fit_models
 from meterlab.models.release import Release
-from meterlab.models.trees import BOOSTING_PRESETS, BoostingSettings
+from meterlab.models.trees import BOOSTING_PRESETS
 from meterlab.operators.features import repair_buildings, with_calendar, with_weather, with_weather_features
 from meterlab.operators.joins import lookup
 from meterlab.operators.quality import check_no_nulls, reconcile_predictions, require_passed
@@ -23,7 +23,8 @@ from meterlab.plans.preparation import training_table
 from meterlab.session import run_together
 from meterlab.sources.exports import read_exports, write_exports
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import TableStore, materialize
+from meterlab.sources.scratch import discarding_intermediates, materialize
+from meterlab.sources.store import TableStore
 
 __all__ = [
     "scoring_features",
@@ -98,6 +99,7 @@ def feature_null_gate(spark: SparkSession, source: Source, strict: bool = False)
     return require_passed(report) if strict else report
 
 
+@discarding_intermediates()
 def bulk_scoring(spark: SparkSession, source: Source, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Predict every hour with the three released models of its meter type, in the units of its site.
 
@@ -151,11 +153,12 @@ def released_model_error(spark: SparkSession, source: Source) -> DataFrame:
     return errors_by_split(models.predict(labelled), MODELS)
 
 
+@discarding_intermediates()
 def train_and_forecast(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
-    boosted: Mapping[str, BoostingSettings] = BOOSTING_PRESETS,
+    boosted: Mapping[str, Tuning] = BOOSTING_PRESETS,
 ) -> DataFrame:
     """Train three models per meter type on the whole history, then predict and export the forecast period.
 
@@ -192,7 +195,7 @@ def _features_and_models(inputs: Inputs) -> tuple[DataFrame, ReleasedModels]:
     return features, models
 
 
-def _train_on_history(inputs: Inputs, store: TableStore, boosted: Mapping[str, BoostingSettings]) -> Release:
+def _train_on_history(inputs: Inputs, store: TableStore, boosted: Mapping[str, Tuning]) -> Release:
     complete = training_table(inputs).dropna(subset=list(FORECAST_FEATURES))
     target = to_log_scale(F.col("meter_reading")).alias("target")
     rows = materialize(complete.select("row_id", "meter", target, *FORECAST_FEATURES), ["meter"])

@@ -16,13 +16,14 @@ from meterlab.models.encoder import Encoder, fit_label_codes
 from meterlab.models.linear import Regression
 from meterlab.models.trees import tree_importances, tree_input
 from meterlab.operators.encoding import RARE_LABEL
-from meterlab.operators.frames import small_table
+from meterlab.operators.frames import settled, small_table
 from meterlab.operators.readings import holdout_set
 from meterlab.operators.screening import correlate_pairs, screen_duplicates, screen_variances
 from meterlab.plans.preparation import TRAINING_FEATURES, training_table
 from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import TableStore, materialize
+from meterlab.sources.scratch import discarding_intermediates, materialize
+from meterlab.sources.store import TableStore
 
 __all__ = [
     "screening_matrix",
@@ -63,16 +64,19 @@ def screening_matrix(spark: SparkSession, source: Source, output_dir: str | None
     return Encoder(codes).encode_labels(rows).drop("meter")
 
 
+@discarding_intermediates()
 def constant_features(spark: SparkSession, source: Source) -> DataFrame:
     """Find the candidate features that never or hardly vary."""
-    return screen_variances(screening_matrix(spark, source), CANDIDATES)
+    return settled(screen_variances(screening_matrix(spark, source), CANDIDATES))
 
 
+@discarding_intermediates()
 def duplicate_features(spark: SparkSession, source: Source) -> DataFrame:
     """Find the pairs of candidate features that are equal on every row."""
     return screen_duplicates(screening_matrix(spark, source), CANDIDATES)
 
 
+@discarding_intermediates()
 def feature_correlations(spark: SparkSession, source: Source, threshold: float = HIGH_CORRELATION) -> DataFrame:
     """Correlate all candidate features with each other, and flag the pairs that say much the same."""
     pairs = correlate_pairs(screening_matrix(spark, source), CANDIDATES)
@@ -80,6 +84,7 @@ def feature_correlations(spark: SparkSession, source: Source, threshold: float =
     return renamed.withColumn("is_high", F.coalesce(F.abs("correlation") >= threshold, F.lit(False)))
 
 
+@discarding_intermediates()
 def target_correlations(
     spark: SparkSession, source: Source, threshold: float = selection.STRONG_CORRELATION
 ) -> DataFrame:
@@ -90,6 +95,7 @@ def target_correlations(
     return small_table(spark, rows, "feature string, correlation double, correlation_rank int, selected boolean")
 
 
+@discarding_intermediates()
 def lasso_feature_selection(
     spark: SparkSession, source: Source, output_dir: str | None = None, penalty: float = selection.SELECTION_PENALTY
 ) -> DataFrame:
@@ -100,6 +106,7 @@ def lasso_feature_selection(
     return table.select("feature", "fit_rows", F.col("score").alias("coefficient"), "selected")
 
 
+@discarding_intermediates()
 def lasso_recursive_elimination(
     spark: SparkSession, source: Source, output_dir: str | None = None, penalty: float = selection.SELECTION_PENALTY
 ) -> DataFrame:
@@ -110,6 +117,7 @@ def lasso_recursive_elimination(
     return _verdict_table(spark, verdicts, problem.row_count).drop("score")
 
 
+@discarding_intermediates()
 def tree_feature_selection(spark: SparkSession, source: Source, max_depth: int = TREE_DEPTH) -> DataFrame:
     """Select the features of above-average importance in a regression tree of consumption."""
     with _tree_scorer(screening_matrix(spark, source), max_depth) as (scorer, row_count):
@@ -117,6 +125,7 @@ def tree_feature_selection(spark: SparkSession, source: Source, max_depth: int =
     return table.drop("dropped_in_round").withColumnRenamed("score", "importance")
 
 
+@discarding_intermediates()
 def tree_recursive_elimination(spark: SparkSession, source: Source, max_depth: int = TREE_DEPTH) -> DataFrame:
     """Halve the shortlist by refitting the regression tree without its least important feature each time."""
     with _tree_scorer(screening_matrix(spark, source), max_depth) as (scorer, row_count):
@@ -124,6 +133,7 @@ def tree_recursive_elimination(spark: SparkSession, source: Source, max_depth: i
     return table.withColumnRenamed("score", "importance")
 
 
+@discarding_intermediates()
 def feature_selection_vote(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Run all five selection methods on one prepared matrix, and count the votes for each feature.
 

@@ -16,7 +16,7 @@ from meterlab.operators.ranking import number_rows
 from meterlab.operators.timeseries import daily_means
 from meterlab.operators.weather import DONOR, PRESSURE, in_local_time, local_grid, with_donor_pressure
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import materialize
+from meterlab.sources.scratch import materialize
 
 __all__ = [
     "weather_hourly_grid",

@@ -1,0 +1,38 @@
+"""Access to any file system that Spark can reach, through Hadoop's ``FileSystem``."""
+
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless there is one."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
+    file_system, folder = resolve(spark, path)
+    if not file_system.exists(folder):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet folder and return it with the columns of ``df``, even if it is empty."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(df.columns) if partition_by else stored

@@ -1,0 +1,59 @@
+"""Intermediate tables in the folder that all executors share."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterlab.sources.files import resolve, write_parquet
+
+_made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_block")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlab-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path inside the shared folder."""
+    return f"{shared_folder(spark)}/meterlab/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` once into the shared folder and read it from there.
+
+    The copy survives the loss of any executor, cuts the lineage, and has a known size, from which
+    later joins can tell whether it is small enough to broadcast.
+    """
+    path = new_folder(df.sparkSession)
+    _made_in_block.get([]).append((df.sparkSession, path))
+    return write_parquet(df, path, partition_by)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove the tables that ``materialize`` makes within the block, and nothing else, when it ends.
+
+    It also serves as a decorator, for jobs whose result is stored or small and so outlives them.
+    """
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for spark, path in made:
+            file_system, folder = resolve(spark, path)
+            file_system.delete(folder, True)

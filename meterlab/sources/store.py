@@ -9,8 +9,6 @@ never read. Nothing is deleted: old versions are left to the retention policy of
 from __future__ import annotations
 
 import re
-import tempfile
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -19,54 +17,26 @@ from pyspark.sql.types import StructType
 
 from meterlab.operators.frames import small_table
 from meterlab.session import run_for_each
+from meterlab.sources.files import exists, list_folder, touch, write_parquet
+from meterlab.sources.scratch import new_folder
 
 _MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v(\d+)")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlab-"))
-    return context.getCheckpointDir()
-
-
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``df`` once into the shared folder and read it from there.
-
-    The copy survives the loss of any executor, cuts the lineage, and has a known size, from which
-    later joins can tell whether it is small enough to broadcast.
-    """
-    return TableStore(df.sparkSession).write("rows", df, partition_by)
-
-
-def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, sorted; none if it does not exist."""
-    file_system, folder = _resolve(spark, path)
-    if not file_system.exists(folder):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(folder))
-
-
 class TableStore:
     """The tables under ``root``, which defaults to a new folder inside the shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or f"{shared_folder(spark)}/meterlab/{uuid.uuid4().hex}").rstrip("/")
+        self.root = str(root or new_folder(spark)).rstrip("/")
 
     @contextmanager
     def new_version(self, name: str) -> Iterator[str]:
         """An unused folder to write into, which becomes current if the block ends normally."""
         path = self._version_path(name, max(self._versions(name), default=0) + 1)
         yield path
-        file_system, marker = _resolve(self.spark, f"{path}/{_MARKER}")
-        file_system.createNewFile(marker)
+        touch(self.spark, f"{path}/{_MARKER}")
 
     def has(self, name: str) -> bool:
         """Whether ``name`` has been written completely."""
@@ -82,8 +52,7 @@ class TableStore:
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return it as stored."""
         with self.new_version(name) as path:
-            df.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path).select(df.columns)
+            return write_parquet(df, path, partition_by)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Replace several tables side by side and return them as stored, in order."""
@@ -122,12 +91,6 @@ class TableStore:
     def _current(self, name: str) -> str | None:
         for version in sorted(self._versions(name), reverse=True):
             path = self._version_path(name, version)
-            file_system, marker = _resolve(self.spark, f"{path}/{_MARKER}")
-            if file_system.exists(marker):
+            if exists(self.spark, f"{path}/{_MARKER}"):
                 return path
         return None
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from meterlab.operators.frames import small_table, union_all
 from meterlab.session import cached
-from meterlab.sources.store import TableStore, list_folder
+from meterlab.sources.files import list_folder
+from meterlab.sources.store import TableStore
 from meterlab.streaming.inbox import batch_name
 
 

@@ -68,7 +68,8 @@ def answer_writer(requests: DataFrame, scorer: RequestScorer, store: TableStore)
             return
         with store.new_version(name) as folder:
             outcomes = TableStore(store.spark, folder)
-            scorer.answer(outcomes.write("requests", batch), outcomes)
+            outcomes.write("requests", batch)
+            scorer.answer(outcomes.read("requests", batch.schema), outcomes)
 
     return with_progress(distinct_requests(requests), store).foreachBatch(answer)
 

@@ -90,3 +90,27 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running ``df``."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_is_lasso_optimum(x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float) -> None:
+    """The conditions that hold at a minimum of the lasso objective, and nowhere else."""
+    centred = x - x.mean(axis=0)
+    pull = centred.T @ (y - y.mean() - centred @ weights) / len(y)
+    slack = 1e-8 * y.std()
+    assert (np.abs(pull) <= penalty + slack).all()
+    np.testing.assert_allclose(pull[weights != 0], penalty * np.sign(weights[weights != 0]), atol=slack)
+
+
+def lasso_by_gradient_descent(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """Intercept and weights by proximal gradient steps: slow, but independent of the library's method."""
+    centred = x - x.mean(axis=0)
+    gram, with_target = centred.T @ centred / len(y), centred.T @ y / len(y)
+    step, weights = 1 / np.linalg.norm(gram, 2), np.zeros(x.shape[1])
+    for _ in range(3000):
+        moved = weights + step * (with_target - gram @ weights)
+        weights = np.sign(moved) * np.maximum(np.abs(moved) - step * penalty, 0)
+    return y.mean() - x.mean(axis=0) @ weights, weights
+
+
+def rmse(predicted, actual) -> float:
+    return float(np.sqrt(np.mean((np.asarray(predicted) - np.asarray(actual)) ** 2)))
