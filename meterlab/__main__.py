@@ -21,6 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder that holds the input tables")
     shared.add_argument("--output", help="folder to store the result and the job's tables in; prints rows if absent")
+    shared.add_argument("--release", help="folder of a saved release to score with, in place of model_bundles")
     for name, period in (("history", DEFAULT_HISTORY), ("forecast", DEFAULT_FORECAST)):
         shared.add_argument(
             f"--{name}",
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     # spark-submit starts the JVM itself and passes its port; master and resources are then its business.
     spark = build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
-    inputs = Inputs(spark, arguments.input, Period(*arguments.history), Period(*arguments.forecast))
+    inputs = Inputs(spark, arguments.input, Period(*arguments.history), Period(*arguments.forecast), arguments.release)
     job, given = JOBS[arguments.job], vars(arguments) | {"output_dir": arguments.output}
     result = job(spark, inputs, **{name: given[name] for name in inspect.signature(job).parameters if name in given})
     if arguments.output is None:

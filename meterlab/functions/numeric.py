@@ -1,5 +1,6 @@
 """Numeric expressions with well-defined behaviour for missing values and empty groups."""
 
+import json
 from collections.abc import Mapping
 from math import inf
 
@@ -33,6 +34,16 @@ def pick(key: Column, choices: Mapping[object, object]) -> Column:
     return chosen
 
 
+def pick_record(key: Column, records: Mapping[object, Mapping[str, object]], schema: str) -> Column:
+    """The constant struct that a short mapping holds for ``key``; null for any other key.
+
+    Choosing one struct generates far less code than choosing each field. That matters, because the
+    JVM does not compile a method beyond 8,000 bytes, and interprets it many times more slowly.
+    """
+    structs = {choice: F.from_json(F.lit(json.dumps(record)), schema) for choice, record in records.items()}
+    return pick(key, structs) if structs else F.from_json(F.lit(None), schema)
+
+
 def whole_percent(part: Column, total: Column) -> Column:
     """``part`` as a percentage of ``total``, rounded down; null if the total is 0."""
     return _quotient(part * 100, total).cast("int")

@@ -17,10 +17,10 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.functions.numeric import pick
+from meterlab.functions.numeric import pick_record
 from meterlab.operators import encoding
 from meterlab.operators.joins import lookup
 from meterlab.sources.scratch import materialize
@@ -53,15 +53,18 @@ class Encoder:
         self.state = state
         is_country_code = (F.col("kind") == "code") & (F.col("feature") == "country")
         self._country_codes = state.where(is_country_code).selectExpr("meter", "label AS country", "value AS _code")
-        self._constants = defaultdict(lambda: defaultdict(dict))
+        self._constants = defaultdict(lambda: {"use_codes": {}})
         for row in sorted(state.where(~is_country_code).collect()):
-            self._constants[row.kind][row.meter][row.label if row.kind == "code" else row.feature] = row.value
+            if row.kind == "code":
+                self._constants[row.meter]["use_codes"][row.label] = row.value
+            else:
+                self._constants[row.meter][f"{row.kind}_{row.feature}"] = row.value
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str], store: TableStore) -> Encoder:
         """Fit on rows that have a ``target`` and all ``features``; save the state and use it as stored."""
         codes = materialize(fit_label_codes(rows, "target"))
-        scaler = encoding.fit_scaler(cls(codes).encode_labels(rows), _BY, [*features, "target"])
+        scaler = encoding.fit_scaler(cls(codes).encode(rows), _BY, [*features, "target"])
         moments = scaler.unpivot([*_BY, "feature"], ["mean", "std"], "kind", "value")
         kind, is_target = F.col("kind"), F.col("feature") == "target"
         constants = moments.where(~is_target | (kind == "mean")).withColumns(
@@ -78,37 +81,26 @@ class Encoder:
 
     @property
     def meters(self) -> list[int]:
-        """The meter codes that have a scaler."""
-        return list(self._constants["mean"])
+        """The meter codes that have state."""
+        return list(self._constants)
 
-    def encode_labels(self, rows: DataFrame) -> DataFrame:
-        """Replace use and country by their codes. Null labels stay null.
+    def encode(self, rows: DataFrame, scaled: Sequence[str] = ()) -> DataFrame:
+        """Replace use and country by their codes, then standardise the ``scaled`` features.
 
         A use without a code takes that of ``Rare``. Failing that, and for a country without a code,
-        the meter's mean target stands in.
+        the meter's mean target stands in. Nulls stay null, and a meter without state gives nulls.
         """
-        use_codes = self._constants["code"]
-        own = _by_meter({meter: pick(F.col("primary_use"), codes) for meter, codes in use_codes.items()})
-        rare = _by_meter({meter: codes.get(encoding.RARE_LABEL) for meter, codes in use_codes.items()})
-        default = _by_meter({meter: means["target"] for meter, means in self._constants["default"].items()})
-        codes = {"primary_use": F.coalesce(own, rare, default), "country": F.coalesce("_code", default)}
-        coded = lookup(rows, self._country_codes, [*_BY, "country"]).withColumns(
-            {name: F.when(F.isnotnull(name), code) for name, code in codes.items()}
-        )
-        return coded.select(rows.columns)
-
-    def encode(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Replace ``features`` by their coded and scaled values; all are null for a meter without state."""
-        moments = {
-            f"_{kind}": _by_meter(
-                {meter: F.lit([values[name] for name in features]) for meter, values in self._constants[kind].items()},
-                "array<double>",
-            )
-            for kind in ("mean", "std")
+        moments = "".join(f", `mean_{name}` double, `std_{name}` double" for name in scaled)
+        schema = f"use_codes map<string, double>, default_target double{moments}"
+        use_codes, default = F.col("_own.use_codes"), F.col("_own.default_target")
+        codes = {
+            "primary_use": F.coalesce(use_codes[F.col("primary_use")], use_codes[encoding.RARE_LABEL], default),
+            "country": F.coalesce("_code", default),
         }
-        scaled = {name: F.expr(f"(`{name}` - _mean[{index}]) / _std[{index}]") for index, name in enumerate(features)}
-        return self.encode_labels(rows).withColumns(moments).withColumns(scaled).drop(*moments)
-
-
-def _by_meter(values: dict[int, object], data_type: str = "double") -> Column:
-    return pick(F.col("meter"), values).cast(data_type)
+        return (
+            lookup(rows, self._country_codes, [*_BY, "country"])
+            .withColumn("_own", pick_record(F.col("meter"), self._constants, schema))
+            .withColumns({name: F.when(F.isnotnull(name), code) for name, code in codes.items()})
+            .withColumns({name: F.expr(f"(`{name}` - _own.`mean_{name}`) / _own.`std_{name}`") for name in scaled})
+            .select(rows.columns)
+        )

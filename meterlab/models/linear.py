@@ -11,12 +11,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.operators.frames import small_table
+from meterlab.functions.numeric import pick
 from meterlab.operators.moments import Moments, measure_group_moments, measure_moments
 
 MAX_STEPS = 10_000
@@ -25,31 +26,21 @@ OPTIMALITY_TOLERANCE = 1e-10
 # Keeps a Newton step defined when two features are exact copies.
 _DAMPING = 1e-12
 
-_MODEL_SCHEMA = "intercept double, features array<string>, weights array<double>"
 
-
-@dataclass(frozen=True)
-class LinearModel:
+class LinearModel(NamedTuple):
     """An intercept and a weight per feature."""
 
     intercept: float
     weights: Mapping[str, float]
 
-    def prediction(self) -> Column:
-        """The model as a column expression; null if any feature is null."""
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-
-    def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        return rows.withColumn(column, self.prediction())
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        record = (self.intercept, list(self.weights), list(self.weights.values()))
-        small_table(spark, [record], _MODEL_SCHEMA).write.parquet(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        intercept, features, weights = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
-        return cls(intercept, dict(zip(features, weights)))
+def linear_prediction(models: Mapping[int, LinearModel], meter: Column, features: Sequence[str]) -> Column:
+    """The prediction of the model of each row's meter; null without a model or with a null feature."""
+    sums = {
+        code: sum((F.col(name) * model.weights[name] for name in features), F.lit(model.intercept))
+        for code, model in models.items()
+    }
+    return pick(meter, sums).cast("double")
 
 
 @dataclass(frozen=True)

@@ -1,70 +1,113 @@
-"""A release: everything that scoring needs, saved as one self-contained, versioned folder."""
+"""A release: everything that scoring needs, whether it was trained here or published as a bundle table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from meterlab.models import per_meter
-from meterlab.models.encoder import Encoder
-from meterlab.models.linear import LinearModel
-from meterlab.models.trees import BoostedModel
+from meterlab.domain import SCORING_FEATURES
+from meterlab.functions.numeric import pick
+from meterlab.models.encoder import STATE_SCHEMA, Encoder
+from meterlab.models.ensemble import Node, ensemble_prediction
+from meterlab.models.linear import LinearModel, linear_prediction
 from meterlab.operators.frames import small_table
-from meterlab.session import run_for_each, run_together
+from meterlab.session import run_for_each
 from meterlab.sources.store import TableStore
 
-_MODEL_CLASSES = {cls.__name__: cls for cls in (LinearModel, BoostedModel)}
-_MANIFEST_SCHEMA = (
-    "version string, features array<string>, models array<struct<meter: int, name: string, kind: string>>"
-)
+LASSO = "lasso"
+
+_TABLE_SCHEMAS = {
+    "manifest": "features array<string>, ensembles array<string>, versions map<int, string>",
+    "lassos": "meter int, intercept double, weights array<double>",
+    "trees": (
+        "model string, meter int, tree int, node int, feature string, threshold double,"
+        " le_node int, gt_node int, leaf_value double"
+    ),
+}
 
 
 @dataclass(frozen=True)
 class Release:
-    """A feature list, the encoder fitted for it, and named models per meter type."""
+    """A feature list, its encoder, and per meter code a version, a lasso and named tree ensembles."""
 
-    version: str
     features: Sequence[str]
     encoder: Encoder
-    models: per_meter.MeterModels
+    versions: Mapping[int, str]
+    lassos: Mapping[int, LinearModel]
+    ensembles: Mapping[str, Mapping[int, Sequence[Node]]]
+
+    def version(self) -> Column:
+        """The version of the models for each row's meter; null if there are none."""
+        return pick(F.col("meter"), self.versions).cast("string")
+
+    def predict(self, rows: DataFrame, names: Sequence[str], shared_meter: int | None = None) -> DataFrame:
+        """Encode the features of ``rows`` and add a raw, logarithmic prediction per named model.
 
-    def predict(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Raw predictions for the unencoded rows that have all features and a model for their meter."""
-        encoded = self.encoder.encode(rows.dropna(subset=list(self.features)), self.features)
-        return per_meter.predict(encoded, self.models, names)
+        A prediction is null if a feature is null or the meter has no models. With ``shared_meter``,
+        that meter's models score every row, still through the encoder of the row's own meter.
+        """
+        meter = F.col("meter") if shared_meter is None else F.lit(shared_meter)
+        predictions = {
+            name: linear_prediction(self.lassos, meter, self.features)
+            if name == LASSO
+            else ensemble_prediction(self.ensembles[name], meter, self.features)
+            for name in names
+        }
+        return self.encoder.encode(rows, self.features).withColumns(predictions)
 
     def save(self, store: TableStore) -> str:
-        """Publish the release and return its folder. It becomes visible only when it is complete."""
-        spark = store.spark
-        models = {(meter, name): model for meter in self.models for name, model in self.models[meter].items()}
-        entries = [{"meter": meter, "name": name, "kind": type(m).__name__} for (meter, name), m in models.items()]
-        manifest = small_table(spark, [(self.version, list(self.features), entries)], _MANIFEST_SCHEMA)
+        """Publish the release as plain tables and return its folder, which counts only once it is complete."""
+        records = {
+            "manifest": [(list(self.features), list(self.ensembles), dict(self.versions))],
+            "lassos": [(code, m.intercept, [m.weights[f] for f in self.features]) for code, m in self.lassos.items()],
+            "trees": [(name, code, *node) for name, own in self.ensembles.items() for code in own for node in own[code]],
+        }
         with store.new_version("release") as folder:
-            tables = TableStore(spark, folder)
-            run_together(
-                spark,
-                partial(tables.write, "manifest", manifest),
-                partial(self.encoder.save, tables),
-                *(partial(model.save, spark, _model_path(folder, *key)) for key, model in models.items()),
-            )
+            tables = TableStore(store.spark, folder)
+            tables.write_all({name: small_table(store.spark, records[name], _TABLE_SCHEMAS[name]) for name in records})
+            self.encoder.save(tables)
         return folder
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Release:
         """Read a release from its folder alone."""
         tables = TableStore(spark, folder)
-        version, features, entries = tables.read("manifest", _MANIFEST_SCHEMA).first()
-        loaded = run_for_each(
-            spark, entries, lambda e: _MODEL_CLASSES[e.kind].load(spark, _model_path(folder, e.meter, e.name))
+        records = run_for_each(spark, _TABLE_SCHEMAS, lambda name: tables.read(name, _TABLE_SCHEMAS[name]).collect())
+        ((features, names, versions),) = records["manifest"]
+        lassos = {code: LinearModel(bias, dict(zip(features, weights))) for code, bias, weights in records["lassos"]}
+        ensembles = {name: defaultdict(list) for name in names}
+        for name, code, *node in records["trees"]:
+            ensembles[name][code].append(Node(*node))
+        return cls(features, Encoder.load(tables), versions, lassos, ensembles)
+
+    @classmethod
+    def from_bundles(cls, table: DataFrame) -> Release:
+        """Read a bundle table, which has one row per meter type."""
+        bundles = table.collect()
+        state = small_table(table.sparkSession, [row for b in bundles for row in _encoder_state(b)], STATE_SCHEMA)
+        return cls(
+            features=SCORING_FEATURES,
+            encoder=Encoder(state),
+            versions={b.meter: b.model_version for b in bundles},
+            lassos={
+                b.meter: LinearModel(b.lasso_intercept, {f.feature: f.lasso_weight for f in b.features}) for b in bundles
+            },
+            ensembles={
+                "boost_a": {b.meter: [Node(*node) for node in b.trees_a] for b in bundles},
+                "boost_b": {b.meter: [Node(*node) for node in b.trees_b] for b in bundles},
+            },
         )
-        models = {}
-        for entry, model in loaded.items():
-            models.setdefault(entry.meter, {})[entry.name] = model
-        return cls(version, features, Encoder.load(tables), models)
 
 
-def _model_path(folder: str, meter: int, name: str) -> str:
-    return f"{folder}/models/meter-{meter}/{name}"
+def _encoder_state(bundle: Row) -> Iterator[tuple]:
+    yield bundle.meter, "default", "target", "", bundle.default_code
+    for feature, codes in (("primary_use", bundle.use_codes), ("country", bundle.country_codes)):
+        for label, code in codes:
+            yield bundle.meter, "code", feature, label, code
+    for feature in bundle.features:
+        yield bundle.meter, "mean", feature.feature, "", feature.mean
+        yield bundle.meter, "std", feature.feature, "", feature.std

@@ -7,23 +7,23 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.models.ensemble import Node
 from meterlab.session import cached
+from meterlab.sources.scratch import intermediate_folder
 
 SEED = 0
 
 # Every level of every tree is a Spark job. Tasks below the first size cost more to schedule than to
 # run, and tasks above the second strain an executor's memory.
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 _VECTOR = "_features"
-_PREDICTION = "_prediction"
 
 
 @dataclass(frozen=True)
@@ -55,28 +55,6 @@ BOOSTING_PRESETS = {
 }
 
 
-@dataclass(frozen=True)
-class BoostedModel:
-    """A fitted ensemble together with the names of its input columns."""
-
-    pipeline: PipelineModel
-
-    @property
-    def tree_count(self) -> int:
-        return self.pipeline.stages[-1].getNumTrees
-
-    def predict(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add the raw prediction to rows that have all features."""
-        return self.pipeline.transform(rows).drop(_VECTOR).withColumnRenamed(_PREDICTION, column)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        self.pipeline.write().session(spark).save(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> BoostedModel:
-        return cls(PipelineModel.read().session(spark).load(path))
-
-
 @contextmanager
 def tree_input(rows: DataFrame, row_count: int) -> Iterator[DataFrame]:
     """``rows`` cached in even partitions, in an order that depends on ``row_id`` alone.
@@ -90,20 +68,23 @@ def tree_input(rows: DataFrame, row_count: int) -> Iterator[DataFrame]:
         yield ordered
 
 
+def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the vector column that the MLlib models of this module read."""
+    return VectorAssembler(inputCols=list(features), outputCol=_VECTOR).transform(rows)
+
+
 def fit_boosted(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings, stop_early: bool = False
-) -> BoostedModel:
+) -> GBTRegressionModel:
     """Fit ``target``, on rows from ``tree_input``.
 
     With ``stop_early``, the rows whose ``split`` is ``validation`` are not fitted. They end the
     training at the first tree that does not lower their error.
     """
-    assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
-    vectors = assembler.transform(rows)
+    vectors = with_vectors(rows, features)
     regressor = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol="target",
-        predictionCol=_PREDICTION,
         lossType="squared",
         stepSize=settings.learning_rate,
         maxIter=settings.round_limit,
@@ -119,11 +100,28 @@ def fit_boosted(
     if stop_early:
         vectors = vectors.withColumn("_is_validation", F.col("split") == "validation")
         regressor.setValidationIndicatorCol("_is_validation")
-    return BoostedModel(PipelineModel([assembler, regressor.fit(vectors)]))
+    return regressor.fit(vectors)
+
+
+def export_nodes(spark: SparkSession, model: GBTRegressionModel, features: Sequence[str]) -> list[Node]:
+    """The trees of a model, with each tree's weight folded into its leaves.
+
+    PySpark has no accessor for nodes, so they are read from the table that MLlib saves them in.
+    """
+    folder, weights = intermediate_folder(spark), model.treeWeights
+    model.write().session(spark).save(folder)
+    nodes = []
+    for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
+        if node.leftChild < 0:
+            nodes.append(Node(tree, node.id, leaf_value=weights[tree] * node.prediction))
+        else:
+            feature, (threshold,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
+            nodes.append(Node(tree, node.id, feature, threshold, node.leftChild, node.rightChild))
+    return sorted(nodes)
 
 
 def tree_importances(rows: DataFrame, features: Sequence[str], target: str, max_depth: int) -> dict[str, float]:
     """Each feature's share of the squared error that one regression tree removes."""
-    vectors = VectorAssembler(inputCols=list(features), outputCol=_VECTOR).transform(rows)
+    vectors = with_vectors(rows, features)
     tree = DecisionTreeRegressor(featuresCol=_VECTOR, labelCol=target, maxDepth=max_depth, maxBins=64, seed=SEED)
     return dict(zip(features, tree.fit(vectors).featureImportances.toArray().tolist()))

@@ -96,11 +96,10 @@ def hourly_signs(df: DataFrame, keys: Sequence[str], measure: str, period: Perio
         .agg(*(F.bit_or(F.when(has_sign, _bit(F.hour(ts)))).alias(sign) for sign, has_sign in signs.items()))
     )
 
-    def state(hour: int) -> str:
-        cases = " ".join(f"WHEN getbit(`{sign}`, {hour}) = 1 THEN '{sign}'" for sign in signs)
-        return f"CASE {cases} ELSE '.' END"
+    def state(hour: Column) -> Column:
+        return F.coalesce(*(F.when(F.getbit(sign, hour) == 1, sign) for sign in signs), F.lit("."))
 
-    return masks.select(*keys, "day", F.concat(*(F.expr(state(hour)) for hour in range(24))).alias("states"))
+    return masks.select(*keys, "day", F.array_join(F.transform(F.lit(list(range(24))), state), "").alias("states"))
 
 
 def idle_runs(df: DataFrame, keys: Sequence[str], measure: str, time: str = "ts") -> DataFrame:

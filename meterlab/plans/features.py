@@ -12,6 +12,7 @@ from meterlab.domain import BUILDING_MEASURES, MODELLED_MEASURES
 from meterlab.functions.meters import in_common_units, is_known_meter, meter_type, to_log_scale
 from meterlab.operators import encoding
 from meterlab.operators.features import CALENDAR_PARTS, country_group, with_calendar, with_weather
+from meterlab.operators.holidays import public_holidays
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
 from meterlab.operators.readings import kbtu_sites, shows_consumption
@@ -23,6 +24,7 @@ from meterlab.sources.store import TableStore
 __all__ = [
     "merge_readings_building_weather",
     "calendar_features",
+    "public_holiday_flags",
     "use_label_frequencies",
     "rare_label_encoding",
     "mean_target_encoding",
@@ -48,11 +50,23 @@ def merge_readings_building_weather(spark: SparkSession, source: Source) -> Data
 def calendar_features(spark: SparkSession, source: Source) -> DataFrame:
     """Add time parts, weekend and holiday flags, the country and the meter name to every reading."""
     inputs = Inputs.of(spark, source)
-    located = lookup(inputs.read("meter_readings"), inputs.read("sites").select("site_id", "country"), "site_id")
-    dated = with_calendar(located, inputs.read("holiday_calendar"))
+    dated = with_calendar(_located_readings(inputs), inputs.read("holiday_calendar"))
     return dated.select("row_id", meter_type().alias("meter_type"), "country", *CALENDAR_PARTS, "is_holiday")
 
 
+def public_holiday_flags(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Flag the readings on public holidays without a calendar table, from the rules of four countries.
+
+    The calendar is generated for the years from the first reading to the last, or to the end of the
+    forecast, and stored as ``holiday_calendar`` so that it can serve as that input.
+    """
+    inputs = Inputs.of(spark, source)
+    span = inputs.read("meter_readings").agg(F.min("ts"), F.max("ts")).first()
+    years = [time.year for time in (*span, inputs.forecast.end) if time is not None]
+    calendar = TableStore(spark, output_dir).write("holiday_calendar", public_holidays(spark, min(years), max(years)))
+    return with_calendar(_located_readings(inputs), calendar).select("row_id", "is_holiday")
+
+
 def use_label_frequencies(spark: SparkSession, source: Source, min_share: float = encoding.RARE_SHARE) -> DataFrame:
     """Rank the building uses by their share of each meter type's readings, and mark the rare ones."""
     totals = _use_totals(Inputs.of(spark, source), where=is_known_meter())
@@ -120,6 +134,10 @@ def standard_scaling(spark: SparkSession, source: Source, output_dir: str | None
     return encoding.apply_scaler(rows, scaler, ["meter"], features).select("row_id", "meter", *features)
 
 
+def _located_readings(inputs: Inputs) -> DataFrame:
+    return lookup(inputs.read("meter_readings"), inputs.read("sites").select("site_id", "country"), "site_id")
+
+
 def _use_totals(inputs: Inputs, where: Column | None = None) -> DataFrame:
     """The number of readings per meter code and use, leaving out unknown buildings."""
     per_building = inputs.read("meter_readings", where).groupBy("meter", "building_id").count()

@@ -9,7 +9,7 @@ from meterlab.functions.numeric import whole_percent
 from meterlab.operators.distributions import column_value_counts, histograms
 from meterlab.operators.frames import union_all, union_labelled
 from meterlab.operators.profiling import count_missing, describe_columns
-from meterlab.operators.quality import check_ranges, count_repeated_keys, require_passed
+from meterlab.operators.quality import check_columns, check_ranges, count_repeated_keys, require_passed
 from meterlab.operators.ranking import head_and_tail
 from meterlab.operators.timeseries import hourly_signs, idle_runs, present_hours
 from meterlab.session import run_for_each
@@ -49,7 +49,8 @@ MEASURED_COLUMNS = {
 def input_range_report(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Count unknown ids and physically impossible values in the meter and weather tables.
 
-    With ``strict``, the first failed rule raises a ``DataQualityError``.
+    With ``strict``, the stored columns are checked for presence and type first, and the first failed
+    rule raises a ``DataQualityError``.
     """
     inputs = Inputs.of(spark, source)
     meter_rules = ("building_id", inputs.read("buildings"), METER_BOUNDS)
@@ -60,6 +61,12 @@ def input_range_report(spark: SparkSession, source: Source, strict: bool = False
         "weather_history": weather_rules,
         "weather_forecast": weather_rules,
     }
+    if strict:
+        columns = {
+            table: check_columns(spark.read.parquet(inputs.path(table)), [id_column, "ts", *bounds])
+            for table, (id_column, _, bounds) in rules.items()
+        }
+        require_passed(union_labelled("table_name", columns))
     report = union_labelled("table_name", {table: check_ranges(inputs.read(table), *rules[table]) for table in rules})
     return require_passed(report) if strict else report
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from meterlab import __version__
 from meterlab.domain import BLENDS, ELECTRICITY, FORECAST_FEATURES, MODELS, SCORING_FEATURES
 from meterlab.functions.meters import from_log_scale, in_site_units, to_log_scale
-from meterlab.models.bundles import ReleasedModels
-from meterlab.models.encoder import Encoder
-from meterlab.models.per_meter import Tuning, errors_by_split, fit_models
+from meterlab.models.fitting import Experiment, Tuning, errors_by_split
 from meterlab.models.release import Release
 from meterlab.models.trees import BOOSTING_PRESETS
 from meterlab.operators.features import repair_buildings, with_calendar, with_weather, with_weather_features
 from meterlab.operators.joins import lookup
+from meterlab.operators.profiling import describe_columns
 from meterlab.operators.quality import check_no_nulls, reconcile_predictions, require_passed
 from meterlab.operators.readings import holdout_set
 from meterlab.operators.weather import repair_weather
@@ -31,6 +30,7 @@ __all__ = [
     "feature_null_gate",
     "bulk_scoring",
     "prediction_reconciliation",
+    "prediction_summary",
     "submission_export",
     "shared_model_scoring",
     "area_scaled_predictions",
@@ -71,9 +71,11 @@ def forecast_context(inputs: Inputs) -> ForecastContext:
     return ForecastContext(buildings, with_weather_features(weather), inputs.read("holiday_calendar"))
 
 
-def released_models(inputs: Inputs) -> ReleasedModels:
-    """The encoders, scalers and models of the bundle table."""
-    return ReleasedModels(inputs.read("model_bundles"))
+def released_models(inputs: Inputs) -> Release:
+    """The release that the inputs name, or else that of their bundle table."""
+    if inputs.release is not None:
+        return Release.load(inputs.spark, inputs.release)
+    return Release.from_bundles(inputs.read("model_bundles"))
 
 
 def as_consumption(raw: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -107,9 +109,9 @@ def bulk_scoring(spark: SparkSession, source: Source, output_dir: str | None = N
     """
     features, models = _features_and_models(Inputs.of(spark, source))
     if strict:
-        require_passed(check_no_nulls(features, SCORING_FEATURES))
-    predictions = as_consumption(models.predict(features), MODELS).select("row_id", "site_id", "meter", *MODELS)
-    return TableStore(spark, output_dir).write("predictions", predictions)
+        require_passed(check_no_nulls(features, models.features))
+    predictions = as_consumption(models.predict(features, MODELS), MODELS)
+    return TableStore(spark, output_dir).write("predictions", predictions.select("row_id", "site_id", "meter", *MODELS))
 
 
 def prediction_reconciliation(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -118,6 +120,11 @@ def prediction_reconciliation(spark: SparkSession, source: Source, output_dir: s
     return reconcile_predictions(rows, bulk_scoring(spark, source, output_dir), MODELS)
 
 
+def prediction_summary(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Describe each model's predictions by moments and exact quartiles, to catch a runaway one before export."""
+    return describe_columns(bulk_scoring(spark, source, output_dir), MODELS).withColumnRenamed("column_name", "model")
+
+
 def submission_export(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Export each released model and three blends in the shape of the template, and read the files back."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
@@ -148,9 +155,8 @@ def released_model_error(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the logarithmic error of the released models on the history, per meter type and holdout set."""
     inputs = Inputs.of(spark, source)
     table, models = run_together(spark, lambda: training_table(inputs), lambda: released_models(inputs))
-    scorable = table.dropna(subset=list(SCORING_FEATURES)).where(models.version().isNotNull())
-    labelled = scorable.withColumns({"split": holdout_set(), "target": to_log_scale(F.col("meter_reading"))})
-    return errors_by_split(models.predict(labelled), MODELS)
+    labelled = table.withColumns({"split": holdout_set(), "target": to_log_scale(F.col("meter_reading"))})
+    return errors_by_split(models, labelled, MODELS)
 
 
 @discarding_intermediates()
@@ -159,6 +165,7 @@ def train_and_forecast(
     source: Source,
     output_dir: str | None = None,
     boosted: Mapping[str, Tuning] = BOOSTING_PRESETS,
+    version: str = __version__,
 ) -> DataFrame:
     """Train three models per meter type on the whole history, then predict and export the forecast period.
 
@@ -166,21 +173,22 @@ def train_and_forecast(
     before exporting if any other row is left without a prediction.
     """
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
-    needed = ("row_id", "meter", "reports_kbtu", *FORECAST_FEATURES)
-    release, features = run_together(
-        spark,
-        lambda: _train_on_history(inputs, store, boosted),
-        lambda: materialize(_featurized(inputs).select(*needed), ["meter"]),
-    )
+
+    def train() -> Release:
+        experiment = Experiment.prepare(training_table(inputs), FORECAST_FEATURES, F.lit("train"), store)
+        return experiment.fit(boosted, FORECAST_PENALTY, version)
+
+    release, features = run_together(spark, train, lambda: _featurized(inputs))
     is_complete = ~F.array_contains(F.array(*map(F.isnull, FORECAST_FEATURES)), True)
-    flagged = features.withColumn("scored", is_complete & F.col("meter").isin(list(release.models)))
-    keys = ("row_id", "meter", "scored")
-    scored = as_consumption(release.predict(flagged.where("scored"), MODELS), MODELS).select(*keys, *MODELS)
-    everything = scored.unionByName(flagged.where(~F.col("scored")).select(*keys), allowMissingColumns=True)
+    flagged = features.withColumn("scored", is_complete & release.version().isNotNull())
+    forecast = with_blends(as_consumption(release.predict(flagged, MODELS), MODELS))
     predictions, _ = run_together(
-        spark, lambda: store.write("predictions", with_blends(everything)), lambda: release.save(store)
+        spark,
+        lambda: store.write("predictions", forecast.select("row_id", "meter", "scored", *EXPORTS)),
+        lambda: release.save(store),
     )
-    reconciliation = reconcile_predictions(flagged.where("scored"), predictions, MODELS)
+    owed = inputs.read("scoring_rows").join(predictions.where(~F.col("scored")), "row_id", "left_anti")
+    reconciliation = reconcile_predictions(owed, predictions, MODELS)
     require_passed(store.write("reconciliation", reconciliation), "complete")
     write_exports(predictions, inputs.read("submission_template"), EXPORTS, store)
     return predictions
@@ -190,16 +198,6 @@ def _featurized(inputs: Inputs) -> DataFrame:
     return forecast_context(inputs).with_features(inputs.read("scoring_rows"))
 
 
-def _features_and_models(inputs: Inputs) -> tuple[DataFrame, ReleasedModels]:
+def _features_and_models(inputs: Inputs) -> tuple[DataFrame, Release]:
     features, models = run_together(inputs.spark, lambda: _featurized(inputs), lambda: released_models(inputs))
     return features, models
-
-
-def _train_on_history(inputs: Inputs, store: TableStore, boosted: Mapping[str, Tuning]) -> Release:
-    complete = training_table(inputs).dropna(subset=list(FORECAST_FEATURES))
-    target = to_log_scale(F.col("meter_reading")).alias("target")
-    rows = materialize(complete.select("row_id", "meter", target, *FORECAST_FEATURES), ["meter"])
-    encoder = Encoder.fit(rows, FORECAST_FEATURES, store)
-    matrix = encoder.encode(rows, FORECAST_FEATURES).withColumn("split", F.lit("train"))
-    models = fit_models(matrix, FORECAST_FEATURES, boosted, FORECAST_PENALTY)
-    return Release(__version__, FORECAST_FEATURES, encoder, models)

@@ -61,7 +61,7 @@ def screening_matrix(spark: SparkSession, source: Source, output_dir: str | None
     codes = store.write("mean_codes", fit_label_codes(rows, TARGET))
     is_frequent_use = (F.col("feature") == "primary_use") & (F.col("label") != RARE_LABEL)
     store.write("frequent_uses", codes.where(is_frequent_use).select("meter", F.col("label").alias("primary_use")))
-    return Encoder(codes).encode_labels(rows).drop("meter")
+    return Encoder(codes).encode(rows).drop("meter")
 
 
 @discarding_intermediates()

@@ -14,25 +14,32 @@ from meterlab.sources.schemas import INPUT_SCHEMAS
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder holding ``<table>.parquet`` for each input table, and the periods that they cover."""
+    """A folder holding ``<table>.parquet`` for each input table, and the periods that they cover.
+
+    ``release`` names the folder of a saved release to score with, in place of the ``model_bundles`` table.
+    """
 
     spark: SparkSession
     folder: str
     history: Period = DEFAULT_HISTORY
     forecast: Period = DEFAULT_FORECAST
+    release: str | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Inputs:
-        """Jobs accept a plain folder, or an ``Inputs`` where the default periods do not apply."""
+        """Jobs accept a plain folder, or an ``Inputs`` where the defaults do not apply."""
         return source if isinstance(source, Inputs) else cls(spark, str(source))
 
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str, where: Column | None = None) -> DataFrame:
         """One table, with null as its only kind of missing value.
 
         A condition on a floating-point column reaches the Parquet scan only if it is given as
         ``where``, which applies it to the stored values too. It must not be one that nulls satisfy.
         """
-        stored = self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        stored = self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
         if where is None:
             return without_nan(stored)
         return without_nan(stored.where(where)).where(where)

@@ -31,20 +31,25 @@ def new_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/meterlab/{uuid.uuid4().hex}"
 
 
+def intermediate_folder(spark: SparkSession) -> str:
+    """An unused path that the enclosing ``discarding_intermediates`` block, if any, will remove."""
+    path = new_folder(spark)
+    _made_in_block.get([]).append((spark, path))
+    return path
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into the shared folder and read it from there.
 
     The copy survives the loss of any executor, cuts the lineage, and has a known size, from which
     later joins can tell whether it is small enough to broadcast.
     """
-    path = new_folder(df.sparkSession)
-    _made_in_block.get([]).append((df.sparkSession, path))
-    return write_parquet(df, path, partition_by)
+    return write_parquet(df, intermediate_folder(df.sparkSession), partition_by)
 
 
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
-    """Remove the tables that ``materialize`` makes within the block, and nothing else, when it ends.
+    """Remove the intermediate folders that are made within the block, and nothing else, when it ends.
 
     It also serves as a decorator, for jobs whose result is stored or small and so outlives them.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.functions.clock import EPOCH, seconds_since
-from meterlab.models.bundles import ReleasedModels
+from meterlab.models.release import Release
 from meterlab.operators.frames import small_table
 from meterlab.plans.requests import ANSWER_SCHEMA, RequestScorer
 from meterlab.plans.scoring import ForecastContext, as_consumption, forecast_context, released_models
@@ -23,7 +23,7 @@ _PREDICTION_SCHEMA = "row_id bigint, meter int, prediction double, model_version
 
 
 def prediction_writer(
-    rows: DataFrame, context: ForecastContext, models: ReleasedModels, store: TableStore, model_name: str = "boost_a"
+    rows: DataFrame, context: ForecastContext, models: Release, store: TableStore, model_name: str = "boost_a"
 ) -> DataStreamWriter:
     """Append a prediction and its model version for each arriving hour; both null if it cannot be scored."""
 

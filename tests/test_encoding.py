@@ -55,7 +55,7 @@ def test_the_encoder_falls_back_to_rare_and_then_to_the_mean(table, store):
     rows = table(ROW_SCHEMA, [(i, *row, 3.0, 0.0) for i, row in enumerate([*labels, (2, "a", "US")])])
 
     encoder = Encoder.load(store)
-    coded = tuples(encoder.encode_labels(rows), "row_id", "primary_use", "country")
+    coded = tuples(encoder.encode(rows), "row_id", "primary_use", "country")
     assert coded == [(0, 1, 5), (1, 5, 2), (2, 5, None), (3, 4, 4), (4, None, 4), (5, None, None)]
     scaled = tuples(encoder.encode(rows, FEATURES), "row_id", *FEATURES)
     assert scaled[0] == pytest.approx((0, -(3**-0.5), 3**0.5, 2))

@@ -6,12 +6,12 @@ import numpy as np
 import pytest
 
 from meterlab.domain import DEFAULT_FORECAST, MODELS
-from meterlab.models.release import Release
 from meterlab.operators.quality import DataQualityError
 from meterlab.plans import scoring
 from meterlab.sources.exports import read_exports, write_exports
+from meterlab.sources.inputs import Inputs
 from tests.fixtures import BUILDINGS, BUNDLES, SITES
-from tests.helpers import expected, hour, settings, tuples, write_inputs
+from tests.helpers import assert_same_rows, expected, hour, settings, tuples, write_inputs
 
 NEW_YEAR = DEFAULT_FORECAST.start
 
@@ -76,8 +76,12 @@ def test_forecasts_follow_the_level_of_each_meter(run, sample_data):
 
 
 @pytest.mark.job("train_and_forecast")
-def test_a_forecast_leaves_its_models_and_exports_behind(run, spark, sample_data):
-    release = Release.load(spark, run.store.path("release"))
-    assert {meter: set(models) for meter, models in release.models.items()} == dict.fromkeys(range(4), set(MODELS))
+def test_bulk_scoring_with_the_saved_release_repeats_the_forecast(run, spark, sample_data):
+    rescored = scoring.bulk_scoring(spark, Inputs(spark, sample_data, release=run.store.path("release")))
+    assert_same_rows(rescored.select("row_id", *MODELS).toArrow(), run.table.select(["row_id", *MODELS]))
+
+
+@pytest.mark.job("train_and_forecast")
+def test_a_forecast_is_exported_in_the_shape_of_the_template(run, spark, sample_data):
     template = spark.read.parquet(f"{sample_data}/submission_template.parquet")
     assert tuples(read_exports(run.store, scoring.EXPORTS), "row_id") == tuples(template, "row_id")

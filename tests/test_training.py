@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -5,10 +7,13 @@ from pyspark.sql import functions as F
 
 from meterlab.domain import MODEL_FEATURES
 from meterlab.models import search
-from meterlab.models.per_meter import fit_models, predict
+from meterlab.models.encoder import STATE_SCHEMA, Encoder
+from meterlab.models.ensemble import ensemble_prediction
+from meterlab.models.fitting import Experiment
 from meterlab.models.release import Release
 from meterlab.models.search import BoostingSearch, SearchSpace
-from meterlab.models.trees import BoostingSettings
+from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, with_vectors
+from meterlab.operators.frames import small_table
 from meterlab.plans.training import PENALTY_GRID
 from tests.helpers import assert_is_lasso_optimum, expected, lasso_by_gradient_descent, rmse, tuples
 
@@ -33,29 +38,44 @@ def baseline_errors(matrix) -> dict[tuple[int, str], float]:
 
 
 @pytest.fixture
-def planted(spark):
-    """One meter whose target is a V in x."""
+def planted(spark) -> Experiment:
+    """One meter whose target is a V in x, with an encoder that changes nothing."""
     x = (F.col("id") * 0.618 % 2 - 1).alias("x")
-    split = F.lit(["train", "train", "train", "validation", "test"])[F.pmod(F.hash("id"), F.lit(5))].alias("split")
-    return spark.range(600).select(F.col("id").alias("row_id"), F.lit(0).alias("meter"), split, x, F.abs(x).alias("target"))
+    split = F.lit(["train", "train", "train", "validation", "test"])[F.pmod(F.hash("id"), F.lit(5))]
+    labels = {"meter": F.lit(0), "primary_use": F.lit("Shop"), "country": F.lit("US")}
+    rows = spark.range(600).withColumns({"row_id": F.col("id"), "split": split, "x": x, "target": F.abs(x), **labels})
+    state = small_table(spark, [(0, "mean", "x", "", 0.0), (0, "std", "x", "", 1.0)], STATE_SCHEMA)
+    return Experiment(rows, ["x"], Encoder(state))
+
+
+def with_target(experiment: Experiment, split: str, target) -> Experiment:
+    changed = F.when(F.col("split") == split, target).otherwise(F.col("target"))
+    return replace(experiment, rows=experiment.rows.withColumn("target", changed).repartition(5))
 
 
 def test_fits_ignore_test_rows_and_partitioning(planted):
     boosted = {"m": BoostingSettings(round_limit=2, max_depth=3, row_fraction=0.7)}
-    spoiled = planted.withColumn("target", F.when(F.col("split") == "test", 99.0).otherwise(F.col("target")))
-    first, second = (fit_models(rows, ["x"], boosted, 1e-4) for rows in (planted, spoiled.repartition(5)))
-    assert tuples(predict(planted, first, ["m"]), "row_id", "m") == tuples(predict(planted, second, ["m"]), "row_id", "m")
-    assert first[0]["lasso"].intercept == pytest.approx(second[0]["lasso"].intercept)
+    first, second = planted.fit(boosted, 1e-4), with_target(planted, "test", 99.0).fit(boosted, 1e-4)
+    assert first.ensembles == second.ensembles
+    assert first.lassos[0].intercept == pytest.approx(second.lassos[0].intercept)
 
 
 def test_boosting_stops_when_validation_gets_worse(planted):
-    opposed = F.when(F.col("split") == "validation", 1 - F.col("target")).otherwise(F.col("target"))
-    models = fit_models(planted.withColumn("target", opposed), ["x"], {"m": BoostingSettings(round_limit=50, max_depth=2)})
-    assert models[0]["m"].tree_count == 1
+    opposed = with_target(planted, "validation", 1 - F.col("target"))
+    release = opposed.fit({"m": BoostingSettings(round_limit=50, max_depth=2)})
+    assert {node.tree for node in release.ensembles["m"][0]} == {0}
+
+
+def test_exported_trees_predict_as_mllib_does(spark, planted):
+    features = ["id", "x"]
+    model = fit_boosted(planted.rows, features, BoostingSettings(round_limit=3, max_depth=3))
+    exported = ensemble_prediction({0: export_nodes(spark, model, features)}, F.col("meter"), features)
+    both = model.transform(with_vectors(planted.rows, features)).select("prediction", exported).collect()
+    np.testing.assert_allclose(*zip(*both), atol=1e-12)
 
 
 def test_a_search_resumes_without_repeating_a_trial(planted, store, monkeypatch):
-    space, fitted, fit_boosted = SearchSpace(max_depth=(2, 2), round_limit=1), [], search.fit_boosted
+    space, fitted = SearchSpace(max_depth=(2, 2), round_limit=1), []
 
     def fail_on_the_second_fit(rows, features, settings, **options):
         fitted.append(settings)
@@ -65,9 +85,9 @@ def test_a_search_resumes_without_repeating_a_trial(planted, store, monkeypatch)
 
     monkeypatch.setattr(search, "fit_boosted", fail_on_the_second_fit)
     with pytest.raises(InterruptedError):
-        BoostingSearch(store, space).run(planted, ["x"], 3)
+        BoostingSearch(store, space).run(planted, 3)
     before = tuples(BoostingSearch(store).trials().drop("is_best"))
-    BoostingSearch(store, space).extend(planted, ["x"], 2)
+    BoostingSearch(store, space).extend(planted, 2)
     assert fitted == [space.draw(0, trial) for trial in (0, 1, 1, 2)]
     assert tuples(BoostingSearch(store).trials().drop("is_best"))[:1] == before
     assert BoostingSearch(store).best_settings()[0] in fitted
@@ -148,4 +168,4 @@ def test_a_reloaded_release_predicts_the_same(run, matrix, spark):
     assert sorted(run.frame.row_id) == sorted(matrix.query("split == 'validation'").row_id)
     assert run.frame.loaded_prediction.equals(run.frame.fitted_prediction)
     release = Release.load(spark, run.store.path("release"))
-    assert (list(release.features), sorted(release.models)) == (FEATURES, [0, 1, 2, 3])
+    assert (list(release.features), sorted(release.ensembles["boost_a"])) == (FEATURES, [0, 1, 2, 3])
