@@ -46,14 +46,15 @@ def add_hours(ts: Column, hours: Column) -> Column:
     return ts + F.expr("INTERVAL 1 HOUR") * hours
 
 
-def seconds_since(origin: datetime, ts: Column) -> Column:
-    """Whole seconds from ``origin`` to ``ts``."""
-    return (ts - clock_time(origin)).cast("long")
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds from the start of 1970 to a clock time."""
+    return hours_since(EPOCH, ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def hours_since(origin: datetime, ts: Column) -> Column:
-    """The number of the hour that ``ts`` falls in, counted from ``origin``."""
-    return F.floor(seconds_since(origin, ts) / 3600)
+    """The number of the hour that ``ts`` falls in, counted from the hour of ``origin``."""
+    days = F.datediff(day_of(ts), day_of(clock_time(origin)))
+    return days.cast("long") * 24 + F.hour(ts) - origin.hour
 
 
 def hours_after(origin: datetime, hours: Column) -> Column:
@@ -63,7 +64,7 @@ def hours_after(origin: datetime, hours: Column) -> Column:
 
 def is_whole_hour(ts: Column) -> Column:
     """Whether a time is exactly on the hour, to the microsecond."""
-    return hours_after(EPOCH, hours_since(EPOCH, ts)) == ts
+    return (F.minute(ts) == 0) & (F.date_part(F.lit("second"), ts) == 0)
 
 
 def is_hour_of(period: Period, ts: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.operators.distributions import weighted_moments
+from meterlab.operators.frames import aggregate_features
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
 from meterlab.sources.scratch import materialize
@@ -80,16 +81,15 @@ def fit_scaler(df: DataFrame, by: Sequence[str], features: Sequence[str]) -> Dat
 
     A constant feature has ``std`` 1 and its own value as the mean, so it scales to exactly 0.
     """
-    is_constant = F.min("value") == F.max("value")
-    doubles = df.select(*by, *(F.col(name).cast("double") for name in features))
-    return (
-        doubles.unpivot(list(by), list(features), "feature", "value")
-        .groupBy(*by, "feature")
-        .agg(
-            F.when(is_constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-            F.when(is_constant, 1.0).otherwise(F.stddev_pop("value")).alias("std"),
-        )
-    )
+
+    def moments(name: str) -> dict[str, Column]:
+        is_constant = F.min(name) == F.max(name)
+        return {
+            "mean": F.when(is_constant, F.min(name).cast("double")).otherwise(F.avg(name)),
+            "std": F.when(is_constant, 1.0).otherwise(F.stddev_pop(name)),
+        }
+
+    return aggregate_features(df, {name: moments(name) for name in features}, by)
 
 
 def fit_scaler_on_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+FEATURES_PER_SCAN = 10
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, such as fitted coefficients, as a DataFrame that needs no Python worker."""
@@ -50,3 +52,16 @@ def aggregate_each(
 ) -> DataFrame:
     """Evaluate several named sets of aggregates in one pass: a row per group and name."""
     return df.groupBy(*by).agg(one_row_each(label, statistics))
+
+
+def aggregate_features(
+    df: DataFrame, statistics: Mapping[str, Mapping[str, Column]], by: Sequence[str] = ()
+) -> DataFrame:
+    """As ``aggregate_each`` for the many features of a stored table, a few features per scan.
+
+    Spark does not compile an aggregation with over 100 running values. Each scan reads only its own
+    columns, so splitting costs less than that.
+    """
+    items = list(statistics.items())
+    scans = (dict(items[start : start + FEATURES_PER_SCAN]) for start in range(0, len(items), FEATURES_PER_SCAN))
+    return union_all(aggregate_each(df, "feature", part, by) for part in scans)

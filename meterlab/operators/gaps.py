@@ -1,13 +1,14 @@
 """Filling missing values: along time, from a donor series, or from the median of a group."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.functions.clock import EPOCH, seconds_since
+from meterlab.functions.clock import EPOCH, epoch_seconds
 from meterlab.operators.distributions import group_medians, value_counts
 from meterlab.operators.joins import lookup
 from meterlab.operators.spline import spline_fill
@@ -30,12 +31,12 @@ def fill_gaps(df: DataFrame, keys: Sequence[str], methods: Mapping[str, str], ti
     """
     if unknown := set(methods.values()) - set(FILL_METHODS):
         raise ValueError(f"unknown fill methods {sorted(unknown)}; choose from {FILL_METHODS}")
-    local = {name: method for name, method in methods.items() if method != "cubic"}
-    curved = [name for name in methods if name not in local]
-    if local:
-        df = _fill_from_neighbours(df, keys, local, time)
-    if curved:
-        df = _fill_from_splines(df, keys, curved, time)
+    # A series that goes to NumPy for a spline has its straight lines drawn there too.
+    in_numpy = ("linear", "cubic") if "cubic" in methods.values() else ()
+    if by_window := {name: method for name, method in methods.items() if method not in in_numpy}:
+        df = _fill_from_neighbours(df, keys, by_window, time)
+    if by_series := {name: method for name, method in methods.items() if method in in_numpy}:
+        df = _fill_whole_series(df, keys, by_series, time)
     return df
 
 
@@ -55,25 +56,41 @@ def _fill_from_neighbours(df: DataFrame, keys: Sequence[str], methods: Mapping[s
         between = before + (after - before) * F.try_divide(F.col("_second") - start, end - start)
         return F.coalesce(name, between, before, after)
 
-    timed = df.withColumn("_second", seconds_since(EPOCH, F.col(time)))
+    timed = df.withColumn("_second", epoch_seconds(F.col(time)))
     return timed.withColumns({name: filled(name, method) for name, method in methods.items()}).drop("_second")
 
 
-def _fill_from_splines(df: DataFrame, keys: Sequence[str], columns: Sequence[str], time: str) -> DataFrame:
-    """Every known point bends the whole curve, so no window can express a spline."""
+def _fill_whole_series(df: DataFrame, keys: Sequence[str], methods: Mapping[str, str], time: str) -> DataFrame:
+    """Every known point bends the whole curve, so no window can express a spline.
 
-    def fill_series(series: pa.Table) -> pa.Table:
-        series = series.sort_by(time)
-        times = series[time].to_numpy()
-        hours = (times - times[0]) / np.timedelta64(1, "h")
-        for name in columns:
-            if 0 < series[name].null_count < len(series):
-                values = pa.array(spline_fill(hours, series[name].to_numpy()), from_pandas=True)
-                series = series.set_column(series.schema.get_field_index(name), name, values)
-        return series
+    Series are filled a batch at a time. ``applyInArrow`` would pay a round trip to Python for each,
+    which dominates when they are as short as the weather of a request.
+    """
 
-    doubles = df.withColumns({name: F.col(name).cast("double") for name in columns})
-    return doubles.groupBy(*keys).applyInArrow(fill_series, doubles.schema)
+    def fill_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, series in _whole_series(batches, keys):
+            seconds = (rows[time].to_numpy() - np.datetime64(EPOCH)) / np.timedelta64(1, "s")
+            for name, method in methods.items():
+                values = spline_fill(series, seconds, rows[name].to_numpy(), cubic=method == "cubic")
+                rows = rows.set_column(rows.column_names.index(name), name, pa.array(values, from_pandas=True))
+            yield from rows.to_batches()
+
+    doubles = df.withColumns({name: F.col(name).cast("double") for name in methods})
+    return doubles.repartition(*keys).sortWithinPartitions(*keys, time).mapInArrow(fill_partition, doubles.schema)
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Recut sorted batches so that no series is split, and number the series of each row."""
+    held, series = [], None
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        changes = [np.diff(pc.rank(rows[key], tiebreaker="dense").to_numpy().astype(int), prepend=0) for key in keys]
+        series = np.cumsum(np.any(changes, axis=0))
+        finished = int(np.searchsorted(series, series[-1]))
+        yield rows.slice(0, finished), series[:finished]
+        held, series = rows.slice(finished).to_batches(), series[finished:]
+    if held:
+        yield pa.Table.from_batches(held), series
 
 
 def copy_from_donor(df: DataFrame, column: str, key: str, donor: str, align_on: Sequence[str]) -> DataFrame:

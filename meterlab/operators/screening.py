@@ -1,12 +1,13 @@
 """Finding features that carry no information, or none of their own."""
 
+from collections import Counter
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.operators.frames import aggregate_each, small_table
+from meterlab.operators.frames import aggregate_features, small_table
 from meterlab.operators.moments import measure_moments
 
 QUASI_CONSTANT_VARIANCE = 0.01
@@ -20,7 +21,7 @@ def screen_variances(df: DataFrame, features: Sequence[str], threshold: float =
         for name in features
     }
     variance = F.when(F.col("_is_flat") & (F.col("value_count") > 1), 0.0).otherwise(F.col("variance"))
-    return aggregate_each(df, "feature", statistics).select(
+    return aggregate_features(df, statistics).select(
         "feature",
         "value_count",
         variance.alias("variance"),
@@ -34,14 +35,16 @@ def screen_duplicates(df: DataFrame, features: Sequence[str], tolerance: float =
 
     Two nulls are equal. Duplicates must also have the same type.
     """
-    types = dict(df.dtypes)
-    pairs = list(combinations(sorted(features), 2))
-    doubles = df.select(*(F.col(name).cast("double") for name in features))
-    differences = ", ".join(
-        f"count_if(coalesce(abs(`{a}` - `{b}`) > {tolerance!r}D, isnull(`{a}`) != isnull(`{b}`)))" for a, b in pairs
-    )
-    counts = doubles.selectExpr(f"array({differences})").first()[0]
-    rows = [(a, b, count, count == 0 and types[a] == types[b]) for (a, b), count in zip(pairs, counts)]
+    types, names, value = dict(df.dtypes), sorted(features), F.col("_value")
+
+    def differs(name: str) -> Column:
+        return F.coalesce(F.abs(value - F.col(name)) > tolerance, value.isNull() != F.isnull(name))
+
+    # One group per feature keeps the aggregation narrow enough to compile, unlike a column per pair.
+    each = F.posexplode(F.array(*names).cast("array<double>")).alias("_index", "_value")
+    counts = df.select(each, *names).groupBy("_index").agg(*(F.count_if(differs(name)) for name in names))
+    differing = Counter({(names[index], b): n for index, *row in counts.collect() for b, n in zip(names, row)})
+    rows = [(a, b, differing[a, b], not differing[a, b] and types[a] == types[b]) for a, b in combinations(names, 2)]
     schema = "feature_a string, feature_b string, differing_rows bigint, is_duplicate boolean"
     return small_table(df.sparkSession, rows, schema)
 

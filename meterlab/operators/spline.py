@@ -1,59 +1,64 @@
-"""The cubic spline through one series. It runs inside a task, once per series and measure."""
+"""Cubic splines through a batch of series that lie end to end in one array. This runs inside tasks."""
 
 import numpy as np
 
-MIN_SPLINE_POINTS = 4
 
-
-def spline_fill(times: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Replace the NaNs in ``values``, given strictly ascending ``times`` and at least one known value.
+def spline_fill(series: np.ndarray, times: np.ndarray, values: np.ndarray, cubic: bool = True) -> np.ndarray:
+    """Replace the NaNs in ``values``. Rows are sorted by ``series`` number, then strictly by time.
 
     A cubic spline is the straight line between two known points plus a bend that depends on the
-    curvature at both. Without the bend, the same code covers short series and the two ends.
+    curvature at both. Without the bend, the same code covers lines, short series and the ends.
     """
-    known = ~np.isnan(values)
-    x, y = times[known], values[known]
-    filled = np.where(known, values, np.interp(times, x, y))
-    inner = ~known & (times > x[0]) & (times < x[-1])
-    if len(x) >= MIN_SPLINE_POINTS and inner.any():
-        curvature = _curvatures(x, y)
-        right = np.searchsorted(x, times[inner])
-        width = x[right] - x[right - 1]
-        ahead = (x[right] - times[inner]) / width
-        behind = 1 - ahead
-        bend = (ahead**3 - ahead) * curvature[right - 1] + (behind**3 - behind) * curvature[right]
-        filled[inner] += bend * width**2 / 6
+    known, gaps = np.flatnonzero(~np.isnan(values)), np.flatnonzero(np.isnan(values))
+    # A point of no series on each side gives every gap, and every known point, two neighbours.
+    owner = np.pad(series[known], 1, constant_values=-1)
+    x, y = np.pad(times[known], 1), np.pad(values[known], 1)
+    left = np.searchsorted(known, gaps)
+    has_left, has_right = owner[left] == series[gaps], owner[left + 1] == series[gaps]
+    filled = values.copy()
+    filled[gaps] = np.select([has_left, has_right], [y[left], y[left + 1]], np.nan)
+
+    gaps, left = gaps[has_left & has_right], left[has_left & has_right]
+    width = x[left + 1] - x[left]
+    done = (times[gaps] - x[left]) / width
+    filled[gaps] += (y[left + 1] - y[left]) * done
+    if cubic:
+        curvature, to_go = _curvatures(owner, x, y), 1 - done
+        filled[gaps] += ((to_go**3 - to_go) * curvature[left] + (done**3 - done) * curvature[left + 1]) * width**2 / 6
     return filled
 
 
-def _curvatures(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Second derivatives at the known points, from a tridiagonal system over the inner ones.
+def _curvatures(owner: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Second derivatives at the known points; 0 throughout a series with fewer than four.
 
-    Not-a-knot means that the curvature changes at one rate over the first two intervals, and over
-    the last two. That expresses the outermost curvatures through their neighbours.
+    Not-a-knot means that the curvature changes at one rate over the first two intervals of a series,
+    and over its last two. That leaves a tridiagonal system for the inner points.
     """
-    widths = np.diff(x)
-    below, above = widths[:-1].copy(), widths[1:].copy()
-    diagonal = 2 * (below + above)
-    head, tail = widths[0] / widths[1], widths[-1] / widths[-2]
-    diagonal[0] += widths[0] * (1 + head)
-    above[0] -= widths[0] * head
-    diagonal[-1] += widths[-1] * (1 + tail)
-    below[-1] -= widths[-1] * tail
-    turns = 6 * np.diff(np.diff(y) / widths)
-    inner = _solve_tridiagonal(below.tolist(), diagonal.tolist(), above.tolist(), turns.tolist())
-    first = inner[0] + head * (inner[0] - inner[1])
-    last = inner[-1] + tail * (inner[-1] - inner[-2])
-    return np.array([first, *inner, last])
-
-
-def _solve_tridiagonal(below: list, diagonal: list, above: list, values: list) -> list:
-    """Thomas' algorithm, in place. The system is diagonally dominant, so it needs no pivoting."""
-    for row in range(1, len(values)):
-        factor = below[row] / diagonal[row - 1]
-        diagonal[row] -= factor * above[row - 1]
-        values[row] -= factor * values[row - 1]
-    values[-1] /= diagonal[-1]
-    for row in range(len(values) - 2, -1, -1):
-        values[row] = (values[row] - above[row] * values[row + 1]) / diagonal[row]
-    return values
+    is_inner = np.pad((owner[:-2] == owner[1:-1]) & (owner[2:] == owner[1:-1]), 1)
+    at = np.flatnonzero(is_inner & (np.roll(is_inner, 1) | np.roll(is_inner, -1)))
+    opens, closes = ~is_inner[at - 1], ~is_inner[at + 1]
+    back, ahead = x[at] - x[at - 1], x[at + 1] - x[at]
+    head, tail = opens * back / ahead, closes * ahead / back
+    turns = 6 * ((y[at + 1] - y[at]) / ahead - (y[at] - y[at - 1]) / back)
+    curvature = np.zeros(len(x))
+    curvature[at] = _solve_tridiagonal(
+        below=~opens * back - ahead * tail,
+        diagonal=(back + ahead) * (2 + head + tail),
+        above=~closes * ahead - back * head,
+        values=np.where(np.isfinite(turns), turns, 0.0),
+    )
+    for ends, ratio, outwards in ((at[opens], head[opens], -1), (at[closes], tail[closes], 1)):
+        curvature[ends + outwards] = curvature[ends] + ratio * (curvature[ends] - curvature[ends - outwards])
+    return curvature
+
+
+def _solve_tridiagonal(below: np.ndarray, diagonal: np.ndarray, above: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Cyclic reduction: each step couples a row to rows twice as far away, until none is coupled."""
+    stride = 1
+    while below.any() or above.any():
+        down, up = -below / np.roll(diagonal, stride), -above / np.roll(diagonal, -stride)
+        diagonal = diagonal + down * np.roll(above, stride) + up * np.roll(below, -stride)
+        values = values + down * np.roll(values, stride) + up * np.roll(values, -stride)
+        below, above = down * np.roll(below, stride), up * np.roll(above, -stride)
+        stride *= 2
+    return values / diagonal

@@ -3,6 +3,8 @@
 A line meets its header through a join, so no task ever has to hold a file.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -55,19 +57,18 @@ def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     """Each non-blank line after the header, with its text, a ``status`` and its typed columns.
 
     The status is the first that applies of ``field_count`` (broken quoting, no header, or not the
-    header's number of fields), ``bad_value``, ``missing_value`` and ``ok``. Only ``ok`` lines have
-    values.
+    header's number of fields), ``bad_value``, ``missing_value`` and ``ok``. Only the values of
+    ``ok`` lines can be trusted.
     """
     layout = LAYOUTS[dataset]
     status = (
         F.when(~F.col("_fits_header"), "field_count")
-        .when(F.array_contains(F.array(*map(_is_unparsed, layout)), True), "bad_value")
-        .when(F.array_contains(F.array(*(F.isnull(f.column) for f in layout if f.mandatory)), True), "missing_value")
+        .when(reduce(or_, map(_is_unparsed, layout)), "bad_value")
+        .when(reduce(or_, (F.isnull(field.column) for field in layout if field.mandatory)), "missing_value")
         .otherwise("ok")
     )
     judged = _read_fields(lines, dataset).where(_is_record()).withColumn("status", status)
-    values = (F.when(F.col("status") == "ok", F.col(field.column)).alias(field.column) for field in layout)
-    return judged.select("file_name", "line_no", "line_text", "status", *values)
+    return judged.select("file_name", "line_no", "line_text", "status", *(field.column for field in layout))
 
 
 def check_conformance(lines: DataFrame, dataset: str) -> DataFrame:

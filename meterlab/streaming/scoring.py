@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterlab.functions.clock import EPOCH, seconds_since
+from meterlab.functions.clock import epoch_seconds
 from meterlab.models.release import Release
 from meterlab.operators.frames import small_table
 from meterlab.plans.requests import ANSWER_SCHEMA, RequestScorer
@@ -87,5 +87,5 @@ def request_scoring_stream(
     """Answer requests as they arrive, each exactly once, also across restarts and repeated deliveries."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
     writer = partial(answer_writer, scorer=RequestScorer.load(inputs), store=store)
-    replay(inputs, "scoring_requests", seconds_since(EPOCH, F.col("sent_at")), store, writer, batches)
+    replay(inputs, "scoring_requests", epoch_seconds(F.col("sent_at")), store, writer, batches)
     return read_answers(store)

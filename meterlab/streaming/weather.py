@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.domain import WEATHER_BOUNDS
-from meterlab.functions.clock import EPOCH, seconds_since
+from meterlab.functions.clock import epoch_seconds
 from meterlab.operators.frames import aggregate_each
 from meterlab.operators.quality import out_of_bounds
 from meterlab.session import run_together
@@ -63,7 +63,7 @@ def stream_weather_range_monitor(
     """Validate weather as it arrives, set aside impossible rows, and keep quality counts per site."""
     store = TableStore(spark, output_dir)
     writer = partial(range_monitor_writer, store=store)
-    replay(Inputs.of(spark, source), "weather_history", seconds_since(EPOCH, F.col("ts")), store, writer, batches)
+    replay(Inputs.of(spark, source), "weather_history", epoch_seconds(F.col("ts")), store, writer, batches)
     return read_quality_counts(store)
 
 

@@ -39,7 +39,7 @@ def test_a_file_that_breaks_its_schema_is_not_loaded(store, tmp_path, content):
     assert not store.has("submission_template")
 
 
-def test_each_line_gets_its_first_applicable_status(lines):
+def test_each_line_gets_its_first_applicable_status(lines, store):
     header = "timestamp,extra,meter,building_id"
     statuses = {
         f" {NOON} ,anything,+1, 7": "ok",
@@ -52,7 +52,7 @@ def test_each_line_gets_its_first_applicable_status(lines):
         f"{NOON},x,null,7": "missing_value",
     }
     delivery = lines("meter", a=[header, *statuses, "", "  "], headless=[None, f"7,1,{NOON},2"])
-    parsed = tuples(parse_lines(delivery, "meter").drop("line_text"))
+    parsed = tuples(ingest_lines(delivery, "meter", store))
     assert [row[2] for row in parsed] == [*statuses.values(), "field_count"]
     assert {row[3:] for row in parsed[:2]} == {(7, 1, datetime(2016, 3, 1, 12), None)}
     assert {row[3:] for row in parsed[2:]} == {(None, None, None, None)}

@@ -9,6 +9,7 @@ from meterlab.operators.gaps import copy_from_donor, fill_gaps
 from meterlab.operators.spline import spline_fill
 from meterlab.operators.weather import repair_weather
 from meterlab.sources.schemas import INPUT_SCHEMAS
+from tests import helpers
 from tests.helpers import hour, tuples
 
 
@@ -29,14 +30,25 @@ def spline_by_definition(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.nda
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.dictionaries(st.integers(0, 39), st.floats(-50, 50), min_size=4, max_size=20))
-def test_the_spline_meets_its_definition(known):
+@given(st.lists(st.dictionaries(st.integers(0, 39), st.floats(-50, 50), max_size=12), min_size=1, max_size=3))
+def test_each_spline_in_a_batch_meets_its_definition(batch):
     times = np.arange(40.0)
-    values = np.array([known.get(at, np.nan) for at in range(40)])
-    x = np.array(sorted(known))
-    filled = spline_fill(times, values)
-    assert (filled[x] == values[x]).all()
-    np.testing.assert_allclose(filled, spline_by_definition(times[x], values[x], times), atol=1e-7)
+    values = np.array([[known.get(at, np.nan) for at in range(40)] for known in batch])
+    together = spline_fill(np.arange(len(batch)).repeat(40), np.tile(times, len(batch)), values.ravel())
+    for known, own, filled in zip(batch, values, together.reshape(-1, 40)):
+        x = sorted(known)
+        if len(x) >= 4:
+            wanted = spline_by_definition(times[x], own[x], times)
+        else:
+            wanted = np.interp(times, x, own[x]) if x else own
+        assert (filled[x] == own[x]).all()
+        np.testing.assert_allclose(filled, wanted, atol=1e-7)
+
+
+@pytest.mark.filterwarnings("ignore:invalid value")
+def test_an_infinite_value_does_not_reach_the_next_series():
+    values = np.array([0, 1, np.inf, np.nan, 4, 5, 0, 1, 8, np.nan, 64, 125])
+    assert spline_fill(np.arange(2).repeat(6), np.arange(12.0), values)[9] == pytest.approx(27)
 
 
 def fill(table, method: str, series: dict[int, list]) -> dict[int, list]:
@@ -64,6 +76,13 @@ def test_a_cubic_polynomial_is_filled_exactly_but_not_extrapolated(table):
     assert fill(table, "cubic", {1: gappy})[1] == pytest.approx([truth[1], *truth[1:11], truth[10]])
 
 
+def test_series_that_span_arrow_batches_stay_whole(spark, table):
+    truth = {key: [float(key * t**3) for t in range(11)] for key in range(1, 6)}
+    gappy = {key: [x if t % 5 in (0, 2) else None for t, x in enumerate(values)] for key, values in truth.items()}
+    with helpers.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert fill(table, "cubic", gappy) == {key: pytest.approx(values) for key, values in truth.items()}
+
+
 def test_lines_follow_time_and_not_row_numbers(table):
     rows = table("key int, ts timestamp_ntz, x double", [(1, hour(0), 0.0), (1, hour(1), None), (1, hour(10), 10.0)])
     assert tuples(fill_gaps(rows, ["key"], {"x": "linear"}), "x") == [(0,), (1,), (10,)]
