@@ -1,4 +1,4 @@
-"""Command line: ``python -m meterlab JOB --input FOLDER [--output FOLDER]``."""
+"""Command line: ``python -m meterlab JOB --input FOLDER [--output FOLDER] [--result FOLDER]``."""
 
 import argparse
 import inspect
@@ -6,11 +6,11 @@ import os
 from collections.abc import Sequence
 from datetime import datetime
 
-from meterlab.catalog import JOBS
+from meterlab.catalog import JOBS, stores_tables
 from meterlab.domain import DEFAULT_FORECAST, DEFAULT_HISTORY, Period
 from meterlab.session import build_session, local_session
 from meterlab.sources.inputs import Inputs
-from meterlab.sources.store import TableStore
+from meterlab.sources.scratch import discarding_intermediates
 
 # How to read a job parameter of each annotated type. Parameters of other types need the Python API.
 _OPTION_TYPES = {int: int, int | None: int, float: float, str: str, datetime: datetime.fromisoformat}
@@ -20,7 +20,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A subcommand per job, with an option for each of its plain parameters."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder that holds the input tables")
-    shared.add_argument("--output", help="folder to store the result and the job's tables in; prints rows if absent")
+    shared.add_argument("--result", help="new Parquet folder for the job's result, which is otherwise only previewed")
     shared.add_argument("--release", help="folder of a saved release to score with, in place of model_bundles")
     for name, period in (("history", DEFAULT_HISTORY), ("forecast", DEFAULT_FORECAST)):
         shared.add_argument(
@@ -36,6 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)
+        if stores_tables(job):
+            command.add_argument("--output", dest="output_dir", help="folder for the tables that the job stores")
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             flag = "--" + parameter.name.replace("_", "-")
             if parameter.annotation is bool:
@@ -50,14 +52,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     # spark-submit starts the JVM itself and passes its port; master and resources are then its business.
     spark = build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
     inputs = Inputs(spark, arguments.input, Period(*arguments.history), Period(*arguments.forecast), arguments.release)
-    job, given = JOBS[arguments.job], vars(arguments) | {"output_dir": arguments.output}
-    result = job(spark, inputs, **{name: given[name] for name in inspect.signature(job).parameters if name in given})
-    if arguments.output is None:
-        result.show(truncate=40)
-    else:
-        store, table = TableStore(spark, arguments.output), f"results/{arguments.job}"
-        store.write(table, result)
-        print(store.path(table))
+    job, given = JOBS[arguments.job], vars(arguments)
+    options = {name: given[name] for name in inspect.signature(job).parameters if name in given}
+    with discarding_intermediates():
+        result = job(spark, inputs, **options)
+        if arguments.result is None:
+            result.show(truncate=40)
+        else:
+            result.write.parquet(arguments.result)
 
 
 if __name__ == "__main__":

@@ -1,5 +1,7 @@
 """Fitting and evaluating several named models for each meter type."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -34,11 +36,11 @@ class Experiment:
     encoder: Encoder
 
     @classmethod
-    def prepare(cls, table: DataFrame, features: Sequence[str], split: Column, store: TableStore) -> "Experiment":
+    def prepare(cls, table: DataFrame, features: Sequence[str], split: Column, store: TableStore) -> Experiment:
         """Store the complete rows of a training table by meter type, then fit and save their encoder."""
         target = to_log_scale(F.col("meter_reading")).alias("target")
-        complete = table.select("row_id", "meter", split.alias("split"), target, *features).dropna(subset=list(features))
-        rows = materialize(complete, partition_by=["meter"])
+        complete = table.dropna(subset=list(features))
+        rows = materialize(complete.select("row_id", "meter", split.alias("split"), target, *features), ["meter"])
         return cls(rows, features, Encoder.fit(only(rows, "train"), features, store))
 
     @cached_property

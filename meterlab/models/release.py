@@ -64,7 +64,9 @@ class Release:
         records = {
             "manifest": [(list(self.features), list(self.ensembles), dict(self.versions))],
             "lassos": [(code, m.intercept, [m.weights[f] for f in self.features]) for code, m in self.lassos.items()],
-            "trees": [(name, code, *node) for name, own in self.ensembles.items() for code in own for node in own[code]],
+            "trees": [
+                (name, code, *node) for name, own in self.ensembles.items() for code in own for node in own[code]
+            ],
         }
         with store.new_version("release") as folder:
             tables = TableStore(store.spark, folder)
@@ -94,7 +96,8 @@ class Release:
             encoder=Encoder(state),
             versions={b.meter: b.model_version for b in bundles},
             lassos={
-                b.meter: LinearModel(b.lasso_intercept, {f.feature: f.lasso_weight for f in b.features}) for b in bundles
+                b.meter: LinearModel(b.lasso_intercept, {f.feature: f.lasso_weight for f in b.features})
+                for b in bundles
             },
             ensembles={
                 "boost_a": {b.meter: [Node(*node) for node in b.trees_a] for b in bundles},

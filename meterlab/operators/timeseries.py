@@ -14,6 +14,23 @@ from meterlab.domain import Period
 from meterlab.functions.clock import EPOCH, day_of, hours_after, hours_since, is_hour_of, is_whole_hour
 
 _HOURS_PER_MASK = 64
+_STEPS = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTH"}
+
+
+def fill_slots(df: DataFrame, keys: Sequence[str], slot_count: int) -> DataFrame:
+    """Complete each series to the slots 0 to ``slot_count`` - 1, given at most one row per ``slot``.
+
+    New rows are null in all other columns. Every row emits the empty slots after it, and the first
+    also those before it, so the empty rows need no join and are never shuffled.
+    """
+    slot = F.col("slot")
+    series = Window.partitionBy(*keys).orderBy(slot)
+    first = F.when(F.lag(slot).over(series).isNull(), 0).otherwise(slot)
+    spans = df.withColumns({"_first": first, "_last": F.lead(slot, 1, slot_count).over(series) - 1})
+    values = [name for name in df.columns if name not in (*keys, "slot")]
+    return spans.withColumn("_each", F.explode(F.sequence("_first", "_last"))).select(
+        *keys, F.col("_each").alias("slot"), *(F.when(F.col("_each") == slot, F.col(v)).alias(v) for v in values)
+    )
 
 
 def hourly_grid(
@@ -24,46 +41,46 @@ def hourly_grid(
     Each measure is the mean of the rows at exactly that hour, which ``observations`` counts. Rows at
     other times contribute no values, but their series still gets its hours.
     """
-    on_grid, slot = F.col("_on_grid"), F.col("_slot")
+    on_grid = F.col("_on_grid")
     observed = (
         df.withColumn("_on_grid", is_hour_of(period, F.col(time)))
-        .groupBy(*keys, F.when(on_grid, hours_since(period.start, F.col(time))).otherwise(0).alias("_slot"))
+        .groupBy(*keys, F.when(on_grid, hours_since(period.start, F.col(time))).otherwise(0).alias("slot"))
         .agg(
             F.count_if(on_grid).alias("observations"),
             *(F.avg(F.when(on_grid, F.col(name))).alias(name) for name in measures),
         )
     )
-    # Every observed hour emits the empty hours after it, and the first one also those before it.
-    series = Window.partitionBy(*keys).orderBy(slot)
-    first = F.when(F.lag(slot).over(series).isNull(), 0).otherwise(slot)
-    last = F.lead(slot, 1, period.hours).over(series) - 1
-    spans = observed.withColumns({"_first": first, "_last": last})
-    is_observed = F.col("_hour") == slot
-    return spans.withColumn("_hour", F.explode(F.sequence("_first", "_last"))).select(
+    return fill_slots(observed, keys, period.hours).select(
         *keys,
-        hours_after(period.start, F.col("_hour")).alias(time),
-        F.when(is_observed, F.col("observations")).otherwise(0).alias("observations"),
-        *(F.when(is_observed, F.col(name)).alias(name) for name in measures),
+        hours_after(period.start, F.col("slot")).alias(time),
+        F.coalesce("observations", F.lit(0)).alias("observations"),
+        *measures,
     )
 
 
-def daily_means(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[str], counts: Mapping[str, Column], time: str = "ts"
+def resample_means(
+    df: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    counts: Mapping[str, Column],
+    unit: str = "day",
+    time: str = "ts",
 ) -> DataFrame:
-    """The mean of each measure per series and day, from the series' first day to its last.
+    """The mean of each measure per series and ``day``, ``week`` or ``month``, from its first to its last.
 
-    ``counts`` are further aggregates, which are 0 on days without rows, where the means are null.
+    The column named by ``unit`` holds the first day of each. ``counts`` are further aggregates. They
+    are 0 where there are no rows, and the means are null.
     """
-    day = F.col("_day")
-    observed = df.groupBy(*keys, day_of(F.col(time)).alias("_day")).agg(
+    day, start = day_of(F.col(time)), F.col("_start")
+    observed = df.groupBy(*keys, (day if unit == "day" else F.trunc(day, unit)).alias("_start")).agg(
         *(count.alias(name) for name, count in counts.items()), *(F.avg(name).alias(name) for name in measures)
     )
-    gap = F.datediff(F.lead(day).over(Window.partitionBy(*keys).orderBy(day)), day)
-    spans = observed.withColumn("_empty_days", F.coalesce(gap - 1, F.lit(0)))
-    is_observed = F.col("_offset") == 0
-    return spans.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_empty_days"))).select(
+    following = F.lead(start).over(Window.partitionBy(*keys).orderBy(start))
+    spans = observed.withColumn("_end", F.coalesce(F.date_sub(following, 1), start))
+    is_observed = F.col(unit) == start
+    return spans.withColumn(unit, F.explode(F.sequence(start, "_end", F.expr(_STEPS[unit])))).select(
         *keys,
-        F.date_add(day, F.col("_offset")).alias("day"),
+        unit,
         *(F.when(is_observed, F.col(name)).otherwise(0).alias(name) for name in counts),
         *(F.when(is_observed, F.col(name)).alias(name) for name in measures),
     )
@@ -83,23 +100,19 @@ def present_hours(df: DataFrame, keys: Sequence[str], period: Period, time: str
     return masks.groupBy(*keys).agg(F.coalesce(F.sum(F.bit_count("_mask")), F.lit(0)).alias("present_hours"))
 
 
-def hourly_signs(df: DataFrame, keys: Sequence[str], measure: str, period: Period, time: str = "ts") -> DataFrame:
-    """Per series and day with values, ``states``: a character for each of the day's 24 hours.
+def hourly_signs(df: DataFrame, keys: Sequence[str], measure: str, time: str = "ts") -> DataFrame:
+    """Per group of one day's rows, ``states``: a character for each of the day's 24 hours.
 
     It is the sign of the hour's greatest value, ``+``, ``0`` or ``-``, or ``.`` without a value.
     """
-    value, ts = F.col(measure), F.col(time)
+    value, hour_bit = F.col(measure), _bit(F.hour(time))
     signs = {"+": value > 0, "0": value == 0, "-": value < 0}
-    masks = (
-        df.where(is_hour_of(period, ts) & value.isNotNull())
-        .groupBy(*keys, day_of(ts).alias("day"))
-        .agg(*(F.bit_or(F.when(has_sign, _bit(F.hour(ts)))).alias(sign) for sign, has_sign in signs.items()))
-    )
+    masks = df.groupBy(*keys).agg(*(F.bit_or(F.when(signs[sign], hour_bit)).alias(sign) for sign in signs))
 
     def state(hour: Column) -> Column:
         return F.coalesce(*(F.when(F.getbit(sign, hour) == 1, sign) for sign in signs), F.lit("."))
 
-    return masks.select(*keys, "day", F.array_join(F.transform(F.lit(list(range(24))), state), "").alias("states"))
+    return masks.select(*keys, F.array_join(F.transform(F.lit(list(range(24))), state), "").alias("states"))
 
 
 def idle_runs(df: DataFrame, keys: Sequence[str], measure: str, time: str = "ts") -> DataFrame:

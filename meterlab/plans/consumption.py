@@ -8,7 +8,7 @@ from meterlab.functions.clock import day_of
 from meterlab.functions.meters import is_known_meter
 from meterlab.functions.weather import relative_humidity
 from meterlab.operators.readings import convert_site_statistics, shows_consumption
-from meterlab.operators.timeseries import daily_means, weekly_profile
+from meterlab.operators.timeseries import resample_means, weekly_profile
 from meterlab.plans.weather import filled_history
 from meterlab.sources.inputs import Inputs, Source
 
@@ -51,7 +51,7 @@ def daily_series_means(spark: SparkSession, source: Source) -> DataFrame:
     """Resample every meter to daily mean readings, keeping its empty days visible."""
     readings = Inputs.of(spark, source).read("meter_readings")
     counts = {"reading_count": F.count("meter_reading")}
-    daily = daily_means(readings, ["building_id", "meter"], ["meter_reading"], counts)
+    daily = resample_means(readings, ["building_id", "meter"], ["meter_reading"], counts)
     return daily.withColumnRenamed("meter_reading", "mean_reading")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import BUILDING_MEASURES, METER_BOUNDS, METER_TYPES, WEATHER_BOUNDS, WEATHER_MEASURES
+from meterlab.functions.clock import day_of, is_hour_of
 from meterlab.functions.meters import is_known_meter, meter_type
 from meterlab.functions.numeric import whole_percent
 from meterlab.operators.distributions import column_value_counts, histograms
@@ -11,7 +12,7 @@ from meterlab.operators.frames import union_all, union_labelled
 from meterlab.operators.profiling import count_missing, describe_columns
 from meterlab.operators.quality import check_columns, check_ranges, count_repeated_keys, require_passed
 from meterlab.operators.ranking import head_and_tail
-from meterlab.operators.timeseries import hourly_signs, idle_runs, present_hours
+from meterlab.operators.timeseries import fill_slots, hourly_signs, idle_runs, present_hours
 from meterlab.session import run_for_each
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.scratch import materialize
@@ -145,15 +146,24 @@ def coverage_map(spark: SparkSession, source: Source) -> DataFrame:
     Every building appears under every meter type, so that the maps of the types line up.
     """
     inputs = Inputs.of(spark, source)
-    readings, period = inputs.read("meter_readings"), inputs.history
-    cells = (
-        readings.select("building_id")
-        .distinct()
-        .withColumn("meter", F.explode(F.lit(list(METER_TYPES))))
-        .withColumn("day", F.explode(F.sequence(F.lit(period.start.date()), F.lit(period.end.date()))))
+    period = inputs.history
+    first_day, days = F.lit(period.start.date()), (period.end.date() - period.start.date()).days + 1
+    # A building's map has a slot for each meter code and day. Other rows only make the building known.
+    is_mapped, slot = F.col("is_mapped"), F.col("slot")
+    own_slot = F.col("meter") * days + F.datediff(day_of(F.col("ts")), first_day)
+    slotted = (
+        inputs.read("meter_readings")
+        .withColumn("is_mapped", is_known_meter() & is_hour_of(period, F.col("ts")))
+        .withColumn("slot", F.when(is_mapped, own_slot).otherwise(0))
+        .withColumn("meter_reading", F.when(is_mapped, F.col("meter_reading")))
+    )
+    signs = hourly_signs(slotted, ["building_id", "slot"], "meter_reading")
+    return fill_slots(signs, ["building_id"], len(METER_TYPES) * days).select(
+        (slot / days).cast("int").alias("meter"),
+        "building_id",
+        F.date_add(first_day, slot % days).alias("day"),
+        F.coalesce("states", F.lit("." * 24)).alias("states"),
     )
-    signs = hourly_signs(readings.where(is_known_meter()), METER_SERIES, "meter_reading", period)
-    return cells.join(signs, ["meter", "building_id", "day"], "left").fillna("." * 24, ["states"])
 
 
 def outage_streaks(spark: SparkSession, source: Source) -> DataFrame:

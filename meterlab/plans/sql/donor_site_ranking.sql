@@ -13,5 +13,6 @@ pairs AS (
     GROUP BY ALL
 )
 SELECT *,
-    (row_number() OVER (PARTITION BY site_id ORDER BY round(mean_abs_difference, 6), candidate_id))::INTEGER AS donor_rank
+    (row_number() OVER (PARTITION BY site_id ORDER BY round(mean_abs_difference, 6), candidate_id))::INTEGER
+        AS donor_rank
 FROM pairs

@@ -5,7 +5,8 @@ timed AS (
     WHERE request_id IN (SELECT request_id FROM verdicts WHERE valid)
 ),
 reported AS (
-    SELECT request_id AS scope, w.* EXCLUDE (request_id, row_label, position) REPLACE (ts + to_hours(utc_offset_hours) AS ts)
+    SELECT request_id AS scope,
+        w.* EXCLUDE (request_id, row_label, position) REPLACE (ts + to_hours(utc_offset_hours) AS ts)
     FROM {{request_weather_rows}} w JOIN sites s ON s.site_id = w.site_id
     WHERE w.ts IS NOT NULL AND request_id IN (SELECT request_id FROM verdicts WHERE valid)
 ),

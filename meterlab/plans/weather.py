@@ -12,8 +12,9 @@ from meterlab.functions.numeric import percent
 from meterlab.functions.weather import derived_weather
 from meterlab.operators.frames import aggregate_each
 from meterlab.operators.gaps import fill_gaps
+from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
-from meterlab.operators.timeseries import daily_means
+from meterlab.operators.timeseries import resample_means
 from meterlab.operators.weather import DONOR, PRESSURE, in_local_time, local_grid, with_donor_pressure
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.scratch import materialize
@@ -80,15 +81,11 @@ def donor_site_ranking(spark: SparkSession, source: Source) -> DataFrame:
     compared only within their area, and the join on area and time spreads a large area over its hours.
     """
     inputs = Inputs.of(spark, source)
-    per_time = materialize(
-        inputs.read("weather_history")
-        .groupBy("site_id", "ts")
-        .agg(F.avg("air_temperature").alias("temperature"), F.count(PRESSURE).alias("pressures"))
-        .withColumn("has_pressure", F.max("pressures").over(Window.partitionBy("site_id")) > 0)
-        .where(F.isnotnull("temperature"))
-        .join(inputs.read("sites").select("site_id", "area_id"), "site_id"),
-        partition_by=["has_pressure"],
-    )
+    weather = inputs.read("weather_history")
+    barometers = weather.groupBy("site_id").agg((F.count(PRESSURE) > 0).alias("has_pressure"))
+    roles = materialize(inputs.read("sites").select("site_id", "area_id").join(barometers, "site_id"))
+    temperatures = weather.groupBy("site_id", "ts").agg(F.avg("air_temperature").alias("temperature")).dropna()
+    per_time = materialize(lookup(temperatures, roles, "site_id", "inner", spread_by="ts"), ["has_pressure"])
     candidates = per_time.where("has_pressure").select(
         "area_id", "ts", F.col("site_id").alias("candidate_id"), F.col("temperature").alias("candidate_temperature")
     )
@@ -124,7 +121,7 @@ def weather_missing_by_site(spark: SparkSession, source: Source) -> DataFrame:
 def daily_site_weather(spark: SparkSession, source: Source) -> DataFrame:
     """Resample the raw weather of every site to means per UTC day, keeping empty days visible."""
     weather = Inputs.of(spark, source).read("weather_history")
-    return daily_means(weather, ["site_id"], WEATHER_MEASURES, {"row_count": F.count("*")})
+    return resample_means(weather, ["site_id"], WEATHER_MEASURES, {"row_count": F.count("*")})
 
 
 def hourly_temperature_by_site(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
@@ -15,6 +15,7 @@ from meterlab.domain import WEATHER_BOUNDS, WEATHER_MEASURES
 from meterlab.functions.text import csv_fields, field_text, parse_text
 from meterlab.operators.frames import aggregate_each
 from meterlab.operators.joins import lookup
+from meterlab.operators.ranking import number_rows
 
 
 class Field(NamedTuple):
@@ -53,6 +54,19 @@ LAYOUTS = {
 }
 
 
+def read_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:
+    """Text files in the shape of ``csv_lines``. A large file is read and numbered by many tasks."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place_in_block"),
+        F.col("value").alias("line_text"),
+    )
+    return number_rows(lines, ["file_name"], ["block", "place_in_block"]).select(
+        "file_name", F.lit(dataset).alias("dataset"), (F.col("position") + 1).alias("line_no"), "line_text"
+    )
+
+
 def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:
     """Each non-blank line after the header, with its text, a ``status`` and its typed columns.
 
@@ -102,7 +116,9 @@ def _read_fields(lines: DataFrame, dataset: str) -> DataFrame:
             *(F.nullifzero(F.array_position(fields, f.header)).cast("int").alias(f"_place_{f.column}") for f in layout),
         )
     )
-    texts = {f"_text_{f.column}": field_text(F.try_element_at(fields, f"_place_{f.column}"), f.data_type) for f in layout}
+    texts = {
+        f"_text_{f.column}": field_text(F.try_element_at(fields, f"_place_{f.column}"), f.data_type) for f in layout
+    }
     return (
         lookup(own, headers, "file_name", spread_by="line_no")
         .withColumn("_fields", csv_fields(F.col("line_text")))

@@ -32,7 +32,11 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet folder and return it with the columns of ``df``, even if it is empty."""
+    """Write a new Parquet folder and return it with the columns of ``df``."""
+    spark = df.sparkSession
     df.write.partitionBy(*partition_by).parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    if partition_by and not any("=" in name for name in list_folder(spark, path)):
+        # Without rows there is no partition, and so no file from which readers could learn the schema.
+        df.limit(0).write.mode("append").parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
     return stored.select(df.columns) if partition_by else stored

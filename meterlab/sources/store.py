@@ -59,7 +59,7 @@ class TableStore:
         return list(run_for_each(self.spark, tables, lambda name: self.write(name, tables[name])).values())
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table. One that is partitioned and may be empty needs its ``schema``."""
+        """The current version of a table. Giving its ``schema`` saves reading that from a file."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 

@@ -1,7 +1,8 @@
 """What the jobs compute, stated a second time in DuckDB's SQL over views named like the input tables.
 
 The statements lie in the ``sql`` folders beside the jobs. They favour plainness over speed, and the
-tests hold the jobs to them. ``{{name}}`` stands for the statement of that name as a subquery.
+tests hold the jobs to them. They assume that no input table is empty. ``{{name}}`` stands for the
+statement of that name as a subquery.
 """
 
 import re

@@ -16,9 +16,14 @@ def test_an_option_belongs_to_its_own_job(capsys):
     assert "--count" in capsys.readouterr().err
 
 
-def test_options_reach_the_job(spark, tiny_data, store):
-    main(["readings_head_and_tail", "--input", tiny_data, "--output", store.root, "--count", "5"])
-    assert store.read("results/readings_head_and_tail").count() == 10
+def test_options_reach_the_job(spark, tiny_data, tmp_path):
+    main(["readings_head_and_tail", "--input", tiny_data, "--result", str(tmp_path / "result"), "--count", "5"])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 10
+
+
+def test_a_job_stores_its_tables_in_the_output_folder(spark, tiny_data, store):
+    main(["ingest_building_csv", "--input", tiny_data, "--output", store.root])
+    assert store.has("building") and store.has("building_quarantine")
 
 
 def test_the_period_reaches_the_job(spark, tiny_data, capsys):

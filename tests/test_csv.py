@@ -6,9 +6,9 @@ import pytest
 
 from meterlab.plans.ingestion import ingest_lines, load_csv_input
 from meterlab.sources.csv_files import read_csv, write_csv
-from meterlab.sources.csv_lines import check_conformance, parse_lines
+from meterlab.sources.csv_lines import check_conformance, parse_lines, read_lines
 from meterlab.sources.schemas import INPUT_SCHEMAS
-from tests.helpers import NAN, tuples
+from tests.helpers import NAN, settings, tuples
 
 NOON = "2016-03-01 12:00:00"
 
@@ -16,8 +16,8 @@ NOON = "2016-03-01 12:00:00"
 @pytest.fixture
 def lines(table):
     def lines(dataset: str, **files: list):
-        numbered = ((name, no, text) for name, texts in files.items() for no, text in enumerate(texts, 1))
-        return table(INPUT_SCHEMAS["csv_lines"], [(f, dataset, no, text) for f, no, text in numbered if text is not None])
+        numbered = ((name, dataset, no, text) for name in files for no, text in enumerate(files[name], 1))
+        return table(INPUT_SCHEMAS["csv_lines"], [line for line in numbered if line[-1] is not None])
 
     return lines
 
@@ -39,6 +39,15 @@ def test_a_file_that_breaks_its_schema_is_not_loaded(store, tmp_path, content):
     assert not store.has("submission_template")
 
 
+def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
+    files = {"long.csv": [f"line {no}" if no % 7 else "" for no in range(3000)], "short.csv": ["only"]}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\r\n".join(texts))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        found = tuples(read_lines(spark, str(tmp_path), "meter"))
+    assert [row[2:] for row in found] == [line for texts in files.values() for line in enumerate(texts, 1)]
+
+
 def test_each_line_gets_its_first_applicable_status(lines, store):
     header = "timestamp,extra,meter,building_id"
     statuses = {

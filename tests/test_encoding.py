@@ -43,7 +43,8 @@ def test_scaling_uses_the_population_deviation_and_zeroes_constants(table):
 def test_indicators_follow_code_point_order(table):
     rows = table("row_id int, use string", enumerate(["b", "B", "é", "b", None]))
     encoded = encoding.one_hot(rows, encoding.fit_vocabulary(rows, "use"), "use")
-    assert [row[1] for row in tuples(encoded, "row_id", "indicators")] == [[0, 1, 0], [1, 0, 0], [0, 0, 1], [0, 1, 0], None]
+    indicators = [row[1] for row in tuples(encoded, "row_id", "indicators")]
+    assert indicators == [[0, 1, 0], [1, 0, 0], [0, 0, 1], [0, 1, 0], None]
 
 
 def test_the_encoder_falls_back_to_rare_and_then_to_the_mean(table, store):

@@ -1,13 +1,15 @@
 import pytest
 
+from meterlab.catalog import JOBS
 from meterlab.operators import quality
 from meterlab.operators.profiling import count_missing, narrow_types
 from meterlab.plans.quality import input_range_report
-from tests.helpers import tuples
+from tests.helpers import tuples, write_inputs
 
 
 def test_bounds_are_inclusive_and_an_empty_column_fails(table):
-    rows = table("id int, x double, y double, z double", [(1, 0.0, 1.1, None), (9, 1.0, None, None), (9, None, 1.0, None)])
+    values = [(1, 0.0, 1.1, None), (9, 1.0, None, None), (9, None, 1.0, None)]
+    rows = table("id int, x double, y double, z double", values)
     report = quality.check_ranges(rows, "id", table("id int", [(1,)]), dict.fromkeys("xyz", (0, 1)))
     assert tuples(report) == [("id", 3, 2, False), ("x", 2, 0, True), ("y", 2, 1, False), ("z", 0, 0, False)]
 
@@ -44,6 +46,25 @@ def test_an_empty_table_has_no_missing_share(table):
     assert tuples(count_missing(table("x int", []))) == [("x", 0, 0, None)]
 
 
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("input_range_report", 16),
+        ("duplicate_key_report", 5),
+        ("null_profile", 30),
+        ("column_summary", 11),
+        ("missing_hours", 2),
+        ("outlier_fences", 3),
+        ("approx_outlier_fences", 1),
+        ("new_building_readings", 1),
+        ("building_correlations", 3),
+        ("duplicate_features", 190),
+    ],
+)
+def test_reports_keep_their_rows_when_the_tables_are_empty(spark, tmp_path, name, rows):
+    assert len(JOBS[name](spark, write_inputs(tmp_path)).collect()) == rows
+
+
 def test_narrowing_stops_at_the_edge_of_each_type(table):
     schema = "a bigint, b int, c bigint, d bigint, e int, f double, g string"
     rows = table(schema, [(-128, 128, -32769, 2**31, None, 0.5, "x"), (127, 0, 0, 0, None, None, "y")])

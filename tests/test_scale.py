@@ -54,7 +54,8 @@ def test_rows_are_numbered_across_partitions(spark, hot_facts):
 
 def test_head_and_tail_need_no_full_sort_and_may_overlap(spark, hot_facts):
     assert executed_plan(head_and_tail(hot_facts.repartition(3), "row_id", 3)).count("TakeOrderedAndProject") == 2
-    assert tuples(head_and_tail(spark.range(3), "id", 2)) == [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)]
+    ends = head_and_tail(spark.range(3), "id", 2)
+    assert tuples(ends) == [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)]
 
 
 def test_the_training_table_is_the_same_when_nothing_can_be_broadcast(spark, tiny_data):

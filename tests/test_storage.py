@@ -29,6 +29,11 @@ def test_other_files_in_the_output_folder_are_left_alone(spark, store):
     assert note.read_text() == "keep me"
 
 
+def test_a_partitioned_table_without_rows_keeps_its_columns(spark, store):
+    store.write("numbers", spark.range(0).selectExpr("id", "id AS part"), partition_by=["part"])
+    assert store.read("numbers").columns == ["id", "part"]
+
+
 def test_a_missing_table_is_named(store):
     with pytest.raises(FileNotFoundError, match="numbers"):
         store.read("numbers")
@@ -81,7 +86,8 @@ def test_a_restart_redoes_only_the_interrupted_stage(spark, tiny_data, store, mo
 def test_each_meter_type_is_a_dataset_without_type_columns(run):
     folders = sorted(Path(run.store.path("readings_by_type")).glob("meter_type=*"))
     assert [folder.name.partition("=")[2] for folder in folders] == ["chilledwater", "electricity", "hotwater", "steam"]
-    assert pq.read_schema(next(folders[0].glob("*.parquet"))).names == ["row_id", "site_id", "building_id", "ts", "meter_reading"]
+    stored = pq.read_schema(next(folders[0].glob("*.parquet")))
+    assert stored.names == ["row_id", "site_id", "building_id", "ts", "meter_reading"]
 
 
 @pytest.mark.job("normalize_readings")

@@ -50,7 +50,8 @@ def deliver_and_crash(deliver, monkeypatch):
 
 def test_the_highest_row_id_wins_whenever_it_arrives(deliver, deliver_and_crash, store):
     writer = partial(readings.latest_readings_writer, store=store)
-    deliver("meter_readings", writer, [(5, 1, 10, 0, hour(0), 5.0), (6, 1, 10, 0, hour(1), 6.0), (7, 1, 10, 0, hour(30), 7.0)])
+    on_time = [(5, 1, 10, 0, hour(0), 5.0), (6, 1, 10, 0, hour(1), 6.0), (7, 1, 10, 0, hour(30), 7.0)]
+    deliver("meter_readings", writer, on_time)
     deliver_and_crash("meter_readings", writer, [(1, 1, 10, 0, hour(0), 1.0), (9, 2, 10, 0, hour(1), NAN)])
     deliver("meter_readings", writer, [])
     assert tuples(readings.read_latest_readings(store), "ts", "row_id", "site_id", "meter_reading", "deliveries") == [
@@ -63,7 +64,8 @@ def test_the_highest_row_id_wins_whenever_it_arrives(deliver, deliver_and_crash,
 def test_a_late_reading_rewrites_only_its_own_day(spark, deliver, table, store):
     writer = partial(readings.daily_load_writer, sites=table(INPUT_SCHEMAS["sites"], SITES), store=store)
     deliver("meter_readings", writer, [(0, 2, 20, 0, hour(0), 2.0), (1, 1, 10, 1, hour(24 * 400), 100.0)])
-    deliver("meter_readings", writer, [(2, 2, 20, 0, hour(1), NAN), (3, 2, 20, 0, hour(1), 0.0), (4, 2, 20, 9, hour(1), 1.0)])
+    unusable = [(2, 2, 20, 0, hour(1), NAN), (3, 2, 20, 0, hour(1), 0.0), (4, 2, 20, 9, hour(1), 1.0)]
+    deliver("meter_readings", writer, unusable)
     deliver("meter_readings", writer, [(5, 2, 20, 0, hour(0), 6.0)])
     assert tuples(readings.read_daily_load(store)) == [
         (1, 1, date(2017, 2, 4), 1, 8.33, 8.33),

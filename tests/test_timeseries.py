@@ -31,7 +31,7 @@ def test_the_grid_reaches_back_to_the_start(series):
 
 def test_daily_means_keep_empty_days(series):
     rows = series((1, 0, 1.0), (1, 23.5, 3.0), (1, 50, None), (2, 30, 7.0))
-    assert tuples(timeseries.daily_means(rows, ["key"], ["x"], {"n": F.count("x")})) == [
+    assert tuples(timeseries.resample_means(rows, ["key"], ["x"], {"n": F.count("x")})) == [
         (1, date(2016, 1, 1), 2, 2.0),
         (1, date(2016, 1, 2), 0, None),
         (1, date(2016, 1, 3), 0, None),
@@ -39,6 +39,18 @@ def test_daily_means_keep_empty_days(series):
     ]
 
 
+@pytest.mark.parametrize(
+    ("unit", "last_day", "starts"),
+    [
+        ("week", 10, [date(2015, 12, 28), date(2016, 1, 4), date(2016, 1, 11)]),
+        ("month", 100, [date(2016, month, 1) for month in (1, 2, 3, 4)]),
+    ],
+)
+def test_longer_periods_are_named_by_their_first_day(series, unit, last_day, starts):
+    means = timeseries.resample_means(series((1, 30, 1.0), (1, 24 * last_day, 3.0)), ["key"], ["x"], {}, unit)
+    assert tuples(means, unit, "x") == list(zip(starts, [1.0, *[None] * (len(starts) - 2), 3.0]))
+
+
 def test_present_hours_count_each_hour_once(series):
     rows = series(*((1, at, None) for at in [*range(200), *range(60, 70)]), (2, 63, 1.0), (2, 0.5, 1.0), (3, 500, 1.0))
     assert tuples(timeseries.present_hours(rows, ["key"], Period(hour(0), hour(149)))) == [(1, 150), (2, 1), (3, 0)]
@@ -46,7 +58,7 @@ def test_present_hours_count_each_hour_once(series):
 
 def test_the_greatest_value_gives_an_hour_its_sign(series):
     rows = series((1, 0, 0.0), (1, 0, 2.0), (1, 1, -1.0), (1, 1, 0.0), (1, 2, -1.0), (1, 3, None), (1, 23, 1.0))
-    signs = timeseries.hourly_signs(rows, ["key"], "x", Period(hour(0), hour(23)))
+    signs = timeseries.hourly_signs(rows, ["key"], "x")
     assert tuples(signs, "states") == [("+0-" + "." * 20 + "+",)]
 
 
