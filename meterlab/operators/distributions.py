@@ -53,7 +53,7 @@ class _Search(NamedTuple):
 
 
 def exact_quantiles(counts: DataFrame, shares: Sequence[float], by: str = "column_name") -> dict[str, Quantiles]:
-    """Exact, linearly interpolated quantiles for a few groups of any size. Cache ``counts`` first.
+    """Exact, linearly interpolated quantiles for a few groups of any size. Store ``counts`` first.
 
     The first pass weighs logarithmic buckets. Each later pass splits only the buckets that hold a
     wanted rank, until those hold a single value. That usually takes two passes and never more than

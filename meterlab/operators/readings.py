@@ -9,7 +9,7 @@ from meterlab.domain import CONSTRUCTION_CUTOFF_YEAR, ELECTRICITY, OUTLIER_MULTI
 from meterlab.functions.meters import in_common_units
 from meterlab.operators.distributions import column_value_counts, exact_quantiles, quartile_fences
 from meterlab.operators.joins import lookup
-from meterlab.session import cached
+from meterlab.sources.scratch import temporary
 
 
 class SplitRule(NamedTuple):
@@ -55,7 +55,7 @@ def convert_site_statistics(statistics: DataFrame, sites: DataFrame, *columns: s
 
 def find_outlier_fence(readings: DataFrame, multiplier: float = OUTLIER_MULTIPLIER) -> OutlierFence:
     """The upper fence over all readings from their exact quartiles, in one scan."""
-    with cached(column_value_counts(readings, ["meter_reading"])) as counts:
+    with temporary(column_value_counts(readings, ["meter_reading"])) as counts:
         quartiles = exact_quantiles(counts, [0.25, 0.75]).get("meter_reading")
         if quartiles is None:
             return OutlierFence(None, 0, 0)

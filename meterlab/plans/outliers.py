@@ -17,9 +17,9 @@ from meterlab.operators.distributions import (
 )
 from meterlab.operators.frames import one_row_each, small_table
 from meterlab.operators.readings import convert_readings, shows_consumption
-from meterlab.session import cached, run_together
+from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import materialize
+from meterlab.sources.scratch import materialize, temporary
 
 __all__ = [
     "outlier_fences",
@@ -45,7 +45,7 @@ def outlier_fences(spark: SparkSession, source: Source) -> DataFrame:
     """
     readings = _converted(Inputs.of(spark, source), F.isnotnull("meter_reading"))
     fences = dict.fromkeys(("iqr_1_5", "iqr_50", "std_1_5"), (None, None))
-    with cached(column_value_counts(readings, ["meter_reading"])) as counts:
+    with temporary(column_value_counts(readings, ["meter_reading"])) as counts:
         spread = weighted_moments(counts, ["column_name"]).select("mean", sample_deviation())
         quartiles, moments = run_together(spark, lambda: exact_quantiles(counts, [0.25, 0.75]), spread.first)
         if quartiles:

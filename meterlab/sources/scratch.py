@@ -47,6 +47,21 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return write_parquet(df, intermediate_folder(df.sparkSession), partition_by)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, keeping the order of its partitions and rows."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
+@contextmanager
+def temporary(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` materialized for the length of the block."""
+    with discarding_intermediates():
+        yield materialize(df)
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """Remove the intermediate folders that are made within the block, and nothing else, when it ends.

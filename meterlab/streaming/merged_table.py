@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from meterlab.operators.frames import small_table, union_all
-from meterlab.session import cached
 from meterlab.sources.files import list_folder
 from meterlab.sources.store import TableStore
 from meterlab.streaming.inbox import batch_name
@@ -40,10 +39,9 @@ class MergedTable:
         part = batch_name(batch_id)
         if self._store.has(f"{self._name}/{part}"):
             return
-        with cached(self._combine(changes)) as update:
-            touched = [f"{self._partition}={row[0]}" for row in update.select(self._partition).distinct().collect()]
-            merged = self._combine(self._read(touched).unionByName(update))
-            self._store.append(self._name, part, merged.hint("rebalance", self._partition), [self._partition])
+        touched = [f"{self._partition}={row[0]}" for row in changes.select(self._partition).distinct().collect()]
+        merged = self._combine(self._read(touched).unionByName(changes))
+        self._store.append(self._name, part, merged.hint("rebalance", self._partition), [self._partition])
         self._register(self._store.path(f"{self._name}/{part}"))
 
     def read(self) -> DataFrame:
