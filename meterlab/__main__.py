@@ -10,7 +10,7 @@ from meterlab.catalog import JOBS, stores_tables
 from meterlab.domain import DEFAULT_FORECAST, DEFAULT_HISTORY, Period
 from meterlab.session import build_session, local_session
 from meterlab.sources.inputs import Inputs
-from meterlab.sources.scratch import discarding_intermediates
+from meterlab.storage.scratch import discarding_intermediates
 
 # How to read a job parameter of each annotated type. Parameters of other types need the Python API.
 _OPTION_TYPES = {int: int, int | None: int, float: float, str: str, datetime: datetime.fromisoformat}

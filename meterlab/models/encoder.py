@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from meterlab.functions.numeric import pick_record
 from meterlab.operators import encoding
 from meterlab.operators.joins import lookup
-from meterlab.sources.scratch import materialize
-from meterlab.sources.store import TableStore
+from meterlab.storage.scratch import materialize
+from meterlab.storage.store import TableStore
 
 STATE_SCHEMA = "meter int, kind string, feature string, label string, value double"
 

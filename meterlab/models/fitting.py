@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab import __version__
+from meterlab.frames import aggregate_each
 from meterlab.functions.meters import to_log_scale
 from meterlab.functions.numeric import floor_at_zero
 from meterlab.models.encoder import Encoder
@@ -18,10 +19,9 @@ from meterlab.models.ensemble import Node
 from meterlab.models.linear import LinearModel, measure_per_meter
 from meterlab.models.release import LASSO, Release
 from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, tree_input
-from meterlab.operators.frames import aggregate_each
 from meterlab.session import run_for_each, run_together
-from meterlab.sources.scratch import materialize
-from meterlab.sources.store import TableStore
+from meterlab.storage.scratch import materialize
+from meterlab.storage.store import TableStore
 
 # The same settings for all meter types, or each meter code's own, as a search finds them.
 Tuning = BoostingSettings | Mapping[int, BoostingSettings]

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import SCORING_FEATURES
+from meterlab.frames import small_table
 from meterlab.functions.numeric import pick
 from meterlab.models.encoder import STATE_SCHEMA, Encoder
 from meterlab.models.ensemble import Node, ensemble_prediction
 from meterlab.models.linear import LinearModel, linear_prediction
-from meterlab.operators.frames import small_table
 from meterlab.session import run_for_each
-from meterlab.sources.store import TableStore
+from meterlab.storage.store import TableStore
 
 LASSO = "lasso"
 
@@ -50,6 +50,8 @@ class Release:
         A prediction is null if a feature is null or the meter has no models. With ``shared_meter``,
         that meter's models score every row, still through the encoder of the row's own meter.
         """
+        if lacking := [name for name in names if not self._has(name)]:
+            raise ValueError(f"the release has no model named {lacking[0]!r}")
         meter = F.col("meter") if shared_meter is None else F.lit(shared_meter)
         predictions = {
             name: linear_prediction(self.lassos, meter, self.features)
@@ -105,6 +107,9 @@ class Release:
             },
         )
 
+    def _has(self, name: str) -> bool:
+        return self.lassos.keys() == self.versions.keys() if name == LASSO else name in self.ensembles
+
 
 def _encoder_state(bundle: Row) -> Iterator[tuple]:
     yield bundle.meter, "default", "target", "", bundle.default_code

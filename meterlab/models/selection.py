@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import small_table
 from meterlab.models.linear import Regression
-from meterlab.operators.frames import small_table
 from meterlab.operators.moments import measure_moments
 
 STRONG_CORRELATION = 0.4

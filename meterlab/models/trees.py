@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlab.models.ensemble import Node
 from meterlab.session import cached
-from meterlab.sources.scratch import intermediate_folder
+from meterlab.storage.scratch import intermediate_folder
 
 SEED = 0
 

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterlab.frames import aggregate_features
 from meterlab.operators.distributions import weighted_moments
-from meterlab.operators.frames import aggregate_features
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
-from meterlab.sources.scratch import materialize
+from meterlab.storage.scratch import materialize
 
 RARE_LABEL = "Rare"
 RARE_SHARE = 0.05

@@ -12,7 +12,7 @@ from meterlab.functions.clock import EPOCH, epoch_seconds
 from meterlab.operators.distributions import group_medians, value_counts
 from meterlab.operators.joins import lookup
 from meterlab.operators.spline import spline_fill
-from meterlab.sources.scratch import materialize
+from meterlab.storage.scratch import materialize
 
 FILL_METHODS = ("carry", "linear", "cubic")
 

@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlab.frames import small_table
 from meterlab.functions.clock import SATURDAY
-from meterlab.operators.frames import small_table
 
 # Days from a holiday to its day off in lieu, when it falls on a Saturday and on a Sunday.
 NEAREST_WEEKDAY = (-1, 1)

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlab.operators.frames import union_labelled
-from meterlab.sources.scratch import materialize
+from meterlab.frames import union_labelled
+from meterlab.storage.scratch import materialize
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
@@ -17,6 +17,7 @@ def number_rows(df: DataFrame, by: Sequence[str], order_by: Sequence[str | Colum
     come from a sample, so the slices are stored before they are counted. ``order_by`` must not tie.
     """
     sliced = materialize(df.repartitionByRange(*by, *order_by).withColumn("_slice", F.spark_partition_id()))
+    # This window sees one row per slice, not the rows themselves.
     group = Window.partitionBy(*by)
     offsets = (
         sliced.groupBy(*by, "_slice")
@@ -36,8 +37,7 @@ def number_rows(df: DataFrame, by: Sequence[str], order_by: Sequence[str | Colum
 
 def head_and_tail(df: DataFrame, order_by: str, count: int) -> DataFrame:
     """The first and last ``count`` rows by a unique column, with their ``side`` and ``position``."""
-    position = F.row_number().over(Window.orderBy(order_by)).alias("position")
     sides = {"head": F.asc(order_by), "tail": F.desc(order_by)}
-    return union_labelled(
-        "side", {side: df.orderBy(order).limit(count).select(position, "*") for side, order in sides.items()}
-    )
+    ends = union_labelled("side", {side: df.orderBy(order).limit(count) for side, order in sides.items()})
+    position = F.row_number().over(Window.partitionBy("side").orderBy(order_by))
+    return ends.select("side", position.alias("position"), *df.columns)

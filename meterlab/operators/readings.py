@@ -9,7 +9,7 @@ from meterlab.domain import CONSTRUCTION_CUTOFF_YEAR, ELECTRICITY, OUTLIER_MULTI
 from meterlab.functions.meters import in_common_units
 from meterlab.operators.distributions import column_value_counts, exact_quantiles, quartile_fences
 from meterlab.operators.joins import lookup
-from meterlab.sources.scratch import temporary
+from meterlab.storage.scratch import temporary
 
 
 class SplitRule(NamedTuple):

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.operators.frames import aggregate_features, small_table
+from meterlab.frames import aggregate_features, small_table
 from meterlab.operators.moments import measure_moments
 
 QUASI_CONSTANT_VARIANCE = 0.01

@@ -10,7 +10,7 @@ from meterlab.functions.clock import add_hours, is_whole_hour
 from meterlab.operators.gaps import copy_from_donor, fill_gaps
 from meterlab.operators.joins import lookup
 from meterlab.operators.timeseries import hourly_grid
-from meterlab.sources.scratch import materialize
+from meterlab.storage.scratch import materialize
 
 PRESSURE = "sea_level_pressure"
 DONOR = "pressure_donor_id"

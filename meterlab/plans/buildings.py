@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import BUILDING_MEASURES, CONSTRUCTION_CUTOFF_YEAR, METER_TYPES
+from meterlab.frames import one_row_each
 from meterlab.functions.meters import is_known_meter, meter_type
 from meterlab.functions.numeric import percent, pick
 from meterlab.operators.distributions import histograms, value_counts
 from meterlab.operators.encoding import crosstab
-from meterlab.operators.frames import one_row_each
 from meterlab.operators.ranking import number_rows
 from meterlab.operators.readings import new_building_ids, shows_consumption
 from meterlab.operators.screening import correlate_pairs
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import materialize
+from meterlab.storage.scratch import materialize
 
 __all__ = [
     "buildings_per_meter_type",

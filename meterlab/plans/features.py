@@ -18,8 +18,8 @@ from meterlab.operators.ranking import number_rows
 from meterlab.operators.readings import kbtu_sites, shows_consumption
 from meterlab.operators.weather import in_local_time
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import materialize
-from meterlab.sources.store import TableStore
+from meterlab.storage.scratch import materialize
+from meterlab.storage.store import TableStore
 
 __all__ = [
     "merge_readings_building_weather",

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import ELECTRICITY, OUTLIER_MULTIPLIER
+from meterlab.frames import one_row_each, small_table
 from meterlab.functions.meters import to_log_scale
 from meterlab.functions.numeric import percent, pick
 from meterlab.operators.distributions import (
@@ -15,11 +16,10 @@ from meterlab.operators.distributions import (
     value_counts,
     weighted_moments,
 )
-from meterlab.operators.frames import one_row_each, small_table
 from meterlab.operators.readings import convert_readings, shows_consumption
 from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import materialize, temporary
+from meterlab.storage.scratch import materialize, temporary
 
 __all__ = [
     "outlier_fences",

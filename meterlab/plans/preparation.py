@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import OUTLIER_MULTIPLIER, WEATHER_FILL_METHODS
+from meterlab.frames import small_table, union_all, union_labelled
 from meterlab.functions.clock import time_parts
 from meterlab.functions.meters import in_common_units, is_known_meter, meter_type
 from meterlab.functions.numeric import percent
@@ -21,13 +22,12 @@ from meterlab.operators.features import (
     with_weather,
     with_weather_features,
 )
-from meterlab.operators.frames import small_table, union_all, union_labelled
 from meterlab.operators.joins import lookup
 from meterlab.operators.weather import DONOR, in_local_time, repair_local_weather, repair_weather
 from meterlab.session import run_for_each, run_together
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import discarding_intermediates, materialize
-from meterlab.sources.store import TableStore
+from meterlab.storage.scratch import discarding_intermediates, materialize
+from meterlab.storage.store import TableStore
 
 __all__ = [
     "normalize_readings",

@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import BUILDING_MEASURES, METER_BOUNDS, METER_TYPES, WEATHER_BOUNDS, WEATHER_MEASURES
+from meterlab.frames import union_all, union_labelled
 from meterlab.functions.clock import day_of, is_hour_of
 from meterlab.functions.meters import is_known_meter, meter_type
 from meterlab.functions.numeric import whole_percent
 from meterlab.operators.distributions import column_value_counts, histograms
-from meterlab.operators.frames import union_all, union_labelled
 from meterlab.operators.profiling import count_missing, describe_columns
 from meterlab.operators.quality import check_columns, check_ranges, count_repeated_keys, require_passed
 from meterlab.operators.ranking import head_and_tail
 from meterlab.operators.timeseries import fill_slots, hourly_signs, idle_runs, present_hours
 from meterlab.session import run_for_each
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import materialize
+from meterlab.storage.scratch import materialize
 
 __all__ = [
     "input_range_report",

@@ -22,8 +22,8 @@ from meterlab.plans.preparation import training_table
 from meterlab.session import run_together
 from meterlab.sources.exports import read_exports, write_exports
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import discarding_intermediates, materialize
-from meterlab.sources.store import TableStore
+from meterlab.storage.scratch import discarding_intermediates, materialize
+from meterlab.storage.store import TableStore
 
 __all__ = [
     "scoring_features",

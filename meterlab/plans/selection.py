@@ -11,19 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import ELECTRICITY
+from meterlab.frames import settled, small_table
 from meterlab.models import selection
 from meterlab.models.encoder import Encoder, fit_label_codes
 from meterlab.models.linear import Regression
 from meterlab.models.trees import tree_importances, tree_input
 from meterlab.operators.encoding import RARE_LABEL
-from meterlab.operators.frames import settled, small_table
 from meterlab.operators.readings import holdout_set
 from meterlab.operators.screening import correlate_pairs, screen_duplicates, screen_variances
 from meterlab.plans.preparation import TRAINING_FEATURES, training_table
 from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import discarding_intermediates, materialize
-from meterlab.sources.store import TableStore
+from meterlab.storage.scratch import discarding_intermediates, materialize
+from meterlab.storage.store import TableStore
 
 __all__ = [
     "screening_matrix",

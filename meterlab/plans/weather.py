@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlab.domain import MODELLED_MEASURES, WEATHER_FILL_METHODS, WEATHER_MEASURES
+from meterlab.frames import aggregate_each
 from meterlab.functions.clock import add_hours, clock_time, is_hour_of
 from meterlab.functions.numeric import percent
 from meterlab.functions.weather import derived_weather
-from meterlab.operators.frames import aggregate_each
 from meterlab.operators.gaps import fill_gaps
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
 from meterlab.operators.timeseries import resample_means
 from meterlab.operators.weather import DONOR, PRESSURE, in_local_time, local_grid, with_donor_pressure
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.scratch import materialize
+from meterlab.storage.scratch import materialize
 
 __all__ = [
     "weather_hourly_grid",

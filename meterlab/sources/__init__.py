@@ -1 +1 @@
-"""Reading and writing: input tables, stored outputs, CSV deliveries and JSON requests."""
+"""External formats: the input tables, CSV deliveries, JSON requests and prediction exports."""

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, TimestampNTZType
 
 from meterlab.domain import WEATHER_BOUNDS, WEATHER_MEASURES
+from meterlab.frames import aggregate_each
 from meterlab.functions.text import csv_fields, field_text, parse_text
-from meterlab.operators.frames import aggregate_each
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
 

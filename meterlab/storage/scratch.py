@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.sources.files import resolve, write_parquet
+from meterlab.storage.files import resolve, write_parquet
 
 _made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_block")
 

@@ -15,10 +15,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from meterlab.operators.frames import small_table
+from meterlab.frames import small_table
 from meterlab.session import run_for_each
-from meterlab.sources.files import exists, list_folder, touch, write_parquet
-from meterlab.sources.scratch import new_folder
+from meterlab.storage.files import exists, list_folder, touch, write_parquet
+from meterlab.storage.scratch import new_folder
 
 _MARKER = "_SUCCESS"
 _VERSION = re.compile(r"v(\d+)")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.sources.inputs import Inputs, without_nan
 from meterlab.sources.schemas import INPUT_SCHEMAS
-from meterlab.sources.store import TableStore
+from meterlab.storage.store import TableStore
 
 REPLAY_BATCHES = 3
 

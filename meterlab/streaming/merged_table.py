@@ -9,9 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from meterlab.operators.frames import small_table, union_all
-from meterlab.sources.files import list_folder
-from meterlab.sources.store import TableStore
+from meterlab.frames import small_table, union_all
+from meterlab.storage.files import list_folder
+from meterlab.storage.store import TableStore
 from meterlab.streaming.inbox import batch_name
 
 
@@ -20,6 +20,7 @@ class MergedTable:
 
     ``combine`` reduces rows of ``schema`` to one per key. It must give the same result in any
     grouping and order, as sums and maxima do. ``partition`` is a date or integer column of the key.
+    ``superseded`` lists the folders of the older copies, which a retention job may remove.
     """
 
     def __init__(
@@ -31,6 +32,7 @@ class MergedTable:
         self._partition = partition
         self._combine = combine
         self._newest_batch: dict[str, str] = {}
+        self.superseded: list[str] = []
         for folder in store.parts(name):
             self._register(folder)
 
@@ -49,8 +51,11 @@ class MergedTable:
         return self._read(list(self._newest_batch))
 
     def _register(self, batch_folder: str) -> None:
-        entries = list_folder(self._store.spark, batch_folder)
-        self._newest_batch |= {entry: batch_folder for entry in entries if entry.startswith(f"{self._partition}=")}
+        for entry in list_folder(self._store.spark, batch_folder):
+            if entry.startswith(f"{self._partition}="):
+                if entry in self._newest_batch:
+                    self.superseded.append(f"{self._newest_batch[entry]}/{entry}")
+                self._newest_batch[entry] = batch_folder
 
     def _read(self, partitions: list[str]) -> DataFrame:
         spark = self._store.spark

@@ -10,7 +10,7 @@ from meterlab.functions.clock import day_of
 from meterlab.functions.meters import is_known_meter
 from meterlab.operators.readings import convert_site_statistics, shows_consumption
 from meterlab.sources.inputs import Inputs, Source
-from meterlab.sources.store import TableStore
+from meterlab.storage.store import TableStore
 from meterlab.streaming.inbox import REPLAY_BATCHES, replay, with_progress
 from meterlab.streaming.merged_table import MergedTable
 
@@ -19,7 +19,7 @@ __all__ = ["stream_daily_site_load", "stream_latest_readings"]
 
 def daily_load_writer(readings: DataFrame, sites: DataFrame, store: TableStore) -> DataStreamWriter:
     """Add each batch of a stream of readings to the stored totals of the days that it touches."""
-    table = _daily_load_table(store)
+    table = daily_load_table(store)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("site_id", "meter", day_of(F.col("ts")).alias("day")).agg(
@@ -35,7 +35,7 @@ def daily_load_writer(readings: DataFrame, sites: DataFrame, store: TableStore)
 def read_daily_load(store: TableStore) -> DataFrame:
     """The count, mean and maximum of the positive readings so far, per site, meter type and day."""
     mean = (F.col("total_reading") / F.col("reading_count")).alias("mean_reading")
-    return _daily_load_table(store).read().select("site_id", "meter", "day", "reading_count", mean, "max_reading")
+    return daily_load_table(store).read().select("site_id", "meter", "day", "reading_count", mean, "max_reading")
 
 
 def stream_daily_site_load(
@@ -51,12 +51,12 @@ def stream_daily_site_load(
 def latest_readings_writer(readings: DataFrame, store: TableStore) -> DataStreamWriter:
     """Upsert each batch of a stream of readings. The highest ``row_id`` wins, whenever it arrives."""
     deliveries = readings.withColumns({"deliveries": F.lit(1).cast("long"), "day": day_of(F.col("ts"))})
-    return with_progress(deliveries, store).foreachBatch(_latest_readings_table(store).merge)
+    return with_progress(deliveries, store).foreachBatch(latest_readings_table(store).merge)
 
 
 def read_latest_readings(store: TableStore) -> DataFrame:
     """The current reading of every building, meter and time, and how many ``deliveries`` it has had."""
-    return _latest_readings_table(store).read().drop("day")
+    return latest_readings_table(store).read().drop("day")
 
 
 def stream_latest_readings(
@@ -69,7 +69,9 @@ def stream_latest_readings(
     return read_latest_readings(store)
 
 
-def _daily_load_table(store: TableStore) -> MergedTable:
+def daily_load_table(store: TableStore) -> MergedTable:
+    """The stored daily totals. They hold sums and not means, so that later batches can be added."""
+
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("site_id", "meter", "day").agg(
             F.sum("reading_count").alias("reading_count"),
@@ -81,7 +83,9 @@ def _daily_load_table(store: TableStore) -> MergedTable:
     return MergedTable(store, "daily_load", schema, "day", combine)
 
 
-def _latest_readings_table(store: TableStore) -> MergedTable:
+def latest_readings_table(store: TableStore) -> MergedTable:
+    """The stored current readings, partitioned by day."""
+
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("building_id", "meter", "ts", "day").agg(
             F.max("row_id").alias("row_id"),

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterlab.frames import small_table
 from meterlab.functions.clock import epoch_seconds
 from meterlab.models.release import Release
-from meterlab.operators.frames import small_table
 from meterlab.plans.requests import ANSWER_SCHEMA, RequestScorer
 from meterlab.plans.scoring import ForecastContext, as_consumption, forecast_context, released_models
 from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.requests import distinct_requests
-from meterlab.sources.store import TableStore
+from meterlab.storage.store import TableStore
 from meterlab.streaming.inbox import REPLAY_BATCHES, batch_name, replay, with_progress
 
 __all__ = ["stream_bulk_scoring", "request_scoring_stream"]

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.domain import WEATHER_BOUNDS
+from meterlab.frames import aggregate_each
 from meterlab.functions.clock import epoch_seconds
-from meterlab.operators.frames import aggregate_each
 from meterlab.operators.quality import out_of_bounds
 from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.schemas import INPUT_SCHEMAS
-from meterlab.sources.store import TableStore
+from meterlab.storage.store import TableStore
 from meterlab.streaming.inbox import REPLAY_BATCHES, batch_name, replay, with_progress
 from meterlab.streaming.merged_table import MergedTable
 
@@ -25,7 +25,7 @@ SITES_PER_PARTITION = 1_000_000
 
 def range_monitor_writer(weather: DataFrame, store: TableStore) -> DataStreamWriter:
     """Sort each batch into ``accepted`` and ``quarantine``, and add it to the running counts."""
-    counts = _counts_table(store)
+    counts = quality_counts_table(store)
     broken = F.array_compact(F.array(*(F.when(out_of_bounds(name, WEATHER_BOUNDS), name) for name in WEATHER_BOUNDS)))
     site_range = F.floor(F.col("site_id") / SITES_PER_PARTITION)
 
@@ -54,7 +54,7 @@ def read_quarantine(store: TableStore) -> DataFrame:
 
 def read_quality_counts(store: TableStore) -> DataFrame:
     """Per site and measure: the rows, missing values and violations so far, and the latest violation."""
-    return _counts_table(store).read().drop("site_range")
+    return quality_counts_table(store).read().drop("site_range")
 
 
 def stream_weather_range_monitor(
@@ -77,7 +77,9 @@ def _tally(measure: str) -> dict[str, Column]:
     }
 
 
-def _counts_table(store: TableStore) -> MergedTable:
+def quality_counts_table(store: TableStore) -> MergedTable:
+    """The stored running counts."""
+
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy("site_id", "measure", "site_range").agg(
             *(F.sum(name).alias(name) for name in ("row_count", "missing_count", "violations")),

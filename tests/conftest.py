@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from meterlab.catalog import JOBS, stores_tables
-from meterlab.operators.frames import small_table
+from meterlab.frames import small_table
 from meterlab.session import local_session
-from meterlab.sources.store import TableStore
+from meterlab.storage.store import TableStore
 
 pytest.register_assert_rewrite("tests.helpers")
 

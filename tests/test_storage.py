@@ -6,8 +6,8 @@ import pytest
 
 from meterlab.plans import preparation
 from meterlab.session import run_together
-from meterlab.sources.files import exists
-from meterlab.sources.scratch import discarding_intermediates, materialize, shared_folder
+from meterlab.storage.files import exists
+from meterlab.storage.scratch import discarding_intermediates, materialize, shared_folder
 from tests.helpers import assert_same_rows, expected, tuples
 
 

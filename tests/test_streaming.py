@@ -6,9 +6,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.plans.requests import RequestScorer
-from meterlab.sources.files import list_folder
 from meterlab.sources.inputs import Inputs
 from meterlab.sources.schemas import INPUT_SCHEMAS
+from meterlab.storage.files import list_folder
 from meterlab.streaming import readings, scoring, weather
 from meterlab.streaming.inbox import read_inbox
 from tests.fixtures import BUILDINGS, BUNDLES, SITES, body, meter_half, weather_half
@@ -73,6 +73,7 @@ def test_a_late_reading_rewrites_only_its_own_day(spark, deliver, table, store):
     ]
     rewritten = list_folder(spark, store.parts("daily_load")[-1])
     assert [name for name in rewritten if name.startswith("day=")] == ["day=2016-01-01"]
+    assert readings.daily_load_table(store).superseded == [f"{store.parts('daily_load')[0]}/day=2016-01-01"]
 
 
 def test_weather_is_accepted_or_quarantined_exactly_once(deliver, deliver_and_crash, store):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlab.domain import MODEL_FEATURES
+from meterlab.frames import small_table
 from meterlab.models import search
 from meterlab.models.encoder import STATE_SCHEMA, Encoder
 from meterlab.models.ensemble import ensemble_prediction
@@ -13,7 +14,6 @@ from meterlab.models.fitting import Experiment
 from meterlab.models.release import Release
 from meterlab.models.search import BoostingSearch, SearchSpace
 from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, with_vectors
-from meterlab.operators.frames import small_table
 from meterlab.plans.training import PENALTY_GRID
 from tests.helpers import assert_is_lasso_optimum, expected, lasso_by_gradient_descent, rmse, tuples
 
@@ -169,3 +169,5 @@ def test_a_reloaded_release_predicts_the_same(run, matrix, spark):
     assert run.frame.loaded_prediction.equals(run.frame.fitted_prediction)
     release = Release.load(spark, run.store.path("release"))
     assert (list(release.features), sorted(release.ensembles["boost_a"])) == (FEATURES, [0, 1, 2, 3])
+    with pytest.raises(ValueError, match="no model named 'lasso'"):
+        release.predict(spark.range(1), ["boost_a", "lasso"])
