@@ -6,14 +6,21 @@ import os
 from collections.abc import Sequence
 from datetime import datetime
 
-from meterlab.catalog import JOBS, stores_tables
+from meterlab.catalog import JOBS
 from meterlab.domain import DEFAULT_FORECAST, DEFAULT_HISTORY, Period
 from meterlab.session import build_session, local_session
 from meterlab.sources.inputs import Inputs
 from meterlab.storage.scratch import discarding_intermediates
 
 # How to read a job parameter of each annotated type. Parameters of other types need the Python API.
-_OPTION_TYPES = {int: int, int | None: int, float: float, str: str, datetime: datetime.fromisoformat}
+_OPTION_TYPES = {
+    int: int,
+    int | None: int,
+    float: float,
+    str: str,
+    str | None: str,
+    datetime: datetime.fromisoformat,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -36,11 +43,11 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)
-        if stores_tables(job):
-            command.add_argument("--output", dest="output_dir", help="folder for the tables that the job stores")
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
             flag = "--" + parameter.name.replace("_", "-")
-            if parameter.annotation is bool:
+            if parameter.name == "output_dir":
+                command.add_argument("--output", dest="output_dir", help="folder for the tables that the job stores")
+            elif parameter.annotation is bool:
                 command.add_argument(flag, action="store_true")
             elif option_type := _OPTION_TYPES.get(parameter.annotation):
                 command.add_argument(flag, type=option_type, default=parameter.default, help="default: %(default)s")

@@ -1,6 +1,5 @@
 """All jobs by name, for the command line and for schedulers."""
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -44,8 +43,3 @@ JOB_MODULES = (
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name) for module in JOB_MODULES for name in module.__all__
 }
-
-
-def stores_tables(job: Callable[..., DataFrame]) -> bool:
-    """Whether a job keeps tables or models of its own, and so takes an ``output_dir``."""
-    return "output_dir" in inspect.signature(job).parameters

@@ -14,8 +14,8 @@ def nan_to_null(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
-    """Null for NaN and for either infinity."""
-    return F.when(F.abs(value) < inf, value)
+    """Null for NaN and for either infinity. Unlike a ``when``, this computes ``value`` only once."""
+    return F.nullif(F.nullif(F.nanvl(value, F.lit(None)), F.lit(inf)), F.lit(-inf))
 
 
 def floor_at_zero(value: Column) -> Column:

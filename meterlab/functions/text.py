@@ -38,7 +38,7 @@ def field_text(field: Column, data_type: DataType) -> Column:
     """
     if isinstance(data_type, StringType):
         return F.when(field != "", field)
-    return F.when(~F.trim(field).isin(*NULL_WORDS), F.trim(field))
+    return F.when(~F.array_contains(F.lit(list(NULL_WORDS)), F.trim(field)), F.trim(field))
 
 
 def parse_text(text: Column, data_type: DataType) -> Column:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab import __version__
 from meterlab.frames import aggregate_each
 from meterlab.functions.meters import to_log_scale
 from meterlab.functions.numeric import floor_at_zero
@@ -61,11 +61,12 @@ class Experiment:
         return tree_input(visible, sum(self.row_counts[meter].values()))
 
     def fit(
-        self, boosted: Mapping[str, Tuning], lasso_penalty: float | None = None, version: str = __version__
+        self, boosted: Mapping[str, Tuning], lasso_penalty: float | None = None, version: str | None = None
     ) -> Release:
         """Fit each ``boosted`` model, and a lasso if a penalty is given, on each meter's training rows.
 
-        Boosting stops early where a meter has validation rows. All fits run side by side.
+        Boosting stops early where a meter has validation rows. All fits run side by side. The
+        ``version`` of the release defaults to the time of fitting.
         """
         spark, meters = self.matrix.sparkSession, list(self.row_counts)
 
@@ -85,6 +86,7 @@ class Experiment:
 
         nodes, lassos = run_together(spark, lambda: run_for_each(spark, meters, fit_ensembles), fit_lassos)
         ensembles = {name: {meter: nodes[meter][name] for meter in meters} for name in boosted}
+        version = version or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
         return Release(self.features, self.encoder, dict.fromkeys(meters, version), lassos, ensembles)
 
 

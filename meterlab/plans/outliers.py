@@ -67,8 +67,8 @@ def approx_outlier_fences(
 ) -> DataFrame:
     """Estimate the upper fence from a quantile sketch, and count exactly what it removes.
 
-    Unlike the exact fence, this shuffles no values, however many distinct ones there are. The rank
-    error of the quartiles is at most 1 / ``accuracy``.
+    Tasks exchange sketches of bounded size, where the exact fence counts every distinct value. The
+    rank error of the quartiles is at most 1 / ``accuracy``.
     """
     readings = _converted(Inputs.of(spark, source), F.isnotnull("meter_reading"))
     quartiles = readings.agg(F.percentile_approx("meter_reading", [0.25, 0.75], accuracy)).first()[0]

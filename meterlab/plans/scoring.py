@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab import __version__
 from meterlab.domain import BLENDS, ELECTRICITY, FORECAST_FEATURES, MODELS, SCORING_FEATURES
 from meterlab.functions.meters import from_log_scale, in_site_units, to_log_scale
 from meterlab.models.fitting import Experiment, Tuning, errors_by_split
@@ -165,7 +164,7 @@ def train_and_forecast(
     source: Source,
     output_dir: str | None = None,
     boosted: Mapping[str, Tuning] = BOOSTING_PRESETS,
-    version: str = __version__,
+    version: str | None = None,
 ) -> DataFrame:
     """Train three models per meter type on the whole history, then predict and export the forecast period.
 

@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job here compiles more than the default of 100 generated classes, and reuses many of them.

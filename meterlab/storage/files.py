@@ -23,6 +23,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not taken yet."""
+    file_system, location = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(location, resolve(spark, target)[1]):
+        raise OSError(f"cannot rename {source} to {target}")
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if it does not exist."""
     file_system, folder = resolve(spark, path)

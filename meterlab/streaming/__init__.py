@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables and predictions current as files arrive.
 
 Each ``*_writer`` function turns a stream into a configured ``DataStreamWriter``, which the caller
-gives a trigger and starts. The jobs in ``__all__`` use the same writers to backfill from a stored
-table. No job has a watermark: corrections may come at any time, and none is ever dropped.
+gives a trigger and starts. The jobs in ``__all__`` run those writers until they have caught up with
+an ``inbox`` folder or, without one, backfill from the stored input table. No job has a watermark:
+corrections may come at any time, and none is ever dropped.
 """

@@ -1,18 +1,31 @@
 """Folders of arriving files as streams, and replaying a stored table through one."""
 
+import uuid
 from collections.abc import Callable
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterlab.functions.clock import epoch_seconds
 from meterlab.sources.inputs import Inputs, without_nan
 from meterlab.sources.schemas import INPUT_SCHEMAS
+from meterlab.storage.files import exists, rename
 from meterlab.storage.store import TableStore
 
 REPLAY_BATCHES = 3
 
+# The column that tells in which order the rows of a stored table arrived.
+ARRIVAL_ORDER = {
+    "meter_readings": "row_id",
+    "scoring_rows": "row_id",
+    "weather_history": "ts",
+    "scoring_requests": "sent_at",
+}
+
+Writer = Callable[[DataFrame], DataStreamWriter]
+
 
 def read_inbox(spark: SparkSession, table: str, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with the schema of ``table``."""
@@ -32,26 +45,33 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
-def replay(
-    inputs: Inputs,
-    table: str,
-    arrival: Column,
-    store: TableStore,
-    writer: Callable[[DataFrame], DataStreamWriter],
-    batches: int = REPLAY_BATCHES,
-) -> None:
-    """Deliver a whole table to an inbox in order of the number ``arrival``, and stream it from there.
+def catch_up(inputs: Inputs, table: str, writer: Writer, store: TableStore, inbox: str | None) -> None:
+    """Stream what has arrived in ``inbox`` since the last run, then stop. Without one, replay the input table."""
+    if inbox is None:
+        replay(inputs, table, writer, store)
+    else:
+        writer(read_inbox(inputs.spark, table, inbox)).trigger(availableNow=True).start().awaitTermination()
+
+
+def replay(inputs: Inputs, table: str, writer: Writer, store: TableStore, batches: int = REPLAY_BATCHES) -> None:
+    """Backfill a stream from a whole stored table, delivered in batches in the order that it arrived.
 
     The stream is started for each delivery and stops when it has caught up, as under a scheduler, so
     every batch after the first resumes from saved progress. An interrupted replay can be run again.
     """
-    rows = inputs.read(table)
+    rows, inbox = inputs.read(table), f"{store.root}/inbox"
+    order = ARRIVAL_ORDER[table]
+    arrival = F.col(order) if order == "row_id" else epoch_seconds(F.col(order))
     if not store.has("replay_cuts"):
         shares = F.lit([index / batches for index in range(batches)])
         store.write("replay_cuts", rows.agg(F.percentile_approx(arrival, shares, 100).alias("cuts")))
-    cuts = store.read("replay_cuts").first().cuts or [None]
+    cuts = store.read("replay_cuts", "cuts array<bigint>").first().cuts or [None]
     for index, (low, high) in enumerate(pairwise([None, *cuts[1:], None])):
-        in_delivery = F.coalesce(arrival >= low, F.lit(True)) & F.coalesce(arrival < high, F.lit(True))
-        store.append("inbox", f"delivery-{index:05d}", rows.where(in_delivery))
-        stream = read_inbox(inputs.spark, table, f"{store.root}/inbox")
-        writer(stream).trigger(availableNow=True).start().awaitTermination()
+        delivery = f"{inbox}/delivery-{index:05d}"
+        if not exists(inputs.spark, delivery):
+            # Streams skip names that start with an underscore, so they never see half a delivery.
+            hidden = f"{inbox}/_{uuid.uuid4().hex}"
+            is_due = F.coalesce(arrival >= low, F.lit(True)) & F.coalesce(arrival < high, F.lit(True))
+            rows.where(is_due).write.parquet(hidden)
+            rename(inputs.spark, hidden, delivery)
+        catch_up(inputs, table, writer, store, inbox)

@@ -11,7 +11,7 @@ from meterlab.functions.meters import is_known_meter
 from meterlab.operators.readings import convert_site_statistics, shows_consumption
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.storage.store import TableStore
-from meterlab.streaming.inbox import REPLAY_BATCHES, replay, with_progress
+from meterlab.streaming.inbox import catch_up, with_progress
 from meterlab.streaming.merged_table import MergedTable
 
 __all__ = ["stream_daily_site_load", "stream_latest_readings"]
@@ -39,12 +39,12 @@ def read_daily_load(store: TableStore) -> DataFrame:
 
 
 def stream_daily_site_load(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Keep daily consumption per site and meter type current as readings arrive, however late."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
     writer = partial(daily_load_writer, sites=inputs.read("sites"), store=store)
-    replay(inputs, "meter_readings", F.col("row_id"), store, writer, batches)
+    catch_up(inputs, "meter_readings", writer, store, inbox)
     return read_daily_load(store)
 
 
@@ -60,12 +60,12 @@ def read_latest_readings(store: TableStore) -> DataFrame:
 
 
 def stream_latest_readings(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Merge arriving readings and their corrections into one current reading per meter and time."""
     store = TableStore(spark, output_dir)
     writer = partial(latest_readings_writer, store=store)
-    replay(Inputs.of(spark, source), "meter_readings", F.col("row_id"), store, writer, batches)
+    catch_up(Inputs.of(spark, source), "meter_readings", writer, store, inbox)
     return read_latest_readings(store)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.frames import small_table
-from meterlab.functions.clock import epoch_seconds
 from meterlab.models.release import Release
 from meterlab.plans.requests import ANSWER_SCHEMA, RequestScorer
 from meterlab.plans.scoring import ForecastContext, as_consumption, forecast_context, released_models
@@ -15,7 +14,7 @@ from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.requests import distinct_requests
 from meterlab.storage.store import TableStore
-from meterlab.streaming.inbox import REPLAY_BATCHES, batch_name, replay, with_progress
+from meterlab.streaming.inbox import batch_name, catch_up, with_progress
 
 __all__ = ["stream_bulk_scoring", "request_scoring_stream"]
 
@@ -43,13 +42,13 @@ def read_predictions(store: TableStore) -> DataFrame:
 
 
 def stream_bulk_scoring(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Score hours as they arrive, against the stored forecast and the released models."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
     context, models = run_together(spark, lambda: forecast_context(inputs), lambda: released_models(inputs))
     writer = partial(prediction_writer, context=context, models=models, store=store)
-    replay(inputs, "scoring_rows", F.col("row_id"), store, writer, batches)
+    catch_up(inputs, "scoring_rows", writer, store, inbox)
     return read_predictions(store)
 
 
@@ -82,10 +81,10 @@ def read_answers(store: TableStore) -> DataFrame:
 
 
 def request_scoring_stream(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Answer requests as they arrive, each exactly once, also across restarts and repeated deliveries."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
     writer = partial(answer_writer, scorer=RequestScorer.load(inputs), store=store)
-    replay(inputs, "scoring_requests", epoch_seconds(F.col("sent_at")), store, writer, batches)
+    catch_up(inputs, "scoring_requests", writer, store, inbox)
     return read_answers(store)

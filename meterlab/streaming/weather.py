@@ -8,13 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.domain import WEATHER_BOUNDS
 from meterlab.frames import aggregate_each
-from meterlab.functions.clock import epoch_seconds
 from meterlab.operators.quality import out_of_bounds
 from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.schemas import INPUT_SCHEMAS
 from meterlab.storage.store import TableStore
-from meterlab.streaming.inbox import REPLAY_BATCHES, batch_name, replay, with_progress
+from meterlab.streaming.inbox import batch_name, catch_up, with_progress
 from meterlab.streaming.merged_table import MergedTable
 
 __all__ = ["stream_weather_range_monitor"]
@@ -58,12 +57,12 @@ def read_quality_counts(store: TableStore) -> DataFrame:
 
 
 def stream_weather_range_monitor(
-    spark: SparkSession, source: Source, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
 ) -> DataFrame:
     """Validate weather as it arrives, set aside impossible rows, and keep quality counts per site."""
     store = TableStore(spark, output_dir)
     writer = partial(range_monitor_writer, store=store)
-    replay(Inputs.of(spark, source), "weather_history", epoch_seconds(F.col("ts")), store, writer, batches)
+    catch_up(Inputs.of(spark, source), "weather_history", writer, store, inbox)
     return read_quality_counts(store)
 
 

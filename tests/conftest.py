@@ -1,3 +1,4 @@
+import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from meterlab.catalog import JOBS, stores_tables
+from meterlab.catalog import JOBS
 from meterlab.frames import small_table
 from meterlab.session import local_session
 from meterlab.storage.store import TableStore
@@ -71,7 +72,7 @@ def job_runs(request, spark, sample_data, tmp_path_factory) -> Iterator[dict[str
     """Runs each job that a selected test marks with ``job`` once, a few at a time."""
 
     def run(name: str, output_dir: str) -> JobRun:
-        options = {"output_dir": output_dir} if stores_tables(JOBS[name]) else {}
+        options = {"output_dir": output_dir} if "output_dir" in inspect.signature(JOBS[name]).parameters else {}
         return JobRun(JOBS[name](spark, sample_data, **options).toArrow(), TableStore(spark, output_dir))
 
     names = dict.fromkeys(name for item in request.session.items for m in item.iter_markers("job") for name in m.args)

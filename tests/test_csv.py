@@ -31,6 +31,12 @@ def test_csv_files_keep_every_value(spark, table, tmp_path):
     assert tuples(read_csv(spark, str(tmp_path / "csv"), schema)) == [*rows, rows[-1], (99, "x", None, None)]
 
 
+def test_files_from_other_writers_are_loaded(store, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(f"row_id,building_id,meter,ts\r\n1,7,0,{NOON}\r\n".encode())
+    stored = load_csv_input(store, "scoring_rows", str(tmp_path / "rows.csv"))
+    assert tuples(stored) == [(1, 7, 0, datetime(2016, 3, 1, 12))]
+
+
 @pytest.mark.parametrize("content", ["meter_reading,row_id\n1,2\n", "row_id,meter_reading\n1,much\n"])
 def test_a_file_that_breaks_its_schema_is_not_loaded(store, tmp_path, content):
     (tmp_path / "template.csv").write_text(content)

@@ -105,6 +105,14 @@ def test_a_request_is_answered_once_across_batches_and_crashes(spark, deliver, d
     assert tuples(scoring.read_answers(store), "request_id", "position", "status") == [(1, 0, "ok"), (2, -1, "invalid")]
 
 
+def test_a_scheduled_job_picks_up_where_it_stopped(spark, table, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    for row_id in (1, 2):
+        table(INPUT_SCHEMAS["meter_readings"], [(row_id, 1, 10, 0, hour(0), 5.0)]).write.parquet(f"{inbox}/{row_id}")
+        current = readings.stream_latest_readings(spark, str(tmp_path), store.root, inbox)
+        assert tuples(current, "row_id", "deliveries") == [(row_id, row_id)]
+
+
 @pytest.mark.job("stream_daily_site_load")
 def test_a_finished_replay_can_be_run_again(run, spark, sample_data):
     again = readings.stream_daily_site_load(spark, sample_data, run.store.root)
