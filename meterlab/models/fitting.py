@@ -18,8 +18,8 @@ from meterlab.models.encoder import Encoder
 from meterlab.models.ensemble import Node
 from meterlab.models.linear import LinearModel, measure_per_meter
 from meterlab.models.release import LASSO, Release
-from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, tree_input
-from meterlab.session import run_for_each, run_together
+from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, in_fitting_order, with_vectors
+from meterlab.session import cached, run_for_each, run_together
 from meterlab.storage.scratch import materialize
 from meterlab.storage.store import TableStore
 
@@ -56,9 +56,10 @@ class Experiment:
         return {row.meter: {name: row[name] for name in splits} for row in sorted(counts.collect()) if row.train}
 
     def boosting_input(self, meter: int) -> AbstractContextManager[DataFrame]:
-        """What a boosted fit may see of one meter type: everything but its test rows."""
+        """The cached vectors that a boosted fit may see of one meter type: all but its test rows."""
         visible = only(self.matrix, "train", "validation").where(F.col("meter") == meter)
-        return tree_input(visible, sum(self.row_counts[meter].values()))
+        ordered = in_fitting_order(visible, sum(self.row_counts[meter].values()))
+        return cached(with_vectors(ordered, self.features).drop("row_id", "meter", *self.features))
 
     def fit(
         self, boosted: Mapping[str, Tuning], lasso_penalty: float | None = None, version: str | None = None
@@ -76,7 +77,7 @@ class Experiment:
             with self.boosting_input(meter) as rows:
 
                 def fit_one(name: str) -> list[Node]:
-                    return export_nodes(spark, fit_boosted(rows, self.features, own[name], stop_early), self.features)
+                    return export_nodes(spark, fit_boosted(rows, own[name], stop_early), self.features)
 
                 return run_for_each(spark, own, fit_one)
 

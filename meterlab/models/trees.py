@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import VectorAssembler
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.models.ensemble import Node
-from meterlab.session import cached
 from meterlab.storage.scratch import intermediate_folder
 
 SEED = 0
@@ -55,17 +53,15 @@ BOOSTING_PRESETS = {
 }
 
 
-@contextmanager
-def tree_input(rows: DataFrame, row_count: int) -> Iterator[DataFrame]:
-    """``rows`` cached in even partitions, in an order that depends on ``row_id`` alone.
+def in_fitting_order(rows: DataFrame, row_count: int) -> DataFrame:
+    """``rows`` in even partitions, in an order that depends on ``row_id`` alone.
 
     MLlib samples by position and zips residuals with their rows. A fixed order makes a fit
     repeatable, and keeps those aligned when a lost partition has to be computed again.
     """
     to_fill_cluster = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
     partitions = max(1, to_fill_cluster, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    with cached(rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")) as ordered:
-        yield ordered
+    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
 
 def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -73,15 +69,12 @@ def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=_VECTOR).transform(rows)
 
 
-def fit_boosted(
-    rows: DataFrame, features: Sequence[str], settings: BoostingSettings, stop_early: bool = False
-) -> GBTRegressionModel:
-    """Fit ``target``, on rows from ``tree_input``.
+def fit_boosted(vectors: DataFrame, settings: BoostingSettings, stop_early: bool = False) -> GBTRegressionModel:
+    """Fit ``target`` on rows from ``with_vectors``, which should be cached ``in_fitting_order``.
 
     With ``stop_early``, the rows whose ``split`` is ``validation`` are not fitted. They end the
     training at the first tree that does not lower their error.
     """
-    vectors = with_vectors(rows, features)
     regressor = GBTRegressor(
         featuresCol=_VECTOR,
         labelCol="target",

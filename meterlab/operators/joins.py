@@ -1,12 +1,16 @@
-"""Joins from a large table to a dimension that grows with it."""
+"""Joins from a large table to others that grow with it, safe against hot keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
 
+# A value is hot if it holds more than one in this many rows. That also bounds how many can be.
+HOT_PARTS = 100
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of ``df`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -33,6 +37,39 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _salted_join(facts, dimension, keys, how, spread_by, F.lit(SALTS))
+
+
+def hot_values(df: DataFrame, column: str) -> dict[int, int]:
+    """The hash of each hot value of a column, and the number of parts that cut it down to size."""
+    counts = df.groupBy(F.xxhash64(column).alias("value")).count()
+    heaviest = counts.rollup("value").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows")).take(HOT_PARTS + 1)
+    rows = dict(heaviest)
+    total = rows.pop(None, 0)
+    return {value: math.ceil(count * HOT_PARTS / total) for value, count in rows.items() if count * HOT_PARTS > total}
+
+
+def join_splitting(
+    facts: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    column: str,
+    hot: Mapping[int, int],
+    spread_by: str = "row_id",
+) -> DataFrame:
+    """Left-join a table that is too large to copy, salting only the ``hot_values`` of one key ``column``.
+
+    ``hot`` steers where rows go and has no bearing on the result.
+    """
+    if not hot:
+        return facts.join(other, list(on), "left")
+    parts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    return _salted_join(facts, other, on, "left", spread_by, F.coalesce(parts[F.xxhash64(column)], F.lit(1)))
+
+
+def _salted_join(
+    facts: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: str, salts: Column
+) -> DataFrame:
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -22,7 +22,7 @@ from meterlab.operators.features import (
     with_weather,
     with_weather_features,
 )
-from meterlab.operators.joins import lookup
+from meterlab.operators.joins import hot_values, lookup
 from meterlab.operators.weather import DONOR, in_local_time, repair_local_weather, repair_weather
 from meterlab.session import run_for_each, run_together
 from meterlab.sources.inputs import Inputs, Source
@@ -104,17 +104,18 @@ def training_table(inputs: Inputs) -> DataFrame:
     attributes and whether it was under construction.
     """
     readings, sites = inputs.read("meter_readings"), inputs.read("sites")
-    fence, buildings, weather = run_together(
+    fence, buildings, weather, hot_times = run_together(
         inputs.spark,
         lambda: rules.find_outlier_fence(rules.convert_readings(readings, sites)),
         lambda: materialize(repair_buildings(inputs.read("buildings"))),
         lambda: repair_weather(inputs.read("weather_history"), sites, inputs.history),
+        lambda: hot_values(readings, "ts"),
     )
     usable = inputs.read("meter_readings", where=rules.shows_consumption() & is_known_meter())
     converted = lookup(usable, sites.select("site_id", "reports_kbtu", "country"), "site_id").withColumn(
         "meter_reading", in_common_units(F.col("meter_reading"))
     )
-    merged = _merged(rules.within_fence(converted, fence), with_weather_features(weather), buildings)
+    merged = _merged(rules.within_fence(converted, fence), with_weather_features(weather), buildings, hot_times)
     in_use = merged.where(~rules.is_new_building(recorded_year()))
     return _training_columns(with_calendar(in_use, inputs.read("holiday_calendar")))
 
@@ -178,9 +179,9 @@ def _cleaned(normalized: DataFrame, buildings: DataFrame) -> DataFrame:
     return lookup(consuming, rules.new_building_ids(buildings), "building_id", "left_anti").select(*READING_COLUMNS)
 
 
-def _merged(readings: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
+def _merged(readings: DataFrame, weather: DataFrame, buildings: DataFrame, hot_times: Mapping[int, int]) -> DataFrame:
     """Buildings come last, so that their labels are not carried through the weather join."""
-    return lookup(with_weather(readings, weather), buildings.drop("site_id"), "building_id")
+    return lookup(with_weather(readings, weather, hot_times), buildings.drop("site_id"), "building_id")
 
 
 def _training_columns(wide: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def _write_featurized(inputs: Inputs, previous: TableStore, stage: TableStore) -
             "building": previous.read("building"),
         }
     )
-    merged = _merged(readings.where(is_known_meter()), weather, buildings)
+    merged = _merged(readings.where(is_known_meter()), weather, buildings, hot_values(readings, "ts"))
     stage.write("training", _training_columns(merged), partition_by=["meter"])
 
 

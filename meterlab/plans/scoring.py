@@ -12,7 +12,7 @@ from meterlab.models.fitting import Experiment, Tuning, errors_by_split
 from meterlab.models.release import Release
 from meterlab.models.trees import BOOSTING_PRESETS
 from meterlab.operators.features import repair_buildings, with_calendar, with_weather, with_weather_features
-from meterlab.operators.joins import lookup
+from meterlab.operators.joins import hot_values, lookup
 from meterlab.operators.profiling import describe_columns
 from meterlab.operators.quality import check_no_nulls, reconcile_predictions, require_passed
 from meterlab.operators.readings import holdout_set
@@ -51,7 +51,7 @@ class ForecastContext(NamedTuple):
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add all features, the ``site_id`` and the site's ``reports_kbtu`` to rows to predict."""
         located = lookup(rows, self.buildings, "building_id")
-        return with_calendar(with_weather(located, self.weather), self.holidays)
+        return with_calendar(with_weather(located, self.weather, hot_values(rows, "ts")), self.holidays)
 
 
 def located_buildings(inputs: Inputs) -> DataFrame:

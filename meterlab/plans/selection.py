@@ -15,12 +15,12 @@ from meterlab.frames import settled, small_table
 from meterlab.models import selection
 from meterlab.models.encoder import Encoder, fit_label_codes
 from meterlab.models.linear import Regression
-from meterlab.models.trees import tree_importances, tree_input
+from meterlab.models.trees import in_fitting_order, tree_importances
 from meterlab.operators.encoding import RARE_LABEL
 from meterlab.operators.readings import holdout_set
 from meterlab.operators.screening import correlate_pairs, screen_duplicates, screen_variances
 from meterlab.plans.preparation import TRAINING_FEATURES, training_table
-from meterlab.session import run_together
+from meterlab.session import cached, run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.storage.scratch import discarding_intermediates, materialize
 from meterlab.storage.store import TableStore
@@ -181,7 +181,7 @@ def _tree_scorer(matrix: DataFrame, max_depth: int) -> Iterator[tuple[selection.
     """A scorer that fits each set of features once, and the number of rows that it fits."""
     complete = _complete_rows(matrix)
     row_count = complete.count()
-    with tree_input(complete, row_count) as rows:
+    with cached(in_fitting_order(complete, row_count)) as rows:
 
         @cache
         def score(features: Sequence[str]) -> dict[str, float]:

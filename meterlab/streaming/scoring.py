@@ -55,22 +55,22 @@ def stream_bulk_scoring(
 def answer_writer(requests: DataFrame, scorer: RequestScorer, store: TableStore) -> DataStreamWriter:
     """Answer each arriving request exactly once.
 
-    The stream's state remembers the ids that it has passed on, and nothing else. Each batch gets a
-    folder under ``batches`` with its requests and all their outcomes, which counts only when complete.
+    Each batch gets a folder under ``batches`` with all its outcomes, which counts only when complete.
+    The stored answers tell which requests are repeats. A stream's own ``dropDuplicates`` would keep
+    every id in its state for ever, and send all copies of a request to one task.
     """
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         name = f"batches/{batch_name(batch_id)}"
         if store.has(name):
-            # The ids of a repeated batch enter the state only if the batch is read.
-            batch.count()
             return
+        in_id_range = F.col("request_id").between(*batch.agg(F.min("request_id"), F.max("request_id")).first())
+        answered = read_answers(store).where(in_id_range & (F.col("position") <= 0))
+        fresh = distinct_requests(batch).join(answered, "request_id", "left_anti")
         with store.new_version(name) as folder:
-            outcomes = TableStore(store.spark, folder)
-            outcomes.write("requests", batch)
-            scorer.answer(outcomes.read("requests", batch.schema), outcomes)
+            scorer.answer(fresh, TableStore(store.spark, folder))
 
-    return with_progress(distinct_requests(requests), store).foreachBatch(answer)
+    return with_progress(requests, store).foreachBatch(answer)
 
 
 def read_answers(store: TableStore) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from meterlab.operators.joins import lookup
+from meterlab.operators.joins import hot_values, join_splitting, lookup
 from meterlab.operators.ranking import head_and_tail, number_rows
 from meterlab.plans import consumption, outliers, preparation, weather
 from meterlab.sources.inputs import Inputs
@@ -44,6 +44,18 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, hot_facts, dimension):
     assert max(size for _, size in sizes) < 600
 
 
+def test_only_hot_values_are_split_and_the_join_stays_the_same(spark):
+    facts = spark.range(6000).selectExpr("id AS row_id", "if(id < 2000, 0, nullif(id, 5000)) AS key")
+    other = spark.range(5500).selectExpr("id AS key", "-id AS attribute")
+    hot = hot_values(facts, "key")
+    assert list(hot.values()) == [34]
+    assert hot_values(other, "key") == hot_values(other.limit(0), "key") == {}
+    with settings(spark, NOTHING_FITS | KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
+        joined = join_splitting(facts, other, ["key"], "key", hot)
+        assert max(size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("attribute")).collect()) < 600
+        assert tuples(joined) == tuples(facts.join(other, "key", "left"))
+
+
 def test_rows_are_numbered_across_partitions(spark, hot_facts):
     rows = hot_facts.withColumn("key", (F.col("row_id") % 10 == 0).cast("int"))
     with settings(spark, KEEP_PARTITIONS):

@@ -102,6 +102,7 @@ def test_a_request_is_answered_once_across_batches_and_crashes(spark, deliver, d
     broken = (2, hour(0), '{"meter": {', None, None)
     deliver_and_crash("scoring_requests", writer, [good, good])
     deliver("scoring_requests", writer, [broken, good])
+    deliver("scoring_requests", writer, [broken])
     assert tuples(scoring.read_answers(store), "request_id", "position", "status") == [(1, 0, "ok"), (2, -1, "invalid")]
 
 

@@ -68,20 +68,21 @@ def test_boosting_stops_when_validation_gets_worse(planted):
 
 def test_exported_trees_predict_as_mllib_does(spark, planted):
     features = ["id", "x"]
-    model = fit_boosted(planted.rows, features, BoostingSettings(round_limit=3, max_depth=3))
+    vectors = with_vectors(planted.rows, features)
+    model = fit_boosted(vectors, BoostingSettings(round_limit=3, max_depth=3))
     exported = ensemble_prediction({0: export_nodes(spark, model, features)}, F.col("meter"), features)
-    both = model.transform(with_vectors(planted.rows, features)).select("prediction", exported).collect()
+    both = model.transform(vectors).select("prediction", exported).collect()
     np.testing.assert_allclose(*zip(*both), atol=1e-12)
 
 
 def test_a_search_resumes_without_repeating_a_trial(planted, store, monkeypatch):
     space, fitted = SearchSpace(max_depth=(2, 2), round_limit=1), []
 
-    def fail_on_the_second_fit(rows, features, settings, **options):
+    def fail_on_the_second_fit(rows, settings, **options):
         fitted.append(settings)
         if len(fitted) == 2:
             raise InterruptedError
-        return fit_boosted(rows, features, settings, **options)
+        return fit_boosted(rows, settings, **options)
 
     monkeypatch.setattr(search, "fit_boosted", fail_on_the_second_fit)
     with pytest.raises(InterruptedError):
