@@ -25,18 +25,21 @@ def lookup(
     how: str = "left",
     spread_by: str = "row_id",
 ) -> DataFrame:
-    """Join ``facts`` to a much smaller ``dimension`` without piling a hot key onto one task.
+    """Join ``facts`` to a ``dimension`` without piling a hot key onto one task.
 
-    A dimension of a checked size is broadcast, and the facts do not move. Any other is copied
-    ``SALTS`` times, and each fact picks a copy by the hash of its ``spread_by`` column, which a
-    retried task computes alike. The salt also gives both sides a shuffle of their own, which
-    adaptive execution needs before it splits what is still skewed.
+    * A dimension of a checked size is broadcast, and the facts do not move.
+    * Facts of a checked size, such as a micro-batch, first pick their few rows out of the dimension.
+    * Otherwise the dimension is copied ``SALTS`` times, and each fact picks a copy by the hash of its
+      ``spread_by`` column, which a retried task computes alike. The salt also gives both sides a
+      shuffle of their own, which adaptive execution needs before it splits what is still skewed.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops facts; it cannot be a {how!r} join")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
+    if fits_broadcast(wanted := facts.select(keys)):
+        return facts.join(dimension.join(F.broadcast(wanted.distinct()), keys, "left_semi"), keys, how)
     return _salted_join(facts, dimension, keys, how, spread_by, F.lit(SALTS))
 
 

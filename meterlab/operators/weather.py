@@ -50,31 +50,27 @@ def repair_local_weather(
 ) -> DataFrame:
     """As ``repair_weather``, for weather that is in local time and names each site's donor already."""
     keys = ["site_id", DONOR]
-    return _fill_and_donate(hourly_grid(weather, keys, list(methods), period).drop("observations"), [], methods)
+    filled = fill_gaps(hourly_grid(weather, keys, list(methods), period).drop("observations"), keys, methods)
+    repaired = with_donor_pressure(filled) if PRESSURE in methods else filled
+    return repaired.select("site_id", "ts", *methods)
 
 
 def repair_weather_at(weather: DataFrame, wanted: DataFrame, sites: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Repaired weather for the ``wanted`` sites and local hours, separately within each ``scope``.
 
-    The fills depend on the known hours only, so the empty hours that nobody wants are never made.
-    One mistyped year therefore costs one row and not a grid that spans decades.
+    ``wanted`` also names each site's donor, whose weather is then needed at the same hours. The fills
+    depend on the known hours only, so the empty hours that nobody wants are never made. One mistyped
+    year therefore costs one row and not a grid that spans decades.
     """
-    keys = [*scope, "site_id", DONOR]
-    donors = sites.select("site_id", DONOR)
-    own_hours = lookup(wanted.select(*scope, "site_id", "ts").distinct(), donors, "site_id", "inner", spread_by="ts")
-    needed = own_hours.select(*scope, F.explode(F.array_compact(F.array("site_id", DONOR))).alias("site_id"), "ts")
+    keys = [*scope, "site_id"]
+    own_hours = wanted.select(*keys, "ts", DONOR)
+    donor_hours = wanted.select(*scope, F.col(DONOR).alias("site_id"), "ts")
     hourly = (
-        in_local_time(weather.select(*scope, "site_id", "ts", *MODELLED_MEASURES), sites, [DONOR])
-        .unionByName(lookup(needed, donors, "site_id", "inner", spread_by="ts"), allowMissingColumns=True)
-        .where(is_whole_hour(F.col("ts")))
+        in_local_time(weather.select(*keys, "ts", *MODELLED_MEASURES), sites)
+        .unionByName(own_hours, allowMissingColumns=True)
+        .unionByName(donor_hours, allowMissingColumns=True)
+        .where(F.isnotnull("site_id") & is_whole_hour(F.col("ts")))
         .groupBy(*keys, "ts")
-        .agg(*(F.avg(name).alias(name) for name in MODELLED_MEASURES))
+        .agg(F.max(DONOR).alias(DONOR), *(F.avg(name).alias(name) for name in MODELLED_MEASURES))
     )
-    return _fill_and_donate(hourly, scope, WEATHER_FILL_METHODS)
-
-
-def _fill_and_donate(hourly: DataFrame, scope: Sequence[str], methods: Mapping[str, str]) -> DataFrame:
-    filled = fill_gaps(hourly, [*scope, "site_id", DONOR], methods)
-    if PRESSURE in methods:
-        filled = with_donor_pressure(filled, scope)
-    return filled.select(*scope, "site_id", "ts", *methods)
+    return with_donor_pressure(fill_gaps(hourly, keys, WEATHER_FILL_METHODS), scope).drop("from_donor")

@@ -16,7 +16,7 @@ from meterlab.operators.joins import hot_values, lookup
 from meterlab.operators.profiling import describe_columns
 from meterlab.operators.quality import check_no_nulls, reconcile_predictions, require_passed
 from meterlab.operators.readings import holdout_set
-from meterlab.operators.weather import repair_weather
+from meterlab.operators.weather import DONOR, repair_weather
 from meterlab.plans.preparation import training_table
 from meterlab.session import run_together
 from meterlab.sources.exports import read_exports, write_exports
@@ -55,8 +55,8 @@ class ForecastContext(NamedTuple):
 
 
 def located_buildings(inputs: Inputs) -> DataFrame:
-    """The repaired buildings with the country and unit of their site, stored for repeated lookups."""
-    sites = inputs.read("sites").select("site_id", "country", "reports_kbtu")
+    """The repaired buildings with the country, unit and donor of their site, stored for repeated lookups."""
+    sites = inputs.read("sites").select("site_id", "country", "reports_kbtu", DONOR)
     return materialize(lookup(repair_buildings(inputs.read("buildings")), sites, "site_id", spread_by="building_id"))
 
 

@@ -38,6 +38,14 @@ def test_a_lookup_equals_a_join_on_either_side_of_the_size_check(spark, hot_fact
     assert tuples(small) == tuples(large) == tuples(wanted)
 
 
+def test_a_few_facts_do_not_shuffle_a_large_dimension(spark):
+    facts, dimension = spark.range(-2, 3).toDF("key"), spark.range(100_000).selectExpr("id AS key", "-id AS attribute")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = lookup(facts, dimension, "key")
+        assert re.search("BroadcastHashJoin .* LeftSemi", executed_plan(joined))
+    assert tuples(joined) == [(-2, None), (-1, None), (0, 0), (1, -1), (2, -2)]
+
+
 def test_a_salted_lookup_spreads_a_hot_key(spark, hot_facts, dimension):
     with settings(spark, NOTHING_FITS | KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
         sizes = lookup(hot_facts, dimension, "key").groupBy(F.spark_partition_id()).agg(F.count("attribute")).collect()
