@@ -13,49 +13,45 @@ from pyspark.sql import functions as F
 from meterlab.domain import Period
 from meterlab.functions.clock import EPOCH, day_of, hours_after, hours_since, is_hour_of, is_whole_hour
 
+_BEFORE_ALL_HOURS = -(2**62)
 _HOURS_PER_MASK = 64
 _STEPS = {"day": "INTERVAL 1 DAY", "week": "INTERVAL 7 DAYS", "month": "INTERVAL 1 MONTH"}
 
 
 def fill_slots(df: DataFrame, keys: Sequence[str], slot_count: int) -> DataFrame:
-    """Complete each series to the slots 0 to ``slot_count`` - 1, given at most one row per ``slot``.
+    """Give each series exactly the slots 0 to ``slot_count`` - 1, from at most one row per ``slot``.
 
     New rows are null in all other columns. Every row emits the empty slots after it, and the first
     also those before it, so the empty rows need no join and are never shuffled.
     """
     slot = F.col("slot")
     series = Window.partitionBy(*keys).orderBy(slot)
-    first = F.when(F.lag(slot).over(series).isNull(), 0).otherwise(slot)
-    spans = df.withColumns({"_first": first, "_last": F.lead(slot, 1, slot_count).over(series) - 1})
+    first = F.when(F.lag(slot).over(series).isNull() | (slot < 0), 0).otherwise(slot)
+    last = F.least(F.lead(slot).over(series), F.lit(slot_count)) - 1
+    spans = df.withColumns({"_first": first, "_last": last}).where(F.col("_first") <= F.col("_last"))
     values = [name for name in df.columns if name not in (*keys, "slot")]
     return spans.withColumn("_each", F.explode(F.sequence("_first", "_last"))).select(
         *keys, F.col("_each").alias("slot"), *(F.when(F.col("_each") == slot, F.col(v)).alias(v) for v in values)
     )
 
 
-def hourly_grid(
-    df: DataFrame, keys: Sequence[str], measures: Sequence[str], period: Period, time: str = "ts"
-) -> DataFrame:
-    """A row for every series in ``df`` and every hour of ``period``.
+def hourly_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str], time: str = "ts") -> DataFrame:
+    """The mean of each measure per series and whole hour, and the ``observations`` behind it.
 
-    Each measure is the mean of the rows at exactly that hour, which ``observations`` counts. Rows at
-    other times contribute no values, but their series still gets its hours.
+    A series' rows at other times become one row with a null time, so that the series is not lost.
     """
-    on_grid = F.col("_on_grid")
-    observed = (
-        df.withColumn("_on_grid", is_hour_of(period, F.col(time)))
-        .groupBy(*keys, F.when(on_grid, hours_since(period.start, F.col(time))).otherwise(0).alias("slot"))
-        .agg(
-            F.count_if(on_grid).alias("observations"),
-            *(F.avg(F.when(on_grid, F.col(name))).alias(name) for name in measures),
-        )
-    )
-    return fill_slots(observed, keys, period.hours).select(
-        *keys,
-        hours_after(period.start, F.col("slot")).alias(time),
-        F.coalesce("observations", F.lit(0)).alias("observations"),
-        *measures,
-    )
+    whole_hour = F.when(is_whole_hour(F.col(time)), F.col(time)).alias(time)
+    means = (F.avg(name).alias(name) for name in measures)
+    return df.groupBy(*keys, whole_hour).agg(F.count("*").alias("observations"), *means)
+
+
+def hourly_grid(hourly: DataFrame, keys: Sequence[str], period: Period, time: str = "ts") -> DataFrame:
+    """``hourly_means`` with exactly one row for every series and hour of ``period``."""
+    slot = F.coalesce(hours_since(period.start, F.col(time)), F.lit(_BEFORE_ALL_HOURS))
+    grid = fill_slots(hourly.withColumn("slot", slot).drop(time), keys, period.hours)
+    return grid.withColumns(
+        {time: hours_after(period.start, F.col("slot")), "observations": F.coalesce("observations", F.lit(0))}
+    ).select(hourly.columns)
 
 
 def resample_means(

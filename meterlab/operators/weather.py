@@ -9,28 +9,35 @@ from meterlab.domain import MODELLED_MEASURES, WEATHER_FILL_METHODS, Period
 from meterlab.functions.clock import add_hours, is_whole_hour
 from meterlab.operators.gaps import copy_from_donor, fill_gaps
 from meterlab.operators.joins import lookup
-from meterlab.operators.timeseries import hourly_grid
+from meterlab.operators.timeseries import hourly_grid, hourly_means
 from meterlab.storage.scratch import materialize
 
 PRESSURE = "sea_level_pressure"
 DONOR = "pressure_donor_id"
+OFFSET = "utc_offset_hours"
 
 
-def in_local_time(weather: DataFrame, sites: DataFrame, site_columns: Sequence[str] = ()) -> DataFrame:
-    """Move ``ts`` from UTC to the clock of its site, which meters use. Unknown sites are dropped.
-
-    ``site_columns`` come along, which saves the caller a second join.
-    """
-    offsets = sites.select("site_id", "utc_offset_hours", *site_columns)
-    known = lookup(weather, offsets, "site_id", "inner", spread_by="ts")
-    return known.withColumn("ts", add_hours(F.col("ts"), F.col("utc_offset_hours"))).drop("utc_offset_hours")
+def in_local_time(weather: DataFrame, sites: DataFrame) -> DataFrame:
+    """Move ``ts`` from UTC to the clock of its site, which meters use. Unknown sites are dropped."""
+    known = lookup(weather, sites.select("site_id", OFFSET), "site_id", "inner", spread_by="ts")
+    return _shifted(known).drop(OFFSET)
 
 
-def local_grid(
-    weather: DataFrame, sites: DataFrame, measures: Sequence[str], period: Period, site_columns: Sequence[str] = ()
+def local_hours(
+    weather: DataFrame,
+    sites: DataFrame,
+    measures: Sequence[str],
+    site_columns: Sequence[str] = (),
+    is_local: bool = False,
 ) -> DataFrame:
-    """UTC weather as one row per known site and local hour of ``period``, with gaps left open."""
-    return hourly_grid(in_local_time(weather, sites, site_columns), ["site_id", *site_columns], measures, period)
+    """The ``hourly_means`` of each known site on its own clock. ``weather`` is in UTC unless ``is_local``.
+
+    Reports are reduced to hours before they meet their site. However much a station sends, the join
+    then sees one row per hour, and windows and fills by site can reuse its partitioning.
+    """
+    hourly = hourly_means(weather, ["site_id"], measures).repartition("site_id")
+    known = hourly.join(sites.select("site_id", OFFSET, *site_columns), "site_id")
+    return (known if is_local else _shifted(known)).drop(OFFSET)
 
 
 def with_donor_pressure(hourly: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -39,18 +46,15 @@ def with_donor_pressure(hourly: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 
 def repair_weather(
-    weather: DataFrame, sites: DataFrame, period: Period, methods: Mapping[str, str] = WEATHER_FILL_METHODS
+    weather: DataFrame,
+    sites: DataFrame,
+    period: Period,
+    methods: Mapping[str, str] = WEATHER_FILL_METHODS,
+    is_local: bool = False,
 ) -> DataFrame:
-    """UTC weather as a gap-free local series per known site, with the measures named in ``methods``."""
-    return repair_local_weather(in_local_time(weather, sites, [DONOR]), period, methods)
-
-
-def repair_local_weather(
-    weather: DataFrame, period: Period, methods: Mapping[str, str] = WEATHER_FILL_METHODS
-) -> DataFrame:
-    """As ``repair_weather``, for weather that is in local time and names each site's donor already."""
-    keys = ["site_id", DONOR]
-    filled = fill_gaps(hourly_grid(weather, keys, list(methods), period).drop("observations"), keys, methods)
+    """Weather as a gap-free local series per known site, with the measures named in ``methods``."""
+    grid = hourly_grid(local_hours(weather, sites, list(methods), [DONOR], is_local), ["site_id", DONOR], period)
+    filled = fill_gaps(grid.drop("observations"), ["site_id"], methods)
     repaired = with_donor_pressure(filled) if PRESSURE in methods else filled
     return repaired.select("site_id", "ts", *methods)
 
@@ -74,3 +78,7 @@ def repair_weather_at(weather: DataFrame, wanted: DataFrame, sites: DataFrame, s
         .agg(F.max(DONOR).alias(DONOR), *(F.avg(name).alias(name) for name in MODELLED_MEASURES))
     )
     return with_donor_pressure(fill_gaps(hourly, keys, WEATHER_FILL_METHODS), scope).drop("from_donor")
+
+
+def _shifted(weather: DataFrame) -> DataFrame:
+    return weather.withColumn("ts", add_hours(F.col("ts"), F.col(OFFSET)))

@@ -37,11 +37,9 @@ def merge_readings_building_weather(spark: SparkSession, source: Source) -> Data
     """Put the recorded building attributes and the observed weather beside every reading, unrepaired."""
     inputs = Inputs.of(spark, source)
     readings, attributes = inputs.read("meter_readings"), ("primary_use", "square_feet", "year_built")
-    weather = materialize(
-        in_local_time(inputs.read("weather_history"), inputs.read("sites"))
-        .groupBy("site_id", "ts")
-        .agg(*(F.avg(name).alias(name) for name in MODELLED_MEASURES))
-    )
+    means = (F.avg(name).alias(name) for name in MODELLED_MEASURES)
+    observed = inputs.read("weather_history").groupBy("site_id", "ts").agg(*means)
+    weather = materialize(in_local_time(observed, inputs.read("sites")))
     buildings = inputs.read("buildings").select("site_id", "building_id", *attributes)
     merged = lookup(with_weather(readings, weather, hot_values(readings, "ts")), buildings, ["site_id", "building_id"])
     return merged.select(*readings.columns, *attributes, *MODELLED_MEASURES)

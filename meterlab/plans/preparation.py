@@ -23,7 +23,7 @@ from meterlab.operators.features import (
     with_weather_features,
 )
 from meterlab.operators.joins import hot_values, lookup
-from meterlab.operators.weather import DONOR, in_local_time, repair_local_weather, repair_weather
+from meterlab.operators.weather import in_local_time, repair_weather
 from meterlab.session import run_for_each, run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.storage.scratch import discarding_intermediates, materialize
@@ -192,17 +192,17 @@ def _write_normalized(inputs: Inputs, previous: None, stage: TableStore) -> None
     run_together(
         inputs.spark,
         lambda: stage.write("meter", _normalized(inputs, stage)),
-        lambda: stage.write("weather", in_local_time(inputs.read("weather_history"), inputs.read("sites"), [DONOR])),
+        lambda: stage.write("weather", in_local_time(inputs.read("weather_history"), inputs.read("sites"))),
         lambda: stage.write("building", inputs.read("buildings")),
     )
 
 
 def _write_cleaned(inputs: Inputs, previous: TableStore, stage: TableStore) -> None:
-    buildings = previous.read("building")
+    buildings, weather, sites = previous.read("building"), previous.read("weather"), inputs.read("sites")
     run_together(
         inputs.spark,
         lambda: stage.write("meter", _cleaned(previous.read("meter"), buildings)),
-        lambda: stage.write("weather", repair_local_weather(previous.read("weather"), inputs.history)),
+        lambda: stage.write("weather", repair_weather(weather, sites, inputs.history, is_local=True)),
         lambda: stage.write("building", repair_buildings(buildings)),
     )
 

@@ -14,8 +14,8 @@ from meterlab.functions.weather import derived_weather
 from meterlab.operators.gaps import fill_gaps
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
-from meterlab.operators.timeseries import resample_means
-from meterlab.operators.weather import DONOR, PRESSURE, in_local_time, local_grid, with_donor_pressure
+from meterlab.operators.timeseries import hourly_grid, resample_means
+from meterlab.operators.weather import DONOR, PRESSURE, local_hours, with_donor_pressure
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.storage.scratch import materialize
 
@@ -38,7 +38,8 @@ _PEAK_TOLERANCE = 1e-9
 
 def history_grid(inputs: Inputs, measures: Sequence[str], site_columns: Sequence[str] = ()) -> DataFrame:
     """The weather history as one row per known site and local hour."""
-    return local_grid(inputs.read("weather_history"), inputs.read("sites"), measures, inputs.history, site_columns)
+    hourly = local_hours(inputs.read("weather_history"), inputs.read("sites"), measures, site_columns)
+    return hourly_grid(hourly, ["site_id", *site_columns], inputs.history)
 
 
 def filled_history(inputs: Inputs, measures: Sequence[str], method: str) -> DataFrame:
@@ -109,11 +110,9 @@ def weather_features(spark: SparkSession, source: Source) -> DataFrame:
 def weather_missing_by_site(spark: SparkSession, source: Source) -> DataFrame:
     """Count the local hours of the history for which each site lacks each measure, absent rows included."""
     inputs = Inputs.of(spark, source)
-    local = in_local_time(inputs.read("weather_history"), inputs.read("sites"))
-    hour = F.when(is_hour_of(inputs.history, F.col("ts")), F.col("ts")).alias("hour")
-    hourly = local.groupBy("site_id", hour).agg(*(F.bool_or(F.isnotnull(m)).alias(m) for m in WEATHER_MEASURES))
-    expected = F.lit(inputs.history.hours)
-    missing = {m: {"missing_hours": expected - F.count_if(F.col(m) & F.isnotnull("hour"))} for m in WEATHER_MEASURES}
+    hourly = local_hours(inputs.read("weather_history"), inputs.read("sites"), WEATHER_MEASURES)
+    expected, is_due = F.lit(inputs.history.hours), is_hour_of(inputs.history, F.col("ts"))
+    missing = {name: {"missing_hours": expected - F.count_if(is_due & F.isnotnull(name))} for name in WEATHER_MEASURES}
     report = aggregate_each(hourly, "measure", missing, by=["site_id"])
     return report.withColumn("missing_pct", percent(F.col("missing_hours"), expected))
 

@@ -102,3 +102,8 @@ def test_the_grid_and_its_fills_share_their_shuffles_and_stay_in_the_jvm(spark,
     plan = executed_plan(weather.weather_linear_fill(spark, tiny_data))
     assert plan.count("Exchange hashpartitioning") == 2
     assert not re.search("Python|InArrow|cloud_coverage", plan)
+
+
+def test_too_many_sites_to_broadcast_cost_only_a_shuffle_of_the_sites(spark, tiny_data):
+    with settings(spark, NOTHING_FITS):
+        assert executed_plan(weather.weather_cubic_fill(spark, tiny_data)).count("Exchange hashpartitioning") == 3

@@ -15,7 +15,8 @@ def series(table):
 
 def test_the_grid_averages_repeats_and_ignores_other_times(series):
     rows = series((1, 1, 2.0), (1, 1, 4.0), (1, 1, None), (1, 2.5, 9.0), (1, 4, 9.0), (2, -1, 9.0))
-    assert tuples(timeseries.hourly_grid(rows, ["key"], ["x"], Period(hour(0), hour(3)))) == [
+    hourly = timeseries.hourly_means(rows, ["key"], ["x"])
+    assert tuples(timeseries.hourly_grid(hourly, ["key"], Period(hour(0), hour(3)))) == [
         (1, hour(0), 0, None),
         (1, hour(1), 3, 3.0),
         (1, hour(2), 0, None),
@@ -25,10 +26,18 @@ def test_the_grid_averages_repeats_and_ignores_other_times(series):
 
 
 def test_the_grid_reaches_back_to_the_start(series):
-    grid = timeseries.hourly_grid(series((1, 2, 5.0)), ["key"], ["x"], Period(hour(0), hour(2)))
+    hourly = timeseries.hourly_means(series((1, 2, 5.0)), ["key"], ["x"])
+    grid = timeseries.hourly_grid(hourly, ["key"], Period(hour(0), hour(2)))
     assert tuples(grid, "ts", "x") == [(hour(0), None), (hour(1), None), (hour(2), 5.0)]
 
 
+@pytest.mark.parametrize("times", [[0.5], [7, 9], [-9, -7], [-7, 0.5, 7]])
+def test_a_series_with_nothing_on_the_grid_still_gets_its_hours(series, times):
+    hourly = timeseries.hourly_means(series(*((1, at, 5.0) for at in times)), ["key"], ["x"])
+    grid = timeseries.hourly_grid(hourly, ["key"], Period(hour(0), hour(1)))
+    assert tuples(grid) == [(1, hour(0), 0, None), (1, hour(1), 0, None)]
+
+
 def test_daily_means_keep_empty_days(series):
     rows = series((1, 0, 1.0), (1, 23.5, 3.0), (1, 50, None), (2, 30, 7.0))
     assert tuples(timeseries.resample_means(rows, ["key"], ["x"], {"n": F.count("x")})) == [
