@@ -58,7 +58,7 @@ class Experiment:
     def boosting_input(self, meter: int) -> AbstractContextManager[DataFrame]:
         """The cached vectors that a boosted fit may see of one meter type: all but its test rows."""
         visible = only(self.matrix, "train", "validation").where(F.col("meter") == meter)
-        ordered = in_fitting_order(visible, sum(self.row_counts[meter].values()))
+        ordered = in_fitting_order(visible, sum(self.row_counts[meter].values()), sharing=len(self.row_counts))
         return cached(with_vectors(ordered, self.features).drop("row_id", "meter", *self.features))
 
     def fit(

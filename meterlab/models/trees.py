@@ -18,7 +18,7 @@ SEED = 0
 
 # Every level of every tree is a Spark job. Tasks below the first size cost more to schedule than to
 # run, and tasks above the second strain an executor's memory.
-MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 _VECTOR = "_features"
@@ -53,13 +53,15 @@ BOOSTING_PRESETS = {
 }
 
 
-def in_fitting_order(rows: DataFrame, row_count: int) -> DataFrame:
+def in_fitting_order(rows: DataFrame, row_count: int, sharing: int = 1) -> DataFrame:
     """``rows`` in even partitions, in an order that depends on ``row_id`` alone.
 
     MLlib samples by position and zips residuals with their rows. A fixed order makes a fit
-    repeatable, and keeps those aligned when a lost partition has to be computed again.
+    repeatable, and keeps those aligned when a lost partition has to be computed again. The more
+    fits are ``sharing`` the cluster, the fewer tasks each needs to keep it busy.
     """
-    to_fill_cluster = min(rows.sparkSession.sparkContext.defaultParallelism, row_count // MIN_ROWS_PER_TASK)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    to_fill_cluster = min(cores, row_count // (MIN_ROWS_PER_TASK * sharing))
     partitions = max(1, to_fill_cluster, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
 
