@@ -90,6 +90,6 @@ def building_correlations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def year_built_histogram_by_site(spark: SparkSession, source: Source, bins: int = 10) -> DataFrame:
-    """Give the distribution of construction years within each site, to judge the site median as a fill."""
+    """Give the distribution of construction years within each site, to see how well its median would fill gaps."""
     counts = value_counts(Inputs.of(spark, source).read("buildings"), "year_built", ["site_id"])
     return histograms(counts, ["site_id"], F.lit(bins)).withColumnRenamed("value_count", "building_count")
