@@ -56,12 +56,12 @@ def group_rare_labels(df: DataFrame, frequent: DataFrame, column: str, spread_by
 
 
 def fit_mean_codes(totals: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, ``feature`` and ``label``: the unsmoothed mean target as ``code``, and its ``rows``."""
+    """Per group, ``feature`` and ``label``: the unsmoothed mean target as ``code``."""
     labelled = totals.unpivot([*by, "rows", "target_sum"], list(columns), "feature", "label")
     return (
         labelled.where(F.isnotnull("label"))
         .groupBy(*by, "feature", "label")
-        .agg((F.sum("target_sum") / F.sum("rows")).alias("code"), F.sum("rows").alias("rows"))
+        .agg((F.sum("target_sum") / F.sum("rows")).alias("code"))
     )
 
 

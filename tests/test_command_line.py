@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from meterlab.__main__ import build_parser, main
@@ -10,6 +13,11 @@ def test_every_job_is_listed_with_its_purpose():
     assert all(job.__doc__ for job in JOBS.values())
 
 
+def test_the_job_list_in_the_docs_is_complete():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(JOBS)
+
+
 def test_an_option_belongs_to_its_own_job(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["null_profile", "--input", "anywhere", "--count", "2"])

@@ -1,14 +1,16 @@
 """All files here are made up, and many lines are broken on purpose."""
 
+import shutil
 from datetime import datetime
 
 import pytest
 
-from meterlab.plans.ingestion import ingest_lines, load_csv_input
+from meterlab.plans.ingestion import CSV_INPUTS, ingest_lines, load_csv_input, raw_files_load
 from meterlab.sources.csv_files import read_csv, write_csv
 from meterlab.sources.csv_lines import check_conformance, parse_lines, read_lines
+from meterlab.sources.inputs import Inputs
 from meterlab.sources.schemas import INPUT_SCHEMAS
-from tests.helpers import NAN, settings, tuples
+from tests.helpers import NAN, assert_same_rows, settings, tuples
 
 NOON = "2016-03-01 12:00:00"
 
@@ -102,3 +104,17 @@ def test_ingesting_twice_stores_each_line_once(lines, store):
         ingest_lines(delivery, "meter", store)
     assert tuples(store.read("meter")) == [("a", 2, 7, 0, datetime(2016, 3, 1, 12), 1.5)]
     assert tuples(store.read("meter_quarantine")) == [("a", 3, "junk", "field_count")]
+
+
+@pytest.mark.job("raw_files_load")
+def test_delivered_files_load_to_the_rows_that_were_sent(run, spark, sample_data, store, tmp_path):
+    for name in CSV_INPUTS:
+        shutil.copytree(run.store.path(f"csv/{name}"), tmp_path / "delivered" / name)
+    raw_files_load(spark, str(tmp_path), store.root, csv_dir=str(tmp_path / "delivered"))
+    for name in CSV_INPUTS:
+        assert_same_rows(store.read(name).toArrow(), Inputs(spark, sample_data).read(name).toArrow())
+
+
+@pytest.mark.job("register_meter_deliveries")
+def test_every_good_line_is_registered_or_set_aside(run):
+    assert run.table.num_rows + run.store.read("unregistered_readings").count() == run.store.read("meter").count()

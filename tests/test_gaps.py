@@ -29,7 +29,7 @@ def spline_by_definition(x: np.ndarray, y: np.ndarray, at: np.ndarray) -> np.nda
     return np.array([derivative(np.searchsorted(x[1:-1], t), t, 0) @ coefficients for t in np.clip(at, x[0], x[-1])])
 
 
-@settings(deadline=None, database=None, max_examples=60)
+@settings(deadline=None, derandomize=True, max_examples=60)
 @given(st.lists(st.dictionaries(st.integers(0, 39), st.floats(-50, 50), max_size=12), min_size=1, max_size=3))
 def test_each_spline_in_a_batch_meets_its_definition(batch):
     times = np.arange(40.0)

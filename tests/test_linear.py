@@ -48,7 +48,7 @@ def test_variance_needs_two_values(table):
     ]
 
 
-@settings(deadline=None, database=None, max_examples=80)
+@settings(deadline=None, derandomize=True, max_examples=80)
 @given(st.integers(0, 2**32), st.sampled_from([1e-6, 1e-4, 1e-2, 1.0]), st.sampled_from([0.0, 1e-3, 1.0]))
 def test_the_lasso_is_optimal_even_with_redundant_features(seed, penalty, independence):
     random = np.random.default_rng(seed)
