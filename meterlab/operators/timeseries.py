@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.domain import Period
+from meterlab.frames import aggregate_each
 from meterlab.functions.clock import EPOCH, day_of, hours_after, hours_since, is_hour_of, is_whole_hour
 
 _BEFORE_ALL_HOURS = -(2**62)
@@ -117,38 +118,28 @@ def idle_runs(df: DataFrame, keys: Sequence[str], measure: str, time: str = "ts"
     Only values at whole hours count, and the greatest one decides whether an hour is zero. A run has
     a ``kind``, a ``first_ts``, a ``last_ts`` and a length in ``hours``.
     """
-    hour, is_zero = F.col("_hour"), F.col("_is_zero")
-    hourly = (
-        df.where(F.col(measure).isNotNull() & is_whole_hour(F.col(time)))
-        .groupBy(*keys, hours_since(EPOCH, F.col(time)).alias("_hour"))
-        .agg((F.max(measure) == 0).alias("_is_zero"))
-    )
-    series = Window.partitionBy(*keys).orderBy(hour)
-    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    zero_hour = F.when(is_zero, hour)
-    marked = hourly.withColumns(
+    first, last, is_zero = F.col("first"), F.col("last"), F.col("state") == "zero"
+    series = Window.partitionBy(*keys).orderBy(first)
+    marked = _stretches(df, keys, measure, time).withColumns(
         {
-            "_opens": is_zero & ~F.lag(zero_hour).over(series).eqNullSafe(hour - 1),
-            "_closes": is_zero & ~F.lead(zero_hour).over(series).eqNullSafe(hour + 1),
-            "_next": F.lead(hour).over(series),
+            "_opens": is_zero & ~F.lag(F.when(is_zero, last)).over(series).eqNullSafe(first - 1),
+            "_closes": is_zero & ~F.lead(F.when(is_zero, first)).over(series).eqNullSafe(last + 1),
+            "_next": F.lead(first).over(series),
         }
     )
-    before_gap = F.col("_next") > hour + 1
-    edges = marked.where(F.col("_opens") | F.col("_closes") | before_gap).withColumn(
-        "_opened", F.max(F.when(F.col("_opens"), hour)).over(so_far)
-    )
+    chained = marked.withColumn("_opened", F.max(F.when(F.col("_opens"), first)).over(series))
 
-    def run(kind: str, first: Column, last: Column) -> Column:
+    def run(kind: str, start: Column, end: Column) -> Column:
         return F.struct(
-            hours_after(EPOCH, first).alias("first_ts"),
-            hours_after(EPOCH, last).alias("last_ts"),
+            hours_after(EPOCH, start).alias("first_ts"),
+            hours_after(EPOCH, end).alias("last_ts"),
             F.lit(kind).alias("kind"),
-            (last - first + 1).alias("hours"),
+            (end - start + 1).alias("hours"),
         )
 
-    zeros = F.when(F.col("_closes"), run("zero", F.col("_opened"), hour))
-    gap = F.when(before_gap, run("absent", hour + 1, F.col("_next") - 1))
-    return edges.select(*keys, F.inline(F.array(zeros, gap))).where(F.col("kind").isNotNull())
+    zeros = F.when(F.col("_closes"), run("zero", F.col("_opened"), last))
+    gap = F.when(F.col("_next") > last + 1, run("absent", last + 1, F.col("_next") - 1))
+    return chained.select(*keys, F.inline(F.array(zeros, gap))).where(F.col("kind").isNotNull())
 
 
 def weekly_profile(df: DataFrame, keys: Sequence[str], measure: str, time: str = "ts") -> DataFrame:
@@ -169,5 +160,31 @@ def weekly_profile(df: DataFrame, keys: Sequence[str], measure: str, time: str =
     )
 
 
+def _stretches(df: DataFrame, keys: Sequence[str], measure: str, time: str) -> DataFrame:
+    """The ``first`` and ``last`` hour of each stretch of ``zero`` or ``other`` values, cut every 64 hours.
+
+    Hours are collected as bits, so only masks and stretches are shuffled, not a row for every hour.
+    """
+    value, hour = F.col(measure), hours_since(EPOCH, F.col(time))
+
+    def hours_with(condition: Column) -> Column:
+        return F.bit_or(F.when(condition, F.col("_bit")).otherwise(0))
+
+    zero = hours_with(value == 0).bitwiseAND(F.bitwise_not(hours_with(value > 0)))
+    states = {"zero": {"_mask": zero}, "other": {"_mask": F.bit_or("_bit").bitwiseXOR(zero)}}
+    bits = df.where(value.isNotNull() & is_whole_hour(F.col(time))).withColumns(
+        {"_block": F.floor(hour / _HOURS_PER_MASK), "_bit": _bit(F.pmod(hour, F.lit(_HOURS_PER_MASK)))}
+    )
+
+    def edges(neighbours: Column) -> Column:
+        lone = F.col("_mask").bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(_HOURS_PER_MASK - 1)), lambda place: F.getbit(lone, place) == 1)
+        return F.transform(places, lambda place: F.col("_block") * _HOURS_PER_MASK + place)
+
+    ends = F.arrays_zip(edges(F.shiftleft("_mask", 1)), edges(F.shiftrightunsigned("_mask", 1)))
+    masks = aggregate_each(bits, "state", states, by=[*keys, "_block"]).where(F.col("_mask") != 0)
+    return masks.select(*keys, "state", F.inline(ends).alias("first", "last"))
+
+
 def _bit(position: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))

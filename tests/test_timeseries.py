@@ -1,4 +1,6 @@
+import random
 from datetime import date
+from itertools import chain, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -84,6 +86,16 @@ def test_a_gap_ends_a_run_of_zeros(series):
     ]
 
 
+def test_long_runs_equal_a_walk_over_every_hour(series):
+    generator = random.Random(5)
+    stretches = [[generator.choice([0.0, None, 3.0])] * generator.choice([1, 2, 63, 64, 200]) for _ in range(60)]
+    values = dict(enumerate([1.0, *chain(*stretches), 0.0]))
+    kinds = {0.0: "zero", None: "absent"}
+    runs = [(kind, list(hours)) for kind, hours in groupby(values, lambda at: kinds.get(values[at])) if kind]
+    found = timeseries.idle_runs(series(*((1, at, x) for at, x in values.items())), ["key"], "x")
+    assert tuples(found) == [(1, hour(hours[0]), hour(hours[-1]), kind, len(hours)) for kind, hours in runs]
+
+
 def test_the_typical_day_weighs_weekdays_by_their_readings(series):
     rows = series((1, 8, 1.0), (1, 8 + 168, 1.0), (1, 8 + 24, 4.0))
     profile = timeseries.weekly_profile(rows, ["key"], "x")
