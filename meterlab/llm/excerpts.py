@@ -15,9 +15,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-
-from meterlab.llm.arrays import BYTE_MASKS, GOLDEN, bounds_of, byte_rows, changes, eight_bytes_at, list_column, mix, run_bounds
+from pyspark.sql import functions as F
+
+from meterlab.llm.arrays import (
+    BYTE_MASKS,
+    GOLDEN,
+    binary_column,
+    bounds_of,
+    byte_rows,
+    changes,
+    eight_bytes_at,
+    list_column,
+    list_rows,
+    mix,
+    ranges,
+    row_numbers,
+    row_ranges,
+    run_bounds,
+)
 from meterlab.llm.corpus import in_block_order
 from meterlab.llm.parcels import PARCEL, Topic, deliver
 
@@ -32,7 +49,7 @@ _NO_ANCHOR = -1
 
 _ANCHORS = Topic("anchors", mark="u4", line="u2", count="u2", is_shared="?")
 _BUCKETS = Topic("buckets", mark="u4", bucket="i8")
-_EXCERPTS = "bucket long, bytes binary, block long, starts array<long>, first_doc long, last_doc long"
+_PLACED_BYTES = "bytes binary, block long, starts array<long>, first_doc long, last_doc long"
 
 
 class _Runs(NamedTuple):
@@ -97,7 +114,37 @@ def shared_excerpts(blocks: DataFrame, shards: int, window: int) -> DataFrame:
         )
 
     buckets = deliver(_choose_buckets, blocks.groupBy("block").applyInArrow(send_anchors, PARCEL))
-    return blocks.groupBy("block").cogroup(buckets.groupBy("target")).applyInArrow(cut_excerpts, _EXCERPTS)
+    answered = blocks.groupBy("block").cogroup(buckets.groupBy("target"))
+    return answered.applyInArrow(cut_excerpts, f"bucket long, {_PLACED_BYTES}")
+
+
+def single_windows(excerpts: DataFrame, window: int) -> DataFrame:
+    """Make each window of the excerpts an excerpt with a bucket of its own. Equal ones of a block are merged at once."""
+
+    def split(rows: pa.RecordBatch) -> pa.Table:
+        data, bounds = byte_rows(rows["bytes"])
+        counts = np.diff(bounds) - window + 1
+        source, shift = np.repeat(np.arange(len(rows)), counts), ranges(0, counts)
+        cells = sliding_window_view(data, window)[bounds[source] + shift]
+        windows = binary_column(cells.ravel(), np.arange(len(cells) + 1) * window).dictionary_encode()
+        starts, start_bounds = list_rows(rows["starts"].take(source))
+        of_start = row_numbers(start_bounds)
+        places = {name: rows[name].take(source[of_start]) for name in ("block", "first_doc", "last_doc")}
+        merged = (
+            pa.table({**places, "window": windows.indices.take(of_start), "start": starts + shift[of_start]})
+            .group_by(["window", "block"], use_threads=False)
+            .aggregate([("start", "list"), ("first_doc", "min"), ("last_doc", "max")])
+            .rename_columns({"start_list": "starts", "first_doc_min": "first_doc", "last_doc_max": "last_doc"})
+        )
+        return merged.set_column(0, "bytes", windows.dictionary.take(merged["window"]))
+
+    def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.diff(byte_rows(batch["bytes"])[1]) * np.diff(list_rows(batch["starts"])[1])
+            for start, end in row_ranges(sizes, BUCKET_BYTES):
+                yield from split(batch[start:end]).to_batches()
+
+    return excerpts.mapInArrow(split_all, _PLACED_BYTES).withColumn("bucket", F.xxhash64(F.lit(window), "bytes"))
 
 
 def _choose_buckets(shard: int, inbox: pa.Table) -> Iterator[pa.Table]:

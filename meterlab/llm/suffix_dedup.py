@@ -31,7 +31,7 @@ from meterlab.llm.arrays import (
     row_numbers,
 )
 from meterlab.llm.corpus import ids_and_texts, in_block_order, into_blocks
-from meterlab.llm.excerpts import BUCKET_BYTES, shared_excerpts
+from meterlab.llm.excerpts import BUCKET_BYTES, shared_excerpts, single_windows
 from meterlab.llm.joins import join_groups
 from meterlab.llm.suffix_array import Occurrences, interval_tree
 from meterlab.llm.workspace import Workspace
@@ -110,25 +110,18 @@ def _for_each_block(
             F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc")
         )
         repeats = map_groups(distinct, "bucket", partial(_find_repeats, min_length, all_repeats), _REPEATS, 1 << 17)
-        places = excerpts.select("bucket", "digest", "block", "starts", "shift")
+        places = excerpts.select("bucket", "digest", "block", "starts")
         found = materialize(places.join(repeats, ["bucket", "digest"]).drop("bucket", "digest"))
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(function, schema)
 
 
 def _split_large_buckets(workspace: Workspace, excerpts: DataFrame, window: int, limit: int) -> DataFrame:
-    """Replace the excerpts of buckets with over ``limit`` distinct bytes by their windows, each ``shift`` bytes in."""
-    size = F.length("bytes")
-    sizes = excerpts.select("bucket", F.xxhash64("bytes"), size.alias("size")).distinct()
+    """Replace the excerpts of buckets with over ``limit`` distinct bytes by their windows, and add each ``digest``."""
+    sizes = excerpts.select("bucket", F.xxhash64("bytes"), F.length("bytes").alias("size")).distinct()
     large = workspace.store(sizes.groupBy("bucket").agg(F.sum("size").alias("load")).where(F.col("load") > limit))
-    is_large = F.isnotnull("load")
-    shifts = F.explode(F.sequence(F.lit(0), F.when(is_large, size - window).otherwise(0)))
-    return (
-        join_groups(excerpts, large, "bucket", "load", "left")
-        .withColumn("shift", shifts)
-        .withColumn("bytes", F.substring("bytes", F.col("shift") + 1, F.when(is_large, window).otherwise(size)))
-        .withColumn("digest", F.xxhash64("bytes"))
-        .withColumn("bucket", F.when(is_large, F.xxhash64(F.lit(1), "bytes")).otherwise(F.col("bucket")))
-    )
+    loaded = join_groups(excerpts, large, "bucket", "load", "left")
+    windows = single_windows(loaded.where(F.isnotnull("load")), window)
+    return loaded.where(F.isnull("load")).drop("load").unionByName(windows).withColumn("digest", F.xxhash64("bytes"))
 
 
 def _find_repeats(min_length: int, all_repeats: bool, excerpts: pa.Table) -> pa.Table:
@@ -168,7 +161,7 @@ def _occurrences(found: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     counts = np.diff(repeat_bounds)[excerpt]
     repeat = ranges(repeat_bounds[excerpt], counts)
     offset, length, group, first_doc = (list_rows(found[name])[0][repeat] for name in _REPEAT_FIELDS)
-    return np.repeat(starts + found["shift"].to_numpy()[excerpt], counts) + offset, length, group, first_doc
+    return np.repeat(starts, counts) + offset, length, group, first_doc
 
 
 def _list_block(docs: pa.Table, found: pa.Table) -> pa.Table:
