@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterlab.llm.arrays import changes, row_numbers, text_slices
 from meterlab.llm.corpus import row_key, whole_text
-from meterlab.llm.joins import join_few, without_rows
+from meterlab.llm.joins import without_rows
 from meterlab.llm.parcels import PARCEL, Topic
 from meterlab.llm.words import CACHED_BYTES, ngram_hashes, word_hashes
 from meterlab.operators.ranking import number_rows
@@ -82,10 +82,14 @@ class ImportanceModel:
         return texts.mapInArrow(sum_ratios, "key struct<doc_id: long, text_hash: long>, n_features long, log_weight double")
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of the documents whose ``doc_id`` occurs in ``labels``, for use as a target corpus."""
-    key = F.col("doc_id").cast("long").alias("key")
-    return join_few(docs.select(key, "text"), materialize(labels.select(key)), "left_semi").select("text")
+def labelled_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> DataFrame:
+    """The texts of the documents whose ``doc_id`` occurs in ``labels``, for use as a target corpus.
+
+    Of more than ``max_labels`` labels a hashed sample is used. That bounds the broadcast, and no text moves.
+    """
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
+    sample = labels.select("doc_id").where(draw < max_labels).orderBy(draw, "doc_id").limit(max_labels)
+    return docs.join(F.broadcast(sample), "doc_id", "left_semi").select("text")
 
 
 def resample(docs: DataFrame, model: ImportanceModel, size: int | None = None, seed: int = 0) -> DataFrame:
