@@ -57,16 +57,21 @@ def _draw_by_saddle_point(
     Here psi = (1 - (1 - z) ** discount) / discount generates the sizes of a table, and is taken at the *z*
     where their mean is c / t. So it depends on t / c alone, and is tabulated once.
     """
-    log_odds = np.arange(-20, 40 / (1 - discount), 0.01)
+    log_odds = np.arange(40 / (1 - discount), -15, -0.01)
     log_z, log_rest = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
-    log_psi = np.log(-np.expm1(discount * log_rest) / discount)[::-1]
-    log_share = log_psi - (log_z + (discount - 1) * log_rest)[::-1]
+    log_psi = np.log(-np.expm1(discount * log_rest) / discount)
+    log_share = log_psi - log_z + (1 - discount) * log_rest
+    log_spread = log_share + (log_odds + np.log(1 - discount - np.expm1(-log_share) * np.exp(-log_odds))) / 2
     modes = customers * np.exp(np.interp(np.log(rates / customers), log_share - log_psi, log_share))
     drawn = []
     for count, rate, mode, uniform in zip(customers, rates, modes, random.random(len(modes))):
-        spread = 6 * mode**0.5 + 10
-        tables = np.arange(max(1, int(mode - spread)), min(count, int(mode + spread)) + 1)
-        steps = np.interp(np.log(tables / count), log_share, log_psi) + np.log(rate / tables)
+        width = 6 * mode**0.5 + 10
+        tables = np.arange(max(1, int(mode - width)), min(count, int(mode + width)) + 1)
+        midway = np.log((tables + 0.5) / count)
+        psi, rest, spread = (np.interp(midway, log_share, curve) for curve in (log_psi, log_rest, log_spread))
+        # The spread of the sizes counts only as far as no single table takes nearly all customers.
+        evenness = -np.expm1(-tables * np.exp(discount * rest))
+        steps = psi + np.log(rate / tables) - evenness * np.gradient(np.append(spread[:-1], spread[-2]))
         weights = np.cumsum(steps) - steps
         cumulative = np.exp(weights - weights.max()).cumsum()
         drawn.append(tables[cumulative.searchsorted(uniform * cumulative[-1])])
