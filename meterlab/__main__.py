@@ -1,18 +1,21 @@
 """Command line: ``python -m meterlab JOB --input FOLDER [--output FOLDER] [--result FOLDER]``."""
 
 import argparse
+import ast
 import inspect
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import datetime
+from functools import partial
 
 from meterlab.catalog import JOBS
-from meterlab.domain import DEFAULT_FORECAST, DEFAULT_HISTORY, Period
+from meterlab.domain import Period
 from meterlab.session import build_session, local_session
 from meterlab.sources.inputs import Inputs
 from meterlab.storage.scratch import discarding_intermediates
 
-# How to read a job parameter of each annotated type. Parameters of other types need the Python API.
+# How to read a job parameter of each annotated type.
 _OPTION_TYPES = {
     int: int,
     int | None: int,
@@ -24,19 +27,19 @@ _OPTION_TYPES = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A subcommand per job, with an option for each of its plain parameters."""
+    """A subcommand per job, with an option for each of its plain parameters and settings."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder that holds the input tables")
     shared.add_argument("--result", help="new Parquet folder for the job's result, which is otherwise only previewed")
     shared.add_argument("--release", help="folder of a saved release to score with, in place of model_bundles")
-    for name, period in (("history", DEFAULT_HISTORY), ("forecast", DEFAULT_FORECAST)):
+    shared.add_argument("--deliveries", help="folder of meter, weather and building CSV folders, in place of csv_lines")
+    for name in ("history", "forecast"):
         shared.add_argument(
             f"--{name}",
             nargs=2,
             type=datetime.fromisoformat,
-            default=(period.start, period.end),
             metavar=("FIRST", "LAST"),
-            help=f"first and last local hour of the {name} (default: {period.start} to {period.end})",
+            help=f"first and last local hour of the {name} (default: ${{METERLAB_{name.upper()}}}, or else from the data)",
         )
     parser = argparse.ArgumentParser(prog="meterlab", description="Run a job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -51,14 +54,37 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, action="store_true")
             elif option_type := _OPTION_TYPES.get(parameter.annotation):
                 command.add_argument(flag, type=option_type, default=parameter.default, help="default: %(default)s")
+            elif names := _setting_names(parameter.default):
+                command.add_argument(
+                    flag,
+                    type=partial(_changed, parameter.default),
+                    default=parameter.default,
+                    metavar="NAME=VALUE ...",
+                    help=f"changes to any of: {', '.join(names)}",
+                )
     return parser
 
 
+def _setting_names(settings: object) -> list[str]:
+    """The fields of a settings object, or of those in a mapping; none for any other value."""
+    example = next(iter(settings.values())) if isinstance(settings, Mapping) else settings
+    return [field.name for field in fields(example)] if is_dataclass(example) else []
+
+
+def _changed(settings: object, text: str) -> object:
+    """Apply changes such as ``"round_limit=200 max_depth=4,8"`` to a settings object, or to all in a mapping."""
+    if isinstance(settings, Mapping):
+        return {key: _changed(own, text) for key, own in settings.items()}
+    changes = dict(change.split("=") for change in text.split())
+    return replace(settings, **{name: ast.literal_eval(value) for name, value in changes.items()})
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     # spark-submit starts the JVM itself and passes its port; master and resources are then its business.
     spark = build_session() if "PYSPARK_GATEWAY_PORT" in os.environ else local_session()
-    inputs = Inputs(spark, arguments.input, Period(*arguments.history), Period(*arguments.forecast), arguments.release)
+    history, forecast = (ends and Period(*ends) for ends in (arguments.history, arguments.forecast))
+    inputs = Inputs(spark, arguments.input, history, forecast, arguments.release, arguments.deliveries)
     job, given = JOBS[arguments.job], vars(arguments)
     options = {name: given[name] for name in inspect.signature(job).parameters if name in given}
     with discarding_intermediates():

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from math import inf
+from typing import Self
 
 # Meter codes and the kind of energy that each one measures.
 METER_TYPES = {0: "electricity", 1: "chilledwater", 2: "steam", 3: "hotwater"}
@@ -121,10 +122,11 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the period ends at {self.end}, before its start at {self.start}")
 
+    @classmethod
+    def spanning(cls, *times: datetime) -> Self:
+        """From the hour of the earliest time to that of the latest."""
+        return cls(*(end(times).replace(minute=0, second=0, microsecond=0) for end in (min, max)))
+
     @property
     def hours(self) -> int:
         return (self.end - self.start) // timedelta(hours=1) + 1
-
-
-DEFAULT_HISTORY = Period(datetime(2016, 1, 1), datetime(2016, 2, 29, 23))
-DEFAULT_FORECAST = Period(datetime(2017, 1, 1), datetime(2017, 1, 14, 23))

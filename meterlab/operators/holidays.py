@@ -15,7 +15,10 @@ TWO_DAYS_LATER = (2, 2)
 
 
 class Rule(NamedTuple):
-    """A date, or the first ``weekday`` from that date on, or a number of days after Easter Sunday."""
+    """A date, or the first ``weekday`` from that date on, or a number of days after Easter Sunday.
+
+    A date that falls on the weekday ``stays_on`` is not moved on to ``weekday``.
+    """
 
     name: str
     month: int | None = None
@@ -24,6 +27,7 @@ class Rule(NamedTuple):
     after_easter: int | None = None
     in_lieu: tuple[int, int] | None = None
     first_year: int = 1
+    stays_on: str | None = None
 
 
 # Recurring public holidays: the federal ones of the US, and those of Ontario, England and Ireland.
@@ -65,6 +69,7 @@ HOLIDAY_RULES = {
     ),
     "IE": (
         Rule("New Year's Day", 1, 1, in_lieu=NEXT_MONDAY),
+        Rule("St Brigid's Day", 2, 1, "Mon", first_year=2023, stays_on="Fri"),
         Rule("St Patrick's Day", 3, 17, in_lieu=NEXT_MONDAY),
         Rule("Easter Monday", after_easter=1),
         Rule("May Holiday", 5, 1, "Mon"),
@@ -78,7 +83,7 @@ HOLIDAY_RULES = {
 
 _RULE_SCHEMA = (
     "country string, name string, month int, day int, weekday string, after_easter int, in_lieu array<int>,"
-    " first_year int"
+    " first_year int, stays_on string"
 )
 
 
@@ -87,11 +92,13 @@ def public_holidays(spark: SparkSession, first_year: int, last_year: int) -> Dat
     records = [(country, *rule) for country, rules in HOLIDAY_RULES.items() for rule in rules]
     year, start = F.col("year"), F.make_date("year", "month", "day")
     movable = F.date_add(easter_sunday(year), "after_easter")
+    next_weekday = F.call_function("next_day", F.date_sub(start, 1), "weekday")
+    moved = F.when(~F.dayname(start).eqNullSafe(F.col("stays_on")), next_weekday)
     dated = (
         small_table(spark, records, _RULE_SCHEMA)
         .withColumn("year", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))))
         .where(year >= F.col("first_year"))
-        .withColumn("date", F.coalesce(movable, F.call_function("next_day", F.date_sub(start, 1), "weekday"), start))
+        .withColumn("date", F.coalesce(movable, moved, start))
     )
     in_lieu = F.date_add("date", F.get("in_lieu", F.weekday("date") - SATURDAY))
     days_off = F.explode(F.array_compact(F.array("date", in_lieu)))

@@ -5,6 +5,8 @@ labels and attributes belong to buildings, so readings are reduced to totals per
 join, and only those totals are moved.
 """
 
+from datetime import MAXYEAR
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from meterlab.operators.joins import hot_values, lookup
 from meterlab.operators.ranking import number_rows
 from meterlab.operators.readings import kbtu_sites, shows_consumption
 from meterlab.operators.weather import in_local_time
-from meterlab.sources.inputs import Inputs, Source
+from meterlab.sources.inputs import Inputs, Source, time_span
 from meterlab.storage.scratch import materialize
 from meterlab.storage.store import TableStore
 
@@ -59,9 +61,10 @@ def public_holiday_flags(spark: SparkSession, source: Source, output_dir: str |
     forecast, and stored as ``holiday_calendar`` so that it can serve as that input.
     """
     inputs = Inputs.of(spark, source)
-    span = inputs.read("meter_readings").agg(F.min("ts"), F.max("ts")).first()
-    years = [time.year for time in (*span, inputs.forecast.end) if time is not None]
-    calendar = TableStore(spark, output_dir).write("holiday_calendar", public_holidays(spark, min(years), max(years)))
+    years = [time.year for time in (*time_span(inputs.read("meter_readings")), inputs.forecast.end)]
+    # A New Year's Day on a Saturday is observed in the year before.
+    holidays = public_holidays(spark, min(years), min(max(years) + 1, MAXYEAR))
+    calendar = TableStore(spark, output_dir).write("holiday_calendar", holidays)
     return with_calendar(_located_readings(inputs), calendar).select("row_id", "is_holiday")
 
 

@@ -16,6 +16,7 @@ from meterlab.frames import aggregate_each
 from meterlab.functions.text import csv_fields, field_text, parse_text
 from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
+from meterlab.storage.scratch import materialize
 
 
 class Field(NamedTuple):
@@ -55,12 +56,12 @@ LAYOUTS = {
 
 
 def read_lines(spark: SparkSession, path: str, dataset: str) -> DataFrame:
-    """Text files in the shape of ``csv_lines``. A large file is read and numbered by many tasks."""
-    lines = spark.read.text(path).select(
+    """The text files under ``path`` in the shape of ``csv_lines``. A large file is read and numbered by many tasks."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place_in_block"),
-        F.col("value").alias("line_text"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
     return number_rows(lines, ["file_name"], ["block", "place_in_block"]).select(
         "file_name", F.lit(dataset).alias("dataset"), (F.col("position") + 1).alias("line_no"), "line_text"
@@ -107,7 +108,8 @@ def _read_fields(lines: DataFrame, dataset: str) -> DataFrame:
     layout = LAYOUTS[dataset]
     own = lines.where(F.col("dataset") == dataset).drop("dataset")
     fields = F.col("_fields")
-    headers = (
+    # Stored, the headers have their true size, and the lines stay in place as long as they can be broadcast.
+    headers = materialize(
         own.where(F.col("line_no") == 1)
         .withColumn("_fields", csv_fields(F.col("line_text")))
         .select(

@@ -2,34 +2,62 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import os
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.domain import DEFAULT_FORECAST, DEFAULT_HISTORY, Period
+from meterlab.domain import Period
 from meterlab.functions.numeric import nan_to_null
+from meterlab.sources.csv_lines import read_lines
 from meterlab.sources.schemas import INPUT_SCHEMAS
 
+# No clock is further from UTC.
+_MAX_UTC_OFFSET = timedelta(hours=14)
+
+# The period of tables without any row.
+NO_TIME = datetime(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Inputs:
     """A folder holding ``<table>.parquet`` for each input table, and the periods that they cover.
 
+    A period that is not fixed here comes from the environment variable METERLAB_HISTORY or
+    METERLAB_FORECAST, written as ``FIRST/LAST``, or else from the data.
+
     ``release`` names the folder of a saved release to score with, in place of the ``model_bundles`` table.
+    ``deliveries`` names a folder with CSV files under ``meter``, ``weather`` and ``building``, in place of
+    the ``csv_lines`` table. ``tables`` replaces any stored tables by DataFrames.
     """
 
     spark: SparkSession
     folder: str
-    history: Period = DEFAULT_HISTORY
-    forecast: Period = DEFAULT_FORECAST
+    fixed_history: Period | None = None
+    fixed_forecast: Period | None = None
     release: str | None = None
+    deliveries: str | None = None
+    tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Inputs:
         """Jobs accept a plain folder, or an ``Inputs`` where the defaults do not apply."""
         return source if isinstance(source, Inputs) else cls(spark, str(source))
 
+    @cached_property
+    def history(self) -> Period:
+        """The local hours to learn from."""
+        return self.fixed_history or self._find_period("METERLAB_HISTORY", "meter_readings", "weather_history")
+
+    @cached_property
+    def forecast(self) -> Period:
+        """The local hours to predict."""
+        return self.fixed_forecast or self._find_period("METERLAB_FORECAST", "scoring_rows", "weather_forecast")
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -39,15 +67,37 @@ class Inputs:
         A condition on a floating-point column reaches the Parquet scan only if it is given as
         ``where``, which applies it to the stored values too. It must not be one that nulls satisfy.
         """
-        stored = self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
+        stored = self.tables.get(table)
+        if stored is None:
+            stored = self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
         if where is None:
             return without_nan(stored)
         return without_nan(stored.where(where)).where(where)
 
+    def delivered_lines(self, dataset: str) -> DataFrame:
+        """The lines of the delivered CSV files of one dataset."""
+        if self.deliveries is None:
+            return self.read("csv_lines").where(F.col("dataset") == dataset)
+        return read_lines(self.spark, f"{self.deliveries}/{dataset}", dataset)
+
+    def _find_period(self, variable: str, table: str, weather_table: str) -> Period:
+        """The span of a table as far as its weather reaches, so that one mistyped year cannot stretch it."""
+        if configured := os.environ.get(variable):
+            return Period(*map(datetime.fromisoformat, configured.split("/")))
+        times, weather = time_span(self.read(table)), time_span(self.read(weather_table))
+        if times and weather:
+            times = [min(max(time, weather[0] - _MAX_UTC_OFFSET), weather[1] + _MAX_UTC_OFFSET) for time in times]
+        return Period.spanning(*(times or weather or [NO_TIME]))
+
 
 Source = str | Inputs
 
 
+def time_span(df: DataFrame) -> list[datetime]:
+    """The earliest and the latest ``ts``, or nothing if there are no rows."""
+    return [time for time in df.agg(F.min("ts"), F.max("ts")).first() if time]
+
+
 def without_nan(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column."""
     floats = [name for name, kind in df.dtypes if kind in ("float", "double")]
