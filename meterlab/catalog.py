@@ -8,6 +8,7 @@ from meterlab.plans import (
     buildings,
     consumption,
     features,
+    forecasting,
     ingestion,
     outliers,
     preparation,
@@ -34,6 +35,7 @@ JOB_MODULES = (
     selection,
     training,
     scoring,
+    forecasting,
     requests,
     streaming_readings,
     streaming_weather,

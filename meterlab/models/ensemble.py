@@ -1,32 +1,32 @@
-"""Tree ensembles as lists of nodes, whichever library grew them, and scoring with them.
+"""Tree ensembles as Arrow tables of nodes, whichever library grew them, and scoring with them.
 
 The trees are walked with NumPy over Arrow batches. Written as nested CASE expressions, even a few
 dozen trees exceed the size of a JVM method, and the plan would grow with the model.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A node is a leaf with its value, or a split that sends values up to ``threshold`` to ``le_node``. Roots are node 0.
+NODE_SCHEMA = "tree int, node int, feature string, threshold double, le_node int, gt_node int, leaf_value double"
 
-class Node(NamedTuple):
-    """A leaf with its value, or a split that sends values up to ``threshold`` to ``le_node``. Roots are node 0."""
+# Every executor gets the ensembles that it scores with, at 28 bytes a node.
+MAX_NODES = 30_000_000
 
-    tree: int
-    node: int
-    feature: str | None = None
-    threshold: float | None = None
-    le_node: int | None = None
-    gt_node: int | None = None
-    leaf_value: float | None = None
 
+def in_node_order(nodes: pa.Table) -> pa.Table:
+    return nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
 
-def ensemble_prediction(ensembles: Mapping[int, Sequence[Node]], meter: Column, features: Sequence[str]) -> Column:
+
+def ensemble_prediction(ensembles: Mapping[int, pa.Table], meter: Column, features: Sequence[str]) -> Column:
     """The sum of one leaf per tree of each row's meter; null without an ensemble or with a null feature."""
+    if sum(map(len, ensembles.values())) > MAX_NODES:
+        raise ValueError(f"ensembles of over {MAX_NODES:,} nodes are too large to send to every executor")
     forests = {code: _Forest(nodes, features) for code, nodes in ensembles.items()}
 
     @F.arrow_udf("double")
@@ -46,18 +46,18 @@ def ensemble_prediction(ensembles: Mapping[int, Sequence[Node]], meter: Column,
 class _Forest:
     """Trees as flat arrays with an entry per node. A leaf points to itself on both sides."""
 
-    def __init__(self, nodes: Sequence[Node], features: Sequence[str]):
-        place = {(node.tree, node.node): index for index, node in enumerate(nodes)}
-        self.roots = [index for (_, node), index in sorted(place.items()) if node == 0]
-        self.is_leaf = np.array([node.leaf_value is not None for node in nodes], bool)
-        self.leaf_values = np.array([node.leaf_value for node in nodes], float)
-        self.thresholds = np.array([node.threshold for node in nodes], float)
-        self.columns = np.zeros(len(nodes), int)
-        self.children = np.arange(len(nodes)).repeat(2)
-        for index in np.flatnonzero(~self.is_leaf):
-            tree, _, feature, _, le_node, gt_node, _ = nodes[index]
-            self.columns[index] = features.index(feature)
-            self.children[2 * index : 2 * index + 2] = place[tree, le_node], place[tree, gt_node]
+    def __init__(self, nodes: pa.Table, features: Sequence[str]):
+        nodes = in_node_order(nodes)
+
+        def keys(column: str) -> np.ndarray:
+            return nodes["tree"].to_numpy().astype(np.int64) * 2**32 + pc.coalesce(nodes[column], nodes["node"])
+
+        self.roots = np.flatnonzero(nodes["node"].to_numpy() == 0)
+        self.is_leaf = nodes["leaf_value"].is_valid().to_numpy()
+        self.leaf_values, self.thresholds = nodes["leaf_value"].to_numpy(), nodes["threshold"].to_numpy()
+        self.columns = pc.index_in(nodes["feature"].fill_null(features[0]), pa.array(features)).to_numpy()
+        children = np.column_stack([keys("le_node"), keys("gt_node")]).ravel()
+        self.children = np.searchsorted(keys("node"), children).astype(np.int32)
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """All rows descend each tree together, one level at a time."""

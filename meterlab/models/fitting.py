@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -15,17 +15,23 @@ from meterlab.frames import aggregate_each
 from meterlab.functions.meters import to_log_scale
 from meterlab.functions.numeric import floor_at_zero
 from meterlab.models.encoder import Encoder
-from meterlab.models.ensemble import Node
-from meterlab.models.linear import LinearModel, measure_per_meter
+from meterlab.models.linear import measure_per_meter
 from meterlab.models.release import LASSO, Release
-from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, in_fitting_order, with_vectors
-from meterlab.session import cached, run_for_each, run_together
+from meterlab.models.trees import BoostedFit, BoostingSettings, fit_boosted, in_fitting_order, with_vectors
+from meterlab.operators.readings import holdout_set
+from meterlab.session import run_for_each, run_together
 from meterlab.storage.scratch import materialize
 from meterlab.storage.store import TableStore
 
 # The same settings for all meter types, or each meter code's own, as a search finds them.
 Tuning = BoostingSettings | Mapping[int, BoostingSettings]
 
+# A meter with fewer training rows cannot spare any to choose its rounds.
+_MIN_TO_SPARE = 50
+
+# Boosted fits by model name and meter code.
+Fits = Mapping[str, Mapping[int, BoostedFit]]
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -37,11 +43,20 @@ class Experiment:
 
     @classmethod
     def prepare(cls, table: DataFrame, features: Sequence[str], split: Column, store: TableStore) -> Experiment:
-        """Store the complete rows of a training table by meter type, then fit and save their encoder."""
+        """Store the rows of a training table by meter type, then fit and save the encoder of the complete ones.
+
+        How many rows of each meter lack a feature, and so take no part, is stored as ``dropped_rows``.
+        """
         target = to_log_scale(F.col("meter_reading")).alias("target")
-        complete = table.dropna(subset=list(features))
-        rows = materialize(complete.select("row_id", "meter", split.alias("split"), target, *features), ["meter"])
-        return cls(rows, features, Encoder.fit(only(rows, "train"), features, store))
+        stored = materialize(table.select("row_id", "meter", split.alias("split"), target, *features), ["meter"])
+        rows = stored.where(is_complete(features))
+        counts = (F.count("*").alias("row_count"), F.count_if(~is_complete(features)).alias("dropped_rows"))
+        encoder, _ = run_together(
+            store.spark,
+            lambda: Encoder.fit(only(rows, "train"), features, store),
+            lambda: store.write("dropped_rows", stored.groupBy("meter").agg(*counts)),
+        )
+        return cls(rows, features, encoder)
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -58,37 +73,66 @@ class Experiment:
     def boosting_input(self, meter: int) -> AbstractContextManager[DataFrame]:
         """The cached vectors that a boosted fit may see of one meter type: all but its test rows."""
         visible = only(self.matrix, "train", "validation").where(F.col("meter") == meter)
-        ordered = in_fitting_order(visible, sum(self.row_counts[meter].values()), sharing=len(self.row_counts))
-        return cached(with_vectors(ordered, self.features).drop("row_id", "meter", *self.features))
+        vectors = with_vectors(visible, self.features).drop("meter", *self.features)
+        return in_fitting_order(vectors, sum(self.row_counts[meter].values()))
+
+    def boost(self, boosted: Mapping[str, Tuning], with_train_errors: bool = False) -> Fits:
+        """Fit each ``boosted`` model on the training rows of each meter that it has settings for, side by side."""
+        spark = self.matrix.sparkSession
+        plans = {
+            name: tuning if isinstance(tuning, Mapping) else dict.fromkeys(self.row_counts, tuning)
+            for name, tuning in boosted.items()
+        }
+
+        def fit_meter(meter: int) -> dict[str, BoostedFit]:
+            own = {name: plan[meter] for name, plan in plans.items() if meter in plan}
+            if not own:
+                return {}
+            with self.boosting_input(meter) as rows:
+                return run_for_each(spark, own, lambda n: fit_boosted(rows, self.features, own[n], with_train_errors))
+
+        fits = run_for_each(spark, self.row_counts, fit_meter)
+        return {name: {meter: own[name] for meter, own in fits.items() if name in own} for name in boosted}
+
+    def with_chosen_rounds(self, boosted: Mapping[str, Tuning]) -> dict[str, Tuning]:
+        """Settings for fitting on all training rows, with the rounds found by holding out some of those first."""
+        can_spare = F.col("meter").isin(
+            [m for m, counts in self.row_counts.items() if counts["train"] >= _MIN_TO_SPARE]
+        )
+        is_held_out = can_spare & (F.col("split") == "train") & (holdout_set() == "validation")
+        split = F.when(is_held_out, "validation").otherwise(F.col("split"))
+        undecided = {name: tuning for name, tuning in boosted.items() if _is_patient(tuning)}
+        fits = replace(self, rows=self.rows.withColumn("split", split)).boost(undecided)
+        return {**boosted, **{name: {m: fit.final_settings() for m, fit in fits[name].items()} for name in fits}}
 
     def fit(
         self, boosted: Mapping[str, Tuning], lasso_penalty: float | None = None, version: str | None = None
     ) -> Release:
-        """Fit each ``boosted`` model, and a lasso if a penalty is given, on each meter's training rows.
+        """Fit each ``boosted`` model, and a lasso if a penalty is given, on each meter's training rows."""
+        return self.release(self.boost(boosted), lasso_penalty, version)
 
-        Boosting stops early where a meter has validation rows. All fits run side by side. The
-        ``version`` of the release defaults to the time of fitting.
-        """
-        spark, meters = self.matrix.sparkSession, list(self.row_counts)
-
-        def fit_ensembles(meter: int) -> dict[str, list[Node]]:
-            stop_early = self.row_counts[meter]["validation"] > 0
-            own = {name: tuning[meter] if isinstance(tuning, Mapping) else tuning for name, tuning in boosted.items()}
-            with self.boosting_input(meter) as rows:
+    def release(self, fits: Fits, lasso_penalty: float | None = None, version: str | None = None) -> Release:
+        """Bundle finished fits, adding a lasso if a penalty is given. The ``version`` defaults to the present time."""
+        problems = {} if lasso_penalty is None else measure_per_meter(only(self.matrix, "train"), self.features)
+        lassos = {meter: problem.lasso(lasso_penalty) for meter, problem in problems.items()}
+        version = version or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+        return Release(
+            features=self.features,
+            encoder=self.encoder,
+            versions=dict.fromkeys(sorted(set(lassos).union(*fits.values())), version),
+            lassos=lassos,
+            ensembles={name: {meter: fit.nodes for meter, fit in own.items()} for name, own in fits.items()},
+            settings={name: {meter: fit.settings for meter, fit in own.items()} for name, own in fits.items()},
+        )
 
-                def fit_one(name: str) -> list[Node]:
-                    return export_nodes(spark, fit_boosted(rows, own[name], stop_early), self.features)
 
-                return run_for_each(spark, own, fit_one)
+def _is_patient(tuning: Tuning) -> bool:
+    return any(settings.patience for settings in (tuning.values() if isinstance(tuning, Mapping) else [tuning]))
 
-        def fit_lassos() -> dict[int, LinearModel]:
-            problems = {} if lasso_penalty is None else measure_per_meter(only(self.matrix, "train"), self.features)
-            return {meter: problem.lasso(lasso_penalty) for meter, problem in problems.items()}
 
-        nodes, lassos = run_together(spark, lambda: run_for_each(spark, meters, fit_ensembles), fit_lassos)
-        ensembles = {name: {meter: nodes[meter][name] for meter in meters} for name in boosted}
-        version = version or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-        return Release(self.features, self.encoder, dict.fromkeys(meters, version), lassos, ensembles)
+def is_complete(features: Sequence[str]) -> Column:
+    """Whether a row has a value for every feature."""
+    return ~F.array_contains(F.array(*map(F.isnull, features)), True)
 
 
 def only(rows: DataFrame, *splits: str) -> DataFrame:

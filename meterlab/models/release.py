@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, field
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterlab.domain import SCORING_FEATURES
-from meterlab.frames import small_table
+from meterlab.frames import small_table, union_all
 from meterlab.functions.numeric import pick
 from meterlab.models.encoder import STATE_SCHEMA, Encoder
-from meterlab.models.ensemble import Node, ensemble_prediction
+from meterlab.models.ensemble import NODE_SCHEMA, ensemble_prediction
 from meterlab.models.linear import LinearModel, linear_prediction
-from meterlab.session import run_for_each
+from meterlab.models.trees import SETTINGS_SCHEMA, BoostingSettings
+from meterlab.session import run_for_each, run_together
 from meterlab.storage.store import TableStore
 
 LASSO = "lasso"
@@ -23,26 +25,25 @@ LASSO = "lasso"
 _TABLE_SCHEMAS = {
     "manifest": "features array<string>, ensembles array<string>, versions map<int, string>",
     "lassos": "meter int, intercept double, weights array<double>",
-    "trees": (
-        "model string, meter int, tree int, node int, feature string, threshold double,"
-        " le_node int, gt_node int, leaf_value double"
-    ),
+    "settings": f"model string, meter int, {SETTINGS_SCHEMA}",
 }
+_TREES_SCHEMA = f"model string, meter int, {NODE_SCHEMA}"
 
 
 @dataclass(frozen=True)
 class Release:
-    """A feature list, its encoder, and per meter code a version, a lasso and named tree ensembles."""
+    """A feature list, its encoder, and per meter code a version, a lasso and named ensembles with settings."""
 
     features: Sequence[str]
     encoder: Encoder
     versions: Mapping[int, str]
     lassos: Mapping[int, LinearModel]
-    ensembles: Mapping[str, Mapping[int, Sequence[Node]]]
+    ensembles: Mapping[str, Mapping[int, pa.Table]]
+    settings: Mapping[str, Mapping[int, BoostingSettings]] = field(default_factory=dict)
 
-    def version(self) -> Column:
-        """The version of the models for each row's meter; null if there are none."""
-        return pick(F.col("meter"), self.versions).cast("string")
+    def version(self, shared_meter: int | None = None) -> Column:
+        """The version of the models for each row's meter, or of the ``shared_meter``; null if there are none."""
+        return pick(F.col("meter") if shared_meter is None else F.lit(shared_meter), self.versions).cast("string")
 
     def predict(self, rows: DataFrame, names: Sequence[str], shared_meter: int | None = None) -> DataFrame:
         """Encode the features of ``rows`` and add a raw, logarithmic prediction per named model.
@@ -66,13 +67,18 @@ class Release:
         records = {
             "manifest": [(list(self.features), list(self.ensembles), dict(self.versions))],
             "lassos": [(code, m.intercept, [m.weights[f] for f in self.features]) for code, m in self.lassos.items()],
-            "trees": [
-                (name, code, *node) for name, own in self.ensembles.items() for code in own for node in own[code]
-            ],
+            "settings": [(name, code, *astuple(own[code])) for name, own in self.settings.items() for code in own],
         }
+        spark = store.spark
+        frames = {name: small_table(spark, records[name], _TABLE_SCHEMAS[name]) for name in records}
+        trees = (
+            spark.createDataFrame(nodes).withColumns({"model": F.lit(name), "meter": F.lit(code)})
+            for name, own in self.ensembles.items()
+            for code, nodes in own.items()
+        )
         with store.new_version("release") as folder:
-            tables = TableStore(store.spark, folder)
-            tables.write_all({name: small_table(store.spark, records[name], _TABLE_SCHEMAS[name]) for name in records})
+            tables = TableStore(spark, folder)
+            tables.write_all({**frames, "trees": union_all([small_table(spark, [], _TREES_SCHEMA), *trees])})
             self.encoder.save(tables)
         return folder
 
@@ -83,15 +89,22 @@ class Release:
         records = run_for_each(spark, _TABLE_SCHEMAS, lambda name: tables.read(name, _TABLE_SCHEMAS[name]).collect())
         ((features, names, versions),) = records["manifest"]
         lassos = {code: LinearModel(bias, dict(zip(features, weights))) for code, bias, weights in records["lassos"]}
-        ensembles = {name: defaultdict(list) for name in names}
-        for name, code, *node in records["trees"]:
-            ensembles[name][code].append(Node(*node))
-        return cls(features, Encoder.load(tables), versions, lassos, ensembles)
+        trees, ensembles = tables.read("trees", _TREES_SCHEMA).toArrow(), {name: {} for name in names}
+        for key in trees.group_by(["model", "meter"]).aggregate([]).to_pylist():
+            own = trees.filter((pc.field("model") == key["model"]) & (pc.field("meter") == key["meter"]))
+            ensembles[key["model"]][key["meter"]] = own.drop_columns(list(key))
+        settings = {name: {} for name in names}
+        for name, code, *values in records["settings"]:
+            settings[name][code] = BoostingSettings(*values)
+        return cls(features, Encoder.load(tables), versions, lassos, ensembles, settings)
 
     @classmethod
     def from_bundles(cls, table: DataFrame) -> Release:
         """Read a bundle table, which has one row per meter type."""
-        bundles = table.collect()
+        columns = {"boost_a": "trees_a", "boost_b": "trees_b"}
+        bundles, trees = run_together(
+            table.sparkSession, table.drop(*columns.values()).collect, table.select("meter", *columns.values()).toArrow
+        )
         state = small_table(table.sparkSession, [row for b in bundles for row in _encoder_state(b)], STATE_SCHEMA)
         return cls(
             features=SCORING_FEATURES,
@@ -102,8 +115,10 @@ class Release:
                 for b in bundles
             },
             ensembles={
-                "boost_a": {b.meter: [Node(*node) for node in b.trees_a] for b in bundles},
-                "boost_b": {b.meter: [Node(*node) for node in b.trees_b] for b in bundles},
+                name: {
+                    code.as_py(): pa.Table.from_struct_array(own.values) for code, own in zip(trees[0], trees[column])
+                }
+                for name, column in columns.items()
             },
         )
 

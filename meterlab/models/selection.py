@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from meterlab.frames import small_table
 from meterlab.models.linear import Regression
-from meterlab.operators.moments import measure_moments
+from meterlab.operators.screening import correlate_few
 
 STRONG_CORRELATION = 0.4
 SELECTION_PENALTY = 10.0
@@ -31,8 +31,8 @@ def by_correlation(
     rows: DataFrame, features: Sequence[str], target: str, threshold: float = STRONG_CORRELATION
 ) -> dict[str, Verdict]:
     """Select the features that correlate strongly with the target, in either direction."""
-    moments = measure_moments(rows, [*features, target])
-    scores = {name: moments.correlation(index, len(features)) for index, name in enumerate(features)}
+    pairs = correlate_few(rows, [(name, target) for name in features])
+    scores = dict(pairs.select("column_a", "correlation").collect())
     return {name: Verdict(score, score is not None and abs(score) >= threshold) for name, score in scores.items()}
 
 

@@ -3,67 +3,100 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.models.ensemble import Node
-from meterlab.storage.scratch import intermediate_folder
+from meterlab.models.ensemble import in_node_order
+from meterlab.session import cached
+from meterlab.storage.scratch import checkpoint, discarding_intermediates, intermediate_folder
 
 SEED = 0
 
 # Every level of every tree is a Spark job. Tasks below the first size cost more to schedule than to
-# run, and tasks above the second strain an executor's memory.
-MIN_ROWS_PER_TASK = 25_000
+# run, and tasks above the second strain an executor's memory. Between them, a fit has this many tasks.
+MIN_ROWS_PER_TASK = 64_000
 MAX_ROWS_PER_TASK = 2_000_000
+USUAL_TASKS = 64
 
 _VECTOR = "_features"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """What shapes a squared-error boosted ensemble."""
+    """What shapes a squared-error boosted ensemble.
+
+    Training stops after ``patience`` rounds in a row without a new lowest validation error, and keeps the
+    rounds up to that lowest. Without patience it keeps exactly ``round_limit`` rounds.
+    """
 
     learning_rate: float = 0.1
-    round_limit: int = 20
+    round_limit: int = 1_000
     max_depth: int = 6
     min_leaf_rows: int = 20
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     min_gain: float = 0.0
     max_bins: int = 128
+    patience: int | None = 10
 
     def slowed(self, factor: int) -> BoostingSettings:
         """The same distance in smaller steps: ``factor`` times the trees, each counting that much less."""
         return replace(self, learning_rate=self.learning_rate / factor, round_limit=self.round_limit * factor)
 
+    def likely_rounds(self, train_rows: int) -> int:
+        """A rule of thumb for the best round: the more rows a leaf holds, the longer before trees learn noise."""
+        rounds = 0.7 * math.sqrt(train_rows / 2**self.max_depth) / self.learning_rate
+        return min(self.round_limit, max(1, math.ceil(rounds)))
+
+
+SETTINGS_SCHEMA = (
+    "learning_rate double, round_limit int, max_depth int, min_leaf_rows int, row_fraction double,"
+    " feature_fraction double, min_gain double, max_bins int, patience int"
+)
 
 # Two unlike ensembles, so that their errors partly cancel in a blend: deep trees on all the data,
 # and shallower ones on random parts of it. Each level of each tree is a pass over the data, and for a
 # given number of passes a few deep trees predict better than many shallow ones.
 BOOSTING_PRESETS = {
-    "boost_a": BoostingSettings(learning_rate=0.4, round_limit=6, max_depth=10),
+    "boost_a": BoostingSettings(learning_rate=0.25, max_depth=10),
     "boost_b": BoostingSettings(
-        learning_rate=0.35, round_limit=8, max_depth=7, min_leaf_rows=10, row_fraction=0.8, feature_fraction=0.8
+        learning_rate=0.35, max_depth=7, min_leaf_rows=10, row_fraction=0.8, feature_fraction=0.8
     ),
 }
 
 
-def in_fitting_order(rows: DataFrame, row_count: int, sharing: int = 1) -> DataFrame:
-    """``rows`` in even partitions, in an order that depends on ``row_id`` alone.
+@dataclass(frozen=True)
+class BoostedFit:
+    """The kept trees of a fit. If it was validated, also the error after every round until it stopped."""
+
+    settings: BoostingSettings
+    kept_rounds: int
+    nodes: pa.Table
+    train_errors: Sequence[float] = ()
+    validation_errors: Sequence[float] = ()
 
-    MLlib samples by position and zips residuals with their rows. A fixed order makes a fit
-    repeatable, and keeps those aligned when a lost partition has to be computed again. The more
-    fits are ``sharing`` the cluster, the fewer tasks each needs to keep it busy.
+    def final_settings(self) -> BoostingSettings:
+        """The settings that repeat this fit on other rows, with none held out."""
+        return replace(self.settings, round_limit=self.kept_rounds, patience=None)
+
+
+@contextmanager
+def in_fitting_order(rows: DataFrame, row_count: int) -> Iterator[DataFrame]:
+    """``rows`` stored and cached in even partitions, in an order that depends on their ``row_id`` alone.
+
+    MLlib samples by partition and position, so this makes a fit the same on any cluster, also after a lost
+    executor. Cutting the lineage keeps the plan that made the rows out of every one of MLlib's tasks.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    to_fill_cluster = min(cores, row_count // (MIN_ROWS_PER_TASK * sharing))
-    partitions = max(1, to_fill_cluster, math.ceil(row_count / MAX_ROWS_PER_TASK))
-    return rows.repartition(partitions, "row_id").sortWithinPartitions("row_id")
+    partitions = max(1, min(USUAL_TASKS, row_count // MIN_ROWS_PER_TASK), math.ceil(row_count / MAX_ROWS_PER_TASK))
+    with cached(checkpoint(rows.repartition(partitions, "row_id").sortWithinPartitions("row_id"))) as ordered:
+        yield ordered
 
 
 def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -71,48 +104,84 @@ def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol=_VECTOR).transform(rows)
 
 
-def fit_boosted(vectors: DataFrame, settings: BoostingSettings, stop_early: bool = False) -> GBTRegressionModel:
-    """Fit ``target`` on rows from ``with_vectors``, which should be cached ``in_fitting_order``.
+def fit_boosted(
+    vectors: DataFrame, features: Sequence[str], settings: BoostingSettings, with_train_errors: bool = False
+) -> BoostedFit:
+    """Fit ``target`` on the ``train`` split of rows from ``with_vectors``, which should be ``in_fitting_order``.
 
-    With ``stop_early``, the rows whose ``split`` is ``validation`` are not fitted. They end the
-    training at the first tree that does not lower their error.
+    The ``validation`` split decides when to stop; without one, a patient fit keeps its ``likely_rounds``.
+    MLlib has no patience and cannot resume. So a fit that has not stopped within the rounds first tried is
+    grown again with more, which repeats those rounds exactly and costs time but never changes the result.
     """
-    regressor = GBTRegressor(
+    spark = vectors.sparkSession
+    train, validation = (vectors.where(F.col("split") == name) for name in ("train", "validation"))
+    rounds = settings.round_limit if settings.patience is None else settings.likely_rounds(train.count())
+    if settings.patience is None or validation.isEmpty():
+        return BoostedFit(settings, rounds, export_nodes(spark, grow(train, settings, rounds), features, rounds))
+
+    def errors(rows: DataFrame) -> list[float]:
+        return [math.sqrt(squared) for squared in model.evaluateEachIteration(rows, "squared")]
+
+    while True:
+        rounds = min(rounds + settings.patience, settings.round_limit)
+        model = grow(train, settings, rounds)
+        curve = errors(validation)
+        kept = last_improving_round(curve, settings.patience)
+        stop = min(kept + settings.patience, settings.round_limit)
+        if stop <= rounds:
+            nodes, train_curve = export_nodes(spark, model, features, kept), errors(train) if with_train_errors else []
+            return BoostedFit(settings, kept, nodes, train_curve[:stop], curve[:stop])
+        rounds *= 2
+
+
+def last_improving_round(errors: Sequence[float], patience: int) -> int:
+    """The round, from 1, with the lowest error before ``patience`` rounds in a row bring no gain."""
+    best = 1
+    for round_no, error in enumerate(errors, 1):
+        if round_no <= best + patience and error < errors[best - 1]:
+            best = round_no
+    return best
+
+
+def grow(vectors: DataFrame, settings: BoostingSettings, rounds: int) -> GBTRegressionModel:
+    """Exactly ``rounds`` trees on all of ``vectors``."""
+    return GBTRegressor(
         featuresCol=_VECTOR,
         labelCol="target",
         lossType="squared",
         stepSize=settings.learning_rate,
-        maxIter=settings.round_limit,
+        maxIter=rounds,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         subsamplingRate=settings.row_fraction,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         minInfoGain=settings.min_gain,
         maxBins=settings.max_bins,
-        validationTol=0.0,
+        # Until the residuals are checkpointed, every task carries all trees since the last checkpoint.
+        checkpointInterval=1,
         seed=SEED,
-    )
-    if stop_early:
-        vectors = vectors.withColumn("_is_validation", F.col("split") == "validation")
-        regressor.setValidationIndicatorCol("_is_validation")
-    return regressor.fit(vectors)
+    ).fit(vectors)
 
 
-def export_nodes(spark: SparkSession, model: GBTRegressionModel, features: Sequence[str]) -> list[Node]:
-    """The trees of a model, with each tree's weight folded into its leaves.
+@discarding_intermediates()
+def export_nodes(spark: SparkSession, model: GBTRegressionModel, features: Sequence[str], rounds: int) -> pa.Table:
+    """The first ``rounds`` trees of a model, with each tree's weight folded into its leaves.
 
     PySpark has no accessor for nodes, so they are read from the table that MLlib saves them in.
     """
-    folder, weights = intermediate_folder(spark), model.treeWeights
+    folder, node, tree = intermediate_folder(spark), F.col("nodeData"), F.col("treeID")
     model.write().session(spark).save(folder)
-    nodes = []
-    for tree, node in spark.read.parquet(f"{folder}/data").select("treeID", "nodeData").collect():
-        if node.leftChild < 0:
-            nodes.append(Node(tree, node.id, leaf_value=weights[tree] * node.prediction))
-        else:
-            feature, (threshold,) = features[node.split.featureIndex], node.split.leftCategoriesOrThreshold
-            nodes.append(Node(tree, node.id, feature, threshold, node.leftChild, node.rightChild))
-    return sorted(nodes)
+    is_split, weight = node["leftChild"] >= 0, F.when(tree == 0, 1.0).otherwise(model.getStepSize())
+    nodes = spark.read.parquet(f"{folder}/data").where(tree < rounds).select(
+        tree.alias("tree"),
+        node["id"].alias("node"),
+        F.when(is_split, F.lit(list(features))[node["split"]["featureIndex"]]).alias("feature"),
+        F.when(is_split, node["split"]["leftCategoriesOrThreshold"][0]).alias("threshold"),
+        F.when(is_split, node["leftChild"]).alias("le_node"),
+        F.when(is_split, node["rightChild"]).alias("gt_node"),
+        F.when(~is_split, weight * node["prediction"]).alias("leaf_value"),
+    )
+    return in_node_order(nodes.toArrow())
 
 
 def tree_importances(rows: DataFrame, features: Sequence[str], target: str, max_depth: int) -> dict[str, float]:

@@ -49,6 +49,17 @@ def screen_duplicates(df: DataFrame, features: Sequence[str], tolerance: float =
     return small_table(df.sparkSession, rows, schema)
 
 
+def correlate_few(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """As ``correlate_pairs`` for a few named pairs, in one aggregation within the JVM."""
+
+    def row(a: str, b: str) -> Column:
+        correlation = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
+        names = (F.lit(a).alias("column_a"), F.lit(b).alias("column_b"))
+        return F.struct(*names, F.regr_count(a, b).alias("pair_rows"), correlation.alias("correlation"))
+
+    return df.agg(F.inline(F.array(*(row(*pair) for pair in pairs))))
+
+
 def correlate_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of each pair of columns over the ``pair_rows`` that have both."""
     names = sorted(columns)

@@ -1,18 +1,19 @@
 """Predicting the hours of the forecast period in bulk, and exporting the predictions."""
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlab.domain import BLENDS, ELECTRICITY, FORECAST_FEATURES, MODELS, SCORING_FEATURES
+from meterlab.domain import BLENDS, ELECTRICITY, MODELS, SCORING_FEATURES
+from meterlab.frames import settled
+from meterlab.functions.clock import clock_time, day_of
 from meterlab.functions.meters import from_log_scale, in_site_units, to_log_scale
-from meterlab.models.fitting import Experiment, Tuning, errors_by_split
+from meterlab.models.fitting import errors_by_split, is_complete
 from meterlab.models.release import Release
-from meterlab.models.trees import BOOSTING_PRESETS
 from meterlab.operators.features import repair_buildings, with_calendar, with_weather, with_weather_features
-from meterlab.operators.joins import hot_values, lookup
+from meterlab.operators.joins import fits_broadcast, hot_values, lookup
 from meterlab.operators.profiling import describe_columns
 from meterlab.operators.quality import check_no_nulls, reconcile_predictions, require_passed
 from meterlab.operators.readings import holdout_set
@@ -34,10 +35,9 @@ __all__ = [
     "shared_model_scoring",
     "area_scaled_predictions",
     "released_model_error",
-    "train_and_forecast",
+    "baseline_savings",
 ]
 
-FORECAST_PENALTY = 1e-6
 EXPORTS = (*MODELS, *BLENDS)
 
 
@@ -53,6 +53,21 @@ class ForecastContext(NamedTuple):
         located = lookup(rows, self.buildings, "building_id")
         return with_calendar(with_weather(located, self.weather, hot_values(rows, "ts")), self.holidays)
 
+    def stored(self) -> Self:
+        """For scoring many batches: the finished weather is stored once, in order of time."""
+        return self._replace(weather=materialize(self.weather.sortWithinPartitions("ts", "site_id")))
+
+    def narrowed_to(self, batch: DataFrame) -> Self:
+        """Only the weather of a batch's sites and hours, so that the rest is never shuffled and mostly not read."""
+        keys = materialize(lookup(batch, self.buildings, "building_id").select("site_id", "ts").distinct())
+        first, last = keys.agg(F.min("ts"), F.max("ts")).first()
+        weather = self.weather.where(
+            F.col("ts").between(clock_time(first), clock_time(last)) if first else F.lit(False)
+        )
+        if fits_broadcast(keys):
+            weather = weather.join(F.broadcast(keys), keys.columns, "left_semi")
+        return self._replace(weather=weather)
+
 
 def located_buildings(inputs: Inputs) -> DataFrame:
     """The repaired buildings with the country, unit and donor of their site, stored for repeated lookups."""
@@ -90,13 +105,14 @@ def with_blends(predictions: DataFrame) -> DataFrame:
 
 def scoring_features(spark: SparkSession, source: Source) -> DataFrame:
     """Give every hour to predict the features of the released models; null where data is lacking."""
-    return _featurized(Inputs.of(spark, source)).select("row_id", *SCORING_FEATURES, "site_id", "meter")
+    return hours_to_predict(Inputs.of(spark, source)).select("row_id", *SCORING_FEATURES, "site_id", "meter")
 
 
+@discarding_intermediates()
 def feature_null_gate(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
     """Count the missing values of every model input. With ``strict``, any raises a ``DataQualityError``."""
     features = scoring_features(spark, source).drop("row_id")
-    report = check_no_nulls(features, features.columns)
+    report = settled(check_no_nulls(features, features.columns))
     return require_passed(report) if strict else report
 
 
@@ -150,53 +166,44 @@ def area_scaled_predictions(spark: SparkSession, source: Source) -> DataFrame:
     return lookup(predicted, mean_areas, "meter").select(*predicted.columns, scaled.alias("scaled_prediction"))
 
 
+@discarding_intermediates()
 def released_model_error(spark: SparkSession, source: Source) -> DataFrame:
     """Measure the logarithmic error of the released models on the history, per meter type and holdout set."""
     inputs = Inputs.of(spark, source)
     table, models = run_together(spark, lambda: training_table(inputs), lambda: released_models(inputs))
     labelled = table.withColumns({"split": holdout_set(), "target": to_log_scale(F.col("meter_reading"))})
-    return errors_by_split(models, labelled, MODELS)
+    return settled(errors_by_split(models, labelled, MODELS))
 
 
-@discarding_intermediates()
-def train_and_forecast(
-    spark: SparkSession,
-    source: Source,
-    output_dir: str | None = None,
-    boosted: Mapping[str, Tuning] = BOOSTING_PRESETS,
-    version: str | None = None,
-) -> DataFrame:
-    """Train three models per meter type on the whole history, then predict and export the forecast period.
-
-    ``scored`` is false for rows that lack a feature or whose meter type has no history. The job stops
-    before exporting if any other row is left without a prediction.
-    """
-    inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
+def baseline_savings(spark: SparkSession, source: Source, model: str = "boost_a") -> DataFrame:
+    """Estimate each meter's monthly savings: what the released model expects in that weather, less what was metered.
 
-    def train() -> Release:
-        experiment = Experiment.prepare(training_table(inputs), FORECAST_FEATURES, F.lit("train"), store)
-        return experiment.fit(boosted, FORECAST_PENALTY, version)
-
-    release, features = run_together(spark, train, lambda: _featurized(inputs))
-    is_complete = ~F.array_contains(F.array(*map(F.isnull, FORECAST_FEATURES)), True)
-    flagged = features.withColumn("scored", is_complete & release.version().isNotNull())
-    forecast = with_blends(as_consumption(release.predict(flagged, MODELS), MODELS))
-    predictions, _ = run_together(
-        spark,
-        lambda: store.write("predictions", forecast.select("row_id", "meter", "scored", *EXPORTS)),
-        lambda: release.save(store),
+    Of repeated readings the last delivery counts. Hours without a usable reading add to neither sum, so an
+    outage never looks like a saving. All amounts are in common units.
+    """
+    inputs = Inputs.of(spark, source)
+    table, models = run_together(spark, lambda: training_table(inputs), lambda: released_models(inputs))
+    usable = table.where(is_complete(models.features) & models.version().isNotNull())
+    # Encoding replaces building_id by its scaled value.
+    predicted = models.predict(usable.withColumn("building", F.col("building_id")), [model])
+    hours = predicted.groupBy("building", "meter", "ts").agg(
+        F.max_by("meter_reading", "row_id").alias("actual"), F.max_by(model, "row_id").alias("raw")
     )
-    owed = inputs.read("scoring_rows").join(predictions.where(~F.col("scored")), "row_id", "left_anti")
-    reconciliation = reconcile_predictions(owed, predictions, MODELS)
-    require_passed(store.write("reconciliation", reconciliation), "complete")
-    write_exports(predictions, inputs.read("submission_template"), EXPORTS, store)
-    return predictions
+    months = hours.groupBy(
+        F.col("building").alias("building_id"), "meter", F.last_day(day_of(F.col("ts"))).alias("month_end")
+    )
+    return months.agg(
+        F.count("*").alias("reading_count"),
+        F.sum("actual").alias("actual"),
+        F.sum(from_log_scale(F.col("raw"))).alias("baseline"),
+    ).withColumn("savings", F.col("baseline") - F.col("actual"))
 
 
-def _featurized(inputs: Inputs) -> DataFrame:
+def hours_to_predict(inputs: Inputs) -> DataFrame:
+    """The scoring rows with all their features."""
     return forecast_context(inputs).with_features(inputs.read("scoring_rows"))
 
 
 def _features_and_models(inputs: Inputs) -> tuple[DataFrame, Release]:
-    features, models = run_together(inputs.spark, lambda: _featurized(inputs), lambda: released_models(inputs))
+    features, models = run_together(inputs.spark, lambda: hours_to_predict(inputs), lambda: released_models(inputs))
     return features, models

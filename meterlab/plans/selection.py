@@ -20,7 +20,7 @@ from meterlab.operators.encoding import RARE_LABEL
 from meterlab.operators.readings import holdout_set
 from meterlab.operators.screening import correlate_pairs, screen_duplicates, screen_variances
 from meterlab.plans.preparation import TRAINING_FEATURES, training_table
-from meterlab.session import cached, run_together
+from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.storage.scratch import discarding_intermediates, materialize
 from meterlab.storage.store import TableStore
@@ -134,7 +134,9 @@ def tree_recursive_elimination(spark: SparkSession, source: Source, max_depth: i
 
 
 @discarding_intermediates()
-def feature_selection_vote(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def feature_selection_vote(
+    spark: SparkSession, source: Source, output_dir: str | None = None, max_depth: int = TREE_DEPTH
+) -> DataFrame:
     """Run all five selection methods on one prepared matrix, and count the votes for each feature.
 
     What each method chose is stored as ``selected_features``, beside the encoders and the scaler.
@@ -143,7 +145,7 @@ def feature_selection_vote(spark: SparkSession, source: Source, output_dir: str
     matrix = screening_matrix(spark, source, store.root)
 
     def by_trees() -> tuple[dict, dict]:
-        with _tree_scorer(matrix, TREE_DEPTH) as (scorer, _):
+        with _tree_scorer(matrix, max_depth) as (scorer, _):
             return selection.by_importance(scorer, SHORTLIST), selection.by_elimination(scorer, SHORTLIST)
 
     (important, tree_survivors), correlated, problem = run_together(
@@ -181,7 +183,7 @@ def _tree_scorer(matrix: DataFrame, max_depth: int) -> Iterator[tuple[selection.
     """A scorer that fits each set of features once, and the number of rows that it fits."""
     complete = _complete_rows(matrix)
     row_count = complete.count()
-    with cached(in_fitting_order(complete, row_count)) as rows:
+    with in_fitting_order(complete, row_count) as rows:
 
         @cache
         def score(features: Sequence[str]) -> dict[str, float]:
