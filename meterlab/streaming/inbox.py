@@ -16,6 +16,9 @@ from meterlab.storage.store import TableStore
 
 REPLAY_BATCHES = 3
 
+# A backlog is worked off in batches of at most this many files.
+MAX_FILES_PER_BATCH = 1_000
+
 # The column that tells in which order the rows of a stored table arrived.
 ARRIVAL_ORDER = {
     "meter_readings": "row_id",
@@ -27,12 +30,10 @@ ARRIVAL_ORDER = {
 Writer = Callable[[DataFrame], DataStreamWriter]
 
 
-def read_inbox(spark: SparkSession, table: str, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+def read_inbox(spark: SparkSession, table: str, folder: str, batch_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[table]).option("recursiveFileLookup", True)
-    if max_files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return without_nan(reader.parquet(folder))
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=batch_files)
+    return without_nan(reader.schema(INPUT_SCHEMAS[table]).parquet(folder))
 
 
 def with_progress(stream: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -45,12 +46,24 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
-def catch_up(inputs: Inputs, table: str, writer: Writer, store: TableStore, inbox: str | None) -> None:
+def batch_number(name: str) -> int:
+    return int(name.removeprefix("batch-"))
+
+
+def catch_up(
+    inputs: Inputs,
+    table: str,
+    writer: Writer,
+    store: TableStore,
+    inbox: str | None,
+    batch_files: int = MAX_FILES_PER_BATCH,
+) -> None:
     """Stream what has arrived in ``inbox`` since the last run, then stop. Without one, replay the input table."""
     if inbox is None:
         replay(inputs, table, writer, store)
     else:
-        writer(read_inbox(inputs.spark, table, inbox)).trigger(availableNow=True).start().awaitTermination()
+        arrivals = read_inbox(inputs.spark, table, inbox, batch_files)
+        writer(arrivals).trigger(availableNow=True).start().awaitTermination()
 
 
 def replay(inputs: Inputs, table: str, writer: Writer, store: TableStore, batches: int = REPLAY_BATCHES) -> None:

@@ -1,67 +1,80 @@
-"""A partitioned Parquet table that micro-batches are merged into.
+"""A Parquet table that micro-batches are merged into, at a cost that follows the batch and not the table.
 
 The table itself is the state. A state store would have to remember every key for ever, since no row
-is too late, whereas here a batch reads and rewrites only the partitions that it touches.
+is too late. Here each batch is reduced and appended as a *run*, and runs are combined on reading. To keep
+them few, runs are compacted as digits carry in counting: every eighth batch absorbs the seven before
+it, every 64th the seven runs of eight before those, and so on. A row is thus rewritten once per eightfold
+growth of the stream, and which runs are live follows from the batch number without listing any folder.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from meterlab.frames import small_table, union_all
+from meterlab.frames import small_table
 from meterlab.storage.files import list_folder
 from meterlab.storage.store import TableStore
-from meterlab.streaming.inbox import batch_name
+from meterlab.streaming.inbox import batch_name, batch_number
+
+FAN_IN = 8
 
 
 class MergedTable:
-    """Each batch stores the partitions it changed in a folder of its own, and the newest copy counts.
+    """``combine`` reduces rows of ``schema`` to one per key, in any grouping and order, as sums and maxima do.
 
-    ``combine`` reduces rows of ``schema`` to one per key. It must give the same result in any
-    grouping and order, as sums and maxima do. ``partition`` is a date or integer column of the key.
-    ``superseded`` lists the folders of the older copies, which a retention job may remove.
+    Runs are sorted by the column ``order``, so that a filter on it skips most of each.
     """
 
     def __init__(
-        self, store: TableStore, name: str, schema: str, partition: str, combine: Callable[[DataFrame], DataFrame]
+        self, store: TableStore, name: str, schema: str, order: str, combine: Callable[[DataFrame], DataFrame]
     ):
         self._store = store
         self._name = name
-        self._schema = StructType.fromDDL(schema)
-        self._partition = partition
+        self._schema = schema
+        self._order = order
         self._combine = combine
-        self._newest_batch: dict[str, str] = {}
-        self.superseded: list[str] = []
-        for folder in store.parts(name):
-            self._register(folder)
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge a batch all at once. A batch that is delivered again changes nothing."""
-        part = batch_name(batch_id)
-        if self._store.has(f"{self._name}/{part}"):
-            return
-        touched = [f"{self._partition}={row[0]}" for row in changes.select(self._partition).distinct().collect()]
-        merged = self._combine(self._read(touched).unionByName(changes))
-        self._store.append(self._name, part, merged.hint("rebalance", self._partition), [self._partition])
-        self._register(self._store.path(f"{self._name}/{part}"))
+        """Merge a batch all at once. Batches count from 0, and one that is delivered again changes nothing."""
+        if not self._store.has(self._run(batch_id)):
+            absorbed = [run for run in _live_runs(batch_id) if run not in _live_runs(batch_id + 1)]
+            merged = self._combine(self._read(absorbed).unionByName(changes))
+            self._store.append(self._name, batch_name(batch_id), merged.sortWithinPartitions(self._order))
 
     def read(self) -> DataFrame:
-        """The table as of the last batch that this object has seen."""
-        return self._read(list(self._newest_batch))
-
-    def _register(self, batch_folder: str) -> None:
-        for entry in list_folder(self._store.spark, batch_folder):
-            if entry.startswith(f"{self._partition}="):
-                if entry in self._newest_batch:
-                    self.superseded.append(f"{self._newest_batch[entry]}/{entry}")
-                self._newest_batch[entry] = batch_folder
-
-    def _read(self, partitions: list[str]) -> DataFrame:
-        spark = self._store.spark
-        by_batch: dict[str, list[str]] = {}
-        for partition in partitions:
-            if folder := self._newest_batch.get(partition):
-                by_batch.setdefault(folder, []).append(f"{folder}/{partition}")
-        scans = (spark.read.schema(self._schema).option("basePath", base).parquet(*by_batch[base]) for base in by_batch)
-        return union_all([small_table(spark, [], self._schema), *scans])
+        """The table as of its last complete batch."""
+        return self._combine(self.rows_before(self._batch_count()))
+
+    def rows_before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches, with a key once per run that holds it."""
+        return self._read(_live_runs(batch_id))
+
+    def superseded(self) -> list[str]:
+        """The folders of the runs that later ones have absorbed, which a retention job may remove."""
+        count = self._batch_count()
+        absorbed = (run for run in self._stored_runs() if run < count and run not in _live_runs(count))
+        return [f"{self._store.root}/{self._run(run)}" for run in absorbed]
+
+    def _run(self, batch_id: int) -> str:
+        return f"{self._name}/{batch_name(batch_id)}"
+
+    def _stored_runs(self) -> list[int]:
+        return [batch_number(name) for name in list_folder(self._store.spark, f"{self._store.root}/{self._name}")]
+
+    def _batch_count(self) -> int:
+        return next((run + 1 for run in reversed(self._stored_runs()) if self._store.has(self._run(run))), 0)
+
+    def _read(self, runs: list[int]) -> DataFrame:
+        spark, paths = self._store.spark, [self._store.path(self._run(run)) for run in runs]
+        return spark.read.schema(self._schema).parquet(*paths) if paths else small_table(spark, [], self._schema)
+
+
+def _live_runs(batch_count: int) -> list[int]:
+    """The runs that together hold the first ``batch_count`` batches, each named by its last batch."""
+    runs, span = [], 1
+    while batch_count:
+        while batch_count % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        runs.append(batch_count - 1)
+        batch_count -= span
+    return runs

@@ -11,7 +11,7 @@ from meterlab.functions.meters import is_known_meter
 from meterlab.operators.readings import convert_site_statistics, shows_consumption
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.storage.store import TableStore
-from meterlab.streaming.inbox import catch_up, with_progress
+from meterlab.streaming.inbox import MAX_FILES_PER_BATCH, catch_up, with_progress
 from meterlab.streaming.merged_table import MergedTable
 
 __all__ = ["stream_daily_site_load", "stream_latest_readings"]
@@ -39,33 +39,41 @@ def read_daily_load(store: TableStore) -> DataFrame:
 
 
 def stream_daily_site_load(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_files: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep daily consumption per site and meter type current as readings arrive, however late."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
     writer = partial(daily_load_writer, sites=inputs.read("sites"), store=store)
-    catch_up(inputs, "meter_readings", writer, store, inbox)
+    catch_up(inputs, "meter_readings", writer, store, inbox, batch_files)
     return read_daily_load(store)
 
 
 def latest_readings_writer(readings: DataFrame, store: TableStore) -> DataStreamWriter:
     """Upsert each batch of a stream of readings. The highest ``row_id`` wins, whenever it arrives."""
-    deliveries = readings.withColumns({"deliveries": F.lit(1).cast("long"), "day": day_of(F.col("ts"))})
+    deliveries = readings.withColumn("deliveries", F.lit(1).cast("long"))
     return with_progress(deliveries, store).foreachBatch(latest_readings_table(store).merge)
 
 
 def read_latest_readings(store: TableStore) -> DataFrame:
     """The current reading of every building, meter and time, and how many ``deliveries`` it has had."""
-    return latest_readings_table(store).read().drop("day")
+    return latest_readings_table(store).read()
 
 
 def stream_latest_readings(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_files: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Merge arriving readings and their corrections into one current reading per meter and time."""
     store = TableStore(spark, output_dir)
     writer = partial(latest_readings_writer, store=store)
-    catch_up(Inputs.of(spark, source), "meter_readings", writer, store, inbox)
+    catch_up(Inputs.of(spark, source), "meter_readings", writer, store, inbox, batch_files)
     return read_latest_readings(store)
 
 
@@ -84,10 +92,10 @@ def daily_load_table(store: TableStore) -> MergedTable:
 
 
 def latest_readings_table(store: TableStore) -> MergedTable:
-    """The stored current readings, partitioned by day."""
+    """The stored current readings."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("building_id", "meter", "ts", "day").agg(
+        return rows.groupBy("building_id", "meter", "ts").agg(
             F.max("row_id").alias("row_id"),
             F.max_by("site_id", "row_id").alias("site_id"),
             F.max_by("meter_reading", "row_id").alias("meter_reading"),
@@ -96,6 +104,6 @@ def latest_readings_table(store: TableStore) -> MergedTable:
 
     schema = (
         "building_id bigint, meter int, ts timestamp_ntz, row_id bigint, site_id bigint, meter_reading double,"
-        " deliveries bigint, day date"
+        " deliveries bigint"
     )
-    return MergedTable(store, "latest_readings", schema, "day", combine)
+    return MergedTable(store, "latest_readings", schema, "ts", combine)

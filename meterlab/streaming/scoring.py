@@ -13,8 +13,10 @@ from meterlab.plans.scoring import ForecastContext, as_consumption, forecast_con
 from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.requests import distinct_requests
+from meterlab.storage.scratch import discarding_intermediates, materialize
 from meterlab.storage.store import TableStore
-from meterlab.streaming.inbox import batch_name, catch_up, with_progress
+from meterlab.streaming.inbox import MAX_FILES_PER_BATCH, batch_name, catch_up, with_progress
+from meterlab.streaming.merged_table import MergedTable
 
 __all__ = ["stream_bulk_scoring", "request_scoring_stream"]
 
@@ -24,10 +26,15 @@ _PREDICTION_SCHEMA = "row_id bigint, meter int, prediction double, model_version
 def prediction_writer(
     rows: DataFrame, context: ForecastContext, models: Release, store: TableStore, model_name: str = "boost_a"
 ) -> DataStreamWriter:
-    """Append a prediction and its model version for each arriving hour; both null if it cannot be scored."""
+    """Append a prediction and its model version for each arriving hour; both null if it cannot be scored.
 
+    Give it a ``stored`` context, or every batch repairs the forecast again.
+    """
+
+    @discarding_intermediates()
     def score(batch: DataFrame, batch_id: int) -> None:
-        predicted = as_consumption(models.predict(context.with_features(batch), [model_name]), [model_name])
+        features = context.narrowed_to(batch).with_features(batch)
+        predicted = as_consumption(models.predict(features, [model_name]), [model_name])
         prediction = F.col(model_name)
         version = F.when(prediction.isNotNull(), models.version())
         stamped = predicted.select("row_id", "meter", prediction.alias("prediction"), version.alias("model_version"))
@@ -41,14 +48,19 @@ def read_predictions(store: TableStore) -> DataFrame:
     return store.read_parts("predictions", _PREDICTION_SCHEMA)
 
 
+@discarding_intermediates()
 def stream_bulk_scoring(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_files: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Score hours as they arrive, against the stored forecast and the released models."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
-    context, models = run_together(spark, lambda: forecast_context(inputs), lambda: released_models(inputs))
+    context, models = run_together(spark, lambda: forecast_context(inputs).stored(), lambda: released_models(inputs))
     writer = partial(prediction_writer, context=context, models=models, store=store)
-    catch_up(inputs, "scoring_rows", writer, store, inbox)
+    catch_up(inputs, "scoring_rows", writer, store, inbox, batch_files)
     return read_predictions(store)
 
 
@@ -56,19 +68,22 @@ def answer_writer(requests: DataFrame, scorer: RequestScorer, store: TableStore)
     """Answer each arriving request exactly once.
 
     Each batch gets a folder under ``batches`` with all its outcomes, which counts only when complete.
-    The stored answers tell which requests are repeats. A stream's own ``dropDuplicates`` would keep
+    A table of answered ids tells which requests are repeats. A stream's own ``dropDuplicates`` would keep
     every id in its state for ever, and send all copies of a request to one task.
     """
+    answered_ids = MergedTable(store, "answered_ids", "request_id bigint", "request_id", lambda ids: ids.distinct())
 
+    @discarding_intermediates()
     def answer(batch: DataFrame, batch_id: int) -> None:
-        name = f"batches/{batch_name(batch_id)}"
-        if store.has(name):
-            return
-        in_id_range = F.col("request_id").between(*batch.agg(F.min("request_id"), F.max("request_id")).first())
-        answered = read_answers(store).where(in_id_range & (F.col("position") <= 0))
-        fresh = distinct_requests(batch).join(answered, "request_id", "left_anti")
-        with store.new_version(name) as folder:
-            scorer.answer(fresh, TableStore(store.spark, folder))
+        name, ids = f"batches/{batch_name(batch_id)}", materialize(batch.select("request_id").distinct())
+        if not store.has(name):
+            in_id_range = F.col("request_id").between(*ids.agg(F.min("request_id"), F.max("request_id")).first())
+            earlier = answered_ids.rows_before(batch_id).where(in_id_range)
+            repeats = materialize(earlier.join(ids, "request_id", "left_semi"))
+            with store.new_version(name) as folder:
+                fresh = distinct_requests(batch).join(repeats, "request_id", "left_anti")
+                scorer.answer(fresh, TableStore(store.spark, folder))
+        answered_ids.merge(ids, batch_id)
 
     return with_progress(requests, store).foreachBatch(answer)
 
@@ -80,11 +95,16 @@ def read_answers(store: TableStore) -> DataFrame:
     return spark.read.schema(ANSWER_SCHEMA).parquet(*paths) if paths else small_table(spark, [], ANSWER_SCHEMA)
 
 
+@discarding_intermediates()
 def request_scoring_stream(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_files: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Answer requests as they arrive, each exactly once, also across restarts and repeated deliveries."""
     inputs, store = Inputs.of(spark, source), TableStore(spark, output_dir)
     writer = partial(answer_writer, scorer=RequestScorer.load(inputs), store=store)
-    catch_up(inputs, "scoring_requests", writer, store, inbox)
+    catch_up(inputs, "scoring_requests", writer, store, inbox, batch_files)
     return read_answers(store)

@@ -13,20 +13,16 @@ from meterlab.session import run_together
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.sources.schemas import INPUT_SCHEMAS
 from meterlab.storage.store import TableStore
-from meterlab.streaming.inbox import batch_name, catch_up, with_progress
+from meterlab.streaming.inbox import MAX_FILES_PER_BATCH, batch_name, catch_up, with_progress
 from meterlab.streaming.merged_table import MergedTable
 
 __all__ = ["stream_weather_range_monitor"]
 
-# The counts are partitioned by ranges of sites, so a batch from one region rewrites only its own.
-SITES_PER_PARTITION = 1_000_000
-
 
 def range_monitor_writer(weather: DataFrame, store: TableStore) -> DataStreamWriter:
     """Sort each batch into ``accepted`` and ``quarantine``, and add it to the running counts."""
     counts = quality_counts_table(store)
     broken = F.array_compact(F.array(*(F.when(out_of_bounds(name, WEATHER_BOUNDS), name) for name in WEATHER_BOUNDS)))
-    site_range = F.floor(F.col("site_id") / SITES_PER_PARTITION)
 
     def check(batch: DataFrame, batch_id: int) -> None:
         part, is_sound = batch_name(batch_id), F.array_size(broken) == 0
@@ -35,7 +31,7 @@ def range_monitor_writer(weather: DataFrame, store: TableStore) -> DataStreamWri
             store.spark,
             lambda: store.append("accepted", part, batch.where(is_sound)),
             lambda: store.append("quarantine", part, batch.where(~is_sound).withColumn("broken_measures", broken)),
-            lambda: counts.merge(tallies.withColumn("site_range", site_range), batch_id),
+            lambda: counts.merge(tallies, batch_id),
         )
 
     return with_progress(weather, store).foreachBatch(check)
@@ -53,16 +49,20 @@ def read_quarantine(store: TableStore) -> DataFrame:
 
 def read_quality_counts(store: TableStore) -> DataFrame:
     """Per site and measure: the rows, missing values and violations so far, and the latest violation."""
-    return quality_counts_table(store).read().drop("site_range")
+    return quality_counts_table(store).read()
 
 
 def stream_weather_range_monitor(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    batch_files: int = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """Validate weather as it arrives, set aside impossible rows, and keep quality counts per site."""
     store = TableStore(spark, output_dir)
     writer = partial(range_monitor_writer, store=store)
-    catch_up(Inputs.of(spark, source), "weather_history", writer, store, inbox)
+    catch_up(Inputs.of(spark, source), "weather_history", writer, store, inbox, batch_files)
     return read_quality_counts(store)
 
 
@@ -80,13 +80,13 @@ def quality_counts_table(store: TableStore) -> MergedTable:
     """The stored running counts."""
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("site_id", "measure", "site_range").agg(
+        return rows.groupBy("site_id", "measure").agg(
             *(F.sum(name).alias(name) for name in ("row_count", "missing_count", "violations")),
             F.max("last_violation_ts").alias("last_violation_ts"),
         )
 
     schema = (
         "site_id bigint, measure string, row_count bigint, missing_count bigint, violations bigint,"
-        " last_violation_ts timestamp_ntz, site_range bigint"
+        " last_violation_ts timestamp_ntz"
     )
-    return MergedTable(store, "quality_counts", schema, "site_range", combine)
+    return MergedTable(store, "quality_counts", schema, "site_id", combine)
