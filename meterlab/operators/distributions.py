@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlab.operators.joins import lookup
+from meterlab.storage.scratch import materialize
 
 # Doubles span 2,100 octaves on each side of zero, which bounds the first pass of a quantile search.
 BUCKETS_PER_OCTAVE = 64
@@ -59,9 +60,7 @@ def exact_quantiles(counts: DataFrame, shares: Sequence[float], by: str = "colum
     wanted rank, until those hold a single value. That usually takes two passes and never more than
     five. Nothing is sorted, and only bucket totals are collected.
     """
-    value = F.col("value")
-    octaves = F.signum(value) * (F.log2(F.abs(value)) + 1075)
-    buckets = _weigh_buckets(counts, F.col(by), F.rint(octaves * BUCKETS_PER_OCTAVE))
+    buckets = _weigh_buckets(counts, F.col(by), _logarithmic_bucket())
     totals = {group: int(table[:, 2].sum()) for group, table in buckets.items()}
     places = {group: [share * (total - 1) for share in shares] for group, total in totals.items()}
     searches = {
@@ -80,6 +79,18 @@ def exact_quantiles(counts: DataFrame, shares: Sequence[float], by: str = "colum
     return {group: Quantiles(totals[group], [interpolate(group, p) for p in places[group]]) for group in places}
 
 
+def quantile_ranges(df: DataFrame, column: str, shares: Sequence[float]) -> list[tuple[float, float]]:
+    """Narrow ranges that hold the values of each quantile, straight from one scan; none if there are no values."""
+    values = df.select(F.col(column).cast("double").alias("value"), F.lit(1).alias("weight")).dropna()
+    buckets = _weigh_buckets(values, F.lit(0), _logarithmic_bucket()).get(0)
+    places = [] if buckets is None else [share * (buckets[:, 2].sum() - 1) for share in shares]
+    return [(_narrow(column, int(p), buckets).low, _narrow(column, math.ceil(p), buckets).high) for p in places]
+
+
+def _logarithmic_bucket() -> Column:
+    return F.rint(F.signum("value") * (F.log2(F.abs("value")) + 1075) * BUCKETS_PER_OCTAVE)
+
+
 def _refine(counts: DataFrame, by: str, searches: list[_Search]) -> list[_Search]:
     """Narrow every search in one pass. Their ranges are buckets, so they are equal or disjoint."""
     value = F.col("value")
@@ -140,7 +151,7 @@ def weighted_moments(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     value, weight = F.col("value"), F.col("weight")
     mean = F.least(F.greatest(F.sum(value * weight) / F.sum(weight), F.min(value)), F.max(value))
-    centred = lookup(counts, counts.groupBy(*by).agg(mean.alias("mean")), by, spread_by="value")
+    centred = lookup(counts, materialize(counts.groupBy(*by).agg(mean.alias("mean"))), by, spread_by="value")
     deviation = value - F.col("mean")
     return centred.groupBy(*by).agg(
         F.sum(weight).alias("value_count"),
@@ -164,7 +175,8 @@ def histograms(counts: DataFrame, by: Sequence[str], bins: Column) -> DataFrame:
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     padding = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = counts.groupBy(*by).agg((F.min(value) - padding).alias("low"), (F.max(value) + padding).alias("high"))
+    ends = ((F.min(value) - padding).alias("low"), (F.max(value) + padding).alias("high"))
+    ranges = materialize(counts.groupBy(*by).agg(*ends))
     index = F.floor(F.try_divide(bins * (value - low), high - low) + _EDGE_TOLERANCE)
     filled = (
         lookup(counts, ranges, by, spread_by="value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlab.domain import CONSTRUCTION_CUTOFF_YEAR, ELECTRICITY, OUTLIER_MULTIPLIER
 from meterlab.functions.meters import in_common_units
-from meterlab.operators.distributions import column_value_counts, exact_quantiles, quartile_fences
+from meterlab.operators.distributions import column_value_counts, exact_quantiles, quantile_ranges, quartile_fences
 from meterlab.operators.joins import lookup
 from meterlab.storage.scratch import temporary
 
@@ -54,11 +54,24 @@ def convert_site_statistics(statistics: DataFrame, sites: DataFrame, *columns: s
 
 
 def find_outlier_fence(readings: DataFrame, multiplier: float = OUTLIER_MULTIPLIER) -> OutlierFence:
-    """The upper fence over all readings from their exact quartiles, in one scan."""
-    with temporary(column_value_counts(readings, ["meter_reading"])) as counts:
-        quartiles = exact_quantiles(counts, [0.25, 0.75]).get("meter_reading")
-        if quartiles is None:
-            return OutlierFence(None, 0, 0)
+    """The upper fence over all readings from their exact quartiles.
+
+    A first scan brackets the quartiles. A second counts distinct values only within those brackets and from
+    the lowest possible fence on. It lumps the others together, which moves no quartile and saves shuffling them.
+    """
+    ranges = quantile_ranges(readings, "meter_reading", [0.25, 0.75])
+    if not ranges:
+        return OutlierFence(None, 0, 0)
+    (q1_low, q1_high), (q3_low, q3_high) = ranges
+    value, (_, lowest_fence) = F.col("meter_reading"), quartile_fences(q1_high, q3_low, multiplier)
+    lumped = (
+        F.when(value < q1_low, q1_low)
+        .when((value > q1_high) & (value < q3_low), q1_high)
+        .when((value > q3_high) & (value <= lowest_fence), q3_high)
+        .otherwise(value)
+    )
+    with temporary(column_value_counts(readings.select(lumped.alias("lumped")), ["lumped"])) as counts:
+        quartiles = exact_quantiles(counts, [0.25, 0.75])["lumped"]
         _, upper = quartile_fences(*quartiles.values, multiplier)
         above = counts.where(F.col("value") > upper).agg(F.sum("weight")).first()[0]
     return OutlierFence(upper, quartiles.count, above or 0)

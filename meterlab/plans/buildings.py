@@ -1,5 +1,7 @@
 """What the building stock looks like, and which meters and readings its buildings have."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from meterlab.operators.distributions import histograms, value_counts
 from meterlab.operators.encoding import crosstab
 from meterlab.operators.ranking import number_rows
 from meterlab.operators.readings import new_building_ids, shows_consumption
-from meterlab.operators.screening import correlate_pairs
+from meterlab.operators.screening import correlate_few
 from meterlab.sources.inputs import Inputs, Source
 from meterlab.storage.scratch import materialize
 
@@ -86,7 +88,7 @@ def site_use_crosstab(spark: SparkSession, source: Source) -> DataFrame:
 
 def building_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate size, age and floors, to see which attribute adds little to the others."""
-    return correlate_pairs(Inputs.of(spark, source).read("buildings"), BUILDING_MEASURES)
+    return correlate_few(Inputs.of(spark, source).read("buildings"), list(combinations(sorted(BUILDING_MEASURES), 2)))
 
 
 def year_built_histogram_by_site(spark: SparkSession, source: Source, bins: int = 10) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlab.domain import MODELLED_MEASURES, WEATHER_FILL_METHODS, WEATHER_MEASURES
@@ -30,10 +30,12 @@ __all__ = [
     "weather_missing_by_site",
     "daily_site_weather",
     "hourly_temperature_by_site",
+    "hourly_weather_profile",
     "site_weather_extract",
 ]
 
 _PEAK_TOLERANCE = 1e-9
+_SITES_PER_BLOCK = 128
 
 
 def history_grid(inputs: Inputs, measures: Sequence[str], site_columns: Sequence[str] = ()) -> DataFrame:
@@ -79,23 +81,40 @@ def donor_site_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """For each site without pressure data, rank its neighbours that have some as donors.
 
     The best donor is the one whose temperatures follow the site's own most closely. Sites are
-    compared only within their area, and the join on area and time spreads a large area over its hours.
+    compared only within their area. Both sides of an area are cut into blocks, and each task takes two
+    blocks, so it finishes all their pairs and a large area still spreads over the cluster.
     """
     inputs = Inputs.of(spark, source)
-    weather = inputs.read("weather_history")
+    weather, is_candidate = inputs.read("weather_history"), F.col("has_pressure")
     barometers = weather.groupBy("site_id").agg((F.count(PRESSURE) > 0).alias("has_pressure"))
     roles = materialize(inputs.read("sites").select("site_id", "area_id").join(barometers, "site_id"))
-    temperatures = weather.groupBy("site_id", "ts").agg(F.avg("air_temperature").alias("temperature")).dropna()
-    per_time = materialize(lookup(temperatures, roles, "site_id", "inner", spread_by="ts"), ["has_pressure"])
-    candidates = per_time.where("has_pressure").select(
-        "area_id", "ts", F.col("site_id").alias("candidate_id"), F.col("temperature").alias("candidate_temperature")
+    areas = roles.groupBy("area_id").agg(
+        F.ceil(F.count_if(~is_candidate) / _SITES_PER_BLOCK).alias("rows"),
+        F.ceil(F.count_if(is_candidate) / _SITES_PER_BLOCK).alias("columns"),
     )
-    difference = F.abs(F.col("temperature") - F.col("candidate_temperature"))
+    placed = lookup(roles, materialize(areas.where("rows * columns > 0")), "area_id", "inner", spread_by="site_id")
+
+    def tiles(side: str, is_own_side: Column) -> Column:
+        own_block = F.array(F.pmod(F.xxhash64("site_id"), F.col(side)))
+        return F.explode(F.when(is_own_side, own_block).otherwise(F.sequence(F.lit(0), F.col(side) - 1)))
+
+    def reports(is_wanted: Column) -> Column:
+        return F.collect_list(F.when(is_wanted, F.struct("site_id", "temperature")))
+
+    temperatures = weather.groupBy("site_id", "ts").agg(F.avg("air_temperature").alias("temperature")).dropna()
+    tile, difference = ["area_id", "row", "column"], F.abs(F.col("temperature") - F.col("candidate_temperature"))
     pairs = (
-        per_time.where(~F.col("has_pressure"))
-        .join(candidates, ["area_id", "ts"])
-        .groupBy("site_id", "candidate_id")
+        lookup(temperatures, materialize(placed), "site_id", "inner", spread_by="ts")
+        .withColumn("row", tiles("rows", ~is_candidate))
+        .withColumn("column", tiles("columns", is_candidate))
+        .repartition(*tile)
+        .groupBy(*tile, "ts")
+        .agg(reports(~is_candidate).alias("recipients"), reports(is_candidate).alias("candidates"))
+        .select(*tile, "candidates", F.inline("recipients"))
+        .select("*", F.inline("candidates").alias("candidate_id", "candidate_temperature"))
+        .groupBy(*tile, "site_id", "candidate_id")
         .agg(F.count("*").alias("shared_times"), F.avg(difference).alias("mean_abs_difference"))
+        .drop(*tile)
     )
     ranked = number_rows(pairs, ["site_id"], [F.round("mean_abs_difference", 6), "candidate_id"])
     return ranked.select(*pairs.columns, (F.col("position") + 1).cast("int").alias("donor_rank"))
@@ -144,6 +163,12 @@ def hourly_temperature_by_site(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def hourly_weather_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every site's typical day: the plain mean of each raw measure by UTC hour of day."""
+    hours = Inputs.of(spark, source).read("weather_history").groupBy("site_id", F.hour("ts").alias("hour"))
+    return hours.agg(F.count("*").alias("row_count"), *(F.avg(name).alias(name) for name in WEATHER_MEASURES))
+
+
 def site_weather_extract(
     spark: SparkSession,
     source: Source,
