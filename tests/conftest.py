@@ -2,6 +2,7 @@ import inspect
 import os
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
+from dataclasses import replace
 from pathlib import Path
 from typing import NamedTuple
 
@@ -12,11 +13,45 @@ from pyspark.sql import SparkSession
 
 from meterlab.catalog import JOBS
 from meterlab.frames import small_table
+from meterlab.models.search import SEARCH_SPACES, SearchSpace
+from meterlab.models.trees import BoostingSettings
 from meterlab.session import local_session
 from meterlab.storage.store import TableStore
 
 pytest.register_assert_rewrite("tests.helpers")
 
+# Small settings for the jobs that fit many models. boosted_holdout_predictions runs with its defaults.
+SMALL_FIT = BoostingSettings(round_limit=4, max_depth=6, patience=2)
+SMALL_FITS = {"boost_a": SMALL_FIT, "boost_b": replace(SMALL_FIT, learning_rate=0.3, max_depth=5, row_fraction=0.8)}
+SMALL_SPACE = SearchSpace(learning_rate=(0.01, 0.1), max_depth=(4, 5), min_leaf_rows=(5, 50), round_limit=2)
+SMALL_SEARCH = {"trials": 2, "spaces": dict.fromkeys(SEARCH_SPACES, SMALL_SPACE)}
+JOB_OPTIONS = {
+    "boosting_learning_curve": {"settings": SMALL_FIT},
+    "boosting_search_resume": {"first_trials": 2, "further_trials": 1, "space": SMALL_SPACE},
+    "boosting_slow_refit": {"settings": replace(SMALL_FIT, round_limit=2)},
+    "model_comparison": {"boosted": SMALL_FITS},
+    "model_publish_reload": {"settings": SMALL_FIT},
+    "tuned_model_comparison": {**SMALL_SEARCH, "factor": 2},
+    "train_and_forecast": {"boosted": SMALL_FITS},
+    "tuned_forecast": SMALL_SEARCH,
+    "forecast_backtest": {"boosted": SMALL_FITS},
+}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sample_periods() -> Iterator[None]:
+    """The periods that the sample data and the SQL specifications cover."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("METERLAB_HISTORY", "2016-01-01T00:00/2016-02-29T23:00")
+        patch.setenv("METERLAB_FORECAST", "2017-01-01T00:00/2017-01-14T23:00")
+        yield
+
+
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample folders sf0.001 and sf0.01", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -36,13 +71,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """Twenty sites: enough for donors, rare labels and every kind of dirt."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     """Two sites."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture
@@ -73,6 +108,7 @@ def job_runs(request, spark, sample_data, tmp_path_factory) -> Iterator[dict[str
 
     def run(name: str, output_dir: str) -> JobRun:
         options = {"output_dir": output_dir} if "output_dir" in inspect.signature(JOBS[name]).parameters else {}
+        options |= JOB_OPTIONS.get(name, {})
         return JobRun(JOBS[name](spark, sample_data, **options).toArrow(), TableStore(spark, output_dir))
 
     names = dict.fromkeys(name for item in request.session.items for m in item.iter_markers("job") for name in m.args)

@@ -24,6 +24,16 @@ def test_an_option_belongs_to_its_own_job(capsys):
     assert "--count" in capsys.readouterr().err
 
 
+def test_settings_can_be_changed_for_one_model_or_for_all():
+    parser = build_parser()
+    boosted = parser.parse_args(
+        ["model_comparison", "--input", "x", "--boosted", "round_limit=7 patience=None"]
+    ).boosted
+    assert [(own.round_limit, own.patience, own.max_depth) for own in boosted.values()] == [(7, None, 10), (7, None, 7)]
+    search = parser.parse_args(["boosting_search_resume", "--input", "x", "--space", "max_depth=3,9"])
+    assert (search.space.max_depth, search.space.round_limit, search.first_trials) == ((3, 9), 1_000, 100)
+
+
 def test_options_reach_the_job(spark, tiny_data, tmp_path):
     main(["readings_head_and_tail", "--input", tiny_data, "--result", str(tmp_path / "result"), "--count", "5"])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 10

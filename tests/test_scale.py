@@ -5,13 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from meterlab.operators.distributions import column_value_counts, histograms, weighted_moments
 from meterlab.operators.joins import hot_values, join_splitting, lookup
 from meterlab.operators.ranking import head_and_tail, number_rows
 from meterlab.plans import consumption, outliers, preparation, weather
+from meterlab.sources.csv_lines import parse_lines
 from meterlab.sources.inputs import Inputs
+from meterlab.storage.scratch import materialize
 from tests.helpers import assert_same_rows, executed_plan, expected, settings, tuples
 
 NOTHING_FITS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+LITTLE_FITS = {"spark.sql.autoBroadcastJoinThreshold": "16k"}
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -107,3 +111,18 @@ def test_the_grid_and_its_fills_share_their_shuffles_and_stay_in_the_jvm(spark,
 def test_too_many_sites_to_broadcast_cost_only_a_shuffle_of_the_sites(spark, tiny_data):
     with settings(spark, NOTHING_FITS):
         assert executed_plan(weather.weather_cubic_fill(spark, tiny_data)).count("Exchange hashpartitioning") == 3
+
+
+def test_csv_lines_meet_their_headers_without_being_shuffled(spark, sample_data):
+    with settings(spark, LITTLE_FITS):
+        assert "hashpartitioning" not in executed_plan(
+            parse_lines(Inputs(spark, sample_data).read("csv_lines"), "meter")
+        )
+
+
+def test_value_counts_are_not_shuffled_to_meet_the_totals_of_their_column(spark):
+    counts, by = materialize(column_value_counts(spark.range(50_000), ["id"])), ["column_name"]
+    with settings(spark, LITTLE_FITS):
+        for report in (weighted_moments(counts, by), histograms(counts, by, F.lit(4))):
+            shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", executed_plan(report))
+            assert shuffled and all("partial_sum" in child or "Generate" in child for child in shuffled)

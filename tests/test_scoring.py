@@ -1,11 +1,11 @@
 import math
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from meterlab.domain import DEFAULT_FORECAST, MODELS
+from meterlab.domain import MODELS
 from meterlab.operators.quality import DataQualityError
 from meterlab.plans import scoring
 from meterlab.sources.exports import read_exports, write_exports
@@ -13,7 +13,7 @@ from meterlab.sources.inputs import Inputs
 from tests.fixtures import BUILDINGS, BUNDLES, SITES
 from tests.helpers import assert_same_rows, expected, hour, settings, tuples, write_inputs
 
-NEW_YEAR = DEFAULT_FORECAST.start
+NEW_YEAR = datetime(2017, 1, 1)
 
 
 @pytest.fixture
@@ -85,3 +85,39 @@ def test_bulk_scoring_with_the_saved_release_repeats_the_forecast(run, spark, sa
 def test_a_forecast_is_exported_in_the_shape_of_the_template(run, spark, sample_data):
     template = spark.read.parquet(f"{sample_data}/submission_template.parquet")
     assert tuples(read_exports(run.store, scoring.EXPORTS), "row_id") == tuples(template, "row_id")
+
+
+def test_area_scaling_weighs_each_scored_row_of_a_meter_type_once(spark, folder):
+    low, high = math.expm1(1), math.expm1(2)
+    wanted = [(0, 0, 1000, low, low * 0.75), (1, 0, 1000, high, high * 0.75), (2, 1, 1000, high, high)]
+    np.testing.assert_allclose(
+        tuples(scoring.area_scaled_predictions(spark, folder)), [*wanted, (3, 0, 2000, high, high * 1.5)]
+    )
+
+
+@pytest.fixture
+def history(tmp_path) -> str:
+    """The noon reading is corrected once, and an outage follows."""
+    readings = [(12, math.expm1(4)), (12, math.expm1(3)), (13, math.expm1(2)), (14, 0.0)]
+    return write_inputs(
+        tmp_path / "history",
+        sites=SITES,
+        buildings=BUILDINGS,
+        model_bundles=BUNDLES,
+        weather_history=[(site, hour(8), 5.0, None, 1.0, None, 1000.0, 90.0, 2.0) for site in (1, 2)],
+        meter_readings=[(row_id, 2, 20, 0, hour(at), value) for row_id, (at, value) in enumerate(readings)],
+    )
+
+
+def test_released_errors_are_logarithmic_with_boosted_predictions_floored(spark, history):
+    squares = dict.fromkeys(MODELS, 0.0)
+    for row in scoring.released_model_error(spark, history).collect():
+        squares[row.model] += row.row_count * row.rmse**2
+    assert squares == pytest.approx({"lasso": 9 + 4 + 1, "boost_a": 9 + 4 + 0, "boost_b": 16 + 9 + 4})
+
+
+def test_savings_use_the_last_delivery_and_skip_outages(spark, history):
+    [(*key, actual, baseline, savings)] = tuples(scoring.baseline_savings(spark, history))
+    assert key == [20, 0, date(2016, 1, 31), 2]
+    one, two, three = np.expm1([1, 2, 3])
+    assert (actual, baseline, savings) == pytest.approx((three + two, one + two, one - three))

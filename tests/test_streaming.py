@@ -1,16 +1,20 @@
-from datetime import date
+import math
+from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.plans.requests import RequestScorer
+from meterlab.plans.scoring import forecast_context, released_models
 from meterlab.sources.inputs import Inputs
 from meterlab.sources.schemas import INPUT_SCHEMAS
 from meterlab.storage.files import list_folder
 from meterlab.streaming import readings, scoring, weather
 from meterlab.streaming.inbox import read_inbox
+from meterlab.streaming.merged_table import MergedTable
 from tests.fixtures import BUILDINGS, BUNDLES, SITES, body, meter_half, weather_half
 from tests.helpers import NAN, hour, tuples, write_inputs
 
@@ -61,7 +65,7 @@ def test_the_highest_row_id_wins_whenever_it_arrives(deliver, deliver_and_crash,
     ]
 
 
-def test_a_late_reading_rewrites_only_its_own_day(spark, deliver, table, store):
+def test_a_late_reading_writes_only_its_own_total(spark, deliver, table, store):
     writer = partial(readings.daily_load_writer, sites=table(INPUT_SCHEMAS["sites"], SITES), store=store)
     deliver("meter_readings", writer, [(0, 2, 20, 0, hour(0), 2.0), (1, 1, 10, 1, hour(24 * 400), 100.0)])
     unusable = [(2, 2, 20, 0, hour(1), NAN), (3, 2, 20, 0, hour(1), 0.0), (4, 2, 20, 9, hour(1), 1.0)]
@@ -71,9 +75,54 @@ def test_a_late_reading_rewrites_only_its_own_day(spark, deliver, table, store):
         (1, 1, date(2017, 2, 4), 1, 8.33, 8.33),
         (2, 0, date(2016, 1, 1), 2, 4.0, 6.0),
     ]
-    rewritten = list_folder(spark, store.parts("daily_load")[-1])
-    assert [name for name in rewritten if name.startswith("day=")] == ["day=2016-01-01"]
-    assert readings.daily_load_table(store).superseded == [f"{store.parts('daily_load')[0]}/day=2016-01-01"]
+    assert tuples(spark.read.parquet(store.parts("daily_load")[-1]), "day", "reading_count") == [(date(2016, 1, 1), 1)]
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_table(spark, store, tmp_path, monkeypatch):
+    rows = spark.range(38).selectExpr(
+        *("id AS row_id", "1L AS site_id", "id AS building_id", "0 AS meter"),
+        *("timestamp_ntz'2016-01-01' AS ts", "1D AS meter_reading"),
+    )
+    rows.coalesce(1).write.option("maxRecordsPerFile", 2).parquet(f"{tmp_path}/inbox")
+    listed, merge, listed_by_batch = [], MergedTable.merge, []
+
+    def counting_list(*arguments) -> list[str]:
+        listed.extend(names := list_folder(*arguments))
+        return names
+
+    def counting_merge(*arguments) -> None:
+        listed.clear()
+        merge(*arguments)
+        listed_by_batch.append(len(listed))
+
+    for module in ("meterlab.storage.store", "meterlab.streaming.merged_table"):
+        monkeypatch.setattr(f"{module}.list_folder", counting_list)
+    monkeypatch.setattr(MergedTable, "merge", counting_merge)
+    current = readings.stream_latest_readings(spark, str(tmp_path), store.root, f"{tmp_path}/inbox", batch_files=1)
+    assert tuples(current, "row_id", "deliveries") == [(row_id, 1) for row_id in range(38)]
+    assert [pq.read_table(part).num_rows for part in store.parts("latest_readings")] == ([2] * 7 + [16]) * 2 + [2] * 3
+    assert listed_by_batch == ([0] * 7 + [7]) * 2 + [0] * 3
+    assert len(readings.latest_readings_table(store).superseded()) == 14
+
+
+def test_hours_are_predicted_once_across_a_crash(spark, deliver, deliver_and_crash, table, store, tmp_path):
+    noon = datetime(2017, 1, 1, 12)
+    forecast = [(site, noon, 5.0, None, 1.0, None, 1000.0, 90.0, 2.0) for site in (1, 2)]
+    tables = {"sites": SITES, "buildings": BUILDINGS, "model_bundles": BUNDLES, "weather_forecast": forecast}
+    inputs = Inputs(spark, write_inputs(tmp_path / "input", **tables))
+    context = forecast_context(inputs).stored()
+    writer = partial(scoring.prediction_writer, context=context, models=released_models(inputs), store=store)
+    batch = [(1, 20, 0, noon), (2, 99, 0, noon)]
+    deliver_and_crash("scoring_rows", writer, batch)
+    deliver("scoring_rows", writer, [(3, 20, 0, hour(1, noon))])
+    assert tuples(scoring.read_predictions(store)) == [
+        (1, 0, pytest.approx(math.expm1(1)), "2.0.0"),
+        (2, 0, None, None),
+        (3, 0, pytest.approx(math.expm1(2)), "2.0.0"),
+    ]
+    assert tuples(
+        context.narrowed_to(table(INPUT_SCHEMAS["scoring_rows"], batch)).weather, "site_id", "ts"
+    ) == [(2, noon)]
 
 
 def test_weather_is_accepted_or_quarantined_exactly_once(deliver, deliver_and_crash, store):

@@ -2,18 +2,19 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from meterlab.domain import MODEL_FEATURES
+from meterlab.domain import FORECAST_FEATURES, MODEL_FEATURES
 from meterlab.frames import small_table
-from meterlab.models import search
+from meterlab.models import search, trees
 from meterlab.models.encoder import STATE_SCHEMA, Encoder
 from meterlab.models.ensemble import ensemble_prediction
 from meterlab.models.fitting import Experiment
 from meterlab.models.release import Release
 from meterlab.models.search import BoostingSearch, SearchSpace
-from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, with_vectors
+from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, grow, last_improving_round, with_vectors
 from meterlab.plans.training import PENALTY_GRID
 from tests.helpers import assert_is_lasso_optimum, expected, lasso_by_gradient_descent, rmse, tuples
 
@@ -60,17 +61,48 @@ def test_fits_ignore_test_rows_and_partitioning(planted):
     assert first.lassos[0].intercept == pytest.approx(second.lassos[0].intercept)
 
 
+def test_a_fit_in_several_partitions_ignores_the_cores_and_the_other_meters(spark, planted, monkeypatch):
+    monkeypatch.setattr(trees, "MIN_ROWS_PER_TASK", 100)
+    with planted.boosting_input(0) as rows:
+        assert rows.rdd.getNumPartitions() == 4
+
+    def with_second_meter(df):
+        return df.union(df.withColumn("meter", F.lit(1)))
+
+    together = Experiment(with_second_meter(planted.rows), ["x"], Encoder(with_second_meter(planted.encoder.state)))
+    boosted, fits = {"m": BoostingSettings(round_limit=2, max_depth=3, row_fraction=0.7)}, []
+    for cores, experiment in ((1, planted), (64, together)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fits.append(experiment.boost(boosted)["m"][0].nodes)
+    assert fits[0].equals(fits[1])
+
+
+def test_patience_bridges_a_dry_spell_only_if_it_is_shorter():
+    errors = [5.0, 4.0, 4.0, 4.5, 3.0, 3.5]
+    assert [last_improving_round(errors, patience) for patience in (1, 2, 3)] == [2, 2, 5]
+
+
+def test_a_fit_is_the_same_however_many_rounds_are_tried_first(planted, monkeypatch):
+    noisy = with_target(planted, "train", F.col("target") + F.hash("id") / 2.0**33)
+    boosted, fits = {"m": BoostingSettings(learning_rate=0.3, max_depth=1, row_fraction=0.8, patience=2)}, []
+    for rounds in (1, 25):
+        monkeypatch.setattr(BoostingSettings, "likely_rounds", lambda *_, rounds=rounds: rounds)
+        fits.append(noisy.boost(boosted)["m"][0])
+    assert fits[0] == fits[1]
+    assert len(fits[0].validation_errors) - 2 == fits[0].kept_rounds == np.argmin(fits[0].validation_errors) + 1 > 3
+
+
 def test_boosting_stops_when_validation_gets_worse(planted):
     opposed = with_target(planted, "validation", 1 - F.col("target"))
     release = opposed.fit({"m": BoostingSettings(round_limit=50, max_depth=2)})
-    assert {node.tree for node in release.ensembles["m"][0]} == {0}
+    assert set(release.ensembles["m"][0]["tree"].to_pylist()) == {0}
 
 
 def test_exported_trees_predict_as_mllib_does(spark, planted):
     features = ["id", "x"]
     vectors = with_vectors(planted.rows, features)
-    model = fit_boosted(vectors, BoostingSettings(round_limit=3, max_depth=3))
-    exported = ensemble_prediction({0: export_nodes(spark, model, features)}, F.col("meter"), features)
+    model = grow(vectors, BoostingSettings(max_depth=3), 3)
+    exported = ensemble_prediction({0: export_nodes(spark, model, features, 3)}, F.col("meter"), features)
     both = model.transform(vectors).select("prediction", exported).collect()
     np.testing.assert_allclose(*zip(*both), atol=1e-12)
 
@@ -78,20 +110,20 @@ def test_exported_trees_predict_as_mllib_does(spark, planted):
 def test_a_search_resumes_without_repeating_a_trial(planted, store, monkeypatch):
     space, fitted = SearchSpace(max_depth=(2, 2), round_limit=1), []
 
-    def fail_on_the_second_fit(rows, settings, **options):
+    def fail_on_the_second_fit(rows, features, settings):
         fitted.append(settings)
         if len(fitted) == 2:
             raise InterruptedError
-        return fit_boosted(rows, settings, **options)
+        return fit_boosted(rows, features, settings)
 
     monkeypatch.setattr(search, "fit_boosted", fail_on_the_second_fit)
     with pytest.raises(InterruptedError):
-        BoostingSearch(store, space).run(planted, 3)
+        BoostingSearch(store, {(0, "m"): space}).run(planted, 3)
     before = tuples(BoostingSearch(store).trials().drop("is_best"))
-    BoostingSearch(store, space).extend(planted, 2)
-    assert fitted == [space.draw(0, trial) for trial in (0, 1, 1, 2)]
+    BoostingSearch(store, {(0, "m"): space}).extend(planted, 2)
+    assert fitted == [space.draw(0, "m", trial) for trial in (0, 1, 1, 2)]
     assert tuples(BoostingSearch(store).trials().drop("is_best"))[:1] == before
-    assert BoostingSearch(store).best_settings()[0] in fitted
+    assert BoostingSearch(store).best_fits()["m"][0].settings in fitted
 
 
 @pytest.mark.job("lasso_baseline")
@@ -129,6 +161,68 @@ def test_boosting_beats_the_baseline_on_unseen_rows(run, matrix, baseline_errors
     assert run.store.has("release")
 
 
+@pytest.mark.job("boosted_holdout_predictions")
+def test_the_default_fit_ends_by_validation_and_beats_its_first_six_trees(run, spark, matrix):
+    release = Release.load(spark, run.store.path("release"))
+    for meter, nodes in release.ensembles["boost_a"].items():
+        used = release.settings["boost_a"][meter]
+        assert len(nodes["tree"].unique()) + used.patience < used.round_limit == 1_000
+    nodes, rows = release.ensembles["boost_a"][0], matrix.query("meter == 0 and split == 'validation'")
+    whole, six = (ensemble_prediction({0: n}, F.lit(0), FEATURES) for n in (nodes, nodes.filter(pc.field("tree") < 6)))
+    target, whole, six = zip(*spark.createDataFrame(rows).select("target", whole, six).collect())
+    assert rmse(whole, target) < rmse(six, target)
+
+
+@pytest.mark.job("boosting_learning_curve")
+def test_the_learning_curve_ends_the_saved_model_at_its_best_round(run, spark):
+    saved = Release.load(spark, run.store.path("release")).ensembles["boost_a"]
+    for meter, curve in run.frame.groupby("meter"):
+        [kept] = curve[curve.is_kept].itertuples()
+        assert curve.round_no.tolist() == [1, 2, 3, 4] and curve.train_rmse.dropna().is_monotonic_decreasing
+        assert kept.validation_rmse == curve.validation_rmse.min() and curve.test_rmse.dropna().tolist() == [
+            kept.test_rmse
+        ]
+        assert len(saved[meter]["tree"].unique()) == kept.round_no
+
+
+@pytest.mark.job("tuned_model_comparison")
+def test_the_winners_are_compared_and_one_is_refitted_slowly(run):
+    best = BoostingSearch(run.store).trials().where("is_best").toPandas().set_index(["meter", "model"])
+    assert len(run.frame) == 24 and run.frame.is_best.sum() == 12
+    for row in run.frame.query("split == 'validation'").itertuples():
+        winner, is_refit = best.loc[row.meter, row.model], (row.meter, row.model) == (0, "boost_a")
+        assert (row.best_trial, row.search_rmse) == (winner.trial, winner.validation_rmse)
+        assert row.learning_rate == winner.learning_rate / (2 if is_refit else 1)
+        assert is_refit or row.rmse == pytest.approx(row.search_rmse)
+
+
+@pytest.mark.job("tuned_forecast")
+def test_the_forecast_uses_each_stored_winner(run, spark, sample_data):
+    release, scored = Release.load(spark, run.store.path("release")), run.frame[run.frame.scored]
+    assert len(run.frame) == len(expected(sample_data, "scoring_features")) and len(scored) > 0.8 * len(run.frame)
+    assert scored.notna().all(axis=None) and run.frame[~run.frame.scored].iloc[:, 3:].isna().all(axis=None)
+    winners = BoostingSearch(run.store).trials().where("is_best").collect()
+    assert len(winners) == 8
+    for best in winners:
+        used = release.settings[best.model][best.meter]
+        assert (used.learning_rate, used.max_depth) == (best.learning_rate, best.max_depth)
+        assert len(release.ensembles[best.model][best.meter]["tree"].unique()) == best.kept_rounds
+        assert set(scored[scored.meter == best.meter][best.model.replace("boost", "trial")]) == {best.trial}
+
+
+@pytest.mark.job("forecast_backtest")
+def test_the_backtest_splits_at_the_cutoff_and_pools_all_meters(run, sample_data):
+    table = expected(sample_data, "training_table_build").to_pandas().dropna(subset=list(FORECAST_FEATURES))
+    target, is_earlier = np.log1p(table.meter_reading), table.ts < "2016-02-01"
+    means = table.meter.map(target[is_earlier].groupby(table.meter).mean())
+    pooled = run.frame.query("meter == -1").set_index("model")
+    assert len(run.frame) == 35 and set(
+        zip(pooled.train_rows, pooled.test_rows)
+    ) == {(sum(is_earlier), sum(~is_earlier))}
+    assert pooled.rmsle["mean"] == pytest.approx(rmse(means[~is_earlier], target[~is_earlier]))
+    assert pooled.rmsle.drop(["mean", "lasso"]).max() < pooled.rmsle["lasso"] < pooled.rmsle["mean"]
+
+
 @pytest.mark.job("model_comparison")
 def test_the_comparison_covers_every_model_and_split(run, matrix, baseline_errors):
     scores = run.frame.set_index(["meter", "model", "split"])
