@@ -39,7 +39,7 @@ def build_parser() -> argparse.ArgumentParser:
             nargs=2,
             type=datetime.fromisoformat,
             metavar=("FIRST", "LAST"),
-            help=f"first and last local hour of the {name} (default: ${{METERLAB_{name.upper()}}}, or else from the data)",
+            help=f"first and last local hour of the {name} (default: $METERLAB_{name.upper()}, or from the data)",
         )
     parser = argparse.ArgumentParser(prog="meterlab", description="Run a job on a folder of input tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")

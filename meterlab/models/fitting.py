@@ -76,8 +76,11 @@ class Experiment:
         vectors = with_vectors(visible, self.features).drop("meter", *self.features)
         return in_fitting_order(vectors, sum(self.row_counts[meter].values()))
 
-    def boost(self, boosted: Mapping[str, Tuning], with_train_errors: bool = False) -> Fits:
-        """Fit each ``boosted`` model on the training rows of each meter that it has settings for, side by side."""
+    def boost(self, boosted: Mapping[str, Tuning], **options) -> Fits:
+        """Fit each ``boosted`` model on the training rows of each meter that it has settings for, side by side.
+
+        The ``options`` are those of ``fit_boosted``.
+        """
         spark = self.matrix.sparkSession
         plans = {
             name: tuning if isinstance(tuning, Mapping) else dict.fromkeys(self.row_counts, tuning)
@@ -89,7 +92,7 @@ class Experiment:
             if not own:
                 return {}
             with self.boosting_input(meter) as rows:
-                return run_for_each(spark, own, lambda n: fit_boosted(rows, self.features, own[n], with_train_errors))
+                return run_for_each(spark, own, lambda name: fit_boosted(rows, self.features, own[name], **options))
 
         fits = run_for_each(spark, self.row_counts, fit_meter)
         return {name: {meter: own[name] for meter, own in fits.items() if name in own} for name in boosted}

@@ -52,7 +52,8 @@ class BoostingSettings:
 
     def likely_rounds(self, train_rows: int) -> int:
         """A rule of thumb for the best round: the more rows a leaf holds, the longer before trees learn noise."""
-        rounds = 0.7 * math.sqrt(train_rows / 2**self.max_depth) / self.learning_rate
+        leaf_rows = train_rows / 2**self.max_depth + min(self.min_leaf_rows, train_rows)
+        rounds = 0.04 * train_rows**0.25 * math.sqrt(leaf_rows) / self.learning_rate
         return min(self.round_limit, max(1, math.ceil(rounds)))
 
 
@@ -65,7 +66,7 @@ SETTINGS_SCHEMA = (
 # and shallower ones on random parts of it. Each level of each tree is a pass over the data, and for a
 # given number of passes a few deep trees predict better than many shallow ones.
 BOOSTING_PRESETS = {
-    "boost_a": BoostingSettings(learning_rate=0.25, max_depth=10),
+    "boost_a": BoostingSettings(learning_rate=0.3, max_depth=13, min_leaf_rows=50),
     "boost_b": BoostingSettings(
         learning_rate=0.35, max_depth=7, min_leaf_rows=10, row_fraction=0.8, feature_fraction=0.8
     ),
@@ -105,17 +106,23 @@ def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_boosted(
-    vectors: DataFrame, features: Sequence[str], settings: BoostingSettings, with_train_errors: bool = False
+    vectors: DataFrame,
+    features: Sequence[str],
+    settings: BoostingSettings,
+    with_train_errors: bool = False,
+    likely_rounds: int | None = None,
 ) -> BoostedFit:
     """Fit ``target`` on the ``train`` split of rows from ``with_vectors``, which should be ``in_fitting_order``.
 
-    The ``validation`` split decides when to stop; without one, a patient fit keeps its ``likely_rounds``.
-    MLlib has no patience and cannot resume. So a fit that has not stopped within the rounds first tried is
+    The ``validation`` split decides when to stop; without one, a rule of thumb does.
+    MLlib has no patience and cannot resume. So a fit that has not stopped soon after its ``likely_rounds`` is
     grown again with more, which repeats those rounds exactly and costs time but never changes the result.
     """
     spark = vectors.sparkSession
     train, validation = (vectors.where(F.col("split") == name) for name in ("train", "validation"))
-    rounds = settings.round_limit if settings.patience is None else settings.likely_rounds(train.count())
+    rounds = settings.round_limit
+    if settings.patience is not None:
+        rounds = min(rounds, likely_rounds or settings.likely_rounds(train.count()))
     if settings.patience is None or validation.isEmpty():
         return BoostedFit(settings, rounds, export_nodes(spark, grow(train, settings, rounds), features, rounds))
 

@@ -120,9 +120,8 @@ def test_hours_are_predicted_once_across_a_crash(spark, deliver, deliver_and_cra
         (2, 0, None, None),
         (3, 0, pytest.approx(math.expm1(2)), "2.0.0"),
     ]
-    assert tuples(
-        context.narrowed_to(table(INPUT_SCHEMAS["scoring_rows"], batch)).weather, "site_id", "ts"
-    ) == [(2, noon)]
+    narrowed = context.narrowed_to(table(INPUT_SCHEMAS["scoring_rows"], batch))
+    assert tuples(narrowed.weather, "site_id", "ts") == [(2, noon)]
 
 
 def test_weather_is_accepted_or_quarantined_exactly_once(deliver, deliver_and_crash, store):

@@ -216,9 +216,8 @@ def test_the_backtest_splits_at_the_cutoff_and_pools_all_meters(run, sample_data
     target, is_earlier = np.log1p(table.meter_reading), table.ts < "2016-02-01"
     means = table.meter.map(target[is_earlier].groupby(table.meter).mean())
     pooled = run.frame.query("meter == -1").set_index("model")
-    assert len(run.frame) == 35 and set(
-        zip(pooled.train_rows, pooled.test_rows)
-    ) == {(sum(is_earlier), sum(~is_earlier))}
+    assert len(run.frame) == 35
+    assert set(zip(pooled.train_rows, pooled.test_rows)) == {(sum(is_earlier), sum(~is_earlier))}
     assert pooled.rmsle["mean"] == pytest.approx(rmse(means[~is_earlier], target[~is_earlier]))
     assert pooled.rmsle.drop(["mean", "lasso"]).max() < pooled.rmsle["lasso"] < pooled.rmsle["mean"]
 
