@@ -72,7 +72,9 @@ class ChosenPath:
             depth, more = max([_PLANNED_DEPTH, *depths]), 1
             while self.recall_after(depths + [depth] * more) < self.recall:
                 more += 1
-            found, reached = self._run(workspace, sets.select("node", "signature"), range(len(depths), len(depths) + more))
+            found, reached = self._run(
+                workspace, sets.select("node", "signature"), range(len(depths), len(depths) + more)
+            )
             buckets += found
             depths += reached
         return union_all(bucket.select("path", "size", "node") for bucket in buckets)

@@ -8,7 +8,7 @@ from meterlab.llm.workspace import Workspace
 
 
 def connected_components(workspace: Workspace, edges: DataFrame) -> DataFrame:
-    """From edges between ``node`` and ``root``: every ``node`` but the smallest of its component, which is its ``root``.
+    """From edges between ``node`` and ``root``: each component's smallest node as ``root``, with every other ``node``.
 
     It takes a logarithmic number of steps, and none if the edges already form stars.
     """
@@ -20,7 +20,9 @@ def connected_components(workspace: Workspace, edges: DataFrame) -> DataFrame:
         moved = join_groups(edges, lowest.withColumnRenamed("node", "root"), "root", "degree")
         moved = workspace.store(moved.select("node", F.col("lowest").alias("root")).distinct())
         # Small star: the node and its smaller neighbours do so too.
-        smallest = workspace.store(moved.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree")))
+        smallest = workspace.store(
+            moved.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
+        )
         others = join_groups(moved, smallest, "node", "degree").where("root != lowest").select("root", "lowest")
         stars = workspace.store(smallest.select("node", F.col("lowest").alias("root")).union(others).distinct())
         workspace.discard(edges, lowest, moved, smallest)
@@ -29,7 +31,7 @@ def connected_components(workspace: Workspace, edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """Per ``node``: the ``lowest`` of it and its neighbours, its ``degree``, and how many neighbours are ``smaller``."""
+    """Per ``node``: the ``lowest`` of it and its neighbours, its ``degree``, and its ``smaller`` neighbours."""
     return (
         edges.union(edges.select("root", "node"))
         .groupBy("node")

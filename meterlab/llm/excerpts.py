@@ -119,7 +119,7 @@ def shared_excerpts(blocks: DataFrame, shards: int, window: int) -> DataFrame:
 
 
 def single_windows(excerpts: DataFrame, window: int) -> DataFrame:
-    """Make each window of the excerpts an excerpt with a bucket of its own. Equal ones of a block are merged at once."""
+    """Make each window an excerpt with a bucket of its own. Equal ones of a block are merged at once."""
 
     def split(rows: pa.RecordBatch) -> pa.Table:
         data, bounds = byte_rows(rows["bytes"])

@@ -79,7 +79,9 @@ class ImportanceModel:
                 yield pa.record_batch({"key": batch["key"], "n_features": counts, "log_weight": weights})
 
         texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-        return texts.mapInArrow(sum_ratios, "key struct<doc_id: long, text_hash: long>, n_features long, log_weight double")
+        return texts.mapInArrow(
+            sum_ratios, "key struct<doc_id: long, text_hash: long>, n_features long, log_weight double"
+        )
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> DataFrame:
@@ -131,7 +133,7 @@ def _features(texts: pa.Array, buckets: int, longest_ngram: int) -> Iterator[tup
 
 
 def _bucket_counts(docs: DataFrame, buckets: int, longest_ngram: int) -> np.ndarray:
-    """Each task counts into one vector. Slices of those are summed across the cluster, and only the sums are collected."""
+    """Each task counts into one vector. Those are summed in slices on the cluster, and only the sum is collected."""
 
     def sliced(counts: np.ndarray) -> list[pa.RecordBatch]:
         used = np.flatnonzero(counts)

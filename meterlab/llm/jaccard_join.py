@@ -20,7 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.llm.arrays import binary_column, byte_rows, map_groups, matrix_column, mix, row_numbers, run_bounds, text_slices
+from meterlab.llm.arrays import (
+    binary_column,
+    byte_rows,
+    map_groups,
+    matrix_column,
+    mix,
+    row_numbers,
+    run_bounds,
+    text_slices,
+)
 from meterlab.llm.chosen_path import SIGNATURE_SIZE, ChosenPath
 from meterlab.llm.components import connected_components
 from meterlab.llm.corpus import row_key, whole_text
@@ -76,13 +85,17 @@ def _classify(docs: DataFrame, shingle_words: int, search: ChosenPath) -> DataFr
         links = workspace.store(_verify(workspace, texts, buckets, chunks, shingle_words, search))
         roots = connected_components(workspace, links.select("node", "root"))
 
-        linked = nodes.select("node", "first", "copies").join(links.groupBy("node").sum("links").toDF("node", "links"), "node", "left")
+        linked = nodes.select("node", "first", "copies").join(
+            links.groupBy("node").sum("links").toDF("node", "links"), "node", "left"
+        )
         members = workspace.store(
             linked.where("copies > 1 OR links > 0")
             .join(roots, "node", "left")
             .withColumns({"root": F.coalesce("root", "node"), "links": F.col("copies") - 1 + F.zeroifnull("links")})
         )
-        classes = workspace.store(members.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("size")))
+        classes = workspace.store(
+            members.groupBy("root").agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
+        )
         members = workspace.store(join_groups(members, classes, "root", "size").drop("root", "first"))
         leader = F.coalesce("leader.key", "key")
         return materialize(
@@ -166,11 +179,18 @@ def _gather_chunks(workspace: Workspace, buckets: DataFrame, nodes: DataFrame, s
     candidates = workspace.store(homes.groupBy("node").agg(F.min("home").alias("home")).join(details, "node"))
     parts = workspace.store(candidates.groupBy("home").agg(F.ceil(F.sum("load") / CHUNK_SHINGLES).alias("parts")))
     chunk = F.xxhash64("home", F.pmod("node", "parts")).alias("chunk")
-    return workspace.store(join_groups(candidates, parts, "home", "parts").select("node", "key", "copies", "sketch", chunk))
+    return workspace.store(
+        join_groups(candidates, parts, "home", "parts").select("node", "key", "copies", "sketch", chunk)
+    )
 
 
 def _verify(
-    workspace: Workspace, texts: DataFrame, buckets: DataFrame, chunks: DataFrame, shingle_words: int, search: ChosenPath
+    workspace: Workspace,
+    texts: DataFrame,
+    buckets: DataFrame,
+    chunks: DataFrame,
+    shingle_words: int,
+    search: ChosenPath,
 ) -> DataFrame:
     """Compare each chunk exactly with itself and with every chunk in which one of its nodes has a candidate."""
     min_agreement = search.min_agreement()
@@ -208,7 +228,9 @@ def _exact_links(shingle_words: int, threshold: float, table: pa.Table) -> pa.Ta
     node, copies = table["node"].to_numpy(), table["copies"].to_numpy()
     links, root = np.zeros(len(node), np.int64), node.copy()
     for left, right in _tile_sides(table):
-        common = _intersection_sizes([sets[row] for row in left], None if left is right else [sets[row] for row in right])
+        common = _intersection_sizes(
+            [sets[row] for row in left], None if left is right else [sets[row] for row in right]
+        )
         linked = (common / (sizes[left, None] + sizes[right] - common) >= threshold) & (left[:, None] != right)
         links[left], links[right] = linked @ copies[right], copies[left] @ linked
         ours, theirs = np.nonzero(linked)

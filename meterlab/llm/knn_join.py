@@ -120,7 +120,8 @@ def replicate(
     cells = queries.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("size"))
     cell, radius, size = (column.to_numpy() for column in cells.toArrow().sort_by("cell").columns)
     place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
-    closest = data.mapInArrow(partial(_locate, space, pivots, False), located).select("cell", "distance", place.alias("place"))
+    placed = data.mapInArrow(partial(_locate, space, pivots, False), located)
+    closest = placed.select("cell", "distance", place.alias("place"))
     reach = _reach(pivots, cell, radius, closest.where(F.col("place") <= needed).toArrow(), needed)
 
     order, group = _group_cells(pivots[cell], size, tile_queries)
@@ -150,13 +151,9 @@ def _entry(table: np.ndarray, index: str) -> Column:
 def _usable(vectors: DataFrame) -> DataFrame:
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    return (
-        typed.withColumn("squared_length", squared_length)
-        .groupBy("vec_id")
-        .agg(F.min(F.when(F.col("squared_length") < _MAX_SQUARED_LENGTH, F.struct("vector", "squared_length"))).alias("one"))
-        .dropna()
-        .select("vec_id", "one.*")
-    )
+    if_usable = F.when(F.col("squared_length") < _MAX_SQUARED_LENGTH, F.struct("vector", "squared_length"))
+    one_per_id = typed.withColumn("squared_length", squared_length).groupBy("vec_id").agg(F.min(if_usable).alias("one"))
+    return one_per_id.dropna().select("vec_id", "one.*")
 
 
 def _sample_pivots(space: _Space, queries: DataFrame, data: DataFrame, count: int) -> np.ndarray:

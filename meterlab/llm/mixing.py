@@ -114,7 +114,9 @@ def _schedule(docs: DataFrame, weights: Weights, block_rows: int, seed: int) ->
     quota = F.nullif(F.lit(quotas)[F.col("lane")], F.lit(0))
     slot = _whole_quotient(F.col("block"), quota) * period + F.col("slot")
     block_counts = F.lit([math.ceil(sizes.get(lane, 0) / block_rows) for lane in range(len(quotas))])
-    first_missing = turns.withColumn("block", block_counts[F.col("lane")]).where(F.col("turn") == F.col("block") % quota)
+    first_missing = turns.withColumn("block", block_counts[F.col("lane")]).where(
+        F.col("turn") == F.col("block") % quota
+    )
     end = first_missing.agg(F.min(slot)).first()[0]
 
     blocks = numbered.withColumn("block", F.when(quota.isNotNull(), _whole_quotient(F.col("number"), block_rows)))

@@ -88,7 +88,9 @@ def about(parcels: DataFrame, *topics: Topic) -> DataFrame:
     return parcels.where(F.col("topic").isin([topic.name for topic in topics]))
 
 
-def deliver(handler: Callable[[int, pa.Table], Iterable[pa.Table]], *parcels: DataFrame, schema: str = PARCEL) -> DataFrame:
+def deliver(
+    handler: Callable[[int, pa.Table], Iterable[pa.Table]], *parcels: DataFrame, schema: str = PARCEL
+) -> DataFrame:
     """Call ``handler`` with each target and all its parcels. It yields at least one table of the given schema."""
 
     def handle(key: tuple, inbox: pa.Table) -> pa.Table:

@@ -92,7 +92,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, find the five others with the highest inner product in steps of 1/256."""
-    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantize(F.col("embedding"), 256).alias("vector"))
+    vectors = read_table(spark, folder, "embeddings").select(
+        "vec_id", quantize(F.col("embedding"), 256).alias("vector")
+    )
     return top_k_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 

@@ -61,7 +61,7 @@ class UnigramTokenizer:
 
     @classmethod
     def from_pieces(cls, pieces: Sequence[tuple[str | None, float]]) -> UnigramTokenizer:
-        """From the piece and log score of each id. Control ids have no piece; ``<0x00>`` to ``<0xFF>`` are the bytes."""
+        """From the piece and log score of each id. Control ids have no piece; bytes are written as ``<0x0A>``."""
         ids = {piece: number for number, (piece, _) in enumerate(pieces) if piece}
         byte_ids = [ids.pop(f"<0x{byte:02X}>", None) for byte in range(256)]
         if None in byte_ids:
@@ -162,7 +162,9 @@ def read_pieces(path: str) -> list[tuple[str | None, float]]:
         frequencies = 1 / np.arange(1, len(ids) + 1)
         scores = np.log(frequencies / frequencies.sum()).astype(np.float32)
     is_text = ~(np.array(model.is_control(ids)) | model.is_unknown(ids) | model.is_unused(ids))
-    return [(piece if text else None, float(score)) for piece, text, score in zip(model.id_to_piece(ids), is_text, scores)]
+    return [
+        (piece if text else None, float(score)) for piece, text, score in zip(model.id_to_piece(ids), is_text, scores)
+    ]
 
 
 def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer, verify: bool = False) -> DataFrame:

@@ -22,7 +22,7 @@ _FIRST_WIDTH = 7
 
 
 class Occurrences(NamedTuple):
-    """Where repeats occur, and for each its length, one position that names it, and its earliest and latest document."""
+    """Where repeats occur, with their length, one position that names each, and their range of documents."""
 
     position: np.ndarray
     length: np.ndarray
@@ -33,7 +33,7 @@ class Occurrences(NamedTuple):
 
 @dataclass(frozen=True)
 class IntervalTree:
-    """The common-prefix intervals of ``suffixes``. Node 0 is the root, and ``leaf_parent`` is indexed as the suffixes."""
+    """The common-prefix intervals of ``suffixes``. Node 0 is the root; ``leaf_parent`` has an entry per suffix."""
 
     suffixes: np.ndarray
     leaf_parent: np.ndarray

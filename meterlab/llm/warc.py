@@ -75,12 +75,17 @@ def write_warc(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = whole_text("html").cast("binary")
     page = F.struct(F.col("page_id").cast("long").alias("id"), F.col("url").cast("string").alias("url"))
-    pages = pages.select(page.alias("page"), html.alias("html"), F.length(html).alias("size"), F.sha1(html).alias("digest"))
+    pages = pages.select(
+        page.alias("page"), html.alias("html"), F.length(html).alias("size"), F.sha1(html).alias("digest")
+    )
     large = pages.where(F.col("size") >= min_revisit_bytes)
     groups = large.groupBy("digest").agg(F.max("page").alias("response"), F.count("*").alias("copies"))
     is_revisit = F.isnotnull("response") & ~F.col("response.id").eqNullSafe(F.col("page.id"))
     records = join_groups(pages, materialize(groups.where("copies > 1")), "digest", "copies", "left").withColumns(
-        {"response": F.when(is_revisit, F.col("response")), "html": F.when(is_revisit, F.lit(b"")).otherwise(F.col("html"))}
+        {
+            "response": F.when(is_revisit, F.col("response")),
+            "html": F.when(is_revisit, F.lit(b"")).otherwise(F.col("html")),
+        }
     )
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,9 @@ from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, edited, in_order, prose, s
 
 
 def all_pairs_classes(rows: list[tuple]) -> list[tuple]:
-    sets = [{tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} for words in (words_of(t) for _, t in rows)]
+    sets = [
+        {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} for words in (words_of(t) for _, t in rows)
+    ]
     links = [[] for _ in rows]
     for i, ours in enumerate(sets):
         for j, theirs in enumerate(sets[:i]):
@@ -46,7 +48,8 @@ def test_classes_and_links_equal_all_pairs_when_every_group_is_cut_into_tiles(sp
     generator.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS]
     with settings(spark, NO_BROADCASTS):
-        assert tuples(find_near_duplicates(documents(rows), search=ChosenPath(bucket_limit=40))) == all_pairs_classes(rows)
+        found = tuples(find_near_duplicates(documents(rows), search=ChosenPath(bucket_limit=40)))
+    assert found == all_pairs_classes(rows)
 
 
 def test_dropping_keeps_one_row_per_class_from_exactly_the_threshold(documents):
@@ -89,7 +92,9 @@ def test_components_of_long_chains(spark):
     def node(place):
         return place * 37 % 101
 
-    chain = spark.range(100).where("id != 59").select(node(F.col("id")).alias("node"), node(F.col("id") + 1).alias("root"))
+    chain = spark.range(100).where("id != 59").select(
+        node(F.col("id")).alias("node"), node(F.col("id") + 1).alias("root")
+    )
     with Workspace(spark) as workspace:
         roots = dict(connected_components(workspace, chain).collect())
     parts = [[node(place) for place in places] for places in (range(60), range(60, 101))]

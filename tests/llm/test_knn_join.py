@@ -20,13 +20,16 @@ def best_of_all(queries: list[tuple], data: list[tuple], k: int) -> list[tuple]:
 
 def clustered(count: int) -> list[tuple]:
     generator = np.random.default_rng(9)
-    return list(enumerate((1_000 * np.eye(8, dtype=int)[np.arange(count) % 8] + generator.integers(-9, 9, (count, 8))).tolist()))
+    return list(
+        enumerate((1_000 * np.eye(8, dtype=int)[np.arange(count) % 8] + generator.integers(-9, 9, (count, 8))).tolist())
+    )
 
 
 def test_clusters_are_searched_exactly_though_most_data_is_not_replicated(spark, table):
     rows = clustered(1_600)
     queries, data = table(VECTORS, rows[:80]), table(VECTORS, rows)
-    assert tuples(top_k_inner_products(queries, data, 5, tile_queries=10, tile_rows=90)) == best_of_all(rows[:80], rows, 5)
+    found = top_k_inner_products(queries, data, 5, tile_queries=10, tile_rows=90)
+    assert tuples(found) == best_of_all(rows[:80], rows, 5)
     with Workspace(spark) as workspace:
         tiles, _ = replicate(workspace, queries, data, 6, 10, 90)
         assert tiles.select("group").distinct().count() == 8

@@ -67,10 +67,13 @@ def exact_and_drawn(customers: int, rate: float) -> tuple[np.ndarray, np.ndarray
     *_, ratios = stirling_ratios(0.8, customers)
     weights = np.log(ratios * rate).cumsum()
     drawn = draw_tables(np.full(20_000, customers), np.full(20_000, rate), 0.8, np.random.default_rng(0))
-    return np.exp(weights - np.logaddexp.reduce(weights)).cumsum(), np.bincount(drawn - 1, None, customers).cumsum() / len(drawn)
+    exact = np.exp(weights - np.logaddexp.reduce(weights))
+    return exact.cumsum(), np.bincount(drawn - 1, None, customers).cumsum() / len(drawn)
 
 
-@pytest.mark.parametrize("customers, rate", [(2, 0.3), (7, 1.5), (200, 9.0), (600, 0.01), (600, 150.0), (600, 3.0), (600, 4e3)])
+@pytest.mark.parametrize(
+    "customers, rate", [(2, 0.3), (7, 1.5), (200, 9.0), (600, 0.01), (600, 150.0), (600, 3.0), (600, 4e3)]
+)
 def test_tables_follow_their_exact_conditional(customers, rate):
     exact, drawn = exact_and_drawn(customers, rate)
     assert np.abs(drawn - exact).max() < 0.02
@@ -111,7 +114,9 @@ def test_scores_agree_with_a_sequential_sampler(documents):
 def test_odd_rows_are_scored_alike_under_any_partitioning(documents):
     rows = [(1, "The cat THE Cat"), (2, "the dog"), (3, "the " * 300_000 + "end"), *ODD_ROWS]
     first, second = (
-        score_documents(docs, F.col("doc_id") != 2, BRIEF) for docs in (documents(rows), documents(rows[::-1]).repartition(5))
+        score_documents(docs, F.col("doc_id") != 2, BRIEF) for docs in (
+            documents(rows), documents(rows[::-1]).repartition(5)
+        )
     )
     assert_unigram_columns(first, rows, lambda doc_id: doc_id not in (None, 2))
     assert tuples(first) == tuples(second)

@@ -41,7 +41,9 @@ def satisfies(query: Query | str | None, text: str) -> bool:
 @pytest.mark.parametrize("conf", [{}, NO_BROADCASTS])
 def test_spans_equal_a_plain_scan(spark, documents, conf):
     generator = random.Random(1)
-    parts = ["token", "PassWD", "api_key", "APIKEY", "=", " : ", '"', "AKIA", "ABCDEFGH", "0123456789abc", "🙂é", " ", "\n"]
+    parts = [
+        "token", "PassWD", "api_key", "APIKEY", "=", " : ", '"', "AKIA", "ABCDEFGH", "0123456789abc", "🙂é", " ", "\n"
+    ]
     rows = [(i * 37 - 500, "".join(generator.choices(parts, k=40))) for i in range(300)]
     rows += [*ODD_ROWS, (None, "secret=madeupvalue"), (1, "token=token = abcdefg"), (1, "ſecret=abcdefg"), (2, "ab")]
     with settings(spark, conf):
@@ -74,7 +76,14 @@ def test_patterns_without_a_mandatory_trigram_have_no_query(pattern):
 
 @pytest.mark.parametrize(
     "pattern",
-    [BASE_RULES[0].pattern, r"AKIA[A-Z]{2,}", r"gh[pousr]_x+", r"(ab|cd)e?fg(hij)+k", r"a[b-d]c.*(xyz|uvw{2})", r"\bfoo?d\b"],
+    [
+        BASE_RULES[0].pattern,
+        r"AKIA[A-Z]{2,}",
+        r"gh[pousr]_x+",
+        r"(ab|cd)e?fg(hij)+k",
+        r"a[b-d]c.*(xyz|uvw{2})",
+        r"\bfoo?d\b",
+    ],
 )
 @given(data=st.data())
 def test_every_match_satisfies_the_query(pattern, data):

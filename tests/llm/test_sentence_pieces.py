@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 
 from meterlab.llm.double_array import DoubleArrayTrie
 from meterlab.llm.queries import encoded_documents
-from meterlab.llm.sentence_pieces import DEFAULT_MODEL, UnigramTokenizer, decode_documents, encode_documents, read_pieces
+from meterlab.llm.sentence_pieces import (
+    DEFAULT_MODEL,
+    UnigramTokenizer,
+    decode_documents,
+    encode_documents,
+    read_pieces,
+)
 from tests.helpers import executed_plan, tuples
 from tests.llm.corpus import ODD_ROWS, in_order, stored_documents
 
@@ -41,12 +47,17 @@ def library_unigram(pieces: list[tuple]) -> sentencepiece.SentencePieceProcessor
 def test_the_trie_finds_exactly_its_keys(keys, noise):
     entries, text = {key: number for number, key in enumerate(keys)}, b"".join(keys) + noise
     starts = np.arange(len(text))
-    matches = DoubleArrayTrie.build(entries).matches(np.frombuffer(text, np.uint8), starts, np.full(len(text), len(text)))
+    matches = DoubleArrayTrie.build(entries).matches(
+        np.frombuffer(text, np.uint8), starts, np.full(len(text), len(text))
+    )
     found = {(start, length, value) for length, places, values in matches for start, value in zip(places, values)}
     assert found == {(i, len(key), entries[key]) for key in keys for i in starts if text.startswith(key, i)}
 
 
-@given(st.dictionaries(st.text("abé▁", min_size=1, max_size=3), st.floats(-9, -1), max_size=12), st.text("abé 🙂", max_size=14))
+@given(
+    st.dictionaries(st.text("abé▁", min_size=1, max_size=3), st.floats(-9, -1), max_size=12),
+    st.text("abé 🙂", max_size=14),
+)
 def test_no_segmentation_scores_higher(scores, text):
     small = UnigramTokenizer.from_pieces([*BYTE_PIECES, *scores.items()])
     marked, best = f" {text}".replace(" ", "▁") if text else "", [0.0]
@@ -76,7 +87,9 @@ def test_odd_rows_decode_to_themselves(documents, tokenizer):
 
 def test_odd_ids_decode_to_defined_texts(table, tokenizer):
     letter, lead_byte = (int(tokenizer.byte_ids[byte]) for byte in (0x41, 0xC3))
-    encoded = table("doc_id long, token_ids array<int>", [(1, None), (2, [1, letter, None, 2]), (3, [lead_byte, -1, 10**6])])
+    encoded = table(
+        "doc_id long, token_ids array<int>", [(1, None), (2, [1, letter, None, 2]), (3, [lead_byte, -1, 10**6])]
+    )
     assert tuples(decode_documents(encoded, tokenizer)) == [(1, ""), (2, "A"), (3, "�" * 3)]
 
 

@@ -31,7 +31,10 @@ def cut_by_windows(rows: list[tuple], length: int) -> list[tuple]:
 
 
 @hypothesis_settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a", "\0", "ab" * 4]), min_size=1, max_size=9), min_size=1, max_size=4), st.integers(1, 12))
+@given(
+    st.lists(st.lists(st.sampled_from(["a", "\0", "ab" * 4]), min_size=1, max_size=9), min_size=1, max_size=4),
+    st.integers(1, 12),
+)
 def test_the_tree_holds_every_maximal_repeat_with_all_its_occurrences(parts, min_length):
     strings = ["".join(part) for part in parts]
     data, bounds = byte_rows(pa.array(strings))
@@ -51,13 +54,17 @@ def test_the_tree_holds_every_maximal_repeat_with_all_its_occurrences(parts, min
     assert sorted((length, sorted(found)) for (length, _), found in groups.items()) == sorted(wanted)
 
 
-@pytest.mark.parametrize("length, max_bucket_bytes, conf", [(50, 1 << 20, {}), (50, 600, NO_BROADCASTS), (9, 1 << 20, {})])
+@pytest.mark.parametrize(
+    "length, max_bucket_bytes, conf", [(50, 1 << 20, {}), (50, 600, NO_BROADCASTS), (9, 1 << 20, {})]
+)
 def test_removals_equal_a_table_of_all_windows(spark, documents, length, max_bucket_bytes, conf):
     generator = random.Random(7)
     article, phrase, long = prose(generator, 150), prose(generator, 14), prose(generator, 12_000)
     texts = [edited(generator, article, generator.randrange(5)) for _ in range(50)]
     texts += [f"{prose(generator, 3, 9)} {phrase}é{prose(generator, 3, 9)}" for _ in range(600)]
-    texts += [long, edited(generator, long, 9), "ab" * 900, "ba" * 700, "x" * 49, "x" * 50, "x" * 51, "y" * 30, "y" * 30]
+    texts += [
+        long, edited(generator, long, 9), "ab" * 900, "ba" * 700, "x" * 49, "x" * 50, "x" * 51, "y" * 30, "y" * 30
+    ]
     generator.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, article), (9006, ODD_ROWS[3][1])]
     with settings(spark, conf):

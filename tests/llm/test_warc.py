@@ -23,7 +23,9 @@ def record(number: int, block: bytes = b"some text that looks like\r\n\r\nWARC/1
 
 
 def outline(archive: bytes, **options) -> list:
-    return [item if isinstance(item, Gap) else int(item.fields["warc-record-id"]) for item in salvage(archive, **options)]
+    return [
+        item if isinstance(item, Gap) else int(item.fields["warc-record-id"]) for item in salvage(archive, **options)
+    ]
 
 
 @pytest.mark.parametrize(
