@@ -54,6 +54,24 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(values)), len(values))
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.unique`` with its inverse for non-negative 64-bit integers, at about half the cost of its argsort."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits < 64:
+        # Small values leave room for their positions, so a plain sort carries those along.
+        keys = values.view(np.int64) << bits
+        keys |= np.arange(len(values))
+        keys.sort()
+        opens = changes(keys >> bits)
+        keys &= (1 << bits) - 1
+        places = np.empty(len(values), np.int32)
+        places[keys] = np.cumsum(opens, dtype=np.int32)
+        return values[keys[opens]], places - np.int64(1)
+    hashed = pa.array(np.ascontiguousarray(values)).dictionary_encode()
+    uniques, places = np.unique(hashed.dictionary.to_numpy(), return_inverse=True)
+    return uniques, places.take(hashed.indices.to_numpy())
+
+
 def stable_order(small_numbers: np.ndarray) -> np.ndarray:
     """A stable argsort of non-negative integers, which is a radix sort if they fit 16 bits."""
     return np.argsort(small_numbers.astype(np.min_scalar_type(small_numbers.max(initial=0))), kind="stable")

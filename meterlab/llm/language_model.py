@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.llm.arrays import GOLDEN, bounds_of, mix
+from meterlab.llm.arrays import GOLDEN, bounds_of, distinct, mix
 from meterlab.llm.corpus import ids_and_texts, in_block_order, into_blocks
 from meterlab.llm.parcels import PARCEL, Topic, about, deliver, open_each, store_parcels
 from meterlab.llm.seating import draw_tables
@@ -138,7 +138,7 @@ def _encode_corpus(blocks: DataFrame, shards: int) -> DataFrame:
 
     def number_words(shard: int, inbox: pa.Table) -> Iterator[pa.Table]:
         uses, senders = _WORD_HASHES.unpack(inbox)
-        hashes, word = np.unique(uses["hash"], return_inverse=True)
+        hashes, word = distinct(uses["hash"])
         # Frequent words get small numbers, which compress better.
         index = np.argsort(np.argsort(-_sum_by(word, uses["count"], len(hashes)), kind="stable"))
         yield _WORD_IDS.pack(shard, senders, index=index[word])
@@ -163,7 +163,7 @@ def _encode_corpus(blocks: DataFrame, shards: int) -> DataFrame:
 def _tokenize(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct words, its tokens as places among them, their training counts, and its texts' lengths."""
     words, bounds = word_hashes(docs["text"])
-    hashes, tokens = np.unique(np.insert(words, bounds[1:], _END), return_inverse=True)
+    hashes, tokens = distinct(np.insert(words, bounds[1:], _END))
     lengths = np.diff(bounds) + 1
     counts = np.bincount(tokens[docs["training"].to_numpy().repeat(lengths)], minlength=len(hashes))
     return hashes, tokens, counts, lengths
@@ -175,9 +175,9 @@ def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 def _distinct_pairs(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct word ids, the two places among them of each distinct pair, and the pair of each token."""
-    ids, word = np.unique(tokens, return_inverse=True)
+    ids, word = distinct(tokens)
     # A block ends with an end token, which rolls round to be the context of its first word.
-    pairs, pair_of_token = np.unique(np.roll(word, 1) * len(ids) + word, return_inverse=True)
+    pairs, pair_of_token = distinct(np.roll(word, 1) * len(ids) + word)
     return ids, *np.divmod(pairs, len(ids)), pair_of_token
 
 
@@ -199,9 +199,9 @@ def _count(model: PitmanYor, shard: int, inbox: pa.Table) -> Iterator[pa.Table]:
     yield _WORD_COUNTS.pack(shard, shard, count=_sum_by(word_uses["index"], word_uses["count"], 0))
 
     uses, blocks = _PAIR_USES.unpack(inbox)
-    contexts, pair = np.unique(uses["context"], return_inverse=True)
-    words, word = np.unique(uses["word"], return_inverse=True)
-    pairs, pair = np.unique(pair * len(words) + word, return_inverse=True)
+    contexts, pair = distinct(uses["context"])
+    words, word = distinct(uses["word"])
+    pairs, pair = distinct(pair * len(words) + word)
     counts = _sum_by(pair, uses["count"], len(pairs))
     yield _PAIR_COUNTS.pack(shard, shard, count=counts)
     yield _PAIR_USERS.pack(shard, shard, block=blocks, step=np.diff(pair, prepend=0))
@@ -220,7 +220,9 @@ def _send_sharers(shard: int, ids: np.ndarray, dishes: np.ndarray | dict, tables
     return _SHARERS.pack(shard, ids >> _INDEX_BITS, index=ids.astype(np.uint32), after=after, eating=eating)
 
 
-def _sample_seatings(workspace: Workspace, counts: DataFrame, model: PitmanYor) -> tuple[list[DataFrame], list[_Totals]]:
+def _sample_seatings(
+    workspace: Workspace, counts: DataFrame, model: PitmanYor
+) -> tuple[list[DataFrame], list[_Totals]]:
     """Run the chain, storing each sweep, and return the seatings after the burn-in with their totals."""
     words, dishes = about(counts, _WORD_COUNTS), about(counts, _DISHES, _DISH_WORDS)
     seatings, totals, sharers, last = [], [], about(counts, _SHARERS), None
@@ -258,7 +260,9 @@ def _reseat_pairs(model: PitmanYor, last: _Totals, sweep: int, shard: int, inbox
     yield _send_sharers(shard, ids, dishes, tables)
 
 
-def _reseat_parent(model: PitmanYor, last: _Totals | None, sweep: int, shard: int, inbox: pa.Table) -> Iterator[pa.Table]:
+def _reseat_parent(
+    model: PitmanYor, last: _Totals | None, sweep: int, shard: int, inbox: pa.Table
+) -> Iterator[pa.Table]:
     """Seat a shard's words in the parent, at one table each to start, and draw the weights for the next sweep.
 
     A restaurant with *T* tables has the weight Gamma(strength / discount + T). A word's weight is a gamma
