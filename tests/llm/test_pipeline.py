@@ -6,15 +6,14 @@ import pytest
 
 from corpus_pipeline import STAGES, run
 from meterlab.llm.sentence_pieces import UnigramTokenizer, decode_documents
-from meterlab.storage.files import list_folder
-from meterlab.storage.scratch import shared_folder
+from meterlab.storage import scratch
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_ROWS, edited, prose
 
 LABELS = "doc_id long, quality int, toxic int"
 
 
-def test_every_stage_takes_effect_and_only_the_result_is_left(spark, documents, table, tmp_path):
+def test_every_stage_takes_effect_and_only_the_result_is_left(spark, documents, table, tmp_path, monkeypatch):
     generator = random.Random(11)
     texts = [prose(generator, 200, 300) for _ in range(320)]
     rows = [(i, text, "large" if i >= 120 else f"small{i % 3}") for i, text in enumerate(texts)]
@@ -23,12 +22,12 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, documents,
     documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
     table(LABELS, [(i, 1, 0) for i in range(0, 320, 2)]).write.parquet(f"{tmp_path}/labels.parquet")
 
-    before = list_folder(spark, f"{shared_folder(spark)}/meterlab")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
     decoded = dict(tuples(decode_documents(run(spark, str(tmp_path)), UnigramTokenizer.load())))
     assert all(text == texts[doc_id] for doc_id, text in decoded.items())
     # At weights of 4:1:1:1, the large source has had 22 blocks when a small one lacks its sixth.
     assert set(range(120)) <= set(decoded) and len(decoded) == 120 + 22 * 8
-    assert len(list_folder(spark, f"{shared_folder(spark)}/meterlab")) == len(before) + 1
+    assert len(list(tmp_path.glob("shared/*/*"))) == 1
 
 
 @pytest.mark.parametrize("stage, kept", list(zip(dict(STAGES).values(), (7, 4, 4, 7, 7))))
