@@ -29,7 +29,7 @@ def test_settings_can_be_changed_for_one_model_or_for_all():
     boosted = parser.parse_args(
         ["model_comparison", "--input", "x", "--boosted", "round_limit=7 patience=None"]
     ).boosted
-    assert [(own.round_limit, own.patience, own.max_depth) for own in boosted.values()] == [(7, None, 10), (7, None, 7)]
+    assert [(own.round_limit, own.patience, own.max_depth) for own in boosted.values()] == [(7, None, 13), (7, None, 7)]
     search = parser.parse_args(["boosting_search_resume", "--input", "x", "--space", "max_depth=3,9"])
     assert (search.space.max_depth, search.space.round_limit, search.first_trials) == ((3, 9), 1_000, 100)
 
