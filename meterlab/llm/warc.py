@@ -1,17 +1,18 @@
 """Writing web pages as WARC archives, and reading archives past their damaged parts.
 
-Spark does all input and output, so archives can lie on any file system that it reaches, and its commit
-protocol keeps retried tasks from leaving partial or doubled files.
+Spark writes the archives, so they can lie on any file system that it reaches, and its commit protocol
+keeps retried tasks from leaving partial or doubled files. It also reads them, except that files too large
+to be one value are streamed by their tasks.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import islice
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -105,17 +106,22 @@ def write_warc(
             rename(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def read_warc(spark: SparkSession, path: str, max_member_bytes: int = 1 << 28) -> Archives:
+def read_warc(
+    spark: SparkSession, path: str, max_member_bytes: int = 1 << 28, max_whole_bytes: int = 1 << 27
+) -> Archives:
     """Read the gzipped or plain ``*.warc*`` files under ``path``, recovering the records that follow any damage.
 
     A record must pass the checks of its gzip member, version line, header, length and block digest. Bytes
-    that fail are logged as one gap up to the next sound record, as is a member that inflates beyond
-    ``max_member_bytes``. Empty files give no rows. A task holds one file at a time, of at most 2 GB.
+    that fail are logged as one gap up to the next sound record, as is a member or record beyond
+    ``max_member_bytes``. Empty files give no rows.
+
+    A task holds one file at a time if it has at most ``max_whole_bytes``. Larger ones give the same rows, but
+    are streamed member by member, from a file system that PyArrow knows (local, HDFS, S3, GCS or Azure).
     """
     schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
 
-    def entries(file: str, content: bytes) -> Iterator[dict]:
-        for item in salvage(content, max_member_bytes):
+    def entries(file: str, stream: BinaryIO) -> Iterator[dict]:
+        for item in salvage(stream, max_member_bytes):
             if isinstance(item, Gap):
                 yield {"file": file, "offset": item.offset, "gap_bytes": item.length, "gap_reason": item.reason}
             else:
@@ -131,13 +137,17 @@ def read_warc(spark: SparkSession, path: str, max_member_bytes: int = 1 << 28) -
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file, content in zip(batch["path"], batch["content"]):
-                found = entries(file.as_py(), content.as_py())
-                while rows := list(islice(found, _ENTRIES_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(rows, schema)
+            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
+                with pa.BufferReader(content.as_buffer()) if content.is_valid else _open_stream(file) as stream:
+                    for rows in _in_batches(entries(file, stream)):
+                        yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc*", recursiveFileLookup=True)
-    return Archives(files.select("path", "content").mapInArrow(read, _ENTRIES))
+    is_large = F.col("length") > max_whole_bytes
+    sources, large = files.where(~is_large).select("path", "content"), files.where(is_large).select("path")
+    if large_files := large.count():
+        sources = sources.unionByName(large.repartition(large_files), allowMissingColumns=True)
+    return Archives(sources.mapInArrow(read, _ENTRIES))
 
 
 def page_inventory(records: DataFrame) -> DataFrame:
@@ -164,6 +174,25 @@ def page_inventory(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id", "count")
 
 
+def _open_stream(file: str) -> pa.NativeFile:
+    """The raw bytes of a file that Spark has listed. Its name is a URI without the percent-encoding."""
+    file_system, path = FileSystem.from_uri(quote(file, "/:@"))
+    return file_system.open_input_stream(path, compression=None)
+
+
+def _in_batches(entries: Iterable[dict]) -> Iterator[list[dict]]:
+    """Lists of entries that end once they are long, or hold a chunk's worth of payloads."""
+    rows, size = [], 0
+    for entry in entries:
+        rows.append(entry)
+        size += len(entry.get("payload", b""))
+        if len(rows) == _ENTRIES_PER_BATCH or size >= _CHUNK_BYTES:
+            yield rows
+            rows, size = [], 0
+    if rows:
+        yield rows
+
+
 def _page_record(row: dict, date: str) -> bytes:
     def record_id(page: dict) -> str:
         name = f"{page['id']}/{row['digest']}"

@@ -2,10 +2,11 @@
 
 import base64
 import hashlib
+import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -17,6 +18,9 @@ _FOLD = re.compile(r"\r\n[ \t]+")
 _MANDATORY_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _MAX_HEADER_BYTES = 1 << 20
 _INFLATE_STEP = 1 << 14
+_LONGEST_MARK = len(b"WARC/1.1\r\n")
+
+READ_STEP = 1 << 22
 
 
 class Record(NamedTuple):
@@ -45,6 +49,50 @@ class _Damaged(Exception):
     """A failed check, named by the message."""
 
 
+class _Window:
+    """The part of a stream that is still needed, addressed by offsets in the stream and read on demand."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._start, self._data = stream, 0, bytearray()
+
+    @property
+    def end(self) -> int:
+        """How much of the stream has been read."""
+        return self._start + len(self._data)
+
+    def read(self, start: int, length: int) -> bytes:
+        """The bytes from ``start``, fewer than ``length`` only where the stream ends."""
+        while self.end < start + length and self._extend():
+            pass
+        return bytes(self._data[start - self._start : start - self._start + length])
+
+    def find(self, mark: bytes, start: int, within: int) -> int | None:
+        """Where ``mark`` first lies in the ``within`` bytes from ``start``."""
+        first = start - self._start
+        while (found := self._data.find(mark, first, first + within)) < 0:
+            if self.end >= start + within or not self._extend():
+                return None
+        return self._start + found
+
+    def skip_to(self, marks: re.Pattern, start: int) -> int:
+        """The first of the ``marks`` from ``start``, or the end of the stream. What lies before is forgotten."""
+        while not (found := marks.search(self._data, start - self._start)):
+            start = max(start, self.end - _LONGEST_MARK)
+            self.forget(start)
+            if not self._extend():
+                return self.end
+        return self._start + found.start()
+
+    def forget(self, before: int) -> None:
+        del self._data[: before - self._start]
+        self._start = before
+
+    def _extend(self) -> bool:
+        more = self._stream.read(READ_STEP)
+        self._data += more
+        return bool(more)
+
+
 def sha1_field(digest: bytes) -> str:
     return "sha1:" + base64.b32encode(digest).decode()
 
@@ -60,67 +108,68 @@ def gzip_member(data: bytes, level: int) -> bytes:
     return zlib.compress(data, level, _GZIP)
 
 
-def salvage(archive: bytes, max_member_bytes: int = 1 << 28) -> Iterator[Record | Gap]:
+def salvage(archive: bytes | BinaryIO, max_member_bytes: int = 1 << 28) -> Iterator[Record | Gap]:
     """All sound records of a gzipped, plain or mixed archive, and the gaps between them, in order.
 
     Where a check fails, reading resumes at the next gzip member or version line that passes all checks. A
     member may hold several records. If only some of those are sound, they are returned and the member is
-    reported as a gap as well.
+    reported as a gap as well. A stream is read once, holding little more than the current member or record;
+    one of over ``max_member_bytes`` is a gap.
     """
-    return _salvage(archive, max_member_bytes, _MEMBER_OR_VERSION_LINE)
+    stream = io.BytesIO(archive) if isinstance(archive, bytes) else archive
+    return _salvage(stream, max_member_bytes, _MEMBER_OR_VERSION_LINE)
 
 
-def _salvage(data: bytes, max_member_bytes: int, resume_at: re.Pattern) -> Iterator[Record | Gap]:
-    position, gap_start, reason = 0, 0, None
-    while position < len(data):
+def _salvage(stream: BinaryIO, max_member_bytes: int, resume_at: re.Pattern) -> Iterator[Record | Gap]:
+    data, position, gap_start, reason = _Window(stream), 0, 0, None
+    while head := data.read(position, len(_GZIP_MAGIC)):
+        data.forget(position)
         try:
-            if resume_at is _MEMBER_OR_VERSION_LINE and data.startswith(_GZIP_MAGIC, position):
+            if resume_at is _MEMBER_OR_VERSION_LINE and head == _GZIP_MAGIC:
                 items, end = _read_member(data, position, max_member_bytes)
             else:
-                items, end = _read_record(data, position)
+                items, end = _read_record(data, position, max_member_bytes)
         except _Damaged as damage:
             if reason is None:
                 gap_start, reason = position, str(damage)
-            candidate = resume_at.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            position = data.skip_to(resume_at, position + 1)
             continue
         if reason is not None:
             yield Gap(gap_start, position - gap_start, reason)
         yield from items
         position, reason = end, None
     if reason is not None:
-        yield Gap(gap_start, len(data) - gap_start, reason)
+        yield Gap(gap_start, data.end - gap_start, reason)
 
 
-def _read_member(data: bytes, start: int, max_bytes: int) -> tuple[list[Record | Gap], int]:
+def _read_member(data: _Window, start: int, max_bytes: int) -> tuple[list[Record | Gap], int]:
     inflater, content, end = zlib.decompressobj(_GZIP), bytearray(), start
     while not inflater.eof:
-        if end == len(data):
+        if not (chunk := data.read(end, _INFLATE_STEP)):
             raise _Damaged("truncated")
-        chunk = data[end : end + _INFLATE_STEP]
         end += len(chunk)
         try:
             content += inflater.decompress(chunk)
         except zlib.error:
             raise _Damaged("bad_gzip") from None
-        if len(content) > max_bytes:
+        if max(len(content), end - start - len(inflater.unused_data)) > max_bytes:
             raise _Damaged("too_large")
     end -= len(inflater.unused_data)
-    items = list(_salvage(bytes(content), max_bytes, _VERSION_LINE))
+    items = list(_salvage(io.BytesIO(content), max_bytes, _VERSION_LINE))
     records = [item._replace(offset=start) for item in items if isinstance(item, Record)]
     gaps = [Gap(start, end - start, item.reason) for item in items if isinstance(item, Gap)]
     return records + gaps[:1], end
 
 
-def _read_record(data: bytes, start: int) -> tuple[list[Record], int]:
-    version = _VERSION_LINE.match(data, start)
+def _read_record(data: _Window, start: int, max_bytes: int) -> tuple[list[Record], int]:
+    version = _VERSION_LINE.match(data.read(start, _LONGEST_MARK))
     if not version:
         raise _Damaged("no_version_line")
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_end = data.find(_BLANK_LINE, start, _MAX_HEADER_BYTES)
+    if header_end is None:
         raise _Damaged("bad_header")
-    lines = _FOLD.sub(" ", data[version.end() : header_end].decode(errors="replace")).split("\r\n")
-    matches = [_FIELD.fullmatch(line) for line in lines]
+    header = data.read(start, header_end - start)[version.end() :].decode(errors="replace")
+    matches = [_FIELD.fullmatch(line) for line in _FOLD.sub(" ", header).split("\r\n")]
     names = [match[1].lower() for match in matches if match]
     # A mandatory field occurs twice where a header was cut off and runs on into the next one.
     if not all(matches) or any(names.count(name) != 1 for name in _MANDATORY_FIELDS):
@@ -128,14 +177,15 @@ def _read_record(data: bytes, start: int) -> tuple[list[Record], int]:
     fields = {name: match[2].rstrip(" \t") for name, match in zip(names, matches)}
     if not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("bad_length")
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
-        raise _Damaged("truncated" if block_end + len(_BLANK_LINE) > len(data) else "bad_length")
-    block = data[block_start:block_end]
+    block_start, length = header_end + len(_BLANK_LINE), int(fields["content-length"])
+    if length > max_bytes:
+        raise _Damaged("too_large")
+    if (ending := data.read(block_start + length, len(_BLANK_LINE))) != _BLANK_LINE:
+        raise _Damaged("truncated" if len(ending) < len(_BLANK_LINE) else "bad_length")
+    block = data.read(block_start, length)
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damaged("bad_digest")
-    return [Record(start, fields, block)], block_end + len(_BLANK_LINE)
+    return [Record(start, fields, block)], block_start + length + len(_BLANK_LINE)
 
 
 def _has_digest(block: bytes, stated: str) -> bool:

@@ -2,12 +2,14 @@
 
 import gzip
 import hashlib
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from meterlab.llm import warc_format
 from meterlab.llm.queries import archived_pages
 from meterlab.llm.warc import page_inventory, read_warc, write_warc
 from meterlab.llm.warc_format import Gap, gzip_member, record_bytes, salvage
@@ -56,6 +58,30 @@ def test_every_untouched_member_survives(start, length, junk):
     assert untouched <= set(outline(archive[:start] + junk + archive[start + length :]))
 
 
+@given(st.integers(0, 900), st.integers(0, 300), st.binary(max_size=40), st.integers(1, 64))
+def test_the_size_of_the_reads_changes_nothing(start, length, junk, step):
+    archive = b"".join(record(number) + gzip_member(record(number + 1), 6) for number in (0, 2, 4))
+    damaged = archive[:start] + junk + archive[start + length :]
+    at_once = list(salvage(damaged))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(warc_format, "READ_STEP", step)
+        assert list(salvage(damaged)) == at_once
+
+
+def test_a_stream_is_never_held_whole(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_format, "READ_STEP", 1 << 16)
+    records, file = record(1, bytes(10_000)) * 1_000, tmp_path / "large.warc"
+    boastful = record(2).replace(b"Content-Length: ", b"Content-Length: 99999999")
+    file.write_bytes(records + boastful + bytes(10 << 20) + records)
+    tracemalloc.start()
+    with file.open("rb") as stream:
+        found = [item if isinstance(item, Gap) else None for item in salvage(stream)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [None] * 1_000 + [Gap(len(records), len(boastful) + (10 << 20), "too_large")] + [None] * 1_000
+    assert peak < 1 << 20
+
+
 def test_members_that_are_shared_cut_off_or_too_large():
     shared, large = gzip_member(record(1) + b"junk" + record(2), 6), gzip_member(record(3, bytes(10_000)), 6)
     assert outline(shared) == [1, 2, Gap(0, len(shared), "no_version_line")]
@@ -90,12 +116,14 @@ def test_odd_pages_come_back_from_standard_gzip_files(spark, table, tmp_path):
     assert b"WARC-Target-URI: http://a.example/%C3%BC%20b%0D%0AWARC-Type:%20x\r\n" in content
 
 
-def test_reading_a_folder_logs_the_gaps_of_each_file(spark, tmp_path):
-    (tmp_path / "a.warc").write_bytes(record(1) + b"junk" + record(2))
+@pytest.mark.parametrize("max_whole_bytes", [1 << 27, 300, 0])
+def test_reading_a_folder_logs_the_gaps_of_each_file(spark, tmp_path, max_whole_bytes):
+    (tmp_path / "a 1%.warc").write_bytes(record(1) + b"junk" + record(2))
     (tmp_path / "b.warc.gz").write_bytes(b"")
-    archives = read_warc(spark, str(tmp_path))
-    assert tuples(archives.records, "record_id", "offset") == [("1", 0), ("2", len(record(1)) + 4)]
-    assert tuples(archives.gaps) == [(f"file:{tmp_path}/a.warc", len(record(1)), 4, "no_version_line")]
+    (tmp_path / "c.warc.gz").write_bytes(gzip_member(record(3), 6))
+    archives = read_warc(spark, str(tmp_path), max_whole_bytes=max_whole_bytes)
+    assert tuples(archives.records, "record_id", "offset") == [("1", 0), ("2", len(record(1)) + 4), ("3", 0)]
+    assert tuples(archives.gaps) == [(f"file:{tmp_path}/a 1%.warc", len(record(1)), 4, "no_version_line")]
 
 
 def test_an_empty_table(spark, table, tmp_path):
