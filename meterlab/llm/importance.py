@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,9 @@ from meterlab.operators.ranking import number_rows
 from meterlab.session import run_together
 from meterlab.storage.scratch import materialize
 
-# A document this far below typical target text holds a dozen or so n-grams that the target all but lacks.
-MIN_LOG_WEIGHT = -25.0
+# The range of a calibrated cutoff. Junk among the target text cannot make it more lenient than a dozen or so
+# n-grams that the target all but lacks, nor a very even target stricter than a couple of them.
+LOWEST_CUTOFF, HIGHEST_CUTOFF = -25, -5
 
 _COUNTS = Topic("counts", bucket="u4", count="i8")
 _BUCKETS_PER_SHARD = 1 << 12
@@ -40,21 +42,32 @@ _STUTTER = np.uint64(1)
 class ImportanceModel:
     """ln(target probability / raw probability) of each bucket of hashed n-grams, less its mean over target text.
 
-    Typical target text thus has the log weight 0 at any length. The size is fixed by the number of buckets.
+    Typical target text thus has the log weight 0 at any length, and hardly any lies below ``cutoff``.
+    Each n has buckets of its own, so that the countless pairs do not drown a rare but telling word.
     """
 
     log_ratios: np.ndarray
     longest_ngram: int
+    cutoff: float = LOWEST_CUTOFF
 
     @classmethod
     def fit(
-        cls, target: DataFrame, raw: DataFrame, buckets: int = 1 << 20, longest_ngram: int = 2, min_ratio: float = 8.0
+        cls,
+        target: DataFrame,
+        raw: DataFrame,
+        buckets: int = 1 << 20,
+        longest_ngram: int = 2,
+        min_ratio: float = 8.0,
+        target_loss: float = 0.005,
     ) -> ImportanceModel:
-        """Count the n-grams of all documents of both corpora.
+        """Count the n-grams of all documents of both corpora, and calibrate the cutoff on the target.
 
         The target model has add-one smoothing, and backs off to the raw model wherever the two differ by less
         than a factor of ``min_ratio``. Otherwise it would learn the rare words of the very documents that
         happen to be in the target. Without target text, every weight is 1.
+
+        The cutoff is the highest that at most the share ``target_loss`` of the target documents falls below.
+        For it and for the mean, each n-gram is left out of its own count, as it would be in unseen text.
         """
         target_counts, raw_counts = run_together(
             raw.sparkSession,
@@ -62,18 +75,25 @@ class ImportanceModel:
             lambda: _bucket_counts(raw, buckets, longest_ngram),
         )
         expected = raw_counts * target_counts.sum() / max(raw_counts.sum(), 1)
-        log_ratios = np.log((target_counts + 1) / (expected + 1))
-        log_ratios[np.abs(log_ratios) < np.log(min_ratio)] = 0
-        return cls(log_ratios - log_ratios @ target_counts / max(target_counts.sum(), 1), longest_ngram)
+
+        def log_ratios(counts: np.ndarray) -> np.ndarray:
+            ratios = np.log((counts + 1) / (expected + 1))
+            return np.where(np.abs(ratios) < np.log(min_ratio), 0, ratios)
+
+        left_out = log_ratios(np.maximum(target_counts - 1, 0))
+        typical = left_out @ target_counts / max(target_counts.sum(), 1)
+        cutoff = _calibrated_cutoff(cls(left_out - typical, longest_ngram).weigh(target), target_loss)
+        return cls(log_ratios(target_counts) - typical, longest_ngram, cutoff)
 
     def weigh(self, docs: DataFrame) -> DataFrame:
         """For every row: its ``key``, the number of its n-grams as ``n_features``, and its ``log_weight``."""
         shared, longest_ngram = docs.sparkSession.sparkContext.broadcast(self.log_ratios), self.longest_ngram
+        buckets = len(self.log_ratios) // longest_ngram
 
         def sum_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches, 4 * CACHED_BYTES):
                 counts, weights = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-                for features, bounds in _features(batch["text"], len(shared.value), longest_ngram):
+                for features, bounds in _features(batch["text"], buckets, longest_ngram):
                     counts += np.diff(bounds)
                     weights += np.bincount(row_numbers(bounds), shared.value[features], len(batch))
                 yield pa.record_batch({"key": batch["key"], "n_features": counts, "log_weight": weights})
@@ -85,20 +105,20 @@ class ImportanceModel:
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, max_labels: int = 1_000_000) -> DataFrame:
-    """The texts of the documents whose ``doc_id`` occurs in ``labels``, for use as a target corpus.
+    """The ids and texts of the documents whose ``doc_id`` occurs in ``labels``, for use as a target corpus.
 
     Of more than ``max_labels`` labels a hashed sample is used. That bounds the broadcast, and no text moves.
     """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), 1)))
     sample = labels.select("doc_id").where(draw < max_labels).orderBy(draw, "doc_id").limit(max_labels)
-    return docs.join(F.broadcast(sample), "doc_id", "left_semi").select("text")
+    return docs.join(F.broadcast(sample), "doc_id", "left_semi").select("doc_id", "text")
 
 
 def resample(docs: DataFrame, model: ImportanceModel, size: int | None = None, seed: int = 0) -> DataFrame:
     """For every row: ``doc_id``, ``n_features``, ``log_weight``, its ``rank`` in the draw from 1, and ``kept``.
 
     Exactly ``size`` rows are kept, or all if there are fewer. By default that is as many as reach
-    ``MIN_LOG_WEIGHT``, so a clean corpus stays whole. The noise is a hash of the row, so retried tasks draw alike.
+    the model's cutoff, so clean text stays. The noise is a hash of the row, so retried tasks draw alike.
 
     A null or empty text has no n-grams and the log weight 0, and a long one is weighed whole. Null ids are
     drawn like any others. Repeated rows get the same noise and adjacent ranks. Other columns are ignored,
@@ -115,13 +135,21 @@ def keep_resampled(docs: DataFrame, model: ImportanceModel, size: int | None = N
 def _draw(docs: DataFrame, model: ImportanceModel, size: int | None, seed: int) -> DataFrame:
     weights = materialize(model.weigh(docs))
     if size is None:
-        size = weights.where(F.col("log_weight") >= MIN_LOG_WEIGHT).count()
+        size = weights.where(F.col("log_weight") >= model.cutoff).count()
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 12) + 0.5) / float(1 << 52)
     priority = F.col("log_weight") - F.log(-F.log(uniform))
     ranked = number_rows(weights.withColumn("priority", priority), [], [F.desc("priority"), "key"])
     return ranked.withColumns({"rank": F.col("position") + 1, "kept": F.col("position") < size})
 
 
+def _calibrated_cutoff(weights: DataFrame, loss: float) -> int:
+    """The highest whole cutoff in the allowed range that at most the share ``loss`` of the weights falls below."""
+    level = F.greatest(F.least(F.floor("log_weight"), F.lit(HIGHEST_CUTOFF)), F.lit(LOWEST_CUTOFF))
+    counts = dict(sorted(weights.groupBy(level).count().collect()))
+    allowed = loss * sum(counts.values())
+    return next((cutoff for cutoff, upto in zip(counts, accumulate(counts.values())) if upto > allowed), LOWEST_CUTOFF)
+
+
 def _features(texts: pa.Array, buckets: int, longest_ngram: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n: the buckets of the n-grams of all texts, and their bounds."""
     words, bounds = word_hashes(texts, split_punctuation=True)
@@ -129,25 +157,26 @@ def _features(texts: pa.Array, buckets: int, longest_ngram: int) -> Iterator[tup
     words = np.where(is_new | np.roll(is_new, 1), words, _STUTTER)
     for n in range(1, longest_ngram + 1):
         hashes, gram_bounds = ngram_hashes(words, bounds, n)
-        yield ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64), gram_bounds
+        yield (n - 1) * buckets + ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64), gram_bounds
 
 
 def _bucket_counts(docs: DataFrame, buckets: int, longest_ngram: int) -> np.ndarray:
     """Each task counts into one vector. Those are summed in slices on the cluster, and only the sum is collected."""
+    size = buckets * longest_ngram
 
     def sliced(counts: np.ndarray) -> list[pa.RecordBatch]:
         used = np.flatnonzero(counts)
         return _COUNTS.pack(0, used // _BUCKETS_PER_SHARD, bucket=used, count=counts[used]).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(size, np.int64)
         for batch in text_slices(batches, 4 * CACHED_BYTES):
             for features, _ in _features(batch["text"], buckets, longest_ngram):
                 np.add.at(counts, features, 1)
         yield from sliced(counts)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
+        counts = np.zeros(size, np.int64)
         for parcels in text_slices(batches, CACHED_BYTES, "payload"):
             records = _COUNTS.records(pa.table(parcels))
             np.add.at(counts, records["bucket"].astype(np.int64), records["count"].copy())
@@ -155,4 +184,4 @@ def _bucket_counts(docs: DataFrame, buckets: int, longest_ngram: int) -> np.ndar
 
     partial_counts = docs.select(whole_text().alias("text")).mapInArrow(count, PARCEL)
     sums = _COUNTS.records(partial_counts.repartition("target").mapInArrow(add_up, PARCEL).toArrow())
-    return np.bincount(sums["bucket"], sums["count"], buckets)
+    return np.bincount(sums["bucket"], sums["count"], size)

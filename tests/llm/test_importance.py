@@ -5,9 +5,12 @@ import random
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
+from meterlab.llm.corpus import read_table
 from meterlab.llm.importance import ImportanceModel, keep_resampled, labelled_documents, resample
-from meterlab.llm.queries import quality_sample
+from meterlab.llm.queries import quality_model, quality_sample
+from tests.conftest import data_folder
 from tests.helpers import settings, tuples
 from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, prose
 
@@ -17,7 +20,7 @@ def test_weights_are_ratios_of_ngram_frequencies(documents):
     model = ImportanceModel.fit(target, raw, buckets=1 << 10, longest_ngram=1, min_ratio=1)
     weights = [weight for _, weight in tuples(resample(raw, model), "doc_id", "log_weight")]
     a, b = math.log((3 + 1) / (1 + 1)), math.log((1 + 1) / (3 + 1))
-    typical = (3 * a + b) / 4
+    typical = (3 * math.log((2 + 1) / (1 + 1)) + math.log((0 + 1) / (3 + 1))) / 4
     np.testing.assert_allclose(weights, [a - typical, 2 * (b - typical), b - typical])
 
 
@@ -31,6 +34,15 @@ def test_unlabelled_junk_goes_and_unlabelled_prose_stays(spark, documents, table
         assert tuples(kept, "doc_id") == [(i,) for i in range(300) if i % 5]
 
 
+@pytest.mark.parametrize("junk_words, loss, cutoff", [(3, 0.1, -5), (3, 0.0, -14), (9, 0.0, -25)])
+def test_the_cutoff_spares_all_but_a_share_of_the_target(documents, junk_words, loss, cutoff):
+    clean = [(i, "a b " * 100) for i in range(19)]
+    target = documents([*clean, (19, " ".join("xyz" * (junk_words // 3)))])
+    raw = documents([*clean, (20, "x y z " * 100)])
+    # Each junk word is expected 93 times. Left out, a single one is never seen, and 3 * ln(1 / 94) is -13.6.
+    assert ImportanceModel.fit(target, raw, 1 << 10, longest_ngram=1, target_loss=loss).cutoff == cutoff
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(documents):
     docs = documents([(i, "word" if i % 2 else "") for i in range(20_000)])
     drawn = resample(docs, ImportanceModel(np.full(4, math.log(3)), 1), size=800).toPandas()
@@ -57,3 +69,13 @@ def test_stored_documents_are_kept_as_they_are_labelled(spark, sample_data):
     assert drawn.query("quality == 0")["kept"].mean() < 0.05
     assert drawn.query("quality == 1 and toxic == 0")["kept"].mean() > 0.99
     assert abs(drawn[drawn["quality"].isna()]["kept"].mean() - labels["quality"].mean()) < 0.1
+
+
+def test_held_out_junk_and_most_abuse_go_while_clean_text_stays(spark):
+    """Abusive words are rare, so it takes thousands of labels to miss most of them in the target."""
+    docs, labels = (read_table(spark, data_folder("sf0.1"), name) for name in ("documents", "labels"))
+    model = quality_model(docs, labels.where("doc_id % 4 != 0"))
+    drawn = resample(docs, model).join(labels, "doc_id").toPandas()
+    assert drawn.query("quality == 0")["kept"].mean() < 0.05
+    assert drawn.query("quality == 1 and toxic == 1")["kept"].mean() < 0.5
+    assert drawn.query("quality == 1 and toxic == 0 and doc_id % 4 == 0")["kept"].mean() > 0.98
