@@ -5,6 +5,7 @@ keeps retried tasks from leaving partial or doubled files. It also reads them, e
 to be one value are streamed by their tasks.
 """
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -175,8 +176,8 @@ def page_inventory(records: DataFrame) -> DataFrame:
 
 
 def _open_stream(file: str) -> pa.NativeFile:
-    """The raw bytes of a file that Spark has listed. Its name is a URI without the percent-encoding."""
-    file_system, path = FileSystem.from_uri(quote(file, "/:@"))
+    """The raw bytes of a file that Spark has listed. Its name is a Hadoop URI without the percent-encoding."""
+    file_system, path = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", file), "/:@"))
     return file_system.open_input_stream(path, compression=None)
 
 
