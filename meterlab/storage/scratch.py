@@ -1,6 +1,8 @@
 """Intermediate tables in the folder that all executors share."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,14 +17,19 @@ _made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset.
+
+    It then gets a temporary folder, which is removed when the program ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meterlab-"))
+    own_folder = tempfile.mkdtemp(prefix="meterlab-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -1,3 +1,5 @@
+import atexit
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -66,6 +68,20 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_folder_made_for_a_local_session_is_removed_at_exit(tmp_path, monkeypatch):
+    folders, at_exit = [None], []
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    named, made = (
+        Path(shared_folder(SimpleNamespace(conf=conf, sparkContext=context)))
+        for conf in ({"spark.checkpoint.dir": str(tmp_path)}, {})
+    )
+    assert made.exists()
+    for action in at_exit:
+        action()
+    assert named.exists() and not made.exists()
+
+
 def test_a_restart_redoes_only_the_interrupted_stage(spark, tiny_data, store, monkeypatch):
     def interrupt(buildings):
         raise InterruptedError
