@@ -1,6 +1,6 @@
 """Building, calendar and weather features. Training and every kind of scoring share these steps."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from meterlab.functions.clock import day_of, time_parts
 from meterlab.functions.numeric import pick
 from meterlab.functions.weather import derived_weather
 from meterlab.operators.gaps import fill_with_group_medians
-from meterlab.operators.joins import join_splitting, lookup
+from meterlab.operators.joins import HotKeys, hot_keys, join_splitting, lookup
 
 CALENDAR_PARTS = ("dayofyear", "month", "dayofweek", "hour", "is_weekend")
 
@@ -67,11 +67,16 @@ def with_weather_features(weather: DataFrame) -> DataFrame:
     return weather.withColumns(derived_weather()).drop("wind_direction")
 
 
-def with_weather(rows: DataFrame, weather: DataFrame, hot_times: Mapping[int, int]) -> DataFrame:
+def hot_hours(rows: DataFrame) -> HotKeys:
+    """The hours of a site that hold over 0.1% of the rows. For rows without a site, the hours that hold over 1%."""
+    return hot_keys(rows, ["site_id", "ts"], 1_000) if "site_id" in rows.columns else hot_keys(rows, ["ts"], 100)
+
+
+def with_weather(rows: DataFrame, weather: DataFrame, hot_times: HotKeys) -> DataFrame:
     """Add the weather of each row's site at exactly its time. ``weather`` has one row for each.
 
     Weather is nearly as large as the readings, so it is neither broadcast by force nor copied whole.
     The time in the key spreads a hot site over its hours. A hot time, as when one reading is delivered
-    again and again, is salted: ``hot_times`` are the ``hot_values`` of ``ts``, best taken from a raw table.
+    again and again, is salted: ``hot_times`` are the ``hot_hours``, best taken from a raw table.
     """
-    return join_splitting(rows, weather, ["site_id", "ts"], "ts", hot_times)
+    return join_splitting(rows, weather, ["site_id", "ts"], hot_times)

@@ -2,14 +2,25 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
 
-# A value is hot if it holds more than one in this many rows. That also bounds how many can be.
-HOT_PARTS = 100
+# A key that is just hot has this many rows in the sample, which gives its share to within a few percent.
+SAMPLED_PER_HOT_KEY = 200
+
+# In a small table, such as a micro-batch, every key has a large share. Splitting so few rows gains nothing.
+MIN_ROWS_PER_PART = 50
+
+
+class HotKeys(NamedTuple):
+    """For the hash of each hot key of the ``columns``: the number of parts that cut it down to size."""
+
+    columns: Sequence[str]
+    parts: Mapping[int, int]
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -43,31 +54,32 @@ def lookup(
     return _salted_join(facts, dimension, keys, how, spread_by, F.lit(SALTS))
 
 
-def hot_values(df: DataFrame, column: str) -> dict[int, int]:
-    """The hash of each hot value of a column, and the number of parts that cut it down to size."""
-    counts = df.groupBy(F.xxhash64(column).alias("value")).count()
-    heaviest = counts.rollup("value").agg(F.sum("count").alias("rows")).orderBy(F.desc("rows")).take(HOT_PARTS + 1)
-    rows = dict(heaviest)
+def hot_keys(df: DataFrame, columns: Sequence[str], one_in: int = 100) -> HotKeys:
+    """The keys that hold more than ``one_in`` so many rows, which also bounds how many can.
+
+    They only steer where rows go, so they are estimated from a sample whose size does not grow with ``df``.
+    """
+    sample = df.sample(min(1.0, SAMPLED_PER_HOT_KEY * one_in / max(df.count(), 1)), seed=0)
+    counts = sample.select(F.xxhash64(*columns).alias("key")).rollup("key").count()
+    rows = dict(counts.orderBy(F.desc("count")).take(one_in + 1))
     total = rows.pop(None, 0)
-    return {value: math.ceil(count * HOT_PARTS / total) for value, count in rows.items() if count * HOT_PARTS > total}
+    least = max(total / one_in, MIN_ROWS_PER_PART)
+    return HotKeys(columns, {key: math.ceil(count / least) for key, count in rows.items() if count > least})
 
 
 def join_splitting(
-    facts: DataFrame,
-    other: DataFrame,
-    on: Sequence[str],
-    column: str,
-    hot: Mapping[int, int],
-    spread_by: str = "row_id",
+    facts: DataFrame, other: DataFrame, on: Sequence[str], hot: HotKeys, spread_by: str = "row_id"
 ) -> DataFrame:
-    """Left-join a table that is too large to copy, salting only the ``hot_values`` of one key ``column``.
+    """Left-join a table that is too large to copy, salting only the ``hot_keys`` of some or all key columns.
 
     ``hot`` steers where rows go and has no bearing on the result.
     """
-    if not hot:
+    if not hot.parts:
         return facts.join(other, list(on), "left")
-    parts = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    return _salted_join(facts, other, on, "left", spread_by, F.coalesce(parts[F.xxhash64(column)], F.lit(1)))
+    # Equal numbers of different types hash differently, so both sides hash them as the facts' type.
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in hot.columns))
+    parts = F.map_from_arrays(F.lit(list(hot.parts)).cast("array<bigint>"), F.lit(list(hot.parts.values())))
+    return _salted_join(facts, other, on, "left", spread_by, F.coalesce(parts[key], F.lit(1)))
 
 
 def _salted_join(

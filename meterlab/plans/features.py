@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from meterlab.domain import BUILDING_MEASURES, MODELLED_MEASURES
 from meterlab.functions.meters import in_common_units, is_known_meter, meter_type, to_log_scale
 from meterlab.operators import encoding
-from meterlab.operators.features import CALENDAR_PARTS, country_group, with_calendar, with_weather
+from meterlab.operators.features import CALENDAR_PARTS, country_group, hot_hours, with_calendar, with_weather
 from meterlab.operators.holidays import public_holidays
-from meterlab.operators.joins import hot_values, lookup
+from meterlab.operators.joins import lookup
 from meterlab.operators.ranking import number_rows
 from meterlab.operators.readings import kbtu_sites, shows_consumption
 from meterlab.operators.weather import in_local_time
@@ -43,7 +43,7 @@ def merge_readings_building_weather(spark: SparkSession, source: Source) -> Data
     observed = inputs.read("weather_history").groupBy("site_id", "ts").agg(*means)
     weather = materialize(in_local_time(observed, inputs.read("sites")))
     buildings = inputs.read("buildings").select("site_id", "building_id", *attributes)
-    merged = lookup(with_weather(readings, weather, hot_values(readings, "ts")), buildings, ["site_id", "building_id"])
+    merged = lookup(with_weather(readings, weather, hot_hours(readings)), buildings, ["site_id", "building_id"])
     return merged.select(*readings.columns, *attributes, *MODELLED_MEASURES)
 
 

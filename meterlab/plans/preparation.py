@@ -16,13 +16,14 @@ from meterlab.functions.meters import in_common_units, is_known_meter, meter_typ
 from meterlab.functions.numeric import percent
 from meterlab.operators import readings as rules
 from meterlab.operators.features import (
+    hot_hours,
     recorded_year,
     repair_buildings,
     with_calendar,
     with_weather,
     with_weather_features,
 )
-from meterlab.operators.joins import hot_values, lookup
+from meterlab.operators.joins import HotKeys, lookup
 from meterlab.operators.weather import in_local_time, repair_weather
 from meterlab.session import run_for_each, run_together
 from meterlab.sources.inputs import Inputs, Source
@@ -109,7 +110,7 @@ def training_table(inputs: Inputs) -> DataFrame:
         lambda: rules.find_outlier_fence(rules.convert_readings(readings, sites)),
         lambda: materialize(repair_buildings(inputs.read("buildings"))),
         lambda: repair_weather(inputs.read("weather_history"), sites, inputs.history),
-        lambda: hot_values(readings, "ts"),
+        lambda: hot_hours(readings),
     )
     usable = inputs.read("meter_readings", where=rules.shows_consumption() & is_known_meter())
     converted = lookup(usable, sites.select("site_id", "reports_kbtu", "country"), "site_id").withColumn(
@@ -179,7 +180,7 @@ def _cleaned(normalized: DataFrame, buildings: DataFrame) -> DataFrame:
     return lookup(consuming, rules.new_building_ids(buildings), "building_id", "left_anti").select(*READING_COLUMNS)
 
 
-def _merged(readings: DataFrame, weather: DataFrame, buildings: DataFrame, hot_times: Mapping[int, int]) -> DataFrame:
+def _merged(readings: DataFrame, weather: DataFrame, buildings: DataFrame, hot_times: HotKeys) -> DataFrame:
     """Buildings come last, so that their labels are not carried through the weather join."""
     return lookup(with_weather(readings, weather, hot_times), buildings.drop("site_id"), "building_id")
 
@@ -216,7 +217,7 @@ def _write_featurized(inputs: Inputs, previous: TableStore, stage: TableStore) -
             "building": previous.read("building"),
         }
     )
-    merged = _merged(readings.where(is_known_meter()), weather, buildings, hot_values(readings, "ts"))
+    merged = _merged(readings.where(is_known_meter()), weather, buildings, hot_hours(readings))
     stage.write("training", _training_columns(merged), partition_by=["meter"])
 
 

@@ -12,8 +12,8 @@ from meterlab.functions.clock import clock_time, day_of
 from meterlab.functions.meters import from_log_scale, in_site_units, to_log_scale
 from meterlab.models.fitting import errors_by_split, is_complete
 from meterlab.models.release import Release
-from meterlab.operators.features import repair_buildings, with_calendar, with_weather, with_weather_features
-from meterlab.operators.joins import fits_broadcast, hot_values, lookup
+from meterlab.operators.features import hot_hours, repair_buildings, with_calendar, with_weather, with_weather_features
+from meterlab.operators.joins import fits_broadcast, lookup
 from meterlab.operators.profiling import describe_columns
 from meterlab.operators.quality import check_no_nulls, reconcile_predictions, require_passed
 from meterlab.operators.readings import holdout_set
@@ -51,7 +51,7 @@ class ForecastContext(NamedTuple):
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add all features, the ``site_id`` and the site's ``reports_kbtu`` to rows to predict."""
         located = lookup(rows, self.buildings, "building_id")
-        return with_calendar(with_weather(located, self.weather, hot_values(rows, "ts")), self.holidays)
+        return with_calendar(with_weather(located, self.weather, hot_hours(rows)), self.holidays)
 
     def stored(self) -> Self:
         """For scoring many batches: the finished weather is stored once, in order of time."""

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlab.operators.distributions import column_value_counts, histograms, weighted_moments
-from meterlab.operators.joins import hot_values, join_splitting, lookup
+from meterlab.operators.features import hot_hours, with_weather
+from meterlab.operators.joins import hot_keys, join_splitting, lookup
 from meterlab.operators.ranking import head_and_tail, number_rows
 from meterlab.plans import consumption, outliers, preparation, weather
 from meterlab.sources.csv_lines import parse_lines
@@ -59,15 +60,25 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, hot_facts, dimension):
 def test_only_hot_values_are_split_and_the_join_stays_the_same(spark):
     facts = spark.range(6000).selectExpr("id AS row_id", "if(id < 2000, 0, nullif(id, 5000)) AS key")
     other = spark.range(5500).selectExpr("id AS key", "-id AS attribute")
-    hot = hot_values(facts, "key")
-    assert list(hot.values()) == [34]
-    assert hot_values(other, "key") == hot_values(other.limit(0), "key") == {}
+    hot = hot_keys(facts, ["key"])
+    assert list(hot.parts.values()) == [34]
+    assert hot_keys(other, ["key"]).parts == hot_keys(other.limit(0), ["key"]).parts == {}
     with settings(spark, NOTHING_FITS | KEEP_PARTITIONS | {"spark.sql.shuffle.partitions": "32"}):
-        joined = join_splitting(facts, other, ["key"], "key", hot)
+        joined = join_splitting(facts, other, ["key"], hot)
         assert max(size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("attribute")).collect()) < 600
         assert tuples(joined) == tuples(facts.join(other, "key", "left"))
 
 
+def test_a_sample_finds_a_hot_hour_of_one_site_and_no_row_loses_its_weather(spark):
+    readings = spark.range(1_000_000).selectExpr(
+        "id AS row_id", "if(id < 4500, 7, id % 50) AS site_id", "if(id < 4500, 3, id div 50 % 400) AS ts"
+    )
+    observed = spark.range(20_000).selectExpr("int(id % 50) AS site_id", "id div 50 AS ts", "id AS air_temperature")
+    hot = hot_hours(readings)
+    assert list(hot.parts.values()) == [5]
+    assert with_weather(readings, observed, hot).where("air_temperature = 50 * ts + site_id").count() == 1_000_000
+
+
 def test_rows_are_numbered_across_partitions(spark, hot_facts):
     rows = hot_facts.withColumn("key", (F.col("row_id") % 10 == 0).cast("int"))
     with settings(spark, KEEP_PARTITIONS):
