@@ -102,3 +102,17 @@ def source_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its place in a mix in which no source weighs more than two average ones."""
     docs = read_table(spark, folder, "documents")
     return schedule_sources(docs, capped_weights(docs))
+
+
+JOBS = (
+    secret_report,
+    exact_duplicates,
+    near_duplicates,
+    language_model_scores,
+    quality_sample,
+    archived_pages,
+    encoded_documents,
+    repeated_passages,
+    nearest_embeddings,
+    source_schedule,
+)
