@@ -8,7 +8,7 @@ and an empty table passes through as an empty table.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlab.llm.corpus import read_table
+from meterlab.llm.corpus import read_table, written_order
 from meterlab.llm.exact_dedup import drop_exact_duplicates
 from meterlab.llm.importance import keep_resampled
 from meterlab.llm.jaccard_join import drop_near_duplicates
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every row into sentence-piece ids, checking that they decode to its text."""
-    return encode_documents(docs, UnigramTokenizer.load(), verify=True)
+    """Turn every row into sentence-piece ids, checking that they decode to its text. ``position`` orders the mix."""
+    return encode_documents(docs, UnigramTokenizer.load(), verify=True, order=written_order(docs))
 
 
 STAGES = [

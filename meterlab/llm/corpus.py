@@ -3,6 +3,7 @@
 import math
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,23 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def written_order(docs: DataFrame) -> Column:
+    """A number that rises in the order in which one Spark job wrote the rows of ``docs``, or else in their own order.
+
+    Spark reads a folder's files largest first, so their order is taken from the task and file numbers in their names.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+
+    def number_in_name(pattern: str) -> Column:
+        return F.zeroifnull(F.regexp_extract(file["file_name"], pattern, 1).try_cast("long"))
+
+    task, file_of_task = number_in_name(r"^part-(\d+)"), number_in_name(r"-c(\d+)\.")
+    return F.shiftleft(task, 40) + F.shiftleft(file_of_task, 28) + file["row_index"]
+
+
 def part_count(total: int, per_part: int) -> int:
     """Into how many parts to cut ``total`` units. It follows the data alone, so no result depends on the cluster."""
     for_small_input = min(_SMALL_INPUT_PARTS, math.ceil(total * _SMALL_INPUT_PARTS / per_part))

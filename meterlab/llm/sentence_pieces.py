@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.llm.arrays import (
@@ -167,15 +167,21 @@ def read_pieces(path: str) -> list[tuple[str | None, float]]:
     ]
 
 
-def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer, verify: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: UnigramTokenizer, verify: bool = False, order: Column | None = None
+) -> DataFrame:
     """For every row: ``doc_id``, ``token_ids``, ``n_tokens`` and ``n_byte_tokens``.
 
     With ``verify``, the ids are decoded again at once, and ``round_trip`` tells whether that gave the text.
+    An integer ``order``, such as the rows' place in a mix, is passed on as ``position``.
+
     A null or empty text has no ids, and a long one is encoded whole. Bytes that are not UTF-8 count as
     U+FFFD. Of equally good paths, the one with the longer last piece wins. Null ids and repeated rows are
     encoded like any others. Other columns are ignored, and an empty table gives an empty result.
     """
     is_byte = np.isin(np.arange(len(tokenizer.scores)), tokenizer.byte_ids)
+    texts = ids_and_texts(docs) if order is None else ids_and_texts(docs, order.cast("long").alias("position"))
+    passed_on = texts.columns[2:]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _ENCODED_BYTES):
@@ -188,10 +194,11 @@ def encode_documents(docs: DataFrame, tokenizer: UnigramTokenizer, verify: bool
             }
             if verify:
                 columns["round_trip"] = pc.equal(tokenizer.decode(ids, bounds), batch["text"])
-            yield pa.record_batch(columns)
+            yield pa.record_batch(columns | {name: batch[name] for name in passed_on})
 
     schema = "doc_id long, token_ids array<int>, n_tokens long, n_byte_tokens long" + ", round_trip boolean" * verify
-    return ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, schema)
+    schema += "".join(f", {name} long" for name in passed_on)
+    return texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:

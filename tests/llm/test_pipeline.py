@@ -1,10 +1,11 @@
 """The junk in this file is made up for the tests."""
 
 import random
+from itertools import accumulate
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, encode, run
 from meterlab.llm.sentence_pieces import UnigramTokenizer, decode_documents
 from meterlab.storage import scratch
 from tests.helpers import tuples
@@ -23,13 +24,26 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, documents,
     table(LABELS, [(i, 1, 0) for i in range(0, 320, 2)]).write.parquet(f"{tmp_path}/labels.parquet")
 
     monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{tmp_path}/shared")
-    decoded = dict(tuples(decode_documents(run(spark, str(tmp_path)), UnigramTokenizer.load())))
+    encoded = run(spark, str(tmp_path))
+    decoded = dict(tuples(decode_documents(encoded, UnigramTokenizer.load())))
     assert all(text == texts[doc_id] for doc_id, text in decoded.items())
     # At weights of 4:1:1:1, the large source has had 22 blocks when a small one lacks its sixth.
     assert set(range(120)) <= set(decoded) and len(decoded) == 120 + 22 * 8
+    from_large = accumulate(doc_id >= 120 for _, doc_id in tuples(encoded, "position", "doc_id"))
+    assert all(abs(count - rows * 4 / 7) < 8 for rows, count in enumerate(from_large, 1))
     assert len(list(tmp_path.glob("shared/*/*"))) == 1
 
 
+def test_the_order_of_a_stored_mix_reaches_the_token_ids(spark, documents, tmp_path):
+    generator = random.Random(12)
+    ids = generator.sample(range(1_000), 60)
+    docs = documents([(doc_id, prose(generator, 5 * place + 1)) for place, doc_id in enumerate(ids)])
+    docs.withColumnRenamed("kept", "_metadata").write.option("maxRecordsPerFile", 7).parquet(f"{tmp_path}/mix")
+    stored = spark.read.parquet(f"{tmp_path}/mix")
+    assert [row.doc_id for row in stored.collect()] != ids
+    assert [doc_id for _, doc_id in tuples(encode(spark, stored, str(tmp_path)), "position", "doc_id")] == ids
+
+
 @pytest.mark.parametrize("stage, kept", list(zip(dict(STAGES).values(), (7, 4, 4, 7, 7))))
 def test_stages_take_odd_rows_and_empty_tables(spark, documents, table, tmp_path, stage, kept):
     table(LABELS, [(None, 1, 0), (9004, None, None)]).write.parquet(f"{tmp_path}/labels.parquet")
