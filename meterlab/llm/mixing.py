@@ -9,17 +9,24 @@ Weights are whole numbers, so the schedule repeats after as many slots as they s
 scheduled, and every block finds its slot from that by arithmetic, without a sequential pass over the data.
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlab.frames import settled
+from meterlab.frames import settled, small_table
+from meterlab.llm.corpus import part_count
+from meterlab.operators.joins import fits_broadcast
 from meterlab.storage.scratch import materialize
 
 MAX_PERIOD = 10_000
 ROWS_PER_SLICE = 100_000
+MIN_SLICES = 1_024
 
 # The key None stands for null sources together with all that are not named.
 Weights = Mapping[str | None, int]
@@ -50,13 +57,41 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, see
     not in the mix. Null ids and repeated rows are scheduled like any others. Texts and other columns are
     not read, and an empty table gives an empty result.
     """
-    scheduled = _schedule(docs.select("doc_id", "source"), weights, block_rows, seed)
-    return scheduled.select("row.doc_id", "row.source", *(name for name in scheduled.columns if name != "row"))
+    lanes = _Lanes.of(docs, weights, seed)
+    timetable = _Timetable.of(lanes, weights, block_rows)
+    scheduled = timetable.place(lanes.numbered(F.row_number().over(_in_drawn_order())))
+    return scheduled.select(
+        "row.doc_id", "row.source", "weight", "block", "release", "deadline", "slot", "position", "in_mix"
+    )
 
 
-def mix_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, seed: int = 0) -> DataFrame:
-    """The documents that ``schedule_sources`` puts in the mix, in their order, with all columns unchanged."""
-    return _schedule(docs, weights, block_rows, seed).where("in_mix").orderBy("position").select("row.*")
+def mix_sources(
+    docs: DataFrame, weights: Weights, block_rows: int = 8, seed: int = 0, part_rows: int = 50_000
+) -> DataFrame:
+    """The documents that ``schedule_sources`` puts in the mix, in their order, with all columns unchanged.
+
+    Each partition is a stretch of the schedule with about ``part_rows`` rows at most. Ids and sources alone
+    decide which range of draws goes to which. While those ranges fit a broadcast, a text is shuffled once and
+    the surplus not at all. Rows that repeat an id within a source stay in the partition of the first of them.
+    """
+    lanes = _Lanes.of(docs, weights, seed)
+    timetable = _Timetable.of(lanes, weights, block_rows)
+    parts = part_count(timetable.end * block_rows, part_rows)
+    part = _whole_quotient(F.col("slot") * parts, max(timetable.end, 1)).cast("int").alias("part")
+    ranges = materialize(
+        timetable.place(lanes.numbered(F.rank().over(Window.partitionBy("lane", "slice").orderBy("draw"))))
+        .where("in_mix")
+        .groupBy("lane", "slice", part)
+        .agg(F.min("draw").alias("low"), F.max("draw").alias("high"), F.min("number").alias("before"))
+    )
+    routed = (
+        lanes.drawn("*")
+        .join(F.broadcast(ranges) if fits_broadcast(ranges) else ranges, ["lane", "slice"])
+        .where(F.col("draw").between(F.col("low"), F.col("high")))
+        .repartitionById(parts, "part")
+    )
+    numbered = routed.withColumn("number", F.col("before") + F.row_number().over(_in_drawn_order("part")) - 1)
+    return timetable.place(numbered).where("in_mix").sortWithinPartitions("position").select("row.*")
 
 
 def period_slots(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
@@ -92,69 +127,101 @@ def _window(block: Column, quota: Column, period: int) -> tuple[Column, Column]:
     return _whole_quotient(block * period, quota), _whole_quotient((block + 1) * period + quota - 1, quota)
 
 
-def _schedule(docs: DataFrame, weights: Weights, block_rows: int, seed: int) -> DataFrame:
-    if block_rows < 1 or any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
-        raise ValueError("blocks need at least one row, and weights must be whole numbers from 0")
-    names = sorted(name for name in weights if name is not None)
-    numbered, sizes = _number_within_lanes(docs, names, seed)
-    quotas = [weights.get(name, 0) if lane in sizes else 0 for lane, name in enumerate([*names, None])]
-    if not any(quotas):
-        # An extra lane without documents takes all the weight, so that nothing is scheduled.
-        quotas.append(1)
-    quotas = [quota // math.gcd(*quotas) for quota in quotas]
-    period = sum(quotas)
-    if period > MAX_PERIOD:
-        raise ValueError(f"round the weights so that they sum to at most {MAX_PERIOD}")
-
-    lanes = [lane for lane, quota in enumerate(quotas) if quota]
-    lane = F.lit(lanes)[F.col("lane")]
-    # One row per slot of the period, so at most MAX_PERIOD.
-    turns = settled(period_slots(docs.sparkSession, [quotas[lane] for lane in lanes])).withColumn("lane", lane)
-
-    quota = F.nullif(F.lit(quotas)[F.col("lane")], F.lit(0))
-    slot = _whole_quotient(F.col("block"), quota) * period + F.col("slot")
-    block_counts = F.lit([math.ceil(sizes.get(lane, 0) / block_rows) for lane in range(len(quotas))])
-    first_missing = turns.withColumn("block", block_counts[F.col("lane")]).where(
-        F.col("turn") == F.col("block") % quota
-    )
-    end = first_missing.agg(F.min(slot)).first()[0]
-
-    blocks = numbered.withColumn("block", F.when(quota.isNotNull(), _whole_quotient(F.col("number"), block_rows)))
-    release, deadline = _window(F.col("block"), quota, period)
-    return (
-        blocks.withColumn("turn", F.col("block") % quota)
-        .join(F.broadcast(turns), ["lane", "turn"], "left")
-        .select(
-            "row",
-            (quota / period).alias("weight"),
-            "block",
-            release.alias("release"),
-            deadline.alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_rows + F.col("number") % block_rows).alias("position"),
-            F.coalesce(slot < end, F.lit(False)).alias("in_mix"),
-        )
-    )
+def _in_drawn_order(*within: str) -> WindowSpec:
+    return Window.partitionBy(*within, "lane", "slice").orderBy("draw", "row.source")
 
 
-def _number_within_lanes(docs: DataFrame, names: Sequence[str], seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Each ``row`` with its ``lane`` and its ``number`` there in a seeded random order, and the size of each lane.
+@dataclass(frozen=True)
+class _Lanes:
+    """The rows of each *lane*, which is one named source or the pool of the others, in a seeded random order.
 
-    A lane is one named source, or the pool of the others. It is numbered in hashed slices, each shifted
-    by the sizes of those before, so that a dominant source is never sorted in one task.
+    A lane is numbered in hashed slices, each shifted by the sizes of those before, so that a dominant
+    source is never sorted in one task.
     """
-    slices = max(1_024, math.ceil(docs.count() / ROWS_PER_SLICE))
-    place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("source").cast("string"))
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.when(place > 0, place - 1).otherwise(len(names)).cast("int").alias("lane"),
-        F.pmod(draw, F.lit(slices)).alias("slice"),
-        draw.alias("draw"),
-    )
-    before = F.sum("count").over(Window.partitionBy("lane").orderBy("slice")) - F.col("count")
-    offsets = materialize(rows.groupBy("lane", "slice").count().withColumn("before", before))
-    within = F.row_number().over(Window.partitionBy("lane", "slice").orderBy("draw", "row.source")) - 1
-    numbered = rows.withColumn("within", within).join(offsets, ["lane", "slice"])
-    sizes = dict(offsets.groupBy("lane").sum("count").collect())
-    return numbered.select("row", "lane", (F.col("before") + F.col("within")).alias("number")), sizes
+
+    docs: DataFrame
+    names: Sequence[str]
+    slices: int
+    seed: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, weights: Weights, seed: int) -> _Lanes:
+        names = sorted(name for name in weights if name is not None)
+        return cls(docs, names, max(MIN_SLICES, math.ceil(docs.count() / ROWS_PER_SLICE)), seed)
+
+    def drawn(self, *columns: str) -> DataFrame:
+        """The given columns of each document as ``row``, with its ``lane``, ``slice`` and ``draw``."""
+        place = F.array_position(F.lit(list(self.names)).cast("array<string>"), F.col("source").cast("string"))
+        draw = F.xxhash64(F.lit(self.seed), "doc_id")
+        return self.docs.select(
+            F.struct(*columns).alias("row"),
+            F.when(place > 0, place - 1).otherwise(len(self.names)).cast("int").alias("lane"),
+            F.pmod(draw, F.lit(self.slices)).alias("slice"),
+            draw.alias("draw"),
+        )
+
+    @cached_property
+    def offsets(self) -> DataFrame:
+        """Per ``lane`` and ``slice``: its ``count`` of rows, and how many the lane has ``before`` it."""
+        before = F.sum("count").over(Window.partitionBy("lane").orderBy("slice")) - F.col("count")
+        return materialize(self.drawn("doc_id").groupBy("lane", "slice").count().withColumn("before", before))
+
+    def sizes(self) -> dict[int, int]:
+        return dict(self.offsets.groupBy("lane").sum("count").collect())
+
+    def numbered(self, place: Column) -> DataFrame:
+        """The drawn ids and sources with their ``number`` in the lane, given their ``place`` in the slice from 1."""
+        placed = self.drawn("doc_id", "source").withColumn("place", place).join(self.offsets, ["lane", "slice"])
+        return placed.select("row", "lane", "slice", "draw", (F.col("before") + F.col("place") - 1).alias("number"))
+
+
+@dataclass(frozen=True)
+class _Timetable:
+    """Each lane's ``quotas`` of slots in a period, their ``turns`` there, and the slot at which the mix ends."""
+
+    quotas: Sequence[int]
+    turns: DataFrame
+    block_rows: int
+    end: int
+
+    @classmethod
+    def of(cls, lanes: _Lanes, weights: Weights, block_rows: int) -> _Timetable:
+        if block_rows < 1 or any(not isinstance(weight, int) or weight < 0 for weight in weights.values()):
+            raise ValueError("blocks need at least one row, and weights must be whole numbers from 0")
+        sizes = lanes.sizes()
+        quotas = [weights.get(name, 0) if lane in sizes else 0 for lane, name in enumerate([*lanes.names, None])]
+        if not any(quotas):
+            # An extra lane without documents takes all the weight, so that nothing is scheduled.
+            quotas.append(1)
+        divisor = math.gcd(*quotas)
+        quotas = [quota // divisor for quota in quotas]
+        if sum(quotas) > MAX_PERIOD:
+            raise ValueError(f"round the weights so that they sum to at most {MAX_PERIOD}")
+
+        served = [lane for lane, quota in enumerate(quotas) if quota]
+        # One row per slot of the period, so at most MAX_PERIOD.
+        turns = settled(period_slots(lanes.docs.sparkSession, [quotas[lane] for lane in served]))
+        turns = turns.withColumn("lane", F.lit(served)[F.col("lane")])
+        missing = [(lane, math.ceil(sizes.get(lane, 0) / block_rows) * block_rows) for lane in served]
+        unending = cls(quotas, turns, block_rows, 0)
+        first_missing = unending.place(small_table(lanes.docs.sparkSession, missing, "lane int, number long"))
+        return replace(unending, end=first_missing.agg(F.min("slot")).first()[0])
+
+    def place(self, numbered: DataFrame) -> DataFrame:
+        """Add the columns of the schedule to rows with a ``lane`` and a ``number``, without moving them."""
+        period, quota = sum(self.quotas), F.nullif(F.lit(list(self.quotas))[F.col("lane")], F.lit(0))
+        block = F.when(quota.isNotNull(), _whole_quotient(F.col("number"), self.block_rows))
+        release, deadline = _window(block, quota, period)
+        slot = _whole_quotient(block, quota) * period + F.col("slot")
+        in_turn = numbered.withColumn("turn", block % quota).join(F.broadcast(self.turns), ["lane", "turn"], "left")
+        return in_turn.withColumns(
+            {
+                "weight": quota / period,
+                "block": block,
+                "release": release,
+                "deadline": deadline,
+                "slot": slot,
+                "position": slot * self.block_rows + F.col("number") % self.block_rows,
+                "in_mix": F.coalesce(slot < self.end, F.lit(False)),
+            }
+        )

@@ -4,10 +4,12 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterlab.llm.corpus import read_table
 from meterlab.llm.mixing import capped_weights, mix_sources, period_slots, schedule_sources
 from meterlab.llm.queries import source_schedule
-from tests.helpers import executed_plan, tuples
+from tests.helpers import executed_plan, settings, tuples
 from tests.llm.corpus import ODD_ROWS
 
 
@@ -65,3 +67,25 @@ def test_stored_documents_are_scheduled_without_python_or_their_texts(spark, sam
     schedule = source_schedule(spark, sample_data)
     assert not re.search(r"Python|Pandas|Arrow|text[#:]", executed_plan(schedule))
     assert schedule.where("in_mix").count() > 0.9 * schedule.count()
+
+
+# Without a broadcast, the join with the ranges adds a shuffle of either side.
+@pytest.mark.parametrize("threshold, shuffles", [("10m", 1), ("-1", 3)])
+def test_texts_move_once_into_even_stretches_of_the_schedule(spark, sample_data, threshold, shuffles):
+    docs, weights = read_table(spark, sample_data, "documents"), {"src0": 2, "src1": 1, None: 30}
+    wanted = [row.doc_id for row in schedule_sources(docs, weights, 2).where("in_mix").orderBy("position").collect()]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": "false"}):
+        mixed = mix_sources(docs, weights, 2, part_rows=40)
+        assert len(re.findall(r"(?<!Broadcast)Exchange", executed_plan(mixed))) == shuffles
+        rows = mixed.select("doc_id", F.spark_partition_id().alias("part")).collect()
+    assert [row.doc_id for row in rows] == wanted
+    sizes = Counter(row.part for row in rows).values()
+    assert 36 <= min(sizes) and max(sizes) <= 40
+
+
+def test_repeated_ids_across_the_end_of_the_mix_count_one_by_one(documents):
+    docs = documents([*of_sizes({"a": 6}), *[(7, "again", "b")] * 10, *[(None, "no id", "b")] * 10])
+    mixed = mix_sources(docs, {"a": 1, "b": 2}, block_rows=1, part_rows=4)
+    scheduled = schedule_sources(docs, {"a": 1, "b": 2}, block_rows=1).where("in_mix")
+    assert tuples(mixed, "doc_id", "source") == tuples(scheduled, "doc_id", "source")
+    assert Counter(row.source for row in mixed.collect()) == {"a": 6, "b": 13}
