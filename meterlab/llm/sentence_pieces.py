@@ -19,7 +19,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -155,6 +154,9 @@ def read_pieces(path: str) -> list[tuple[str | None, float]]:
     A BPE model stores whole-numbered merge ranks where a unigram model has log probabilities. Since ids
     follow frequency, its pieces get the log probabilities of Zipf's law instead.
     """
+    # A tokenizer travels to the executors with its code and the modules that this names, and they may lack this one.
+    import sentencepiece
+
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     ids = list(range(model.get_piece_size()))
     scores = np.array(model.get_score(ids))

@@ -1,6 +1,8 @@
 import math
 import os
+import pickle
 import struct
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from meterlab.llm.double_array import DoubleArrayTrie
 from meterlab.llm.queries import encoded_documents
@@ -97,3 +100,10 @@ def test_stored_documents_round_trip_without_a_shuffle(spark, tiny_data):
     encoded = encoded_documents(spark, tiny_data)
     assert "Exchange" not in executed_plan(encoded)
     assert encoded.where("round_trip AND n_tokens = size(token_ids)").count() == len(stored_documents(tiny_data))
+
+
+def test_a_tokenizer_works_on_an_executor_without_the_sentencepiece_package(tokenizer, monkeypatch):
+    sent = cloudpickle.dumps(tokenizer)
+    monkeypatch.setitem(sys.modules, "sentencepiece", None)
+    received = pickle.loads(sent)
+    assert received.decode(*received.encode(pa.array(["two words"]))).to_pylist() == ["two words"]
