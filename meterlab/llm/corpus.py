@@ -33,12 +33,14 @@ def row_key() -> Column:
 
 
 def written_order(docs: DataFrame) -> Column:
-    """A number that rises in the order in which one Spark job wrote the rows of ``docs``, or else in their own order.
+    """A number that rises in the order in which one Spark job wrote the rows of ``docs`` as Parquet.
 
     Spark reads a folder's files largest first, so their order is taken from the task and file numbers in their names.
+    Rows from any other source are numbered as they come.
     """
     try:
         file = docs.metadataColumn("_metadata")
+        docs.select(file["row_index"])
     except AnalysisException:
         return F.monotonically_increasing_id()
 

@@ -52,3 +52,9 @@ def test_stages_take_odd_rows_and_empty_tables(spark, documents, table, tmp_path
     assert result.count() == kept
     assert result.columns == docs.columns or stage is STAGES[-1][1]
     assert stage(spark, documents([]), str(tmp_path)).count() == 0
+
+
+def test_documents_from_other_files_than_parquet_are_numbered_as_they_come(spark, table, tmp_path):
+    table("doc_id long, text string", [(5, "first"), (2, "second")]).coalesce(1).write.json(f"{tmp_path}/lines")
+    encoded = encode(spark, spark.read.json(f"{tmp_path}/lines"), str(tmp_path))
+    assert tuples(encoded, "position", "doc_id") == [(0, 5), (1, 2)]
