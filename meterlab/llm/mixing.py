@@ -22,27 +22,43 @@ from pyspark.sql import functions as F
 from meterlab.frames import settled, small_table
 from meterlab.llm.corpus import part_count
 from meterlab.operators.joins import fits_broadcast
-from meterlab.storage.scratch import materialize
+from meterlab.operators.ranking import number_rows
+from meterlab.storage.scratch import materialize, temporary
 
 MAX_PERIOD = 10_000
 ROWS_PER_SLICE = 100_000
 MIN_SLICES = 1_024
 
+_SLICE = ("lane", "member", "slice")
+
 # The key None stands for null sources together with all that are not named.
 Weights = Mapping[str | None, int]
 
 
-def capped_weights(docs: DataFrame, cap: float = 2.0, period: int = 2_000) -> dict[str | None, int]:
+class CappedWeights(dict[str | None, int]):
+    """Weights in which every source, named or pooled, counts with its rows up to ``limit``."""
+
+    def __init__(self, weights: Weights, limit: int):
+        super().__init__(weights)
+        self.limit = limit
+
+
+def capped_weights(docs: DataFrame, cap: float = 2.0, period: int = 2_000) -> CappedWeights:
     """Weights that follow the sizes of the sources, but let none count for more than ``cap`` average ones.
 
-    They sum to at most ``period``. Sources too small for one slot in a period are pooled under None,
-    so the result is bounded however many sources there are.
+    Null is one source. It is pooled under None with those too small for one slot in ``period``, so the result
+    is bounded however many sources there are. The pool weighs as much as its capped members together.
     """
-    total = docs.count()
-    named = F.when(F.col("count") * period >= total, F.col("source").cast("string"))
-    sizes = dict(docs.groupBy("source").count().groupBy(named).sum("count").collect())
-    capped = {source: min(size, math.ceil(cap * total / len(sizes))) for source, size in sizes.items()}
-    return {source: size * period // sum(capped.values()) for source, size in capped.items()}
+    with temporary(docs.groupBy(F.col("source").cast("string").alias("source")).count()) as sizes:
+        total, sources = sizes.agg(F.sum("count"), F.count("*")).first()
+        if not sources:
+            return CappedWeights({}, 0)
+        limit = math.ceil(cap * total / sources)
+        capped = F.least("count", F.lit(limit))
+        capped_total = sizes.agg(F.sum(capped)).first()[0]
+        named = F.when(capped * period >= capped_total, F.col("source"))
+        weights = dict(sizes.groupBy(named).agg(F.sum(capped)).collect())
+    return CappedWeights({source: size * period // capped_total for source, size in weights.items()}, limit)
 
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, seed: int = 0) -> DataFrame:
@@ -53,13 +69,16 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, see
     the first slot whose source has no block left, since the weights cannot be kept beyond it. The surplus
     of the other sources keeps its later slots, with ``in_mix`` false. A source's last block may be short.
 
+    Pooled sources share their blocks, and show the pool's weight and times. Under ``capped_weights`` their rows
+    enter those blocks by their own deadlines, and each is held to the cap on its own.
+
     Sources without documents give up their weight. Rows of a source without weight have no block and are
     not in the mix. Null ids and repeated rows are scheduled like any others. Texts and other columns are
     not read, and an empty table gives an empty result.
     """
     lanes = _Lanes.of(docs, weights, seed)
     timetable = _Timetable.of(lanes, weights, block_rows)
-    scheduled = timetable.place(lanes.numbered(F.row_number().over(_in_drawn_order())))
+    scheduled = timetable.place(lanes.numbered())
     return scheduled.select(
         "row.doc_id", "row.source", "weight", "block", "release", "deadline", "slot", "position", "in_mix"
     )
@@ -77,21 +96,34 @@ def mix_sources(
     lanes = _Lanes.of(docs, weights, seed)
     timetable = _Timetable.of(lanes, weights, block_rows)
     parts = part_count(timetable.end * block_rows, part_rows)
-    part = _whole_quotient(F.col("slot") * parts, max(timetable.end, 1)).cast("int").alias("part")
+    part = _whole_quotient(F.col("slot") * parts, max(timetable.end, 1)).cast("int")
+    first_part = F.min(part).over(Window.partitionBy(*_SLICE, "draw")).alias("part")
+    seats = materialize(
+        timetable.place(lanes.numbered()).where("in_mix").select(*_SLICE, "draw", "index", "position", first_part)
+    )
     ranges = materialize(
-        timetable.place(lanes.numbered(F.rank().over(Window.partitionBy("lane", "slice").orderBy("draw"))))
-        .where("in_mix")
-        .groupBy("lane", "slice", part)
-        .agg(F.min("draw").alias("low"), F.max("draw").alias("high"), F.min("number").alias("before"))
+        seats.groupBy(*_SLICE, "part").agg(
+            F.min("draw").alias("low"), F.max("draw").alias("high"), F.min("index").alias("before")
+        )
     )
-    routed = (
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        # Spark may spread a lone partition out again for a join, which would lose the order.
+        return rows.repartitionById(max(parts, 2), "part")
+
+    routed = in_parts(
         lanes.drawn("*")
-        .join(F.broadcast(ranges) if fits_broadcast(ranges) else ranges, ["lane", "slice"])
+        .join(F.broadcast(ranges) if fits_broadcast(ranges) else ranges, list(_SLICE))
         .where(F.col("draw").between(F.col("low"), F.col("high")))
-        .repartitionById(parts, "part")
     )
-    numbered = routed.withColumn("number", F.col("before") + F.row_number().over(_in_drawn_order("part")) - 1)
-    return timetable.place(numbered).where("in_mix").sortWithinPartitions("position").select("row.*")
+    indexed = routed.withColumn("index", F.col("before") + F.row_number().over(_in_drawn_order("part")) - 1)
+    if lanes.pool_limit is None:
+        placed = timetable.place(indexed.withColumnRenamed("index", "number")).where("in_mix")
+    else:
+        # Both sides lie in the same parts, so this join moves no text.
+        seat = ["part", "lane", "member", "index"]
+        placed = indexed.join(in_parts(seats.select(*seat, "position")).hint("shuffle_hash"), seat)
+    return placed.sortWithinPartitions("position").select("row.*")
 
 
 def period_slots(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
@@ -128,7 +160,7 @@ def _window(block: Column, quota: Column, period: int) -> tuple[Column, Column]:
 
 
 def _in_drawn_order(*within: str) -> WindowSpec:
-    return Window.partitionBy(*within, "lane", "slice").orderBy("draw", "row.source")
+    return Window.partitionBy(*within, *_SLICE).orderBy("draw", "row.source")
 
 
 @dataclass(frozen=True)
@@ -136,53 +168,74 @@ class _Lanes:
     """The rows of each *lane*, which is one named source or the pool of the others, in a seeded random order.
 
     A lane is numbered in hashed slices, each shifted by the sizes of those before, so that a dominant
-    source is never sorted in one task.
+    source is never sorted in one task. With a ``pool_limit``, each pooled source is a *member* that is shuffled
+    on its own and counts with that many rows at most. Any other lane is a single member.
     """
 
     docs: DataFrame
     names: Sequence[str]
     slices: int
     seed: int
+    pool_limit: int | None
 
     @classmethod
     def of(cls, docs: DataFrame, weights: Weights, seed: int) -> _Lanes:
         names = sorted(name for name in weights if name is not None)
-        return cls(docs, names, max(MIN_SLICES, math.ceil(docs.count() / ROWS_PER_SLICE)), seed)
+        pool_limit = weights.limit if isinstance(weights, CappedWeights) and weights.get(None) else None
+        return cls(docs, names, max(MIN_SLICES, math.ceil(docs.count() / ROWS_PER_SLICE)), seed, pool_limit)
 
     def drawn(self, *columns: str) -> DataFrame:
-        """The given columns of each document as ``row``, with its ``lane``, ``slice`` and ``draw``."""
-        place = F.array_position(F.lit(list(self.names)).cast("array<string>"), F.col("source").cast("string"))
+        """The given columns of each document as ``row``, with its ``lane``, ``member``, ``slice`` and ``draw``."""
+        source = F.col("source").cast("string")
+        place = F.array_position(F.lit(list(self.names)).cast("array<string>"), source)
+        # The prefix tells an empty name from a null one, in a key that is never null.
+        member = F.when((place == 0) & F.lit(self.pool_limit is not None), F.concat(F.lit(":"), source)).otherwise("")
         draw = F.xxhash64(F.lit(self.seed), "doc_id")
         return self.docs.select(
             F.struct(*columns).alias("row"),
             F.when(place > 0, place - 1).otherwise(len(self.names)).cast("int").alias("lane"),
+            member.alias("member"),
             F.pmod(draw, F.lit(self.slices)).alias("slice"),
             draw.alias("draw"),
         )
 
     @cached_property
     def offsets(self) -> DataFrame:
-        """Per ``lane`` and ``slice``: its ``count`` of rows, and how many the lane has ``before`` it."""
-        before = F.sum("count").over(Window.partitionBy("lane").orderBy("slice")) - F.col("count")
-        return materialize(self.drawn("doc_id").groupBy("lane", "slice").count().withColumn("before", before))
+        """Per slice of a member: its ``count`` of rows, how many come ``before`` it, and the member's ``size``."""
+        member = Window.partitionBy("lane", "member")
+        before = F.sum("count").over(member.orderBy("slice")) - F.col("count")
+        counts = self.drawn("doc_id").groupBy(*_SLICE).count()
+        return materialize(counts.withColumns({"before": before, "size": F.sum("count").over(member)}))
 
     def sizes(self) -> dict[int, int]:
         return dict(self.offsets.groupBy("lane").sum("count").collect())
 
-    def numbered(self, place: Column) -> DataFrame:
-        """The drawn ids and sources with their ``number`` in the lane, given their ``place`` in the slice from 1."""
-        placed = self.drawn("doc_id", "source").withColumn("place", place).join(self.offsets, ["lane", "slice"])
-        return placed.select("row", "lane", "slice", "draw", (F.col("before") + F.col("place") - 1).alias("number"))
+    def numbered(self) -> DataFrame:
+        """The drawn ids and sources with their ``index`` in the member and their ``number`` in the lane, from 0."""
+        index = F.col("before") + F.row_number().over(_in_drawn_order()) - 1
+        indexed = self.drawn("doc_id", "source").join(self.offsets, list(_SLICE)).withColumn("index", index)
+        numbered = indexed.withColumn("number", F.col("index"))
+        if self.pool_limit is None:
+            return numbered
+        # Deadlines are fractions of the mix, so a member's surplus is due after all rows within the limit.
+        due = (F.col("index") + 1) / F.least("size", F.lit(self.pool_limit))
+        pooled = F.col("lane") == len(self.names)
+        pool = number_rows(indexed.where(pooled).withColumn("due", due), ["lane"], ["due", "draw", "member"])
+        return numbered.where(~pooled).union(pool.withColumnRenamed("position", "number").select(numbered.columns))
 
 
 @dataclass(frozen=True)
 class _Timetable:
-    """Each lane's ``quotas`` of slots in a period, their ``turns`` there, and the slot at which the mix ends."""
+    """Each lane's ``quotas`` of slots in a period, their ``turns`` there, and the slot at which the mix ends.
+
+    Of a ``capped_pool``, given as its lane and a count of rows, only that many are in the mix.
+    """
 
     quotas: Sequence[int]
     turns: DataFrame
     block_rows: int
     end: int
+    capped_pool: tuple[int, int] | None
 
     @classmethod
     def of(cls, lanes: _Lanes, weights: Weights, block_rows: int) -> _Timetable:
@@ -202,8 +255,13 @@ class _Timetable:
         # One row per slot of the period, so at most MAX_PERIOD.
         turns = settled(period_slots(lanes.docs.sparkSession, [quotas[lane] for lane in served]))
         turns = turns.withColumn("lane", F.lit(served)[F.col("lane")])
+        capped_pool = None
+        if lanes.pool_limit is not None:
+            members = lanes.offsets.where((F.col("lane") == len(lanes.names)) & (F.col("before") == 0))
+            sizes[len(lanes.names)] = members.agg(F.sum(F.least("size", F.lit(lanes.pool_limit)))).first()[0] or 0
+            capped_pool = len(lanes.names), sizes[len(lanes.names)]
         missing = [(lane, math.ceil(sizes.get(lane, 0) / block_rows) * block_rows) for lane in served]
-        unending = cls(quotas, turns, block_rows, 0)
+        unending = cls(quotas, turns, block_rows, 0, capped_pool)
         first_missing = unending.place(small_table(lanes.docs.sparkSession, missing, "lane int, number long"))
         return replace(unending, end=first_missing.agg(F.min("slot")).first()[0])
 
@@ -214,6 +272,9 @@ class _Timetable:
         release, deadline = _window(block, quota, period)
         slot = _whole_quotient(block, quota) * period + F.col("slot")
         in_turn = numbered.withColumn("turn", block % quota).join(F.broadcast(self.turns), ["lane", "turn"], "left")
+        in_mix = slot < self.end
+        if self.capped_pool:
+            in_mix &= (F.col("lane") != self.capped_pool[0]) | (F.col("number") < self.capped_pool[1])
         return in_turn.withColumns(
             {
                 "weight": quota / period,
@@ -222,6 +283,6 @@ class _Timetable:
                 "deadline": deadline,
                 "slot": slot,
                 "position": slot * self.block_rows + F.col("number") % self.block_rows,
-                "in_mix": F.coalesce(slot < self.end, F.lit(False)),
+                "in_mix": F.coalesce(in_mix, F.lit(False)),
             }
         )

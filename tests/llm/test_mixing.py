@@ -54,7 +54,26 @@ def test_null_and_unnamed_sources_are_pooled_and_odd_rows_pass(documents):
 
 def test_capped_weights_limit_a_dominant_source_and_pool_the_small_ones(documents):
     sizes = {"huge": 700, "a": 100, "b": 100} | {f"tiny{i}": 1 for i in range(100)}
-    assert capped_weights(documents(of_sizes(sizes)), period=80) == {"huge": 50, "a": 10, "b": 10, None: 10}
+    # Two averages of the 103 sources are 20 rows, and the pool counts with all its 100.
+    assert capped_weights(documents(of_sizes(sizes)), period=80) == {"huge": 10, "a": 10, "b": 10, None: 50}
+
+
+def test_a_long_tail_of_sources_is_not_capped_as_one(documents):
+    docs = documents(of_sizes({f"large{i}": 100 for i in range(10)} | {f"tail{i}": 1 for i in range(2_970)}))
+    kept = Counter(row.source for row in schedule_sources(docs, capped_weights(docs), 1).where("in_mix").collect())
+    assert all(kept[f"tail{i}"] == 1 for i in range(2_970)) and all(kept[f"large{i}"] == 3 for i in range(10))
+
+
+def test_pooled_sources_have_their_own_caps_and_deadlines(documents):
+    sizes = {"huge": 300, None: 97, "": 3} | {f"tail{i}": 1 + i % 7 for i in range(49)}
+    docs, capped = documents(of_sizes(sizes)), {source: min(size, 23) for source, size in sizes.items()}
+    weights = capped_weights(docs, period=5)
+    assert list(weights) == [None]
+    kept, deadlines = Counter(), []
+    for row in mix_sources(docs, weights).collect():
+        kept[row.source] += 1
+        deadlines.append(Fraction(kept[row.source], capped[row.source]))
+    assert kept == capped and deadlines == sorted(deadlines)
 
 
 def test_an_empty_table_and_bad_weights(documents):
