@@ -5,27 +5,29 @@ released at slot floor(j / w) and due before slot ceil((j + 1) / w). Every slot
 block with the earliest deadline. After any number of slots *t*, each source has then had more than
 *wt* - 1 and fewer than *wt* + 1 blocks (Baruah et al., "Proportionate progress", 1996).
 
-Weights are whole numbers, so the schedule repeats after as many slots as they sum to. One period is
-scheduled, and every block finds its slot from that by arithmetic, without a sequential pass over the data.
+Weights are whole numbers, so the schedule repeats after as many slots as they sum to. At most one period is
+scheduled, in stretches that do not wait for each other, so there is no sequential pass over the data.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meterlab.frames import settled, small_table
+from meterlab.frames import small_table
 from meterlab.llm.corpus import part_count
 from meterlab.operators.joins import fits_broadcast
 from meterlab.operators.ranking import number_rows
 from meterlab.storage.scratch import materialize, temporary
 
 MAX_PERIOD = 10_000
+MIN_STRETCH = 500
+SLOTS_PER_TASK = 50_000
 ROWS_PER_SLICE = 100_000
 MIN_SLICES = 1_024
 
@@ -48,6 +50,7 @@ def capped_weights(docs: DataFrame, cap: float = 2.0, period: int = 2_000) -> Ca
 
     Null is one source. It is pooled under None with those too small for one slot in ``period``, so the result
     is bounded however many sources there are. The pool weighs as much as its capped members together.
+    The weights are counts of rows, so no share is rounded.
     """
     with temporary(docs.groupBy(F.col("source").cast("string").alias("source")).count()) as sizes:
         total, sources = sizes.agg(F.sum("count"), F.count("*")).first()
@@ -58,7 +61,7 @@ def capped_weights(docs: DataFrame, cap: float = 2.0, period: int = 2_000) -> Ca
         capped_total = sizes.agg(F.sum(capped)).first()[0]
         named = F.when(capped * period >= capped_total, F.col("source"))
         weights = dict(sizes.groupBy(named).agg(F.sum(capped)).collect())
-    return CappedWeights({source: size * period // capped_total for source, size in weights.items()}, limit)
+    return CappedWeights(weights, limit)
 
 
 def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, seed: int = 0) -> DataFrame:
@@ -68,6 +71,7 @@ def schedule_sources(docs: DataFrame, weights: Weights, block_rows: int = 8, see
     ``weight`` is the source's share, and ``position`` is unique and orders the documents. The mix ends at
     the first slot whose source has no block left, since the weights cannot be kept beyond it. The surplus
     of the other sources keeps its later slots, with ``in_mix`` false. A source's last block may be short.
+    Under ``capped_weights`` every row within the cap is in the mix, even if its block is due after that end.
 
     Pooled sources share their blocks, and show the pool's weight and times. Under ``capped_weights`` their rows
     enter those blocks by their own deadlines, and each is held to the cap on its own.
@@ -96,7 +100,7 @@ def mix_sources(
     lanes = _Lanes.of(docs, weights, seed)
     timetable = _Timetable.of(lanes, weights, block_rows)
     parts = part_count(timetable.end * block_rows, part_rows)
-    part = _whole_quotient(F.col("slot") * parts, max(timetable.end, 1)).cast("int")
+    part = F.least(_whole_quotient(F.col("slot") * parts, max(timetable.end, 1)), F.lit(parts - 1)).cast("int")
     first_part = F.min(part).over(Window.partitionBy(*_SLICE, "draw")).alias("part")
     seats = materialize(
         timetable.place(lanes.numbered()).where("in_mix").select(*_SLICE, "draw", "index", "position", first_part)
@@ -117,7 +121,7 @@ def mix_sources(
         .where(F.col("draw").between(F.col("low"), F.col("high")))
     )
     indexed = routed.withColumn("index", F.col("before") + F.row_number().over(_in_drawn_order("part")) - 1)
-    if lanes.pool_limit is None:
+    if lanes.pool_limit is None and timetable.is_short:
         placed = timetable.place(indexed.withColumnRenamed("index", "number")).where("in_mix")
     else:
         # Both sides lie in the same parts, so this join moves no text.
@@ -126,28 +130,57 @@ def mix_sources(
     return placed.sortWithinPartitions("position").select("row.*")
 
 
-def period_slots(spark: SparkSession, quotas: Sequence[int]) -> DataFrame:
-    """One period by earliest deadline first: the ``slot`` of each ``turn`` of each ``lane``. Ties go to lower lanes."""
-    period, quota_of = sum(quotas), F.lit(list(quotas))
+def period_slots(spark: SparkSession, quotas: Sequence[int], slots: int | None = None) -> DataFrame:
+    """One period by earliest deadline first: the ``slot`` of each ``turn`` of each ``lane``. Ties go to lower lanes.
 
-    def serve(state: Column, slot: Column) -> Column:
-        def offer(turn: Column, lane: Column) -> Column:
-            release, deadline = _window(turn, quota_of[lane], period)
-            return F.when(release <= slot, F.struct(deadline.alias("due"), lane.alias("lane"), turn.alias("turn")))
+    Only the first ``slots`` are scheduled, if given. Each stretch of them starts ``_run_up`` slots early, from the
+    guess that of the blocks released by then, those due first have been served. The guess leaves the right number
+    of blocks waiting, so once the blocks it mistook are due, it runs exactly like a single pass from slot 0.
+    """
+    period, quota_of, run_up = sum(quotas), F.lit(list(quotas)), _run_up(quotas)
+    slots, stretch = min(slots or period, period), max(MIN_STRETCH, run_up)
+
+    def offer(turn: Column, lane: Column) -> Column:
+        release, deadline = _window(turn, quota_of[lane], period)
+        return F.struct(deadline.alias("due"), lane.alias("lane"), turn.alias("turn"), release.alias("release"))
+
+    def advanced(offers: Column, is_served: Callable[[Column], Column]) -> Column:
+        return F.transform(offers, lambda it: F.when(is_served(it), offer(it["turn"] + 1, it["lane"])).otherwise(it))
 
+    def serve(state: Column, slot: Column) -> Column:
         def taken(pick: Column) -> Column:
-            turns = F.transform(state["turns"], lambda turn, lane: turn + (lane == pick["lane"]).cast("int"))
-            return F.struct(turns.alias("turns"), F.array_append(state["picks"], pick).alias("picks"))
+            offers = advanced(state["offers"], lambda it: it["lane"] == pick["lane"])
+            return F.struct(offers.alias("offers"), F.array_append(state["picks"], pick).alias("picks"))
 
         # Passing the pick through a one-element array evaluates it once rather than once per lane.
-        return F.transform(F.array(F.array_min(F.transform(state["turns"], offer))), taken)[0]
+        return F.transform(F.array(F.array_min(F.filter(state["offers"], lambda it: it["release"] <= slot))), taken)[0]
+
+    first, origin = F.col("id"), F.greatest(F.col("id") - run_up, F.lit(0))
+    not_due = F.transform(quota_of, lambda quota, lane: offer(_whole_quotient(_wide(origin) * quota, period), lane))
+    spare = origin - F.aggregate("offers", F.lit(0).cast("long"), lambda served, it: served + it["turn"])
+    early = F.slice(F.sort_array(F.filter("offers", lambda it: it["release"] < origin)), 1, spare.cast("int"))
+    stretches = spark.range(0, slots, stretch, part_count(slots, SLOTS_PER_TASK))
+    guessed = stretches.withColumn("offers", not_due).withColumn("early", F.explode(F.array(early["lane"])))
+
+    blocks = "array<struct<due: long, lane: int, turn: long, release: long>>"
+    start = F.struct(advanced(F.col("offers"), lambda it: F.array_contains("early", it["lane"])), F.array())
+    span = F.sequence(origin, F.least(first + stretch, F.lit(slots)) - 1)
+    picks = F.aggregate(span, start.cast(f"struct<offers: {blocks}, picks: {blocks}>"), serve)["picks"]
+    picked = guessed.select("id", F.posexplode(picks).alias("step", "pick")).withColumn("slot", origin + F.col("step"))
+    return picked.where(F.col("slot") >= first).select("pick.lane", "pick.turn", "slot")
 
-    start = F.struct(F.array_repeat(F.lit(0), len(quotas)), F.array()).cast(
-        "struct<turns: array<int>, picks: array<struct<due: long, lane: int, turn: int>>>"
-    )
-    picks = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, serve)["picks"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(picks).alias("slot", "pick"))
-    return slots.select("pick.lane", "pick.turn", "slot")
+
+def _run_up(quotas: Sequence[int]) -> int:
+    """A bound on how many slots before its deadline a block is served.
+
+    The second lightest lane sets it: until a period ends at least two lanes wait, and the one due first is served.
+    """
+    return math.ceil(sum(quotas) / max(sorted(quotas)[:2])) + 1
+
+
+def _wide(count: Column) -> Column:
+    """A count as a decimal, since the product of two counts of rows can overflow a long."""
+    return count.cast("decimal(19, 0)")
 
 
 def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -156,7 +189,8 @@ def _whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def _window(block: Column, quota: Column, period: int) -> tuple[Column, Column]:
     """The release time and the deadline of a block."""
-    return _whole_quotient(block * period, quota), _whole_quotient((block + 1) * period + quota - 1, quota)
+    start = _wide(block) * period
+    return _whole_quotient(start, quota), _whole_quotient(start + period + quota - 1, quota)
 
 
 def _in_drawn_order(*within: str) -> WindowSpec:
@@ -210,6 +244,11 @@ class _Lanes:
     def sizes(self) -> dict[int, int]:
         return dict(self.offsets.groupBy("lane").sum("count").collect())
 
+    def capped_sizes(self, limit: int) -> dict[int, int]:
+        """The rows of each lane, counting at most ``limit`` of each member."""
+        members = self.offsets.where(F.col("before") == 0)
+        return dict(members.groupBy("lane").agg(F.sum(F.least("size", F.lit(limit)))).collect())
+
     def numbered(self) -> DataFrame:
         """The drawn ids and sources with their ``index`` in the member and their ``number`` in the lane, from 0."""
         index = F.col("before") + F.row_number().over(_in_drawn_order()) - 1
@@ -228,14 +267,15 @@ class _Lanes:
 class _Timetable:
     """Each lane's ``quotas`` of slots in a period, their ``turns`` there, and the slot at which the mix ends.
 
-    Of a ``capped_pool``, given as its lane and a count of rows, only that many are in the mix.
+    Each lane's first ``assured`` rows are in the mix wherever it ends. The lane ``capped_pool`` adds no others.
     """
 
     quotas: Sequence[int]
     turns: DataFrame
     block_rows: int
     end: int
-    capped_pool: tuple[int, int] | None
+    assured: Sequence[int]
+    capped_pool: int | None
 
     @classmethod
     def of(cls, lanes: _Lanes, weights: Weights, block_rows: int) -> _Timetable:
@@ -248,33 +288,39 @@ class _Timetable:
             quotas.append(1)
         divisor = math.gcd(*quotas)
         quotas = [quota // divisor for quota in quotas]
-        if sum(quotas) > MAX_PERIOD:
-            raise ValueError(f"round the weights so that they sum to at most {MAX_PERIOD}")
-
-        served = [lane for lane, quota in enumerate(quotas) if quota]
-        # One row per slot of the period, so at most MAX_PERIOD.
-        turns = settled(period_slots(lanes.docs.sparkSession, [quotas[lane] for lane in served]))
-        turns = turns.withColumn("lane", F.lit(served)[F.col("lane")])
-        capped_pool = None
-        if lanes.pool_limit is not None:
-            members = lanes.offsets.where((F.col("lane") == len(lanes.names)) & (F.col("before") == 0))
-            sizes[len(lanes.names)] = members.agg(F.sum(F.least("size", F.lit(lanes.pool_limit)))).first()[0] or 0
-            capped_pool = len(lanes.names), sizes[len(lanes.names)]
-        missing = [(lane, math.ceil(sizes.get(lane, 0) / block_rows) * block_rows) for lane in served]
-        unending = cls(quotas, turns, block_rows, 0, capped_pool)
+        period, served = sum(quotas), {lane: quota for lane, quota in enumerate(quotas) if quota}
+        if sum(quota * MAX_PERIOD < period for quota in served.values()) > 1:
+            raise ValueError(f"pool the sources with less than 1/{MAX_PERIOD} of the weight under None")
+
+        capped = lanes.capped_sizes(weights.limit) if isinstance(weights, CappedWeights) else {}
+        assured = [capped.get(lane, 0) if quota else 0 for lane, quota in enumerate(quotas)]
+        capped_pool = None if lanes.pool_limit is None else len(lanes.names)
+
+        # Enough slots for every block and for the first that each lane lacks.
+        slots = max((sizes.get(lane, 0) // block_rows + 2) * period // quota + 1 for lane, quota in served.items())
+        turns = period_slots(lanes.docs.sparkSession, list(served.values()), slots)
+        turns = materialize(turns.withColumn("lane", F.lit(list(served))[F.col("lane")]))
+        usable = {lane: assured[lane] if lane == capped_pool else sizes.get(lane, 0) for lane in served}
+        missing = [(lane, math.ceil(rows / block_rows) * block_rows) for lane, rows in usable.items()]
+        unending = cls(quotas, turns, block_rows, 0, assured, capped_pool)
         first_missing = unending.place(small_table(lanes.docs.sparkSession, missing, "lane int, number long"))
         return replace(unending, end=first_missing.agg(F.min("slot")).first()[0])
 
+    @property
+    def is_short(self) -> bool:
+        """Whether the turns, at most one row per slot of the period, are few enough to be broadcast anyway."""
+        return sum(self.quotas) <= MAX_PERIOD
+
     def place(self, numbered: DataFrame) -> DataFrame:
-        """Add the columns of the schedule to rows with a ``lane`` and a ``number``, without moving them."""
+        """Add the columns of the schedule to rows with a ``lane`` and a ``number``. A short period moves no row."""
         period, quota = sum(self.quotas), F.nullif(F.lit(list(self.quotas))[F.col("lane")], F.lit(0))
         block = F.when(quota.isNotNull(), _whole_quotient(F.col("number"), self.block_rows))
         release, deadline = _window(block, quota, period)
         slot = _whole_quotient(block, quota) * period + F.col("slot")
-        in_turn = numbered.withColumn("turn", block % quota).join(F.broadcast(self.turns), ["lane", "turn"], "left")
-        in_mix = slot < self.end
-        if self.capped_pool:
-            in_mix &= (F.col("lane") != self.capped_pool[0]) | (F.col("number") < self.capped_pool[1])
+        turns = F.broadcast(self.turns) if self.is_short else self.turns
+        in_turn = numbered.withColumn("turn", block % quota).join(turns, ["lane", "turn"], "left")
+        in_time = (slot < self.end) & ~F.col("lane").eqNullSafe(self.capped_pool)
+        in_mix = in_time | (F.col("number") < F.lit(list(self.assured))[F.col("lane")])
         return in_turn.withColumns(
             {
                 "weight": quota / period,

@@ -33,6 +33,15 @@ def test_a_period_is_scheduled_by_release_and_deadline(spark, weights):
     assert lanes == earliest_deadline_first(weights, sum(weights))
 
 
+@pytest.mark.parametrize(
+    "weights",
+    [[1, 997, 1_499, 601], [3, 11, 13, 17, 29, 401, 977, 1_709], [3 * 10**17 + 1, 10**17 + 3, 7 * 10**15, 10**14]],
+)
+def test_stretches_of_a_long_period_join_up_as_one_pass(spark, weights):
+    lanes = tuples(period_slots(spark, weights, 3_000), "slot", "lane")
+    assert lanes == list(enumerate(earliest_deadline_first(weights, 3_000)))
+
+
 def test_the_mix_keeps_the_weights_until_a_source_runs_out(documents):
     docs, weights = documents(of_sizes({"a": 900, "b": 61, "c": 200})), {"a": 50, "b": 20, "c": 30, "absent": 10}
     schedule = schedule_sources(docs, weights, block_rows=3).toPandas().sort_values("position")
@@ -55,7 +64,7 @@ def test_null_and_unnamed_sources_are_pooled_and_odd_rows_pass(documents):
 def test_capped_weights_limit_a_dominant_source_and_pool_the_small_ones(documents):
     sizes = {"huge": 700, "a": 100, "b": 100} | {f"tiny{i}": 1 for i in range(100)}
     # Two averages of the 103 sources are 20 rows, and the pool counts with all its 100.
-    assert capped_weights(documents(of_sizes(sizes)), period=80) == {"huge": 10, "a": 10, "b": 10, None: 50}
+    assert capped_weights(documents(of_sizes(sizes)), period=80) == {"huge": 20, "a": 20, "b": 20, None: 100}
 
 
 def test_a_long_tail_of_sources_is_not_capped_as_one(documents):
@@ -76,6 +85,37 @@ def test_pooled_sources_have_their_own_caps_and_deadlines(documents):
     assert kept == capped and deadlines == sorted(deadlines)
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {"a": 5_003, "b": 5_003, None: 3},
+        {"a": 1_500, "b": 1_500, "rare": 1},
+        {f"even{i}": 95 + i % 2 * 10 for i in range(101)},
+    ],
+)
+def test_sources_under_the_cap_keep_every_document(documents, sizes):
+    docs = documents(of_sizes(sizes))
+    weights = capped_weights(docs)
+    schedule = schedule_sources(docs, weights).toPandas().sort_values("position")
+    assert len(schedule) == sum(sizes.values()) and schedule["in_mix"].all() and schedule["position"].is_unique
+    assert (schedule["release"] <= schedule["slot"]).all() and (schedule["slot"] < schedule["deadline"]).all()
+    assert [row.doc_id for row in mix_sources(docs, weights).collect()] == schedule["doc_id"].tolist()
+
+
+def test_shares_just_under_and_over_two_slots_are_served_in_full(documents):
+    docs = documents(of_sizes({f"even{i}": 95 + i % 2 * 10 for i in range(10)}))
+    assert mix_sources(docs, capped_weights(docs, period=20)).count() == 1_000
+
+
+def test_a_long_period_moves_texts_once_and_keeps_repeated_ids(spark, documents):
+    docs = documents([*of_sizes({"a": 5_003, "b": 4_000}), *[(None, "no id", "b")] * 1_500, *[(7, "again", None)] * 3])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        mixed = mix_sources(docs, capped_weights(docs))
+        # One shuffle is of the texts, the other of their positions.
+        assert len(re.findall(r"(?<!Broadcast)Exchange", executed_plan(mixed))) == 2
+        assert Counter(mixed.collect()) == Counter(docs.collect())
+
+
 def test_an_empty_table_and_bad_weights(documents):
     assert mix_sources(documents([]), capped_weights(documents([]))).count() == 0
     with pytest.raises(ValueError, match="whole numbers"):
