@@ -24,7 +24,7 @@ PLAIN_RULES = [
 
 def plain_spans(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -52,6 +52,19 @@ def test_spans_equal_a_plain_scan(spark, documents, conf):
     assert {span[0] for _, spans in found for span in spans} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_is_spanned_with_its_name_but_judged_by_its_value(documents):
+    rows = [(1, "🙂 Token = 'madeup'"), (2, "password=short"), (3, "secret:" + "0a" * 12)]
+    wanted = [(1, [("assign", 2, 17)]), (2, []), (3, [("assign", 0, 31), ("hex", 7, 31)])]
+    assert tuples(scan_secrets(documents(rows), BASE_RULES)) == wanted
+
+
+def test_control_characters_and_unusual_letters_shift_no_span(documents):
+    generator = random.Random(2)
+    parts = ["TOKEN=", "apiKey':'", "madeup", "AKIA", "A1" * 8, "0f" * 12, *"\0\r\t\x85İıſß\u212a\u0307\u2028\ufeff𝒜"]
+    rows = [(i << 50, "".join(generator.choices(parts, k=30))) for i in range(-150, 150)]
+    assert tuples(scan_secrets(documents(rows), BASE_RULES)) == [(i, plain_spans(text)) for i, text in rows]
+
+
 def test_a_long_text_full_of_secrets_is_scanned_whole(documents):
     text = "é token=madeup1 " * 40_000
     assert tuples(scan_secrets(documents([(1, text)]))) == [(1, plain_spans(text))]
