@@ -7,11 +7,12 @@ it, every 64th the seven runs of eight before those, and so on. A row is thus re
 growth of the stream, and which runs are live follows from the batch number without listing any folder.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from meterlab.frames import small_table
+from meterlab.operators.grouping import reduce_by_key
 from meterlab.storage.files import list_folder
 from meterlab.storage.store import TableStore
 from meterlab.streaming.inbox import batch_name, batch_number
@@ -22,28 +23,36 @@ FAN_IN = 8
 class MergedTable:
     """``combine`` reduces rows of ``schema`` to one per key, in any grouping and order, as sums and maxima do.
 
-    Runs are sorted by the column ``order``, so that a filter on it skips most of each.
+    Runs are sorted by the column ``order``, so that a filter on it skips most of each. A table with
+    nearly as many keys as delivered rows names its key columns as ``spread_by``, which bounds the keys per task.
     """
 
     def __init__(
-        self, store: TableStore, name: str, schema: str, order: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        store: TableStore,
+        name: str,
+        schema: str,
+        order: str,
+        combine: Callable[[DataFrame], DataFrame],
+        spread_by: Sequence[str] = (),
     ):
         self._store = store
         self._name = name
         self._schema = schema
         self._order = order
         self._combine = combine
+        self._spread_by = spread_by
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Merge a batch all at once. Batches count from 0, and one that is delivered again changes nothing."""
         if not self._store.has(self._run(batch_id)):
             absorbed = [run for run in _live_runs(batch_id) if run not in _live_runs(batch_id + 1)]
-            merged = self._combine(self._read(absorbed).unionByName(changes))
+            merged = self._combined(self._read(absorbed).unionByName(changes))
             self._store.append(self._name, batch_name(batch_id), merged.sortWithinPartitions(self._order))
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._combine(self.rows_before(self._batch_count()))
+        return self._combined(self.rows_before(self._batch_count()))
 
     def rows_before(self, batch_id: int) -> DataFrame:
         """The rows of all earlier batches, with a key once per run that holds it."""
@@ -55,6 +64,9 @@ class MergedTable:
         absorbed = (run for run in self._stored_runs() if run < count and run not in _live_runs(count))
         return [f"{self._store.root}/{self._run(run)}" for run in absorbed]
 
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return reduce_by_key(rows, self._spread_by, self._combine) if self._spread_by else self._combine(rows)
+
     def _run(self, batch_id: int) -> str:
         return f"{self._name}/{batch_name(batch_id)}"
 

@@ -93,9 +93,10 @@ def daily_load_table(store: TableStore) -> MergedTable:
 
 def latest_readings_table(store: TableStore) -> MergedTable:
     """The stored current readings."""
+    key = ("building_id", "meter", "ts")
 
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("building_id", "meter", "ts").agg(
+        return rows.groupBy(*key).agg(
             F.max("row_id").alias("row_id"),
             F.max_by("site_id", "row_id").alias("site_id"),
             F.max_by("meter_reading", "row_id").alias("meter_reading"),
@@ -106,4 +107,4 @@ def latest_readings_table(store: TableStore) -> MergedTable:
         "building_id bigint, meter int, ts timestamp_ntz, row_id bigint, site_id bigint, meter_reading double,"
         " deliveries bigint"
     )
-    return MergedTable(store, "latest_readings", schema, "ts", combine)
+    return MergedTable(store, "latest_readings", schema, "ts", combine, spread_by=key)

@@ -5,6 +5,7 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlab.plans.requests import RequestScorer
@@ -167,3 +168,14 @@ def test_a_finished_replay_can_be_run_again(run, spark, sample_data):
     again = readings.stream_daily_site_load(spark, sample_data, run.store.root)
     assert again.groupBy().sum("reading_count").first()[0] == run.frame.reading_count.sum()
     assert len(run.store.parts("daily_load")) == 3
+
+
+def test_latest_readings_are_merged_and_read_in_bounded_tasks(table, store, monkeypatch):
+    monkeypatch.setattr("meterlab.operators.grouping.ROWS_PER_TASK", 100)
+    rows = [(row_id, 1, row_id % 1000, 0, hour(0), float(row_id)) for row_id in range(1200)]
+    latest = readings.latest_readings_table(store)
+    latest.merge(table(INPUT_SCHEMAS["meter_readings"], rows).withColumn("deliveries", F.lit(1).cast("long")), 0)
+    assert latest.rows_before(1).groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 150
+    current = latest.read().withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(current.row_id) == list(range(200, 1200)) and current.deliveries.sum() == 1200
+    assert current.task.value_counts().max() < 150
