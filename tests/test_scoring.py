@@ -1,9 +1,11 @@
 import math
+import re
 from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterlab.domain import MODELS
 from meterlab.operators.quality import DataQualityError
@@ -11,7 +13,7 @@ from meterlab.plans import scoring
 from meterlab.sources.exports import read_exports, write_exports
 from meterlab.sources.inputs import Inputs
 from tests.fixtures import BUILDINGS, BUNDLES, SITES
-from tests.helpers import assert_same_rows, expected, hour, settings, tuples, write_inputs
+from tests.helpers import assert_same_rows, executed_plan, expected, hour, settings, tuples, write_inputs
 
 NEW_YEAR = datetime(2017, 1, 1)
 
@@ -121,3 +123,23 @@ def test_savings_use_the_last_delivery_and_skip_outages(spark, history):
     assert key == [20, 0, date(2016, 1, 31), 2]
     one, two, three = np.expm1([1, 2, 3])
     assert (actual, baseline, savings) == pytest.approx((three + two, one + two, one - three))
+
+
+def test_exports_keep_repeated_null_and_extreme_ids_and_derive_blends(table, store):
+    ids = [None, -(2**63), -1, 3, 3, 4, 2**63 - 1]
+    values = [(None, 9.0), (-1, 1.0), (3, 2.0), (4, 3.0), (4, 3.0), (5, 4.0), (2**63 - 1, 5.0)]
+    template, predictions = table("row_id long", zip(ids)), table("row_id long, a double", values)
+    write_exports(predictions, template, ["a"], store, {"twice": 2 * F.col("a")})
+    files = sorted(Path(store.path("exports/a")).glob("*.csv"))
+    lines = [",", f"{-(2**63)},", "-1,1.0", "3,2.0", "3,2.0", "4,3.0", "4,3.0", f"{2**63 - 1},5.0"]
+    assert [line for path in files for line in path.read_text().splitlines()[1:]] == lines
+    scored = [(-1, 1.0, 2.0), (3, 2.0, 4.0), (4, 3.0, 6.0), (2**63 - 1, 5.0, 10.0)]
+    assert tuples(read_exports(store, ["a", "twice"])) == [(None, None, None), (-(2**63), None, None), *scored]
+
+
+def test_exports_are_read_back_with_one_shuffle_of_whole_blocks(spark, store):
+    predictions = spark.range(3000).selectExpr("id AS row_id", "id / 2 AS a", "id / 4 AS b")
+    write_exports(predictions, predictions, ["a", "b"], store)
+    exports = read_exports(store, ["a", "b"])
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(exports)) == ["block"]
+    assert tuples(exports) == tuples(predictions)
