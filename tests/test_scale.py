@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from meterlab.operators import joins
 from meterlab.operators.distributions import column_value_counts, histograms, weighted_moments
 from meterlab.operators.features import hot_hours, with_weather
 from meterlab.operators.joins import hot_keys, join_splitting, lookup
@@ -79,6 +80,18 @@ def test_a_sample_finds_a_hot_hour_of_one_site_and_no_row_loses_its_weather(spar
     assert with_weather(readings, observed, hot).where("air_temperature = 50 * ts + site_id").count() == 1_000_000
 
 
+@pytest.mark.parametrize("hot_rows", [0, 200])
+def test_a_large_join_gets_more_tasks_than_the_session_gives_it(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(joins, "SORTED_ROWS_PER_TASK", 300)
+    facts = spark.range(6000).selectExpr("id AS row_id", f"if(id < {hot_rows}, 0, id) AS key")
+    other = spark.range(6000).selectExpr("id AS key", "-id AS attribute")
+    with settings(spark, NOTHING_FITS):
+        joined = join_splitting(facts, other, ["key"], hot_keys(facts, ["key"]))
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("attribute")).collect()]
+        assert executed_plan(joined).count("Exchange hashpartitioning") == 2
+    assert sum(sizes) == 6000 and max(sizes) < 500
+
+
 def test_rows_are_numbered_across_partitions(spark, hot_facts):
     rows = hot_facts.withColumn("key", (F.col("row_id") % 10 == 0).cast("int"))
     with settings(spark, KEEP_PARTITIONS):

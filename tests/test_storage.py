@@ -112,3 +112,13 @@ def test_the_outlier_report_accounts_for_what_was_removed(run):
     assert report.above_count > 0
     assert report.value_count - report.above_count == run.table.num_rows
     assert run.frame.meter_reading.max() <= report.upper_fence
+
+
+def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
+    rows = spark.range(100).selectExpr("id AS unsorted_id", "id % 4 AS meter")
+    stored = store.write("parted", rows, partition_by=["meter"])
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "unsorted_id" in plan and "WriteFiles" in plan and "Sort" not in plan
+    assert tuples(stored) == tuples(rows)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
