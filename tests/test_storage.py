@@ -10,7 +10,7 @@ from meterlab.plans import preparation
 from meterlab.session import run_together
 from meterlab.storage.files import exists
 from meterlab.storage.scratch import discarding_intermediates, materialize, shared_folder
-from tests.helpers import assert_same_rows, expected, tuples
+from tests.helpers import assert_same_rows, expected, settings, tuples
 
 
 def test_a_failed_write_leaves_the_previous_version_current(spark, store):
@@ -122,3 +122,15 @@ def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     assert "unsorted_id" in plan and "WriteFiles" in plan and "Sort" not in plan
     assert tuples(stored) == tuples(rows)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_tables_are_compressed_tightly_unless_the_session_names_a_codec(spark, store):
+    def codec(rows) -> str:
+        store.write("numbers", rows.coalesce(1))
+        [file] = Path(store.path("numbers")).glob("*.parquet")
+        return pq.read_metadata(file).row_group(0).column(0).compression
+
+    session = spark.newSession()
+    assert codec(session.range(3)) == "ZSTD"
+    with settings(session, {"spark.sql.parquet.compression.codec": "gzip"}):
+        assert codec(session.range(3)) == "GZIP"
