@@ -143,3 +143,12 @@ def test_exports_are_read_back_with_one_shuffle_of_whole_blocks(spark, store):
     exports = read_exports(store, ["a", "b"])
     assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(exports)) == ["block"]
     assert tuples(exports) == tuples(predictions)
+
+
+def test_savings_of_many_readings_take_one_shuffle_for_hours_and_months(spark, history, monkeypatch):
+    monkeypatch.setattr("meterlab.operators.grouping.ROWS_PER_TASK", 1)
+    savings = scoring.baseline_savings(spark, history)
+    assert len(re.findall(r"Exchange hashpartitioning\(building", executed_plan(savings))) == 1
+    [month] = savings.collect()
+    assert (month.building_id, month.month_end, month.reading_count) == (20, date(2016, 1, 31), 2)
+    assert month.actual == pytest.approx(math.expm1(3) + math.expm1(2))
