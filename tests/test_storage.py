@@ -121,7 +121,8 @@ def test_a_partitioned_write_does_not_sort_its_rows(spark, store):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "unsorted_id" in plan and "WriteFiles" in plan and "Sort" not in plan
     assert tuples(stored) == tuples(rows)
-    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    # A write in another thread may still rely on the setting.
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "8"
 
 
 def test_tables_are_compressed_tightly_unless_the_session_names_a_codec(spark, store):
