@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlab.frames import union_all
-from meterlab.llm.joins import join_groups
+from meterlab.llm.joins import join_few, join_groups
 from meterlab.llm.workspace import Workspace
 
 SIGNATURE_SIZE = 128
@@ -89,7 +89,9 @@ class ChosenPath:
             children = self._split(members)
             sizes = workspace.store(children.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"))
             placed = workspace.store(join_groups(children, sizes, "path", "size"))
-            large = placed.where(F.col("size") > self.bucket_limit).join(sets, "node")
+            crowded = placed.where(F.col("size") > self.bucket_limit)
+            sets = _signatures_of(workspace, sets, crowded)
+            large = crowded.join(sets, "node")
             sparse = workspace.store(self._sparse_buckets(large))
             unfinished = sparse.agg(F.collect_set("run")).first()[0]
             sparse = sparse.drop("run")
@@ -115,3 +117,9 @@ class ChosenPath:
         counted = members.groupBy("path", "run").agg(F.count("*").alias("members"), F.array(*odd).alias("odd"))
         squares = F.aggregate("odd", F.lit(0.0), lambda total, n: total + F.pow(2 * n / F.col("members") - 1, 2))
         return counted.where(squares < _DENSITY_PLACES * self.threshold**2).drop("odd")
+
+
+def _signatures_of(workspace: Workspace, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The sets that occur among ``members``. Deeper levels need no others, and so never shuffle their signatures."""
+    wanted = workspace.store(members.select(F.col("node").alias("key")).distinct())
+    return workspace.store(join_few(sets.withColumn("key", F.col("node")), wanted, "left_semi").drop("key"))

@@ -107,3 +107,19 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
     words = [word for text in texts for word in words_of(text)]
     assert np.diff(bounds).tolist() == [len(words_of(text)) for text in texts]
     assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
+def test_crowded_buckets_are_examined_without_the_signatures_of_other_sets(spark, monkeypatch):
+    signature = f"array_repeat(if(id < 20, 0, int(id)), {SIGNATURE_SIZE}) AS signature"
+    examine, scanned = ChosenPath._sparse_buckets, set()
+
+    def note_files(search, members):
+        scanned.update(members.inputFiles())
+        return examine(search, members)
+
+    monkeypatch.setattr(ChosenPath, "_sparse_buckets", note_files)
+    with Workspace(spark) as workspace:
+        sets = workspace.store(spark.range(200).selectExpr("id AS node", signature))
+        buckets = ChosenPath(bucket_limit=8).buckets(workspace, sets)
+        assert {node for (node,) in tuples(buckets, "node")} == set(range(20))
+        assert scanned and scanned.isdisjoint(sets.inputFiles())
