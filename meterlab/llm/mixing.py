@@ -32,6 +32,7 @@ ROWS_PER_SLICE = 100_000
 MIN_SLICES = 1_024
 
 _SLICE = ("lane", "member", "slice")
+_DRAWN_ORDER = ("draw", "row.source")
 
 # The key None stands for null sources together with all that are not named.
 Weights = Mapping[str | None, int]
@@ -105,10 +106,14 @@ def mix_sources(
     seats = materialize(
         timetable.place(lanes.numbered()).where("in_mix").select(*_SLICE, "draw", "index", "position", first_part)
     )
+    # A range spans a band of neighbouring slices, so that a member has a few ranges per part and not one per slice.
+    bands = part_count(sum(lanes.sizes().values()), part_rows)
+    band, in_band = _whole_quotient(F.col("slice") * bands, lanes.slices), ["lane", "member", "band"]
+    place = F.struct("slice", "draw")
     ranges = materialize(
-        seats.groupBy(*_SLICE, "part").agg(
-            F.min("draw").alias("low"), F.max("draw").alias("high"), F.min("index").alias("before")
-        )
+        seats.withColumn("band", band)
+        .groupBy(*in_band, "part")
+        .agg(F.min(place).alias("low"), F.max(place).alias("high"), F.min("index").alias("before"))
     )
 
     def in_parts(rows: DataFrame) -> DataFrame:
@@ -117,10 +122,12 @@ def mix_sources(
 
     routed = in_parts(
         lanes.drawn("*")
-        .join(F.broadcast(ranges) if fits_broadcast(ranges) else ranges, list(_SLICE))
-        .where(F.col("draw").between(F.col("low"), F.col("high")))
+        .withColumn("band", band)
+        .join(F.broadcast(ranges) if fits_broadcast(ranges) else ranges, in_band)
+        .where(place.between(F.col("low"), F.col("high")))
     )
-    indexed = routed.withColumn("index", F.col("before") + F.row_number().over(_in_drawn_order("part")) - 1)
+    in_range = Window.partitionBy("part", *in_band).orderBy("slice", *_DRAWN_ORDER)
+    indexed = routed.withColumn("index", F.col("before") + F.row_number().over(in_range) - 1)
     if lanes.pool_limit is None and timetable.is_short:
         placed = timetable.place(indexed.withColumnRenamed("index", "number")).where("in_mix")
     else:
@@ -193,8 +200,8 @@ def _window(block: Column, quota: Column, period: int) -> tuple[Column, Column]:
     return _whole_quotient(start, quota), _whole_quotient(start + period + quota - 1, quota)
 
 
-def _in_drawn_order(*within: str) -> WindowSpec:
-    return Window.partitionBy(*within, *_SLICE).orderBy("draw", "row.source")
+def _in_drawn_order() -> WindowSpec:
+    return Window.partitionBy(*_SLICE).orderBy(*_DRAWN_ORDER)
 
 
 @dataclass(frozen=True)

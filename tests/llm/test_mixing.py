@@ -148,3 +148,11 @@ def test_repeated_ids_across_the_end_of_the_mix_count_one_by_one(documents):
     scheduled = schedule_sources(docs, {"a": 1, "b": 2}, block_rows=1).where("in_mix")
     assert tuples(mixed, "doc_id", "source") == tuples(scheduled, "doc_id", "source")
     assert Counter(row.source for row in mixed.collect()) == {"a": 6, "b": 13}
+
+
+def test_the_ranges_of_many_sources_fit_a_small_broadcast(spark, documents):
+    docs, weights = documents(of_sizes(dict.fromkeys("abcdefgh", 1_500))), dict.fromkeys("abcdefgh", 1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k", "spark.sql.adaptive.enabled": "false"}):
+        mixed = mix_sources(docs, weights)
+        assert len(re.findall(r"(?<!Broadcast)Exchange", executed_plan(mixed))) == 1
+        assert sorted(row.doc_id for row in mixed.collect()) == list(range(12_000))
