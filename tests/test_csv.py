@@ -10,7 +10,7 @@ from meterlab.sources.csv_files import read_csv, write_csv
 from meterlab.sources.csv_lines import check_conformance, parse_lines, read_lines
 from meterlab.sources.inputs import Inputs
 from meterlab.sources.schemas import INPUT_SCHEMAS
-from tests.helpers import NAN, assert_same_rows, settings, tuples
+from tests.helpers import NAN, assert_same_rows, executed_plan, settings, tuples
 
 NOON = "2016-03-01 12:00:00"
 
@@ -56,6 +56,20 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     assert [row[2:] for row in found] == [line for texts in files.values() for line in enumerate(texts, 1)]
 
 
+def test_the_lines_of_many_files_are_numbered_without_being_sorted(spark, tmp_path):
+    files = {f"{size:02d}.csv": [f"{size},{no}" for no in range(size)] for size in range(70)}
+    for name, texts in files.items():
+        (tmp_path / name).write_text("\n".join(texts))
+    wanted = [line for texts in files.values() for line in enumerate(texts, 1)]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        found = read_lines(spark, str(tmp_path), "meter")
+    assert [row[2:] for row in tuples(found)] == wanted
+    plan = executed_plan(found)
+    assert "Sort" not in plan and "hashpartitioning" not in plan
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert [row[2:] for row in tuples(read_lines(spark, str(tmp_path), "meter"))] == wanted
+
+
 def test_each_line_gets_its_first_applicable_status(lines, store):
     header = "timestamp,extra,meter,building_id"
     statuses = {
