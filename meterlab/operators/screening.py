@@ -7,12 +7,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlab.frames import aggregate_features, small_table
+from meterlab.frames import aggregate_features, small_table, union_all
 from meterlab.operators.moments import measure_moments
 
 QUASI_CONSTANT_VARIANCE = 0.01
 EQUALITY_TOLERANCE = 1e-9
 
+# A correlation takes 11 running values, and Spark does not compile an aggregation with over 100.
+PAIRS_PER_SCAN = 8
+
 
 def screen_variances(df: DataFrame, features: Sequence[str], threshold: float = QUASI_CONSTANT_VARIANCE) -> DataFrame:
     """Per ``feature``: its sample ``variance``, and whether that is 0 or below ``threshold``."""
@@ -50,14 +53,15 @@ def screen_duplicates(df: DataFrame, features: Sequence[str], tolerance: float =
 
 
 def correlate_few(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """As ``correlate_pairs`` for a few named pairs, in one aggregation within the JVM."""
+    """As ``correlate_pairs`` for a few named pairs, within the JVM. Each scan reads only its own columns."""
 
     def row(a: str, b: str) -> Column:
         correlation = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
         names = (F.lit(a).alias("column_a"), F.lit(b).alias("column_b"))
         return F.struct(*names, F.regr_count(a, b).alias("pair_rows"), correlation.alias("correlation"))
 
-    return df.agg(F.inline(F.array(*(row(*pair) for pair in pairs))))
+    scans = (pairs[start : start + PAIRS_PER_SCAN] for start in range(0, len(pairs), PAIRS_PER_SCAN))
+    return union_all(df.agg(F.inline(F.array(*(row(*pair) for pair in own)))) for own in scans)
 
 
 def correlate_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 
 from meterlab.models.linear import Regression
 from meterlab.operators.moments import Moments
-from meterlab.operators.screening import correlate_pairs, screen_duplicates, screen_variances
+from meterlab.operators.screening import correlate_few, correlate_pairs, screen_duplicates, screen_variances
 from tests import helpers
 from tests.helpers import assert_is_lasso_optimum, tuples
 
@@ -79,3 +80,13 @@ def test_the_lasso_agrees_with_mllib(spark):
 def test_a_linear_model_refuses_missing_values(table):
     with pytest.raises(ValueError, match="missing"):
         Regression.measure(table("x double, y double", [(1.0, 1.0), (None, 2.0)]), ["x"], "y")
+
+
+def test_correlating_many_features_with_a_target_stays_compiled(spark):
+    frame = pd.DataFrame(np.random.default_rng(5).normal(size=(50, 17))).add_prefix("x").mask(lambda x: x > 1.5)
+    *features, target = frame.columns
+    found = correlate_few(spark.createDataFrame(pa.table(frame)), [(name, target) for name in features])
+    correlations = dict(found.select("column_a", "correlation").collect())
+    assert correlations == pytest.approx(frame[features].corrwith(frame[target]).to_dict())
+    plan = helpers.executed_plan(found)
+    assert plan.count(") HashAggregate") == plan.count("HashAggregate") > 0
