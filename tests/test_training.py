@@ -16,7 +16,7 @@ from meterlab.models.release import Release
 from meterlab.models.search import BoostingSearch, SearchSpace
 from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, grow, last_improving_round, with_vectors
 from meterlab.plans.training import PENALTY_GRID
-from tests.helpers import assert_is_lasso_optimum, expected, lasso_by_gradient_descent, rmse, tuples
+from tests.helpers import assert_is_lasso_optimum, executed_plan, expected, lasso_by_gradient_descent, rmse, tuples
 
 FEATURES = list(MODEL_FEATURES)
 
@@ -54,6 +54,15 @@ def with_target(experiment: Experiment, split: str, target) -> Experiment:
     return replace(experiment, rows=experiment.rows.withColumn("target", changed).repartition(5))
 
 
+def test_complete_rows_are_found_without_reading_their_features(table, store):
+    schema = "row_id bigint, meter int, meter_reading double, primary_use string, country string, wind_speed double"
+    rows = table(schema, [(0, 0, 1.0, "Inn", "US", 2.0), (1, 0, 2.0, "Inn", "US", None), (2, 0, 3.0, None, "US", 1.0)])
+    experiment = Experiment.prepare(rows, ["primary_use", "country", "wind_speed"], F.lit("train"), store)
+    assert tuples(experiment.rows, "row_id") == [(0,)]
+    assert tuples(store.read("dropped_rows")) == [(0, 3, 2)]
+    assert "wind_speed" not in executed_plan(experiment.rows.select("row_id"))
+
+
 def test_fits_ignore_test_rows_and_partitioning(planted):
     boosted = {"m": BoostingSettings(round_limit=2, max_depth=3, row_fraction=0.7)}
     first, second = planted.fit(boosted, 1e-4), with_target(planted, "test", 99.0).fit(boosted, 1e-4)
