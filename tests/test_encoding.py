@@ -1,7 +1,9 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterlab.models.encoder import Encoder
+from meterlab.models.fitting import Experiment
 from meterlab.operators import encoding
 from meterlab.operators.readings import holdout_set
 from tests.helpers import tuples
@@ -72,6 +74,12 @@ def test_the_split_has_its_shares_and_ignores_other_rows(spark):
     assert part.exceptAll(whole).isEmpty()
 
 
+def test_the_rows_of_an_experiment_are_stored_with_zstandard(table, store):
+    rows = table(ROW_SCHEMA, [(0, 0, "Shop", "US", 1.0, 2.0)]).withColumnRenamed("target", "meter_reading")
+    [file] = Experiment.prepare(rows, FEATURES, F.lit("train"), store).rows.inputFiles()
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 @pytest.mark.job("model_matrix")
 def test_training_features_are_standardised_per_meter(run):
     for _, rows in run.frame.query("split == 'train'").groupby("meter"):
