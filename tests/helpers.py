@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -114,3 +115,16 @@ def lasso_by_gradient_descent(x: np.ndarray, y: np.ndarray, penalty: float) -> t
 
 def rmse(predicted, actual) -> float:
     return float(np.sqrt(np.mean((np.asarray(predicted) - np.asarray(actual)) ** 2)))
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession, counts: list[int]) -> Iterator[None]:
+    """Append the number of Spark jobs that the block runs to ``counts``."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    counts.append(len(context.statusTracker().getJobIdsForGroup(group)))
