@@ -45,6 +45,15 @@ def test_deep_trees_take_no_job_per_level(spark, rows):
     assert jobs[0] == jobs[1]
 
 
+def test_a_learning_curve_costs_the_same_whatever_rounds_were_expected(spark, rows):
+    settings, jobs = BoostingSettings(round_limit=4, max_depth=2, patience=1), []
+    for options in ({"likely_rounds": 4}, {"likely_rounds": 1, "with_train_errors": True}):
+        with counting_jobs(spark, jobs):
+            fit = fit_boosted(rows, FEATURES, settings, **options)
+    assert jobs[0] == jobs[1]
+    assert fit.kept_rounds == len(fit.train_errors) == 4
+
+
 def test_trees_are_the_same_however_their_rows_are_dealt_to_tasks(rows, monkeypatch):
     settings = BoostingSettings(round_limit=2, max_depth=7, min_leaf_rows=3, max_bins=300)
     settings = replace(settings, row_fraction=0.8, feature_fraction=0.7)
