@@ -15,7 +15,7 @@ from meterlab.frames import settled, small_table
 from meterlab.models import selection
 from meterlab.models.encoder import Encoder, fit_label_codes
 from meterlab.models.linear import Regression
-from meterlab.models.trees import in_fitting_order, tree_importances
+from meterlab.models.trees import tree_scorer
 from meterlab.operators.encoding import RARE_LABEL
 from meterlab.operators.readings import holdout_set
 from meterlab.operators.screening import correlate_pairs, screen_duplicates, screen_variances
@@ -181,15 +181,8 @@ def _scaled_regression(matrix: DataFrame, store: TableStore) -> Regression:
 @contextmanager
 def _tree_scorer(matrix: DataFrame, max_depth: int) -> Iterator[tuple[selection.Scorer, int]]:
     """A scorer that fits each set of features once, and the number of rows that it fits."""
-    complete = _complete_rows(matrix)
-    row_count = complete.count()
-    with in_fitting_order(complete, row_count) as rows:
-
-        @cache
-        def score(features: Sequence[str]) -> dict[str, float]:
-            return tree_importances(rows, features, TARGET, max_depth) if row_count else dict.fromkeys(features, 0.0)
-
-        yield score, row_count
+    with tree_scorer(_complete_rows(matrix), SHORTLIST, TARGET, max_depth) as (score, row_count):
+        yield cache(score), row_count
 
 
 def _verdict_table(spark: SparkSession, verdicts: Mapping[str, selection.Verdict], row_count: int) -> DataFrame:

@@ -1,10 +1,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 
-from meterlab.models import selection
+from meterlab.models import selection, trees
 from meterlab.models.trees import tree_importances
-from meterlab.plans.selection import SHORTLIST
+from meterlab.plans.selection import SHORTLIST, TARGET, _tree_scorer
 from tests.helpers import assert_is_lasso_optimum, expected, lasso_by_gradient_descent, tuples
 
 METHOD_JOBS = {
@@ -46,6 +47,20 @@ def test_a_tree_finds_a_signal_that_correlation_misses(spark):
     assert (by_tree["flat"].score, by_correlation["flat"].score) == (0, None)
 
 
+def test_tree_importances_equal_those_of_mllib_without_a_sorted_copy_of_the_rows(spark, monkeypatch):
+    frame = pd.DataFrame(np.random.default_rng(4).uniform(-1, 1, (14_000, 16)), columns=SHORTLIST)
+    frame[TARGET] = frame.square_feet * frame.hour.abs() + frame.air_temperature**2 + frame.sum(axis=1) / 10
+    rows, fewer = spark.createDataFrame(frame.assign(row_id=frame.index)), SHORTLIST[2:]
+    monkeypatch.setattr(trees, "MIN_ROWS_PER_TASK", 4_000)
+    with trees.in_fitting_order(rows, len(frame)) as ordered:
+        tree = DecisionTreeRegressor(featuresCol="_features", labelCol=TARGET, maxDepth=5, maxBins=64, seed=0)
+        by_mllib = tree.fit(trees.with_vectors(ordered, fewer)).featureImportances.toArray()
+    monkeypatch.setattr(trees, "checkpoint", lambda _: pytest.fail("the rows were copied"))
+    with _tree_scorer(rows.repartition(2), 5) as (score, row_count):
+        assert row_count == len(frame)
+        assert score(fewer) == pytest.approx(dict(zip(fewer, by_mllib)), abs=1e-9)
+
+
 @pytest.mark.job("lasso_feature_selection")
 def test_lasso_selection_is_at_the_optimum(run, scaled):
     features, target = scaled
