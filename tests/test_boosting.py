@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterlab.models import boosting
 from meterlab.models.ensemble import ensemble_prediction
+from meterlab.models.totals import Tally
 from meterlab.models.trees import BoostingSettings, fit_boosted, grow, with_vectors
 from meterlab.storage import scratch
 from meterlab.storage.files import exists
@@ -26,6 +27,14 @@ def rows(spark):
     return spark.createDataFrame(frame.assign(target=target, split=split)).coalesce(2)
 
 
+@pytest.fixture(scope="module")
+def steep(spark):
+    """A target that quadruples with every level, so that each split peels the highest level off all others."""
+    level = F.col("id") % 12
+    columns = {"row_id": F.col("id"), "level": level, "target": F.pow(4.0, level), "split": F.lit("train")}
+    return spark.range(1_200, numPartitions=3).withColumns(columns)
+
+
 def test_boosting_predicts_as_mllib_does_and_reports_the_errors_of_its_trees(rows):
     settings = BoostingSettings(round_limit=4, max_depth=5, min_gain=0.02, max_bins=32)
     fit, vectors = fit_boosted(rows, FEATURES, settings, with_train_errors=True), with_vectors(rows, FEATURES)
@@ -63,6 +72,31 @@ def test_trees_are_the_same_however_their_rows_are_dealt_to_tasks(rows, monkeypa
     assert fit_boosted(rows.repartition(3), FEATURES, settings).nodes.equals(whole.nodes)
 
 
+def test_a_node_that_stays_large_takes_no_job_per_level(spark, steep, monkeypatch):
+    settings, jobs = BoostingSettings(round_limit=1, max_depth=7, patience=None), []
+    whole = fit_boosted(steep, ["level"], settings)
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 400)
+    for depth in (2, 7):
+        with counting_jobs(spark, jobs):
+            fit = fit_boosted(steep, ["level"], replace(settings, max_depth=depth))
+    assert jobs[0] == jobs[1]
+    assert fit.nodes.equals(whole.nodes) and len(fit.nodes) == 15
+
+
+@pytest.mark.parametrize("bin_counts", [[1], [1, 1], [256, 1], [16, 16, 2], [300, 128, 24, 5, 2, 1]])
+def test_features_that_share_a_tally_keep_their_own_totals(bin_counts):
+    random = np.random.default_rng(3)
+    bins = np.array([random.integers(0, size, 900) for size in bin_counts], np.min_scalar_type(max(bin_counts) - 1))
+    values, places = random.integers(-9, 9, 900).astype(float), random.integers(0, 3, 900)
+    is_up_to = np.array([own <= last for own, size in zip(bins, bin_counts) for last in range(size)], float)
+    wanted = [[is_up_to @ (places == place), is_up_to @ (values * (places == place))] for place in range(3)]
+    for expected_rows in (0, 10**6):
+        tally = Tally(bin_counts, 3, expected_rows)
+        for part in (slice(0, 500), slice(500, 500), slice(500, 900)):
+            tally.add(bins[:, part], values[part], places[part])
+        np.testing.assert_array_equal(tally.totals(), wanted)
+
+
 def test_a_constant_target_gives_a_single_leaf(rows):
     fit = fit_boosted(rows.withColumn("target", F.lit(2.5)), FEATURES, BoostingSettings(patience=1))
     assert fit.nodes["leaf_value"].to_pylist() == [2.5]
