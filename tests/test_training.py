@@ -1,3 +1,4 @@
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -135,6 +136,27 @@ def test_a_search_resumes_without_repeating_a_trial(planted, store, monkeypatch)
     assert BoostingSearch(store).best_fits()["m"][0].settings in fitted
 
 
+def test_trials_run_side_by_side_and_only_a_failed_one_is_repeated(planted, store, monkeypatch):
+    space, fitted, both_begun = SearchSpace(max_depth=(2, 2), round_limit=1), [], threading.Barrier(2, timeout=120)
+    drawn = [space.draw(0, "m", trial) for trial in range(2)]
+
+    def fail_once_in_the_first_trial(rows, features, settings):
+        fitted.append(drawn.index(settings))
+        if len(fitted) <= 2:
+            both_begun.wait()
+            if settings == drawn[0]:
+                raise InterruptedError
+        return fit_boosted(rows, features, settings)
+
+    monkeypatch.setattr(search, "fit_boosted", fail_once_in_the_first_trial)
+    paired = BoostingSearch(store, {(0, "m"): space}, trials_at_once=2)
+    with pytest.raises(InterruptedError):
+        paired.run(planted, 2)
+    paired.run(planted, 2)
+    assert sorted(fitted) == [0, 0, 1]
+    assert tuples(paired.trials(), "trial", "learning_rate") == [(n, s.learning_rate) for n, s in enumerate(drawn)]
+
+
 @pytest.mark.job("lasso_baseline")
 def test_the_baseline_is_at_the_optimum(run, matrix):
     for meter, rows in matrix.query("split == 'train'").groupby("meter"):
