@@ -1,3 +1,4 @@
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -83,6 +84,17 @@ def test_a_node_that_stays_large_takes_no_job_per_level(spark, steep, monkeypatc
     assert fit.nodes.equals(whole.nodes) and len(fit.nodes) == 15
 
 
+def test_a_small_step_finds_its_large_nodes_by_the_cuts_of_the_last(spark, steep, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", 400)
+    jobs, settings = [], BoostingSettings(max_depth=7).slowed(10)
+    with closing(boosting.boosted_trees(steep, ["level"], settings, 0)) as trees:
+        next(trees)
+        with counting_jobs(spark, jobs):
+            nodes, *_ = next(trees)
+    # The first tree fits seven levels exactly. They now share a leaf, beside one for each of the other five.
+    assert (len(nodes), jobs) == (11, [2])
+
+
 @pytest.mark.parametrize("bin_counts", [[1], [1, 1], [256, 1], [16, 16, 2], [300, 128, 24, 5, 2, 1]])
 def test_features_that_share_a_tally_keep_their_own_totals(bin_counts):
     random = np.random.default_rng(3)
