@@ -17,7 +17,15 @@ from meterlab.models.release import Release
 from meterlab.models.search import BoostingSearch, SearchSpace
 from meterlab.models.trees import BoostingSettings, export_nodes, fit_boosted, grow, last_improving_round, with_vectors
 from meterlab.plans.training import PENALTY_GRID
-from tests.helpers import assert_is_lasso_optimum, executed_plan, expected, lasso_by_gradient_descent, rmse, tuples
+from tests.helpers import (
+    assert_is_lasso_optimum,
+    counting_jobs,
+    executed_plan,
+    expected,
+    lasso_by_gradient_descent,
+    rmse,
+    tuples,
+)
 
 FEATURES = list(MODEL_FEATURES)
 
@@ -102,6 +110,16 @@ def test_a_fit_is_the_same_however_many_rounds_are_tried_first(planted, monkeypa
     assert len(fits[0].validation_errors) - 2 == fits[0].kept_rounds == np.argmin(fits[0].validation_errors) + 1 > 3
 
 
+def test_the_final_fit_is_grown_while_its_rounds_are_chosen(spark, planted):
+    noisy, jobs = with_target(planted, "train", F.col("target") + F.hash("id") / 2.0**33), []
+    chosen = noisy.with_chosen_rounds({"m": BoostingSettings(learning_rate=0.4, max_depth=2, patience=1)})
+    with counting_jobs(spark, jobs):
+        fits = noisy.boost(chosen)
+    assert jobs == [0]
+    assert fits == replace(noisy).boost(chosen)
+    assert 1 < fits["m"][0].kept_rounds == chosen["m"][0].round_limit < 1_000
+
+
 def test_boosting_stops_when_validation_gets_worse(planted):
     opposed = with_target(planted, "validation", 1 - F.col("target"))
     release = opposed.fit({"m": BoostingSettings(round_limit=50, max_depth=2)})
