@@ -128,3 +128,9 @@ def test_an_iteration_keeps_one_checkpoint_and_recovers_from_it(spark, monkeypat
         assert [step.is_cached for step in steps] == [False] * 5 + [True]
         assert steps[-1].unpersist(blocking=True).collect() == [5]
     assert not exists(spark, later)
+
+
+def test_the_steps_of_an_iteration_are_cached_ready_to_read(spark):
+    with scratch.IterationState(spark) as state:
+        level = state.advance(spark.sparkContext.parallelize([0], 1)).getStorageLevel()
+    assert level.deserialized and level.useMemory and level.useDisk
