@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlab.models import boosting
-from meterlab.models.ensemble import ensemble_prediction
+from meterlab.models.ensemble import NODE_SCHEMA, _Forest, ensemble_prediction
 from meterlab.models.totals import Tally
 from meterlab.models.trees import BoostingSettings, fit_boosted, grow, with_vectors
 from meterlab.storage import scratch
@@ -114,6 +114,14 @@ def test_a_constant_target_gives_a_single_leaf(rows):
     assert fit.nodes["leaf_value"].to_pylist() == [2.5]
 
 
+def test_rows_of_a_batch_reach_their_leaves_at_any_depth(table):
+    leaves = [(0, 0, 100.0), (1, 1, 1.0), (1, 3, 2.0), (1, 4, 3.0)]
+    nodes = [(tree, node, None, None, None, None, value) for tree, node, value in leaves]
+    nodes += [(1, 0, "y", 0.0, 1, 2, None), (1, 2, "x", 5.0, 3, 4, None)]
+    forest = _Forest(table(NODE_SCHEMA, nodes).toArrow(), ["x", "y"])
+    assert forest.predict(np.array([[9.0, 5.0, 6.0], [0.0, 1.0, 1.0]])).tolist() == [101.0, 102.0, 103.0]
+
+
 def test_an_iteration_keeps_one_checkpoint_and_recovers_from_it(spark, monkeypatch):
     monkeypatch.setattr(scratch, "STEPS_PER_CHECKPOINT", 2)
     steps = [spark.sparkContext.parallelize([0], 1)]
