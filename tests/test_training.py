@@ -120,6 +120,15 @@ def test_the_final_fit_is_grown_while_its_rounds_are_chosen(spark, planted):
     assert 1 < fits["m"][0].kept_rounds == chosen["m"][0].round_limit < 1_000
 
 
+def test_a_history_too_short_to_spare_rows_also_gets_its_final_fit_at_once(spark, planted):
+    short, jobs = replace(planted, rows=planted.rows.where("id < 30").withColumn("split", F.lit("train"))), []
+    settings = BoostingSettings(max_depth=2, min_leaf_rows=2)
+    chosen = short.with_chosen_rounds({"m": settings})
+    with counting_jobs(spark, jobs):
+        nodes = short.fit(chosen).ensembles["m"][0]
+    assert (jobs, len(nodes["tree"].unique())) == ([0], settings.likely_rounds(30))
+
+
 def test_boosting_stops_when_validation_gets_worse(planted):
     opposed = with_target(planted, "validation", 1 - F.col("target"))
     release = opposed.fit({"m": BoostingSettings(round_limit=50, max_depth=2)})
