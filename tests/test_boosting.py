@@ -4,6 +4,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from meterlab.models import boosting
@@ -109,6 +110,11 @@ def test_features_that_share_a_tally_keep_their_own_totals(bin_counts):
         np.testing.assert_array_equal(tally.totals(), wanted)
 
 
+def test_rows_that_already_share_a_task_are_not_shuffled(steep, monkeypatch):
+    monkeypatch.delattr(RDD, "partitionBy")
+    assert len(fit_boosted(steep, ["level"], BoostingSettings(round_limit=1, max_depth=7, patience=None)).nodes) == 15
+
+
 def test_a_constant_target_gives_a_single_leaf(rows):
     fit = fit_boosted(rows.withColumn("target", F.lit(2.5)), FEATURES, BoostingSettings(patience=1))
     assert fit.nodes["leaf_value"].to_pylist() == [2.5]
